@@ -1,27 +1,193 @@
 """Runnable jobs: each takes a session and the folder holding the raw tables, and returns its
-result as a DataFrame.  Jobs that store tables or publish results write under the session's
-output root (see ``crimescope.session``) and return what they wrote."""
+result as a DataFrame.
+
+Jobs that store tables, exports or published results write them under the session's output
+root (see ``crimescope.session``) and return what they stored, read back from storage.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crimescope.plans import prepare, search
-from crimescope.plans.warehouse import warehouse_from_raw
+from crimescope.plans import approx, explorer, load, models, prepare, quality, search
+from crimescope.plans import cube as cube_plans
+from crimescope.plans import requests as request_plans
+from crimescope.plans.warehouse import Warehouse, warehouse_from_raw
+from crimescope.schemas import DAILY_WEATHER, OFFENSE_CODES, WEAPON_CODES
+from crimescope.session import output_root, run_folder
+from crimescope.sources.files import csv_positional_scan, csv_sink, keyed_json_scan, keyed_json_sink
+from crimescope.sources.publish import publish_results
 from crimescope.sources.raw import read_raw
 
 # Parameters of the standard home and search requests.
 HOME_LAT, HOME_LON = 34.05, -118.27
 HOME_BUCKET, HOME_WEATHER = "night", "Clear"
 SEARCH_AREA = "Union Square"
+EXPLORE_COLUMN, EXPLORE_KEYWORD = "address", "oak"
+KEYED_WEATHER = "Clouds"
+
+
+def _path(spark: SparkSession, *parts: str) -> str:
+    return "/".join([output_root(spark), "crimescope", *parts])
+
+
+def _store(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
+    """Writes a table (replacing it) and returns it as stored."""
+    path = _path(spark, "tables", *parts)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _export_csv(spark: SparkSession, df: DataFrame, name: str) -> None:
+    csv_sink(df, _path(spark, "exports", name))
+
+
+def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "incident_reports")
+
+
+def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "weather_observations")
+
+
+def _cube(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The incident cube, materialized once so later steps read a small table."""
+    return cube_plans.incident_cube(wh).checkpoint()
+
+
+# --- preparation -------------------------------------------------------------------------------
+
+def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed incident facts with gap-free ids; stored as a table and exported as headed CSV."""
+    incidents = _store(spark, prepare.prepare_incidents(_raw(spark, data_dir)), "incidents")
+    _export_csv(spark, incidents, "incidents")
+    return incidents
+
+
+def quarantine_incident_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw lines that preparation rejects, with the reason, stored as the quarantine table."""
+    return _store(spark, prepare.quarantine_incident_reports(_raw(spark, data_dir)), "quarantine")
+
+
+def build_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area dimension: names from raw lines, boxes from kept points; stored and exported as CSV."""
+    raw = _raw(spark, data_dir)
+    areas = _store(spark, prepare.build_areas(raw, prepare.incident_facts(raw)), "areas")
+    _export_csv(spark, areas, "areas")
+    return areas
+
+
+def build_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offense dimension from raw lines, stored."""
+    return _store(spark, prepare.build_offenses(_raw(spark, data_dir)), "offenses")
+
+
+def build_weapons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weapon dimension from raw lines plus the no-weapon member, stored."""
+    return _store(spark, prepare.build_weapons(_raw(spark, data_dir)), "weapons")
+
+
+def build_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One dominant weather label per local day; stored and exported as CSV."""
+    daily = _store(spark, prepare.build_daily_weather(_weather(spark, data_dir)), "daily_weather")
+    _export_csv(spark, daily, "daily_weather")
+    return daily
+
+
+def build_daily_weather_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather labels by the original rules, for comparison with earlier results."""
+    return prepare.build_daily_weather(_weather(spark, data_dir), legacy=True)
+
+
+def daily_condition_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each local day's conditions in time order as one text."""
+    return prepare.daily_condition_sequence(_weather(spark, data_dir))
+
 
+def localize_weather_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local Pacific date, time and HHMM of every observation, with its primary condition."""
+    return prepare.localize_weather_observations(_weather(spark, data_dir))
+
+
+# --- warehouse and quality ---------------------------------------------------------------------
+
+def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key, foreign-key, not-null and length violations of the five built tables; stored."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return _store(spark, quality.check_constraints(wh.tables()), "constraint_report")
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full rebuild: prepare, validate, then recreate the database and store the five tables."""
+    return load.build_warehouse(spark, warehouse_from_raw(spark, data_dir), _path(spark, "warehouse"))
+
+
+def list_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the five warehouse tables in stored order."""
+    return explorer.list_columns_frame(spark, warehouse_from_raw(spark, data_dir).tables())
+
+
+def dimension_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Area, offense and weapon codes that raw lines label in more than one way."""
+    return quality.dimension_label_conflicts(_raw(spark, data_dir))
+
+
+def merge_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upserts the raw lines into the current-reports table, keeping each report's latest line."""
+    source_key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    path = _path(spark, "tables", "current_reports", source_key)
+    try:
+        current = spark.read.parquet(path)
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err) and "UNABLE_TO_INFER" not in str(err):
+            raise
+        current = None
+    raw = _raw(spark, data_dir)
+    changed = quality.merge_report_revisions(current, raw).checkpoint()
+    if current is None:
+        merged = changed
+    else:
+        merged = current.join(changed.select("report_id"), "report_id", "left_anti").unionByName(changed).checkpoint()
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def incidents_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident dates without a daily weather label, with their incident counts."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return cube_plans.incidents_without_weather(wh.facts, wh.daily_weather)
+
+
+def area_box_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of areas whose boxes overlap directly or through a chain."""
+    return quality.area_box_overlap_groups(warehouse_from_raw(spark, data_dir).areas.checkpoint())
+
+
+def location_text_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every number in each raw line's location text."""
+    return quality.location_text_numbers(_raw(spark, data_dir))
+
+
+def rounded_incident_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident coordinates rounded to four decimals; stored for publication."""
+    incidents = prepare.prepare_incidents(_raw(spark, data_dir))
+    return _store(spark, quality.rounded_incident_points(incidents), "rounded_incident_points")
+
+
+# --- home and search answers -------------------------------------------------------------------
 
 def top_offenses_near(spark: SparkSession, data_dir: str, lat: float = HOME_LAT, lon: float = HOME_LON,
                       bucket: str = HOME_BUCKET, weather: str = HOME_WEATHER, k: int = 5,
                       max_areas: int = 5) -> DataFrame:
-    """Home page: the five most common offenses in up to five areas holding the point."""
+    """Home page: the most common offenses in up to five areas holding the point, published as crime_type."""
     wh = warehouse_from_raw(spark, data_dir)
-    return search.top_offenses_near(wh, lat, lon, bucket, weather, k, max_areas)
+    answer = search.top_offenses_near(wh, lat, lon, bucket, weather, k, max_areas)
+    root = _path(spark, "published")
+    publish_results({"crime_type": answer}, root)
+    return spark.read.schema(answer.schema).json(f"{root}/crime_type")
 
 
 def top_offenses_near_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +220,216 @@ def area_bucket_share(spark: SparkSession, data_dir: str, area_name: str = SEARC
     return search.area_bucket_share(warehouse_from_raw(spark, data_dir), area_name, bucket, weather)
 
 
-def prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed incident facts with gap-free ids."""
-    return prepare.prepare_incidents(read_raw(spark, data_dir, "incident_reports"))
+def publish_search_results(spark: SparkSession, data_dir: str, weather: str = HOME_WEATHER,
+                           area_name: str = SEARCH_AREA, bucket: str = HOME_BUCKET) -> DataFrame:
+    """Whole search job: the three results, each published under its fixed name."""
+    results = search.search_results(warehouse_from_raw(spark, data_dir), weather, area_name, bucket)
+    root = _path(spark, "published")
+    publish_results(results, root)
+    schema = "result_name string, label string, share double"
+    out = None
+    for name in results:
+        part = spark.read.schema(schema).json(f"{root}/{name}")
+        out = part if out is None else out.unionByName(part)
+    return out
 
 
-def build_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One dominant weather label per local day."""
-    return prepare.build_daily_weather(read_raw(spark, data_dir, "weather_observations"))
+def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three search results of every logged search request."""
+    wh = warehouse_from_raw(spark, data_dir)
+    cube = _cube(spark, wh)
+    areas = wh.areas.checkpoint()
+    return search.answer_search_requests(read_raw(spark, data_dir, "search_requests"),
+                                         cube_plans.share_by_area_all_conditions(cube, areas),
+                                         cube_plans.share_by_bucket_all_areas(cube, areas))
+
+
+# --- cube and precomputed answers --------------------------------------------------------------
+
+def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts by weather, area, bucket and offense, stored for later answers."""
+    return _store(spark, cube_plans.incident_cube(warehouse_from_raw(spark, data_dir)), "incident_cube")
+
+
+def top_offenses_by_area_bucket_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top-five offense answer for every area, bucket and weather."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return cube_plans.top_offenses_by_area_bucket_weather(_cube(spark, wh), wh.areas, wh.offenses)
+
+
+def share_by_area_all_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area-share result for every bucket and weather."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return cube_plans.share_by_area_all_conditions(_cube(spark, wh), wh.areas)
+
+
+def share_by_bucket_all_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bucket-share result for every area name and weather."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return cube_plans.share_by_bucket_all_areas(_cube(spark, wh), wh.areas)
+
+
+def incidents_per_weather_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per day for each daily weather label."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return cube_plans.incidents_per_weather_day(_cube(spark, wh), wh.daily_weather)
+
+
+def offense_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offense's share of incidents per daily weather label."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return cube_plans.offense_share_by_weather(_cube(spark, wh), wh.offenses)
+
+
+def bucket_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Citywide time-of-day profile per daily weather label."""
+    return cube_plans.bucket_share_by_weather(_cube(spark, warehouse_from_raw(spark, data_dir)))
+
+
+def daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily incident counts per area with the day's weather label."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return cube_plans.daily_area_counts(wh.facts, wh.daily_weather)
+
+
+# --- explorer ----------------------------------------------------------------------------------
+
+def explore_incidents_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explorer search form: incidents whose address contains 'oak', first fifty by id."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return explorer.explore(wh.tables(), "incidents", EXPLORE_COLUMN, EXPLORE_KEYWORD, [("incident_id", True)])
+
+
+def explore_grouped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explorer group form: a representative incident and a count per offense."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return explorer.explore(wh.tables(), "incidents", group="offense_id",
+                            order=[("cnt", False), ("offense_id", True)])
+
+
+def explore_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explorer on a table chosen at run time: incidents on streets ('st'), grouped by area."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return explorer.explore(wh.tables(), "incidents", "address", " st", group="area_id",
+                            order=[("cnt", False), ("area_id", True)])
+
+
+# --- requests ----------------------------------------------------------------------------------
+
+def _location_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_raw(spark, data_dir, "location_requests")
+
+
+def current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition label, Celsius text and icon of every logged request."""
+    return request_plans.current_conditions(_location_requests(spark, data_dir))
+
+
+def classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time bucket and weather category of every logged request."""
+    return request_plans.classify_requests(_location_requests(spark, data_dir))
+
+
+def payload_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per condition in each request's weather reply."""
+    return request_plans.payload_conditions(_location_requests(spark, data_dir))
+
+
+def locate_requests_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every area box holding each request's point, ranked, with the home-page five marked."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return request_plans.locate_requests_in_areas(_location_requests(spark, data_dir), wh.areas.checkpoint())
+
+
+def _answer_requests(spark: SparkSession, data_dir: str, legacy: bool) -> DataFrame:
+    wh = warehouse_from_raw(spark, data_dir)
+    return request_plans.top_offenses_for_requests(
+        _location_requests(spark, data_dir), wh.areas.checkpoint(), _cube(spark, wh), wh.offenses, legacy=legacy)
+
+
+def top_offenses_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The home-page answer of every logged request, published keyed by request id."""
+    answers = _store(spark, _answer_requests(spark, data_dir, legacy=False), "request_answers")
+    return answers
+
+
+def top_offenses_for_requests_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged requests replayed with the original bucket and area rules."""
+    return _answer_requests(spark, data_dir, legacy=True)
+
+
+# --- files and databases -----------------------------------------------------------------------
+
+def weather_days_from_keyed_json(spark: SparkSession, data_dir: str, weather: str = KEYED_WEATHER) -> DataFrame:
+    """Writes daily weather as keyed JSON documents, then reads back the days of one label."""
+    daily = prepare.build_daily_weather(_weather(spark, data_dir))
+    records = daily.select(F.concat(F.lit("day-"), F.date_format("weather_date", "yyyyMMdd")).alias("key"),
+                           F.date_format("weather_date", "yyyy-MM-dd").alias("Date"), "weather")
+    path = _path(spark, "exports", "daily_weather_keyed")
+    keyed_json_sink(records, path, "key")
+    schema = "Date string, weather string"
+    days = keyed_json_scan(spark, path, spark.createDataFrame([], schema).schema, {"weather": weather})
+    return days.select(F.to_date("Date").alias("weather_date"), "weather").select(
+        *[F.col(f.name).cast(f.dataType) for f in DAILY_WEATHER.fields])
+
+
+def load_code_lists_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the two code lists as headed CSV (offenses with a leading index) and reads them back by position."""
+    offenses_path = _path(spark, "exports", "offense_codes_csv")
+    weapons_path = _path(spark, "exports", "weapon_codes_csv")
+    csv_sink(read_raw(spark, data_dir, "offense_codes"), offenses_path, index=True)
+    csv_sink(read_raw(spark, data_dir, "weapon_codes"), weapons_path)
+    offenses = csv_positional_scan(spark, offenses_path, [1, 2], OFFENSE_CODES)
+    weapons = csv_positional_scan(spark, weapons_path, [0, 1], WEAPON_CODES)
+    return (offenses.select(F.lit("offenses").alias("list_name"), F.col("crime_code").alias("code"), "description")
+            .unionByName(weapons.select(F.lit("weapons").alias("list_name"), F.col("weapon_id").alias("code"),
+                                        "description")))
+
+
+def load_incidents_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Appends incidents to a target table in fixed id ranges, resumably."""
+    incidents = prepare.prepare_incidents(_raw(spark, data_dir))
+    return load.load_incidents_in_ranges(spark, incidents, run_folder(spark, "incident-load") + "/incidents")
+
+
+def incidents_near_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Round trip through an embedded database that only this process uses."""
+    wh = warehouse_from_raw(spark, data_dir)
+    folder = run_folder(spark, "database")
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    url = f"jdbc:derby:{folder}/db;create=true"
+    return load.incidents_near_from_database(spark, wh.incidents, wh.areas, url, HOME_LAT, HOME_LON, HOME_BUCKET)
+
+
+# --- approximate summaries and models ----------------------------------------------------------
+
+def approx_distinct_addresses_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct addresses per area."""
+    return approx.approx_distinct_addresses_by_area(prepare.incident_facts(_raw(spark, data_dir)))
+
+
+def approx_time_quantiles_by_offense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th-percentile time of day per offense."""
+    return approx.approx_time_quantiles_by_offense(_raw(spark, data_dir))
+
+
+def approx_top_offenses_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Heavy-hitter offenses of each area."""
+    return approx.approx_top_offenses_by_area(prepare.incident_facts(_raw(spark, data_dir)))
+
+
+def weather_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares effect of each weather label on daily incident counts, adjusting for weekday."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return models.weather_effect_regression(spark, wh.facts, wh.daily_weather)
+
+
+def offense_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most likely offense per area, bucket and weather."""
+    return models.offense_naive_bayes(_cube(spark, warehouse_from_raw(spark, data_dir)))
+
+
+def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense clusters of incident points finer than the area boxes."""
+    return models.incident_hotspot_clusters(prepare.incident_facts(_raw(spark, data_dir)))

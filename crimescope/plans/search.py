@@ -104,3 +104,31 @@ counted AS (SELECT offense_id, CAST(count(*) AS BIGINT) AS incidents
 top5 AS (SELECT * FROM counted ORDER BY incidents DESC, offense_id ASC NULLS LAST LIMIT 5)
 SELECT offense_id, description, incidents, incidents / sum(incidents) OVER () AS share
 FROM top5 JOIN offenses USING (offense_id)"""
+
+
+def answer_search_requests(requests: DataFrame, area_shares: DataFrame, bucket_shares: DataFrame) -> DataFrame:
+    """The three search results of every logged search request, tagged with its request_id.
+
+    ``area_shares`` and ``bucket_shares`` are the precomputed results for every condition
+    (see ``crimescope.plans.cube``); their size depends on the code lists, not on the facts, so
+    requests are matched to them with a broadcast lookup and a popular area never piles up in
+    one task.  Texts are used exactly as typed; NULL matches nothing.
+    """
+    reqs = requests.select("request_id", "weather", F.col("area").alias("area_name"),
+                           F.col("time_interval").alias("bucket"))
+    by_area = checked_broadcast(area_shares.select(
+        F.col("time_bucket").alias("bucket"), "weather", "area_name", "share"))
+    crime_area = reqs.drop("area_name").join(by_area, ["bucket", "weather"]).select(
+        "request_id", F.lit(AREA_RESULT).alias("result_name"), F.col("area_name").alias("label"), "share")
+    by_bucket = checked_broadcast(bucket_shares.select("area_name", "weather", "time_bucket", "incidents", "share"))
+    crime_time = reqs.join(by_bucket, ["area_name", "weather"]).select(
+        "request_id", F.lit(TIME_RESULT).alias("result_name"), F.col("time_bucket").alias("label"), "share")
+    totals = checked_broadcast(bucket_shares.groupBy("area_name", "weather").agg(
+        F.sum("incidents").alias("area_incidents"),
+        F.map_from_entries(F.collect_list(F.when(F.col("time_bucket").isNotNull(),
+                                                  F.struct("time_bucket", "incidents")))).alias("_by_bucket")))
+    crime_filter = (reqs.join(totals, ["area_name", "weather"])
+                    .select("request_id", F.lit(FILTER_RESULT).alias("result_name"), F.col("area_name").alias("label"),
+                            (F.coalesce(F.try_element_at("_by_bucket", F.col("bucket")), F.lit(0))
+                             / F.col("area_incidents")).alias("share")))
+    return crime_area.unionByName(crime_time).unionByName(crime_filter)
