@@ -221,3 +221,44 @@ daily_weather AS (
     FROM conditions GROUP BY weather_date, condition) WHERE rn = 1)"""
 
 WAREHOUSE_SQL = "WITH " + PREPARED_FACTS_SQL.strip() + ",\n" + DIMENSIONS_SQL.strip()
+
+PREPARE_INCIDENTS_SQL = "WITH " + PREPARED_FACTS_SQL.strip() + r"""
+SELECT row_number() OVER (ORDER BY occurred_on, report_id, area_id NULLS FIRST, offense_id NULLS FIRST,
+                                   weapon_id NULLS FIRST, address NULLS FIRST, time_bucket NULLS FIRST,
+                                   lat NULLS FIRST, lon NULLS FIRST) AS incident_id,
+       occurred_on, area_id, offense_id, weapon_id, address, time_bucket, lat, lon
+FROM facts"""
+
+QUARANTINE_INCIDENT_REPORTS_SQL = "WITH " + PREPARED_FACTS_SQL.strip() + r"""
+SELECT report_id, date_occurred, location,
+       CASE WHEN p_date IS NULL THEN 'bad_date' ELSE 'bad_location' END AS reason
+FROM checked_lines WHERE p_date IS NULL OR point_ok = 0"""
+
+BUILD_AREAS_SQL = WAREHOUSE_SQL + "\nSELECT * FROM areas"
+BUILD_OFFENSES_SQL = WAREHOUSE_SQL + "\nSELECT * FROM offenses"
+BUILD_WEAPONS_SQL = WAREHOUSE_SQL + "\nSELECT * FROM weapons"
+BUILD_DAILY_WEATHER_SQL = WAREHOUSE_SQL + "\nSELECT * FROM daily_weather"
+
+BUILD_DAILY_WEATHER_LEGACY_SQL = WAREHOUSE_SQL + r""",
+ordered AS (SELECT *, row_number() OVER (PARTITION BY weather_date ORDER BY local_time, condition) AS pos,
+                      count(*) OVER (PARTITION BY weather_date) AS day_rows
+            FROM conditions),
+votes AS (SELECT weather_date, condition, count(*) AS n, min(pos) AS first_pos
+          FROM ordered WHERE pos < day_rows GROUP BY weather_date, condition),
+winners AS (SELECT weather_date, condition AS weather FROM (
+              SELECT *, row_number() OVER (PARTITION BY weather_date ORDER BY n DESC, first_pos) AS rn FROM votes)
+            WHERE rn = 1)
+SELECT * FROM winners
+UNION ALL
+SELECT weather_date, left(condition, length(condition) - 1) FROM ordered WHERE day_rows = 1"""
+
+DAILY_CONDITION_SEQUENCE_SQL = WAREHOUSE_SQL + r"""
+SELECT weather_date, string_agg(condition, ', ' ORDER BY local_time, condition) AS conditions,
+       CAST(count(*) AS BIGINT) AS observations
+FROM conditions GROUP BY weather_date"""
+
+LOCALIZE_WEATHER_OBSERVATIONS_SQL = r"""
+SELECT dt_iso, local_time, CAST(local_time AS DATE) AS local_date, strftime(local_time, '%H%M') AS local_hhmm,
+       weather[1].main AS condition
+FROM (SELECT *, timezone('America/Los_Angeles', timezone('UTC', try_strptime(left(dt_iso, 19), '%Y-%m-%d %H:%M:%S')))
+                AS local_time FROM weather_observations)"""

@@ -112,3 +112,54 @@ def top_offenses_for_requests(requests: DataFrame, areas: DataFrame, cube: DataF
     return (keyed.join(checked_broadcast(answers), key)
             .select("request_id", "offense_id", "description", F.col("incidents").cast("bigint").alias("incidents"),
                     "share"))
+
+
+# Reference SQL (DuckDB dialect) for the request jobs.
+_REQUESTS_CTE = r"""WITH reqs AS (SELECT DISTINCT * FROM location_requests),
+replies AS (SELECT *, CASE WHEN json_valid(weather_payload) AND json_type(weather_payload) = 'OBJECT'
+                           THEN weather_payload END AS reply FROM reqs),
+parsed AS (SELECT *, CAST(json_extract(reply, '$.weather[0].id') AS INTEGER) AS code,
+                  json_extract_string(reply, '$.weather[0].main') AS main,
+                  CAST(json_extract(reply, '$.main.temp') AS DOUBLE) AS temp FROM replies)"""
+
+CURRENT_CONDITIONS_SQL = _REQUESTS_CTE + r""",
+shown AS (SELECT request_id,
+            CASE WHEN reply IS NULL THEN 'Sunny' ELSE main END AS label,
+            CASE WHEN reply IS NULL THEN '19' ELSE printf('%.1f', temp - 273.15) END AS celsius,
+            CASE WHEN reply IS NULL THEN '01d'
+                 WHEN code BETWEEN 200 AND 299 THEN '11d' WHEN code BETWEEN 300 AND 699 THEN '10d'
+                 WHEN code BETWEEN 700 AND 799 THEN '50d' WHEN code = 800 THEN '01d'
+                 WHEN code > 800 THEN '02d' END AS icon
+          FROM parsed)
+SELECT *, concat_ws('#', label, celsius, icon) AS summary FROM shown"""
+
+_BUCKET_SQL = """CASE WHEN {v} IS NULL OR {v} < 0 OR {v} > 2359 THEN NULL
+     WHEN {v} < 600 THEN 'before dawn' WHEN {v} < 730 THEN 'early morning'
+     WHEN {v} < 900 THEN 'morning rush' WHEN {v} < 1200 THEN 'late morning'
+     WHEN {v} < 1630 THEN 'afternoon' WHEN {v} < 1900 THEN 'evening rush' ELSE 'night' END"""
+
+CLASSIFY_REQUESTS_SQL = _REQUESTS_CTE + """
+SELECT request_id,
+  CASE WHEN hour = 24 THEN 'night' ELSE """ + _BUCKET_SQL.format(v="(hour * 100 + minute)") + """ END AS time_bucket,
+  CASE WHEN hour BETWEEN 1 AND 5 THEN 'before dawn'
+       WHEN hour = 6 OR (hour = 7 AND minute <= 30) THEN 'early morning'
+       WHEN (hour = 7 AND minute > 30) OR hour = 8 THEN 'morning rush'
+       WHEN hour BETWEEN 9 AND 11 THEN 'late morning'
+       WHEN hour BETWEEN 12 AND 15 OR (hour = 16 AND minute <= 30) THEN 'afternoon'
+       WHEN (hour = 16 AND minute > 30) OR hour BETWEEN 17 AND 18 THEN 'evening rush'
+       WHEN hour BETWEEN 19 AND 24 THEN 'night' END AS legacy_time_bucket,
+  code AS weather_code,
+  CASE WHEN code IS NULL THEN 'Clear' WHEN code BETWEEN 200 AND 399 OR code BETWEEN 500 AND 699 THEN 'Rain'
+       WHEN code BETWEEN 700 AND 799 THEN 'Mist' WHEN code = 800 THEN 'Clear' WHEN code > 800 THEN 'Clouds'
+  END AS weather_category
+FROM parsed"""
+
+PAYLOAD_CONDITIONS_SQL = _REQUESTS_CTE + r""",
+arrays AS (SELECT request_id, CAST(json_extract(reply, '$.weather') AS JSON[]) AS w FROM replies
+           WHERE reply IS NOT NULL AND json_type(reply, '$.weather') = 'ARRAY')
+SELECT request_id, CAST(i AS INTEGER) AS position,
+       CAST(json_extract(w[i + 1], '$.id') AS INTEGER) AS code,
+       json_extract_string(w[i + 1], '$.main') AS main,
+       json_extract_string(w[i + 1], '$.description') AS description,
+       json_extract_string(w[i + 1], '$.icon') AS icon
+FROM arrays, LATERAL (SELECT unnest(range(len(w))) AS i)"""

@@ -132,3 +132,52 @@ def answer_search_requests(requests: DataFrame, area_shares: DataFrame, bucket_s
                             (F.coalesce(F.try_element_at("_by_bucket", F.col("bucket")), F.lit(0))
                              / F.col("area_incidents")).alias("share")))
     return crime_area.unionByName(crime_time).unionByName(crime_filter)
+
+TOP_OFFENSES_NEAR_LEGACY_SQL = TOP_OFFENSES_NEAR_SQL.replace(
+    "lon_max >= -118.27\n             ORDER BY", "lat_max >= -118.27\n             ORDER BY")
+
+TOP_OFFENSES_ALL_AREAS_SQL = TOP_OFFENSES_NEAR_SQL.replace("\n             ORDER BY area_id LIMIT 5", "")
+
+SHARE_BY_AREA_SQL = WAREHOUSE_SQL + r""",
+counted AS (SELECT area_id, CAST(count(*) AS BIGINT) AS incidents
+            FROM facts JOIN daily_weather ON occurred_on = weather_date
+            WHERE weather = 'Clear' AND time_bucket = 'night' GROUP BY area_id),
+shared AS (SELECT *, incidents / sum(incidents) OVER () AS share FROM counted)
+SELECT s.area_id, a.area_name, s.incidents, s.share FROM shared s JOIN areas a USING (area_id)"""
+
+SHARE_BY_BUCKET_SQL = WAREHOUSE_SQL + r""",
+counted AS (SELECT time_bucket, CAST(count(*) AS BIGINT) AS incidents
+            FROM facts JOIN daily_weather ON occurred_on = weather_date
+            WHERE weather = 'Clear' AND area_id IN (SELECT area_id FROM areas WHERE area_name = 'Union Square')
+            GROUP BY time_bucket)
+SELECT *, incidents / sum(incidents) OVER () AS share FROM counted"""
+
+AREA_BUCKET_SHARE_SQL = WAREHOUSE_SQL + r""",
+counted AS (SELECT CAST(count(*) FILTER (WHERE time_bucket = 'night') AS BIGINT) AS bucket_incidents,
+                   CAST(count(*) AS BIGINT) AS area_incidents
+            FROM facts JOIN daily_weather ON occurred_on = weather_date
+            WHERE weather = 'Clear' AND area_id IN (SELECT area_id FROM areas WHERE area_name = 'Union Square'))
+SELECT 'Union Square' AS area_name, bucket_incidents, area_incidents, bucket_incidents / area_incidents AS share
+FROM counted WHERE area_incidents > 0"""
+
+ANSWER_SEARCH_REQUESTS_SQL = WAREHOUSE_SQL + r""",
+counted AS (SELECT f.area_id, a.area_name, f.time_bucket, d.weather, count(*) AS n
+            FROM facts f JOIN daily_weather d ON f.occurred_on = d.weather_date
+            LEFT JOIN areas a USING (area_id) GROUP BY ALL),
+by_area AS (SELECT time_bucket, weather, area_id, area_name, sum(n) AS n FROM counted GROUP BY ALL),
+area_share AS (SELECT *, n / sum(n) OVER (PARTITION BY time_bucket, weather) AS share FROM by_area),
+by_bucket AS (SELECT area_name, weather, time_bucket, sum(n) AS n FROM counted WHERE area_name IS NOT NULL GROUP BY ALL),
+bucket_share AS (SELECT *, n / sum(n) OVER (PARTITION BY area_name, weather) AS share,
+                        sum(n) OVER (PARTITION BY area_name, weather) AS total FROM by_bucket)
+SELECT r.request_id, 'crime_area' AS result_name, s.area_name AS label, s.share
+FROM search_requests r JOIN area_share s ON s.time_bucket = r.time_interval AND s.weather = r.weather
+WHERE s.area_name IS NOT NULL
+UNION ALL
+SELECT r.request_id, 'crime_time_inteval', b.time_bucket, b.share
+FROM search_requests r JOIN bucket_share b ON b.area_name = r.area AND b.weather = r.weather
+UNION ALL
+SELECT r.request_id, 'crime_filter_area', r.area,
+       coalesce((SELECT b2.n FROM bucket_share b2 WHERE b2.area_name = r.area AND b2.weather = r.weather
+                 AND b2.time_bucket = r.time_interval), 0) / t.total
+FROM search_requests r JOIN (SELECT DISTINCT area_name, weather, total FROM bucket_share) t
+  ON t.area_name = r.area AND t.weather = r.weather"""
