@@ -21,6 +21,7 @@ from crimescope.session import output_root, run_folder
 from crimescope.sources.files import csv_positional_scan, csv_sink, keyed_json_scan, keyed_json_sink
 from crimescope.sources.publish import publish_results
 from crimescope.sources.raw import read_raw
+from crimescope.streaming import jobs as streams
 
 # Parameters of the standard home and search requests.
 HOME_LAT, HOME_LON = 34.05, -118.27
@@ -433,3 +434,64 @@ def offense_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense clusters of incident points finer than the area boxes."""
     return models.incident_hotspot_clusters(prepare.incident_facts(_raw(spark, data_dir)))
+
+
+# --- streaming ---------------------------------------------------------------------------------
+#
+# Each run reads the table's export files in ``data_dir`` as a stream until all have arrived,
+# with a fresh checkpoint and output folder, and returns the final state of its output table.
+
+def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
+    run = run_folder(spark, f"stream-{name}")
+    return f"{run}/out", f"{run}/checkpoint"
+
+
+def stream_prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incident rows (without ids) from report lines as they arrive, rejects quarantined."""
+    out, checkpoint = _stream_run(spark, "prepare-incidents")
+    streams.stream_prepare_incidents(spark, data_dir, out, checkpoint).awaitTermination()
+    return streams.streamed_incidents(spark, out)
+
+
+def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather labels kept current as hourly observations arrive."""
+    out, checkpoint = _stream_run(spark, "daily-weather")
+    streams.stream_daily_weather(spark, data_dir, out, checkpoint).awaitTermination()
+    return streams.streamed_daily_weather(spark, out)
+
+
+def stream_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running incident counts per day and area."""
+    out, checkpoint = _stream_run(spark, "daily-area-counts")
+    streams.stream_daily_area_counts(spark, data_dir, out, checkpoint).awaitTermination()
+    return streams.streamed_daily_area_counts(spark, out)
+
+
+def stream_answer_location_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home-page answers to location requests as they arrive, once per request."""
+    wh = warehouse_from_raw(spark, data_dir)
+    out, checkpoint = _stream_run(spark, "location-answers")
+    streams.stream_answer_location_requests(spark, data_dir, out, checkpoint, wh.areas.checkpoint(),
+                                            _cube(spark, wh), wh.offenses.checkpoint()).awaitTermination()
+    return streams.streamed_answers(
+        spark, out, "request_id bigint, offense_id int, description string, incidents bigint, share double")
+
+
+def stream_answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The three search results of search requests as they arrive."""
+    wh = warehouse_from_raw(spark, data_dir)
+    cube = _cube(spark, wh)
+    areas = wh.areas.checkpoint()
+    out, checkpoint = _stream_run(spark, "search-answers")
+    streams.stream_answer_search_requests(
+        spark, data_dir, out, checkpoint, cube_plans.share_by_area_all_conditions(cube, areas).checkpoint(),
+        cube_plans.share_by_bucket_all_areas(cube, areas).checkpoint()).awaitTermination()
+    return streams.streamed_answers(spark, out, "request_id bigint, result_name string, label string, share double")
+
+
+def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current conditions of each logged request as it arrives."""
+    out, checkpoint = _stream_run(spark, "current-conditions")
+    streams.stream_current_conditions(spark, data_dir, out, checkpoint).awaitTermination()
+    return streams.streamed_answers(
+        spark, out, "request_id bigint, label string, celsius string, icon string, summary string")
