@@ -495,3 +495,12 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     streams.stream_current_conditions(spark, data_dir, out, checkpoint).awaitTermination()
     return streams.streamed_answers(
         spark, out, "request_id bigint, label string, celsius string, icon string, summary string")
+
+
+# Reference SQL (DuckDB dialect) for the file round trips.
+WEATHER_DAYS_FROM_KEYED_JSON_SQL = prepare.WAREHOUSE_SQL + """
+SELECT weather_date, weather FROM daily_weather WHERE weather = 'Clouds'"""
+
+LOAD_CODE_LISTS_BY_POSITION_SQL = """
+SELECT 'offenses' AS list_name, crime_code AS code, nullif(description, '') AS description FROM offense_codes
+UNION ALL SELECT 'weapons', weapon_id, nullif(description, '') FROM weapon_codes"""

@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from crimescope.functions import format_date
 from crimescope.operators.aggregates import group_with_sample
 from crimescope.operators.relational import filter_keyword
+from crimescope.plans.prepare import INCIDENTS_SQL
 from crimescope.schemas import PRIMARY_KEYS, WAREHOUSE_TABLES
 
 PAGE_ROWS = 50
@@ -76,3 +77,22 @@ def list_columns(tables: Mapping[str, DataFrame], table: str | None = None) -> l
 def list_columns_frame(spark: SparkSession, tables: Mapping[str, DataFrame], table: str | None = None) -> DataFrame:
     schema = "table_name string, position int, column_name string"
     return spark.createDataFrame(list_columns(tables, table), schema)
+
+
+# Reference SQL (DuckDB dialect) for the standard explorer requests.
+_SHOWN = """incident_id, strftime(occurred_on, '%Y-%m-%d') AS occurred_on, area_id, offense_id, weapon_id,
+       address, time_bucket, lat, lon"""
+
+EXPLORE_INCIDENTS_SEARCH_SQL = INCIDENTS_SQL + """
+SELECT """ + _SHOWN + """ FROM incidents WHERE CAST(address AS VARCHAR) ILIKE '%oak%' ORDER BY incident_id LIMIT 50"""
+
+EXPLORE_GROUPED_COUNTS_SQL = INCIDENTS_SQL + """
+SELECT """ + _SHOWN + """, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY offense_id ORDER BY incident_id) AS rn,
+            count(*) OVER (PARTITION BY offense_id) AS cnt FROM incidents) WHERE rn = 1"""
+
+EXPLORE_TABLE_SQL = INCIDENTS_SQL + """
+SELECT """ + _SHOWN + """, cnt FROM (
+  SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY incident_id) AS rn,
+            count(*) OVER (PARTITION BY area_id) AS cnt FROM incidents
+  WHERE CAST(address AS VARCHAR) ILIKE '% st%') WHERE rn = 1"""

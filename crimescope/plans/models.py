@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from crimescope.operators.aggregates import count_by
 from crimescope.operators.joins import checked_broadcast
+from crimescope.plans.prepare import WAREHOUSE_SQL
 from crimescope.plans.quality import connected_components
 
 # Weekday terms of the regression, Monday being the baseline; Spark numbers Sunday 1 .. Saturday 7.
@@ -147,3 +148,31 @@ def incident_hotspot_clusters(facts: DataFrame, cell_degrees: float = 0.005, min
                 (F.min("cx") * F.lit(cell_degrees)).alias("lon_min"), ((F.max("cx") + 1) * F.lit(cell_degrees)).alias("lon_max"))
             .withColumn("hotspot_id", F.row_number().over(Window.orderBy(F.desc("incidents"), "label")))
             .select("hotspot_id", "cells", "incidents", "center_lat", "center_lon", "lat_min", "lat_max", "lon_min", "lon_max"))
+
+
+# Reference SQL (DuckDB dialect): naive Bayes by brute force over every combination and offense.
+OFFENSE_NAIVE_BAYES_SQL = WAREHOUSE_SQL + """,
+cube AS (SELECT weather, area_id, time_bucket, offense_id, count(*) AS incidents
+         FROM facts JOIN daily_weather ON occurred_on = weather_date
+         GROUP BY weather, area_id, time_bucket, offense_id),
+train AS (SELECT * FROM cube WHERE weather IS NOT NULL AND area_id IS NOT NULL AND time_bucket IS NOT NULL
+          AND offense_id IS NOT NULL),
+sizes AS (SELECT sum(incidents) AS n, count(DISTINCT area_id) AS va, count(DISTINCT time_bucket) AS vb,
+                 count(DISTINCT weather) AS vw FROM train),
+priors AS (SELECT offense_id, sum(incidents) AS n_o FROM train GROUP BY offense_id),
+ca AS (SELECT offense_id, area_id, sum(incidents) AS c FROM train GROUP BY ALL),
+cb AS (SELECT offense_id, time_bucket, sum(incidents) AS c FROM train GROUP BY ALL),
+cw AS (SELECT offense_id, weather, sum(incidents) AS c FROM train GROUP BY ALL),
+combos AS (SELECT DISTINCT area_id, time_bucket, weather FROM train),
+scored AS (
+  SELECT g.area_id, g.time_bucket, g.weather, p.offense_id,
+         (p.n_o / s.n) * ((coalesce(ca.c, 0) + 1) / (p.n_o + s.va)) * ((coalesce(cb.c, 0) + 1) / (p.n_o + s.vb))
+           * ((coalesce(cw.c, 0) + 1) / (p.n_o + s.vw)) AS score
+  FROM combos g CROSS JOIN priors p CROSS JOIN sizes s
+  LEFT JOIN ca ON ca.offense_id = p.offense_id AND ca.area_id = g.area_id
+  LEFT JOIN cb ON cb.offense_id = p.offense_id AND cb.time_bucket = g.time_bucket
+  LEFT JOIN cw ON cw.offense_id = p.offense_id AND cw.weather = g.weather)
+SELECT area_id, time_bucket, weather, offense_id, probability FROM (
+  SELECT *, score / sum(score) OVER (PARTITION BY area_id, time_bucket, weather) AS probability,
+         row_number() OVER (PARTITION BY area_id, time_bucket, weather ORDER BY score DESC, offense_id) AS rn
+  FROM scored) WHERE rn = 1"""

@@ -262,3 +262,11 @@ SELECT dt_iso, local_time, CAST(local_time AS DATE) AS local_date, strftime(loca
        weather[1].main AS condition
 FROM (SELECT *, timezone('America/Los_Angeles', timezone('UTC', try_strptime(left(dt_iso, 19), '%Y-%m-%d %H:%M:%S')))
                 AS local_time FROM weather_observations)"""
+
+INCIDENTS_SQL = WAREHOUSE_SQL + r""",
+incidents AS (
+  SELECT row_number() OVER (ORDER BY occurred_on, report_id, area_id NULLS FIRST, offense_id NULLS FIRST,
+                                     weapon_id NULLS FIRST, address NULLS FIRST, time_bucket NULLS FIRST,
+                                     lat NULLS FIRST, lon NULLS FIRST) AS incident_id,
+         occurred_on, area_id, offense_id, weapon_id, address, time_bucket, lat, lon
+  FROM facts)"""

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from crimescope.functions import extract_numbers, parse_us_date, round_coordinate
 from crimescope.operators.joins import checked_broadcast, is_small
+from crimescope.plans.prepare import INCIDENTS_SQL, WAREHOUSE_SQL
 from crimescope.schemas import FOREIGN_KEYS, MAX_TEXT_LENGTH, NULLABLE, PRIMARY_KEYS, WAREHOUSE_TABLES
 
 RULE_SCHEMA = "table_name string, rule string, violations bigint"
@@ -175,3 +176,65 @@ def area_box_overlap_groups(areas: DataFrame) -> DataFrame:
     return labels.join(sizes, "label").select(
         F.col("id").cast("int").alias("area_id"), F.col("label").cast("int").alias("group_id"),
         F.col("group_size").cast("bigint").alias("group_size"))
+
+
+# Reference SQL (DuckDB dialect) for the quality jobs.
+LOCATION_TEXT_NUMBERS_SQL = r"""
+SELECT report_id, location, regexp_extract_all(location, '[+-]?[0-9]*\.[0-9]+|[0-9]+') AS numbers
+FROM incident_reports"""
+
+ROUNDED_INCIDENT_POINTS_SQL = INCIDENTS_SQL + """
+SELECT incident_id,
+       CAST(round_even(CAST(CAST(lat AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS lat4,
+       CAST(round_even(CAST(CAST(lon AS VARCHAR) AS DECIMAL(38, 18)), 4) AS DOUBLE) AS lon4
+FROM incidents"""
+
+DIMENSION_LABEL_CONFLICTS_SQL = " UNION ALL ".join(f"""
+SELECT '{kind}' AS kind, CAST({code} AS INTEGER) AS code,
+       list_sort(list(DISTINCT {label}) FILTER (WHERE {label} IS NOT NULL)) AS labels,
+       CAST(count(*) AS BIGINT) AS lines
+FROM incident_reports WHERE {code} IS NOT NULL GROUP BY {code} HAVING count(DISTINCT {label}) >= 2"""
+                                                   for kind, code, label in LABEL_PAIRS)
+
+_RAW_COLUMNS = ["report_id", "date_reported", "date_occurred", "time_occurred", "area_id", "area_name",
+                "reporting_district", "crime_code", "crime_code_description", "mo_codes", "victim_age",
+                "victim_sex", "premise_code", "premise_description", "weapon_used_code", "weapon_description",
+                "status_code", "status_description", "address", "cross_street", "location"]
+
+MERGE_REPORT_REVISIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY
+           CASE WHEN regexp_full_match(date_reported, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+                THEN CAST(try_strptime(date_reported, '%m/%d/%Y') AS DATE) END DESC NULLS LAST, """ + ", ".join(
+    f"{c} DESC NULLS LAST" for c in _RAW_COLUMNS) + """) AS rn,
+         CAST(count(*) OVER (PARTITION BY report_id) AS BIGINT) AS versions
+  FROM incident_reports) WHERE rn = 1"""
+
+
+def _constraint_sql() -> str:
+    parts = []
+    for table, schema in WAREHOUSE_TABLES.items():
+        key = PRIMARY_KEYS[table]
+        parts.append(f"""SELECT '{table}' AS table_name, 'pk:{key}' AS rule,
+  CAST(coalesce(sum(CASE WHEN k IS NULL OR n > 1 THEN n END), 0) AS BIGINT) AS violations
+  FROM (SELECT {key} AS k, count(*) AS n FROM {table} GROUP BY {key})""")
+        for field in schema.fields:
+            if field.name not in NULLABLE.get(table, set()):
+                parts.append(f"SELECT '{table}', 'not_null:{field.name}', CAST(count(*) FILTER (WHERE {field.name} IS NULL) AS BIGINT) FROM {table}")
+            if isinstance(field.dataType, T.StringType):
+                parts.append(f"SELECT '{table}', 'length:{field.name}', CAST(count(*) FILTER (WHERE length({field.name}) > {MAX_TEXT_LENGTH}) AS BIGINT) FROM {table}")
+        for column, parent in FOREIGN_KEYS.get(table, []):
+            parts.append(f"""SELECT '{table}', 'fk:{column}', CAST(count(*) AS BIGINT) FROM {table}
+  WHERE {column} IS NOT NULL AND {column} NOT IN (SELECT {PRIMARY_KEYS[parent]} FROM {parent} WHERE {PRIMARY_KEYS[parent]} IS NOT NULL)""")
+    return INCIDENTS_SQL + "\n" + "\nUNION ALL\n".join(parts)
+
+
+CHECK_CONSTRAINTS_SQL = _constraint_sql()
+
+AREA_BOX_OVERLAP_GROUPS_SQL = WAREHOUSE_SQL.replace("WITH ", "WITH RECURSIVE ", 1) + """,
+edges AS (SELECT a.area_id AS src, b.area_id AS dst FROM areas a JOIN areas b
+          ON a.lat_min <= b.lat_max AND b.lat_min <= a.lat_max AND a.lon_min <= b.lon_max AND b.lon_min <= a.lon_max),
+reach(src, dst) AS (SELECT area_id, area_id FROM areas
+                    UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
+SELECT CAST(src AS INTEGER) AS area_id, CAST(min(dst) AS INTEGER) AS group_id, CAST(count(DISTINCT dst) AS BIGINT) AS group_size
+FROM reach GROUP BY src"""

@@ -19,6 +19,7 @@ from crimescope.functions.weather import FALLBACK_CELSIUS, FALLBACK_ICON, FALLBA
 from crimescope.operators.joins import checked_broadcast, join_points_to_areas, rank_areas
 from crimescope.operators.ordering import top_k_per_group
 from crimescope.operators.windows import share_of_total
+from crimescope.plans.prepare import WAREHOUSE_SQL
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
@@ -163,3 +164,58 @@ SELECT request_id, CAST(i AS INTEGER) AS position,
        json_extract_string(w[i + 1], '$.description') AS description,
        json_extract_string(w[i + 1], '$.icon') AS icon
 FROM arrays, LATERAL (SELECT unnest(range(len(w))) AS i)"""
+
+_DECIMAL = r"'[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)'"
+
+_POINTS_CTE = WAREHOUSE_SQL + """,
+reqs AS (SELECT DISTINCT * FROM location_requests),
+points AS (SELECT *,
+             CASE WHEN regexp_full_match(trim(latitude), """ + _DECIMAL + """) THEN CAST(trim(latitude) AS DOUBLE) END AS lat,
+             CASE WHEN regexp_full_match(trim(longitude), """ + _DECIMAL + """) THEN CAST(trim(longitude) AS DOUBLE) END AS lon,
+             CASE WHEN json_valid(weather_payload) AND json_type(weather_payload) = 'OBJECT'
+                  THEN CAST(json_extract(weather_payload, '$.weather[0].id') AS INTEGER) END AS code
+           FROM reqs)"""
+
+LOCATE_REQUESTS_IN_AREAS_SQL = _POINTS_CTE + """
+SELECT request_id, area_id, CAST(area_rank AS INTEGER) AS area_rank, area_rank <= 5 AS within_cap FROM (
+  SELECT p.request_id, a.area_id, row_number() OVER (PARTITION BY p.request_id ORDER BY a.area_id) AS area_rank
+  FROM points p JOIN areas a
+    ON a.lat_min <= p.lat AND a.lat_max >= p.lat AND a.lon_min <= p.lon AND a.lon_max >= p.lon)"""
+
+_CATEGORY = """CASE WHEN code IS NULL THEN 'Clear' WHEN code BETWEEN 200 AND 399 OR code BETWEEN 500 AND 699 THEN 'Rain'
+       WHEN code BETWEEN 700 AND 799 THEN 'Mist' WHEN code = 800 THEN 'Clear' WHEN code > 800 THEN 'Clouds' END"""
+
+_LEGACY_BUCKET = """CASE WHEN hour BETWEEN 1 AND 5 THEN 'before dawn'
+       WHEN hour = 6 OR (hour = 7 AND minute <= 30) THEN 'early morning'
+       WHEN (hour = 7 AND minute > 30) OR hour = 8 THEN 'morning rush'
+       WHEN hour BETWEEN 9 AND 11 THEN 'late morning'
+       WHEN hour BETWEEN 12 AND 15 OR (hour = 16 AND minute <= 30) THEN 'afternoon'
+       WHEN (hour = 16 AND minute > 30) OR hour BETWEEN 17 AND 18 THEN 'evening rush'
+       WHEN hour BETWEEN 19 AND 24 THEN 'night' END"""
+
+
+def _requests_answer_sql(legacy: bool) -> str:
+    bucket = _LEGACY_BUCKET if legacy else (
+        "CASE WHEN hour = 24 THEN 'night' ELSE " + _BUCKET_SQL.format(v="(hour * 100 + minute)") + " END")
+    east = "a.lat_max >= c.lon" if legacy else "a.lon_max >= c.lon"
+    return _POINTS_CTE + """,
+cls AS (SELECT request_id, lat, lon, """ + bucket + """ AS bucket, """ + _CATEGORY + """ AS weather
+        FROM points WHERE lat IS NOT NULL AND lon IS NOT NULL),
+sel AS (SELECT request_id, area_id, bucket, weather FROM (
+          SELECT c.request_id, a.area_id, c.bucket, c.weather,
+                 row_number() OVER (PARTITION BY c.request_id ORDER BY a.area_id) AS rn
+          FROM cls c JOIN areas a ON a.lat_min <= c.lat AND a.lat_max >= c.lat AND a.lon_min <= c.lon AND """ + east + """
+          WHERE c.bucket IS NOT NULL AND c.weather IS NOT NULL) WHERE rn <= 5),
+counted AS (SELECT s.request_id, f.offense_id, count(*) AS incidents
+            FROM sel s JOIN facts f ON f.area_id = s.area_id AND f.time_bucket = s.bucket
+            JOIN daily_weather d ON f.occurred_on = d.weather_date AND d.weather = s.weather
+            GROUP BY s.request_id, f.offense_id),
+top5 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY request_id ORDER BY incidents DESC, offense_id ASC NULLS LAST) AS r
+                        FROM counted) WHERE r <= 5)
+SELECT t.request_id, t.offense_id, o.description, CAST(t.incidents AS BIGINT) AS incidents,
+       t.incidents / sum(t.incidents) OVER (PARTITION BY t.request_id) AS share
+FROM top5 t JOIN offenses o USING (offense_id)"""
+
+
+TOP_OFFENSES_FOR_REQUESTS_SQL = _requests_answer_sql(legacy=False)
+TOP_OFFENSES_FOR_REQUESTS_LEGACY_SQL = _requests_answer_sql(legacy=True)

@@ -181,3 +181,17 @@ SELECT r.request_id, 'crime_filter_area', r.area,
                  AND b2.time_bucket = r.time_interval), 0) / t.total
 FROM search_requests r JOIN (SELECT DISTINCT area_name, weather, total FROM bucket_share) t
   ON t.area_name = r.area AND t.weather = r.weather"""
+
+PUBLISH_SEARCH_RESULTS_SQL = SHARE_BY_AREA_SQL.replace(
+    "SELECT s.area_id, a.area_name, s.incidents, s.share FROM shared s JOIN areas a USING (area_id)",
+    """SELECT 'crime_area' AS result_name, a.area_name AS label, s.share FROM shared s JOIN areas a USING (area_id)
+UNION ALL
+SELECT 'crime_time_inteval', time_bucket, incidents / sum(incidents) OVER () FROM (
+  SELECT time_bucket, count(*) AS incidents FROM facts JOIN daily_weather ON occurred_on = weather_date
+  WHERE weather = 'Clear' AND area_id IN (SELECT area_id FROM areas WHERE area_name = 'Union Square')
+  GROUP BY time_bucket)
+UNION ALL
+SELECT 'crime_filter_area', 'Union Square', count(*) FILTER (WHERE time_bucket = 'night') / count(*)
+FROM facts JOIN daily_weather ON occurred_on = weather_date
+WHERE weather = 'Clear' AND area_id IN (SELECT area_id FROM areas WHERE area_name = 'Union Square')
+HAVING count(*) > 0""")

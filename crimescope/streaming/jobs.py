@@ -172,3 +172,15 @@ def stream_current_conditions(spark: SparkSession, source: str, out: str, checkp
 
 def streamed_answers(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return _read_batches(spark, f"{out}/answers", schema).drop("batch_id")
+
+
+# Reference SQL (DuckDB dialect): once every file has arrived, each stream's output equals the
+# batch answer over the whole table.
+STREAM_PREPARE_INCIDENTS_SQL = "WITH " + prepare.PREPARED_FACTS_SQL.strip() + """
+SELECT occurred_on, area_id, offense_id, weapon_id, address, time_bucket, lat, lon FROM facts"""
+STREAM_DAILY_WEATHER_SQL = prepare.BUILD_DAILY_WEATHER_SQL
+STREAM_DAILY_AREA_COUNTS_SQL = prepare.WAREHOUSE_SQL + """
+SELECT occurred_on, area_id, CAST(count(*) AS BIGINT) AS incidents FROM facts GROUP BY occurred_on, area_id"""
+STREAM_ANSWER_LOCATION_REQUESTS_SQL = request_plans.TOP_OFFENSES_FOR_REQUESTS_SQL
+STREAM_ANSWER_SEARCH_REQUESTS_SQL = search.ANSWER_SEARCH_REQUESTS_SQL
+STREAM_CURRENT_CONDITIONS_SQL = request_plans.CURRENT_CONDITIONS_SQL

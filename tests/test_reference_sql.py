@@ -5,11 +5,14 @@ Both the regular tables and the odd ones (NULLs, repeated rows and keys) are che
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from conftest import assert_same_rows, data_dir, duck
 from crimescope import jobs
-from crimescope.plans import cube, prepare, requests, search
+from crimescope.plans import cube, explorer, load, models, prepare, quality, requests, search
+from crimescope.streaming import jobs as streams
 
 CASES = {
     "prepare_incidents": (jobs.prepare_incidents, prepare.PREPARE_INCIDENTS_SQL),
@@ -41,12 +44,54 @@ CASES = {
     "current_conditions": (jobs.current_conditions, requests.CURRENT_CONDITIONS_SQL),
     "classify_requests": (jobs.classify_requests, requests.CLASSIFY_REQUESTS_SQL),
     "payload_conditions": (jobs.payload_conditions, requests.PAYLOAD_CONDITIONS_SQL),
+    "explore_incidents_search": (jobs.explore_incidents_search, explorer.EXPLORE_INCIDENTS_SEARCH_SQL),
+    "explore_grouped_counts": (jobs.explore_grouped_counts, explorer.EXPLORE_GROUPED_COUNTS_SQL),
+    "explore_table": (jobs.explore_table, explorer.EXPLORE_TABLE_SQL),
+    "location_text_numbers": (jobs.location_text_numbers, quality.LOCATION_TEXT_NUMBERS_SQL),
+    "rounded_incident_points": (jobs.rounded_incident_points, quality.ROUNDED_INCIDENT_POINTS_SQL),
+    "dimension_label_conflicts": (jobs.dimension_label_conflicts, quality.DIMENSION_LABEL_CONFLICTS_SQL),
+    "check_constraints": (jobs.check_constraints, quality.CHECK_CONSTRAINTS_SQL),
+    "area_box_overlap_groups": (jobs.area_box_overlap_groups, quality.AREA_BOX_OVERLAP_GROUPS_SQL),
+    "locate_requests_in_areas": (jobs.locate_requests_in_areas, requests.LOCATE_REQUESTS_IN_AREAS_SQL),
+    "top_offenses_for_requests": (jobs.top_offenses_for_requests, requests.TOP_OFFENSES_FOR_REQUESTS_SQL),
+    "top_offenses_for_requests_legacy": (jobs.top_offenses_for_requests_legacy,
+                                         requests.TOP_OFFENSES_FOR_REQUESTS_LEGACY_SQL),
+    "build_warehouse": (jobs.build_warehouse, load.BUILD_WAREHOUSE_SQL),
+    "load_incidents_in_ranges": (jobs.load_incidents_in_ranges, load.LOAD_INCIDENTS_IN_RANGES_SQL),
+    "incidents_near_from_database": (jobs.incidents_near_from_database, load.INCIDENTS_NEAR_FROM_DATABASE_SQL),
+    "publish_search_results": (jobs.publish_search_results, search.PUBLISH_SEARCH_RESULTS_SQL),
+    "offense_naive_bayes": (jobs.offense_naive_bayes, models.OFFENSE_NAIVE_BAYES_SQL),
+    "weather_days_from_keyed_json": (jobs.weather_days_from_keyed_json, jobs.WEATHER_DAYS_FROM_KEYED_JSON_SQL),
+    "load_code_lists_by_position": (jobs.load_code_lists_by_position, jobs.LOAD_CODE_LISTS_BY_POSITION_SQL),
+    "stream_prepare_incidents": (jobs.stream_prepare_incidents, streams.STREAM_PREPARE_INCIDENTS_SQL),
+    "stream_daily_weather": (jobs.stream_daily_weather, streams.STREAM_DAILY_WEATHER_SQL),
+    "stream_daily_area_counts": (jobs.stream_daily_area_counts, streams.STREAM_DAILY_AREA_COUNTS_SQL),
+    "stream_answer_location_requests": (jobs.stream_answer_location_requests,
+                                        streams.STREAM_ANSWER_LOCATION_REQUESTS_SQL),
+    "stream_answer_search_requests": (jobs.stream_answer_search_requests, streams.STREAM_ANSWER_SEARCH_REQUESTS_SQL),
+    "stream_current_conditions": (jobs.stream_current_conditions, streams.STREAM_CURRENT_CONDITIONS_SQL),
 }
 
+# The merge is an upsert into a table that persists between runs, so it is checked once per folder.
+CASES_ONCE = {"merge_report_revisions": (jobs.merge_report_revisions, quality.MERGE_REPORT_REVISIONS_SQL)}
+
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     path = data_dir(folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
     assert_same_rows(job(spark, path), duck(path).execute(sql).fetchall())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_merge_report_revisions_and_rerun(spark, folder):
+    path = data_dir(folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    expected = duck(path).execute(quality.MERGE_REPORT_REVISIONS_SQL).fetchall()
+    assert_same_rows(jobs.merge_report_revisions(spark, path), expected)
+    # Merging the same lines again changes nothing.
+    assert_same_rows(jobs.merge_report_revisions(spark, path), expected)
