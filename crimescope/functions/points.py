@@ -27,16 +27,14 @@ def parse_decimal(text: Column | str) -> Column:
 def parse_point(text: Column | str) -> Column:
     """``"(lat, lon)"`` or ``"lat, lon"`` -> struct<lat double, lon double>.
 
-    Parentheses are removed and the text splits at its first comma into two decimal numbers.
-    Text of fewer than eight characters (NULL, ``(0, 0)``) or anything else gives NULL.
+    Parentheses are removed and the text splits at its first comma into two decimal numbers,
+    each trimmed of spaces.  Text of fewer than eight characters (NULL, ``(0, 0)``) or anything
+    else gives NULL.
     """
-    t = _c(text)
-    bare = F.translate(t, "()", "")
-    comma = F.instr(bare, ",")
-    first = parse_decimal(F.substring_index(bare, ",", 1))
-    second = parse_decimal(F.substr(bare, comma + 1))
-    ok = (F.length(t) >= MIN_LOCATION_LENGTH) & (comma > 0) & first.isNotNull() & second.isNotNull()
-    return F.when(ok, F.struct(first.alias("lat"), second.alias("lon")))
+    parts = F.split(F.translate(_c(text), "()", ""), ",", 2)
+    first, second = F.trim(F.get(parts, 0)), F.trim(F.get(parts, 1))
+    ok = (F.length(_c(text)) >= MIN_LOCATION_LENGTH) & first.rlike(DECIMAL_PATTERN) & second.rlike(DECIMAL_PATTERN)
+    return F.when(ok, F.struct(first.cast("double").alias("lat"), second.cast("double").alias("lon")))
 
 
 def extract_numbers(text: Column | str) -> Column:

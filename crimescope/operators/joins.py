@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from crimescope.operators.relational import box_holds
+from crimescope.session import checkpoint_root
 
 # Largest dimension, in rows, that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 100_000
@@ -20,9 +21,12 @@ def is_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Marks the frame for broadcast only when its row count is within the bound.
 
-    Beyond the bound the frame is returned as it is, and Spark plans a shuffle join.
+    The frame is checkpointed first, so it is computed once for both the count and the join.
+    Beyond the bound it is returned unmarked, and Spark plans a shuffle join instead.
     """
-    return F.broadcast(df) if is_small(df, max_rows) else df
+    checkpoint_root(df.sparkSession)
+    stored = df.checkpoint()
+    return F.broadcast(stored) if is_small(stored, max_rows) else stored
 
 
 def join_weather(incidents: DataFrame, daily_weather: DataFrame, weather: str | None = None,

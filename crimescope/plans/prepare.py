@@ -40,20 +40,20 @@ def parse_report_lines(raw: DataFrame) -> DataFrame:
 
 def incident_facts(raw: DataFrame, keep_report_id: bool = False) -> DataFrame:
     """Kept report lines as fact rows, without ids.  Repeated lines and revisions stay separate."""
-    parsed = parse_report_lines(raw).filter(F.col("_reason").isNull())
+    point = parse_point("location")
     cols = [
-        F.col("_occurred_on").alias("occurred_on"),
+        parse_date("date_occurred").alias("occurred_on"),
         F.col("area_id"),
         F.col("crime_code").alias("offense_id"),
         F.coalesce(F.col("weapon_used_code"), F.lit(NO_WEAPON_ID)).alias("weapon_id"),
         F.col("address"),
         time_bucket("time_occurred").alias("time_bucket"),
-        F.col("_point.lat").alias("lat"),
-        F.col("_point.lon").alias("lon"),
+        point.getField("lat").alias("lat"),
+        point.getField("lon").alias("lon"),
     ]
     if keep_report_id:
         cols.append(F.col("report_id"))
-    return parsed.select(*cols)
+    return raw.select(*cols).filter(F.col("occurred_on").isNotNull() & F.col("lat").isNotNull())
 
 
 def prepare_incidents(raw: DataFrame) -> DataFrame:
