@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.plans import approx, explorer, load, models, prepare, quality, search
+from crimescope.plans import approx, explorer, load, models, prepare, quality, refresh, search
 from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
 from crimescope.plans.warehouse import Warehouse, warehouse_from_raw
@@ -504,3 +504,9 @@ SELECT weather_date, weather FROM daily_weather WHERE weather = 'Clouds'"""
 LOAD_CODE_LISTS_BY_POSITION_SQL = """
 SELECT 'offenses' AS list_name, crime_code AS code, nullif(description, '') AS description FROM offense_codes
 UNION ALL SELECT 'weapons', weapon_id, nullif(description, '') FROM weapon_codes"""
+
+
+def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Folds the export in ``data_dir`` into the stored warehouse kept for that source, without a rebuild."""
+    source_key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+    return refresh.refresh_warehouse(spark, _path(spark, "incremental", source_key), data_dir)
