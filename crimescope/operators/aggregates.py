@@ -14,6 +14,11 @@ def count_by(df: DataFrame, keys: Sequence[str], name: str = "incidents") -> Dat
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
+def sum_by(df: DataFrame, keys: Sequence[str], column: str = "incidents") -> DataFrame:
+    """Adds up pre-aggregated counts per key combination; NULL keys form their own group."""
+    return df.groupBy(*keys).agg(F.sum(column).alias(column))
+
+
 def bounding_boxes(df: DataFrame, key: str = "area_id", lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Minimum and maximum latitude and longitude per key."""
     return df.groupBy(key).agg(

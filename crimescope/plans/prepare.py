@@ -74,12 +74,37 @@ def quarantine_incident_reports(raw: DataFrame) -> DataFrame:
             .select("report_id", "date_occurred", "location", F.col("_reason").alias("reason")))
 
 
+def area_names(raw: DataFrame) -> DataFrame:
+    """The name on each area's raw line with the smallest report_id (ties: smallest name)."""
+    return first_by_order(raw.filter(F.col("area_id").isNotNull()), "area_id", "area_name",
+                          [F.col("report_id"), F.col("area_name")])
+
+
 def build_areas(raw: DataFrame, facts: DataFrame) -> DataFrame:
     """One row per area with a kept point: the name of its lowest report_id line, and its box."""
-    names = first_by_order(raw.filter(F.col("area_id").isNotNull()), "area_id", "area_name",
-                           [F.col("report_id"), F.col("area_name")])
     boxes = bounding_boxes(facts.filter(F.col("area_id").isNotNull()), "area_id")
-    return names.join(boxes, "area_id").select("area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max")
+    return area_names(raw).join(boxes, "area_id").select(
+        "area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max")
+
+
+FACT_COUNT_KEYS = ["occurred_on", "area_id", "time_bucket", "offense_id"]
+
+
+def fact_counts(facts: DataFrame) -> DataFrame:
+    """Incidents per (occurred_on, area_id, time_bucket, offense_id), with each group's point box."""
+    return facts.groupBy(*FACT_COUNT_KEYS).agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max"),
+        F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max"))
+
+
+def areas_from_counts(raw: DataFrame, counts: DataFrame) -> DataFrame:
+    """The area dimension with boxes merged from ``fact_counts`` groups instead of single points."""
+    boxes = counts.filter(F.col("area_id").isNotNull()).groupBy("area_id").agg(
+        F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),
+        F.min("lon_min").alias("lon_min"), F.max("lon_max").alias("lon_max"))
+    return area_names(raw).join(boxes, "area_id").select(
+        "area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max")
 
 
 def _label_of_first_line(raw: DataFrame, code: str, label: str) -> DataFrame:

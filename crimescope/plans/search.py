@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crimescope.operators.aggregates import conditional_share, count_by
+from crimescope.operators.aggregates import sum_by
 from crimescope.operators.joins import checked_broadcast, join_labels, join_weather
 from crimescope.operators.ordering import top_k
 from crimescope.operators.relational import areas_containing
@@ -36,9 +36,9 @@ def top_offenses_near(wh: Warehouse, lat: float, lon: float, bucket: str, weathe
     Shares are taken over the rows left after the cut and the label lookup, so they sum to 1.
     """
     areas = selected_areas(wh.areas, lat, lon, max_areas, legacy)
-    facts = wh.facts.filter(F.col("time_bucket") == F.lit(bucket))
-    facts = join_weather(facts, wh.daily_weather, weather).join(areas, "area_id", "left_semi")
-    top = top_k(count_by(facts, ["offense_id"]), "incidents", "offense_id", k)
+    counts = wh.fact_counts.filter(F.col("time_bucket") == F.lit(bucket))
+    counts = join_weather(counts, wh.daily_weather, weather).join(areas, "area_id", "left_semi")
+    top = top_k(sum_by(counts, ["offense_id"]), "incidents", "offense_id", k)
     labeled = join_labels(top, wh.offenses, "offense_id")
     return share_of_total(labeled, "incidents").select(*OFFENSE_COLUMNS)
 
@@ -48,8 +48,8 @@ def share_by_area(wh: Warehouse, bucket: str, weather: str) -> DataFrame:
 
     Unknown and NULL areas stay in the denominator but have no row.
     """
-    facts = join_weather(wh.facts.filter(F.col("time_bucket") == F.lit(bucket)), wh.daily_weather, weather)
-    shares = share_of_total(count_by(facts, ["area_id"]), "incidents")
+    counts = join_weather(wh.fact_counts.filter(F.col("time_bucket") == F.lit(bucket)), wh.daily_weather, weather)
+    shares = share_of_total(sum_by(counts, ["area_id"]), "incidents")
     return join_labels(shares, wh.areas.select("area_id", "area_name"), "area_id").select(
         "area_id", "area_name", "incidents", "share")
 
@@ -60,8 +60,9 @@ def _areas_named(wh: Warehouse, area_name: str) -> DataFrame:
 
 def share_by_bucket(wh: Warehouse, area_name: str, weather: str) -> DataFrame:
     """Each time bucket's share of one area's incidents on days of a weather (NULL bucket included)."""
-    facts = join_weather(wh.facts, wh.daily_weather, weather).join(_areas_named(wh, area_name), "area_id", "left_semi")
-    return share_of_total(count_by(facts, ["time_bucket"]), "incidents").select("time_bucket", "incidents", "share")
+    counts = join_weather(wh.fact_counts, wh.daily_weather, weather).join(
+        _areas_named(wh, area_name), "area_id", "left_semi")
+    return share_of_total(sum_by(counts, ["time_bucket"]), "incidents").select("time_bucket", "incidents", "share")
 
 
 def area_bucket_share(wh: Warehouse, area_name: str, bucket: str, weather: str) -> DataFrame:
@@ -69,9 +70,12 @@ def area_bucket_share(wh: Warehouse, area_name: str, bucket: str, weather: str)
 
     One row when the area has such incidents (0.0 when none is in the bucket), none otherwise.
     """
-    facts = join_weather(wh.facts, wh.daily_weather, weather).join(_areas_named(wh, area_name), "area_id", "left_semi")
-    shares = conditional_share(facts, [], F.coalesce(F.col("time_bucket") == F.lit(bucket), F.lit(False)),
-                               matched="bucket_incidents", total="area_incidents")
+    counts = join_weather(wh.fact_counts, wh.daily_weather, weather).join(
+        _areas_named(wh, area_name), "area_id", "left_semi")
+    in_bucket = F.col("time_bucket") == F.lit(bucket)
+    shares = (counts.agg(F.coalesce(F.sum(F.when(in_bucket, F.col("incidents"))), F.lit(0)).alias("bucket_incidents"),
+                         F.coalesce(F.sum("incidents"), F.lit(0)).alias("area_incidents"))
+              .withColumn("share", F.col("bucket_incidents") / F.col("area_incidents")))
     return shares.filter(F.col("area_incidents") > 0).select(
         F.lit(area_name).alias("area_name"), "bucket_incidents", "area_incidents", "share")
 

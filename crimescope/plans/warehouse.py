@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crimescope.plans import prepare
 from crimescope.schemas import WAREHOUSE_TABLES
+from crimescope.session import checkpoint_root
 from crimescope.sources.raw import read_raw
 
 DATABASE = "crime_warehouse"
@@ -15,16 +16,40 @@ DATABASE = "crime_warehouse"
 
 @dataclass
 class Warehouse:
-    """The star schema.  ``facts`` are incident rows without ids, which every aggregate answer
-    uses; ``incidents`` adds the gap-free ids, which only row-level jobs need."""
+    """The star schema.
+
+    ``facts`` are incident rows without ids.  ``fact_counts`` reduces them, in one pass, to
+    incidents per (occurred_on, area_id, time_bucket, offense_id) with the box of each group's
+    points; its size is bounded by the calendar and the code lists, not by the number of
+    incidents, and it is checkpointed on first use, so every aggregate answer and the area boxes
+    read the facts once.  ``incidents`` adds the gap-free ids, which only row-level jobs need.
+    """
 
     facts: DataFrame
-    areas: DataFrame
     offenses: DataFrame
     weapons: DataFrame
     daily_weather: DataFrame
     raw_reports: DataFrame | None = None
+    stored_areas: DataFrame | None = None
     _incidents: DataFrame | None = None
+    _fact_counts: DataFrame | None = None
+    _areas: DataFrame | None = None
+
+    @property
+    def fact_counts(self) -> DataFrame:
+        if self._fact_counts is None:
+            checkpoint_root(self.facts.sparkSession)
+            self._fact_counts = prepare.fact_counts(self.facts).checkpoint()
+        return self._fact_counts
+
+    @property
+    def areas(self) -> DataFrame:
+        if self._areas is None:
+            if self.stored_areas is not None:
+                self._areas = self.stored_areas
+            else:
+                self._areas = prepare.areas_from_counts(self.raw_reports, self.fact_counts)
+        return self._areas
 
     @property
     def incidents(self) -> DataFrame:
@@ -51,10 +76,8 @@ def warehouse_from_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     """Lazy warehouse over the raw tables in ``data_dir``; nothing runs until an answer is asked for."""
     raw = read_raw(spark, data_dir, "incident_reports")
     observations = read_raw(spark, data_dir, "weather_observations")
-    facts = prepare.incident_facts(raw)
     return Warehouse(
-        facts=facts,
-        areas=prepare.build_areas(raw, facts),
+        facts=prepare.incident_facts(raw),
         offenses=prepare.build_offenses(raw),
         weapons=prepare.build_weapons(raw),
         daily_weather=prepare.build_daily_weather(observations),
@@ -68,9 +91,9 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
     incidents = read["incidents"]
     return Warehouse(
         facts=incidents.drop("incident_id"),
-        areas=read["areas"],
         offenses=read["offenses"],
         weapons=read["weapons"],
         daily_weather=read["daily_weather"],
+        stored_areas=read["areas"],
         _incidents=incidents,
     )

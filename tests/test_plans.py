@@ -25,7 +25,7 @@ def facts_frame(spark, rows):
 def warehouse(spark, facts, areas, offenses, days=((DAY, "Clear"),)):
     return Warehouse(
         facts=facts_frame(spark, facts),
-        areas=spark.createDataFrame(areas, AREAS),
+        stored_areas=spark.createDataFrame(areas, AREAS),
         offenses=spark.createDataFrame(offenses, OFFENSES),
         weapons=spark.createDataFrame([(100, "None")], WEAPONS),
         daily_weather=spark.createDataFrame(list(days), DAILY_WEATHER),
