@@ -47,24 +47,32 @@ def payload_weather_code(payload: str = "weather_payload"):
     return F.get(parse_weather_payload(payload).getField("weather"), 0).getField("id")
 
 
+def request_facts(requests: DataFrame) -> DataFrame:
+    """One row per request_id with its clock, parsed point and reply weather code.
+
+    The copies of a retried request are identical, so any copy's values serve; parsing inside
+    the de-duplicating aggregate reads each reply once, however often later steps use the code.
+    """
+    return requests.groupBy("request_id").agg(
+        F.first("hour").alias("hour"), F.first("minute").alias("minute"),
+        F.first(parse_decimal("latitude")).alias("lat"), F.first(parse_decimal("longitude")).alias("lon"),
+        F.first(payload_weather_code()).alias("weather_code"))
+
+
 def classify_requests(requests: DataFrame) -> DataFrame:
     """Each request's time bucket (stored-data rule and original request rule) and weather category."""
-    code = payload_weather_code()
-    return distinct_requests(requests).select(
+    return request_facts(requests).select(
         "request_id",
         clock_bucket("hour", "minute").alias("time_bucket"),
         clock_bucket("hour", "minute", legacy=True).alias("legacy_time_bucket"),
-        code.alias("weather_code"),
-        weather_category(code).alias("weather_category"),
+        "weather_code",
+        weather_category("weather_code").alias("weather_category"),
     )
 
 
 def request_points(requests: DataFrame) -> DataFrame:
     """Distinct requests whose latitude and longitude both read as decimal numbers."""
-    return (distinct_requests(requests)
-            .withColumn("lat", parse_decimal("latitude"))
-            .withColumn("lon", parse_decimal("longitude"))
-            .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
+    return request_facts(requests).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
 
 
 def locate_requests_in_areas(requests: DataFrame, areas: DataFrame, max_areas: int = 5,
@@ -94,7 +102,7 @@ def top_offenses_for_requests(requests: DataFrame, areas: DataFrame, cube: DataF
     joined back to the requests.  A popular point therefore costs one answer, not one per request.
     """
     bucket = clock_bucket("hour", "minute", legacy=legacy)
-    category = weather_category(payload_weather_code())
+    category = weather_category("weather_code")
     classified = (request_points(requests)
                   .select("request_id", "lat", "lon", bucket.alias("bucket"), category.alias("weather"))
                   .filter(F.col("bucket").isNotNull() & F.col("weather").isNotNull()))
