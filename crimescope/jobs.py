@@ -510,3 +510,8 @@ def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFra
     """Folds the export in ``data_dir`` into the stored warehouse kept for that source, without a rebuild."""
     source_key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     return refresh.refresh_warehouse(spark, _path(spark, "incremental", source_key), data_dir)
+
+
+def reporting_delay_by_offense(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days between occurrence and report per offense: median, 90th percentile and late share."""
+    return quality.reporting_delay_by_offense(_raw(spark, data_dir))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crimescope.functions import extract_numbers, parse_us_date, round_coordinate
+from crimescope.functions import extract_numbers, parse_date, parse_us_date, round_coordinate
 from crimescope.operators.joins import checked_broadcast, is_small
 from crimescope.plans.prepare import INCIDENTS_SQL, WAREHOUSE_SQL
 from crimescope.schemas import FOREIGN_KEYS, MAX_TEXT_LENGTH, NULLABLE, PRIMARY_KEYS, WAREHOUSE_TABLES
@@ -238,3 +238,22 @@ reach(src, dst) AS (SELECT area_id, area_id FROM areas
                     UNION SELECT r.src, e.dst FROM reach r JOIN edges e ON r.dst = e.src)
 SELECT CAST(src AS INTEGER) AS area_id, CAST(min(dst) AS INTEGER) AS group_id, CAST(count(DISTINCT dst) AS BIGINT) AS group_size
 FROM reach GROUP BY src"""
+
+
+def reporting_delay_by_offense(raw: DataFrame, late_days: int = 30, accuracy: int = 10_000) -> DataFrame:
+    """How long after the occurrence each offense gets reported.
+
+    Per crime code, over raw lines (repeats included) whose report and occurrence dates both
+    read: the lines counted, the median and 90th-percentile delay in days from a quantile sketch
+    (rank error at most lines / ``accuracy``), and the share reported more than ``late_days``
+    days after the occurrence.
+    """
+    delay = F.datediff(parse_us_date("date_reported"), parse_date("date_occurred"))
+    lines = raw.filter(F.col("crime_code").isNotNull()).select(F.col("crime_code").alias("offense_id"),
+                                                               delay.alias("delay")).filter(F.col("delay").isNotNull())
+    return (lines.groupBy("offense_id")
+            .agg(F.count(F.lit(1)).alias("lines"),
+                 F.percentile_approx("delay", [0.5, 0.9], accuracy).alias("_q"),
+                 (F.count_if(F.col("delay") > late_days) / F.count(F.lit(1))).alias("late_share"))
+            .select("offense_id", "lines", F.col("_q")[0].alias("p50_delay_days"),
+                    F.col("_q")[1].alias("p90_delay_days"), "late_share"))

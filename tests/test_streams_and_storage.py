@@ -176,3 +176,29 @@ def test_hotspots_cover_dense_cells_only(spark):
     assert sum(r.incidents for r in spots) <= total
     for r in spots:
         assert r.lat_min <= r.center_lat <= r.lat_max and r.lon_min <= r.center_lon <= r.lon_max
+
+
+def test_reporting_delays_match_exact_ranks(spark):
+    path = data_dir("sf0.01")
+    lines = duck(path).execute("""
+        SELECT crime_code, date_diff('day',
+            CAST(try_strptime(date_occurred_t, '%m/%d/%Y') AS DATE), CAST(try_strptime(date_reported, '%m/%d/%Y') AS DATE)) AS delay
+        FROM (SELECT *, trim(date_occurred) AS date_occurred_t FROM incident_reports)
+        WHERE crime_code IS NOT NULL AND regexp_full_match(date_occurred_t, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+          AND regexp_full_match(date_reported, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')""").df().dropna()
+    iso = duck(path).execute("""
+        SELECT crime_code, date_diff('day', CAST(try_strptime(trim(date_occurred), '%Y-%m-%d') AS DATE),
+               CAST(try_strptime(date_reported, '%m/%d/%Y') AS DATE)) AS delay
+        FROM incident_reports WHERE crime_code IS NOT NULL
+          AND regexp_full_match(trim(date_occurred), '[0-9]{4}-[0-9]{2}-[0-9]{2}')""").df().dropna()
+    lines = pd.concat([lines, iso])
+    got = {r.offense_id: r for r in jobs.reporting_delay_by_offense(spark, path).collect()}
+    assert set(got) == set(lines.crime_code.unique())
+    for code, group in lines.groupby("crime_code"):
+        r, values = got[code], np.sort(group.delay.to_numpy())
+        n = len(values)
+        assert r.lines == n
+        assert r.late_share == pytest.approx(float((values > 30).mean()))
+        for q, value in [(0.5, r.p50_delay_days), (0.9, r.p90_delay_days)]:
+            ranks = np.nonzero(values == value)[0] + 1
+            assert np.min(np.abs(ranks - int(np.ceil(q * n)))) <= max(1, 0.01 * n)
