@@ -57,13 +57,16 @@ def json_sink(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
 
 
-def keyed_json_sink(df: DataFrame, path: str, key: str, shards: int | None = None) -> None:
+def keyed_json_sink(df: DataFrame, path: str, key: str, shards: int | None = None,
+                    records_per_document: int = 50_000) -> None:
     """Writes records as keyed JSON documents ``{key: record, ...}``.
 
-    Records are hashed by key into ``shards`` documents, each written by its own task as one file,
-    so no document has to pass through a single task.
+    Records are hashed by key into ``shards`` documents (by default enough for at most about
+    ``records_per_document`` records each), each written by its own task as one file, so no
+    document grows with the data or passes through a single task.
     """
-    n = shards or df.sparkSession.sparkContext.defaultParallelism
+    n = shards or max(df.sparkSession.sparkContext.defaultParallelism,
+                      -(-df.count() // records_per_document))
     record = F.struct(*[F.col(c) for c in df.columns if c != key])
     docs = (df.withColumn("_shard", F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
             .groupBy("_shard")

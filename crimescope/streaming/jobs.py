@@ -5,6 +5,9 @@ own ``batch_id=<n>`` folder of an output table with overwrite mode.  A batch rep
 failure therefore replaces its earlier partial output instead of adding to it, and the stream's
 checkpoint makes sure no committed batch is read twice: lines are neither lost nor doubled.
 
+Request streams drop repeated request ids with Spark's streaming de-duplication, whose seen-id
+state is part of the checkpoint, so a restarted stream never answers a request twice.
+
 Running counts use Spark's streaming aggregation in update mode: each batch writes the new
 totals of the keys it touched, and the current table takes each key's row from its latest batch.
 No watermark drops late rows; the aggregation state is bounded by days x areas or days x labels.
@@ -122,21 +125,17 @@ def streamed_daily_area_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # --- answering requests -----------------------------------------------------------------------
 
-def _unanswered(spark: SparkSession, batch: DataFrame, out: str, batch_id: int) -> DataFrame:
-    """The batch's requests, once each, that no earlier batch answered."""
-    seen = _read_batches(spark, f"{out}/answered", "request_id bigint").filter(F.col("batch_id") < batch_id)
-    return batch.dropDuplicates(["request_id"]).join(seen.select("request_id"), "request_id", "left_anti")
-
-
-def _answering(spark: SparkSession, out: str, answer: Callable[[DataFrame], DataFrame]):
+def _answering(out: str, answer: Callable[[DataFrame], DataFrame]):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _unanswered(spark, batch, out, batch_id).persist()
-        _write_batch(answer(fresh), f"{out}/answers", batch_id)
-        _write_batch(fresh.select("request_id"), f"{out}/answered", batch_id)
-        fresh.unpersist()
+        _write_batch(answer(batch), f"{out}/answers", batch_id)
     return handle
 
 
+def _once_per_request(stream: DataFrame) -> DataFrame:
+    """Drops later copies of a request_id; the ids seen so far live in the checkpointed state."""
+    return stream.dropDuplicates(["request_id"])
+
+
 def stream_answer_location_requests(spark: SparkSession, source: str, out: str, checkpoint: str,
                                     areas: DataFrame, cube: DataFrame, offenses: DataFrame,
                                     available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
@@ -148,8 +147,8 @@ def stream_answer_location_requests(spark: SparkSession, source: str, out: str,
     def answer(df: DataFrame) -> DataFrame:
         return request_plans.top_offenses_for_requests(df, areas, cube, offenses)
 
-    return _start(read_stream(spark, source, "location_requests", files_per_batch),
-                  _answering(spark, out, answer), checkpoint, available_now)
+    return _start(_once_per_request(read_stream(spark, source, "location_requests", files_per_batch)),
+                  _answering(out, answer), checkpoint, available_now)
 
 
 def stream_answer_search_requests(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -159,15 +158,15 @@ def stream_answer_search_requests(spark: SparkSession, source: str, out: str, ch
     def answer(df: DataFrame) -> DataFrame:
         return search.answer_search_requests(df, area_shares, bucket_shares)
 
-    return _start(read_stream(spark, source, "search_requests", files_per_batch),
-                  _answering(spark, out, answer), checkpoint, available_now)
+    return _start(_once_per_request(read_stream(spark, source, "search_requests", files_per_batch)),
+                  _answering(out, answer), checkpoint, available_now)
 
 
 def stream_current_conditions(spark: SparkSession, source: str, out: str, checkpoint: str,
                               available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Condition label, Celsius text and icon of each request as it is logged, once per request."""
-    return _start(read_stream(spark, source, "location_requests", files_per_batch),
-                  _answering(spark, out, request_plans.current_conditions), checkpoint, available_now)
+    return _start(_once_per_request(read_stream(spark, source, "location_requests", files_per_batch)),
+                  _answering(out, request_plans.current_conditions), checkpoint, available_now)
 
 
 def streamed_answers(spark: SparkSession, out: str, schema: str) -> DataFrame:

@@ -60,8 +60,13 @@ def test_stream_daily_weather_takes_late_rows_into_account(spark):
 
 def test_stream_answers_each_retried_request_once(spark):
     landing, run = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-")
-    split_export("location_requests", 3, landing)
+    staged = tempfile.mkdtemp(prefix="staged-")
+    files = split_export("location_requests", 3, staged)
     out, checkpoint = os.path.join(run, "out"), os.path.join(run, "checkpoint")
+    for f in files[:2]:
+        os.rename(f, os.path.join(landing, os.path.basename(f)))
+    streams.stream_current_conditions(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
+    os.rename(files[2], os.path.join(landing, os.path.basename(files[2])))
     streams.stream_current_conditions(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
     got = streams.streamed_answers(spark, out, "request_id bigint, label string, celsius string, icon string, summary string")
     assert got.count() == got.select("request_id").distinct().count()
