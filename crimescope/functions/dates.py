@@ -45,6 +45,12 @@ def hhmm_text(ts: Column | str) -> Column:
     return F.lpad((F.hour(t) * 100 + F.minute(t)).cast("string"), 4, "0")
 
 
+def date_and_hhmm(ts: Column | str) -> Column:
+    """Timestamp -> struct<date date, hhmm string>, the local date and its four-digit HHMM text."""
+    t = _c(ts)
+    return F.struct(F.to_date(t).alias("date"), hhmm_text(t).alias("hhmm"))
+
+
 def format_date(d: Column | str) -> Column:
     """Date -> ``yyyy-MM-dd`` text."""
     return F.date_format(_c(d), "yyyy-MM-dd")

@@ -36,6 +36,13 @@ def first_by_order(df: DataFrame, key: str, value: str, order: Sequence[Column],
     return df.groupBy(key).agg(F.min_by(F.col(value), F.struct(*order)).alias(alias or value))
 
 
+def dedupe_by_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """One whole row per distinct key: the row that sorts first by ``order``."""
+    columns = df.columns
+    chosen = df.groupBy(key).agg(F.min_by(F.struct(*[F.col(c) for c in columns]), F.struct(*order)).alias("_row"))
+    return chosen.select(*[F.col("_row")[c].alias(c) for c in columns])
+
+
 def concat_by(df: DataFrame, key: str, value: str, order: Sequence[Column], sep: str = ", ",
               alias: str = "joined", count_alias: str | None = None) -> DataFrame:
     """Joins each key's values with ``sep`` in ``order``.

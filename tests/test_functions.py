@@ -100,3 +100,20 @@ def test_extract_numbers(spark):
                                             (-118.24375, -118.2438), (1.0, 1.0)])
 def test_round_coordinate_half_even_on_decimal_text(spark, value, expected):
     assert one_column(spark, [value], "double").select(round_coordinate("v")).first()[0] == expected
+
+
+def test_date_and_hhmm(spark):
+    from crimescope.functions import date_and_hhmm
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 2, 7, 5),), (None,)], "t timestamp_ntz")
+    got = [r[0] for r in df.select(date_and_hhmm("t")).collect()]
+    assert got[0].date == dt.date(2024, 1, 2) and got[0].hhmm == "0705"
+    assert got[1].date is None and got[1].hhmm is None
+
+
+def test_dedupe_by_key_keeps_the_first_row_by_order(spark):
+    from crimescope.operators.aggregates import dedupe_by_key
+    df = spark.createDataFrame([(1, 3, "c"), (1, 2, "b"), (2, 5, None), (2, 5, "a"), (None, 1, "z")],
+                               "k int, seq int, v string")
+    got = sorted(tuple(r) for r in dedupe_by_key(df, "k", [F.col("seq"), F.col("v").isNull(), F.col("v")]).collect()
+                 if r.k is not None)
+    assert got == [(1, 2, "b"), (2, 5, "a")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import numpy as np
@@ -37,10 +38,10 @@ def test_stream_prepare_survives_a_restart_without_loss_or_doubling(spark):
     staged = tempfile.mkdtemp(prefix="staged-")
     files = split_export("incident_reports", 3, staged)
     for f in files[:2]:
-        os.rename(f, os.path.join(landing, os.path.basename(f)))
+        shutil.copy(f, landing)
     out, checkpoint = os.path.join(run, "out"), os.path.join(run, "checkpoint")
     streams.stream_prepare_incidents(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
-    os.rename(files[2], os.path.join(landing, os.path.basename(files[2])))
+    shutil.copy(files[2], landing)
     streams.stream_prepare_incidents(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
     streams.stream_prepare_incidents(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
     expected = prepare.incident_facts(read_raw(spark, data_dir("sf0.01"), "incident_reports"))
@@ -64,9 +65,9 @@ def test_stream_answers_each_retried_request_once(spark):
     files = split_export("location_requests", 3, staged)
     out, checkpoint = os.path.join(run, "out"), os.path.join(run, "checkpoint")
     for f in files[:2]:
-        os.rename(f, os.path.join(landing, os.path.basename(f)))
+        shutil.copy(f, landing)
     streams.stream_current_conditions(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
-    os.rename(files[2], os.path.join(landing, os.path.basename(files[2])))
+    shutil.copy(files[2], landing)
     streams.stream_current_conditions(spark, landing, out, checkpoint, files_per_batch=1).awaitTermination()
     got = streams.streamed_answers(spark, out, "request_id bigint, label string, celsius string, icon string, summary string")
     assert got.count() == got.select("request_id").distinct().count()
