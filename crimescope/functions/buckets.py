@@ -26,7 +26,7 @@ def clock_bucket(hour: Column | str, minute: Column | str, legacy: bool = False)
     """A request's local clock -> label.
 
     The default uses the boundaries of stored incidents on ``hour * 100 + minute``, with hour 24
-    read as night.  ``legacy=True`` applies the original request rule instead, whose 07:30 and
+    read as night.  ``legacy=True`` applies the legacy request rule instead, whose 07:30 and
     16:30 fall one bucket earlier and whose hour 0 has no label.
     """
     h = F.col(hour) if isinstance(hour, str) else hour

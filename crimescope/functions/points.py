@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal number: optional sign, digits with an optional fraction, or a bare fraction.
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# Numbers as the original box code read them: signed decimals with a point, else unsigned digit runs.
+# Numbers as the legacy box code read them: signed decimals with a point, else unsigned digit runs.
 NUMBER_PATTERN = r"[+-]?[0-9]*\.[0-9]+|[0-9]+"
 
 MIN_LOCATION_LENGTH = 8

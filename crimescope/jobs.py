@@ -99,7 +99,7 @@ def build_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_daily_weather_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily weather labels by the original rules, for comparison with earlier results."""
+    """Daily weather labels by the legacy rules, for comparison with earlier published results."""
     return prepare.build_daily_weather(_weather(spark, data_dir), legacy=True)
 
 
@@ -192,7 +192,7 @@ def top_offenses_near(spark: SparkSession, data_dir: str, lat: float = HOME_LAT,
 
 
 def top_offenses_near_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Home page with the original area test that ignores each box's east edge."""
+    """Home page with the legacy area test that ignores each box's east edge."""
     wh = warehouse_from_raw(spark, data_dir)
     return search.top_offenses_near(wh, HOME_LAT, HOME_LON, HOME_BUCKET, HOME_WEATHER, 5, 5, legacy=True)
 
@@ -355,7 +355,7 @@ def top_offenses_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_offenses_for_requests_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Logged requests replayed with the original bucket and area rules."""
+    """Logged requests replayed with the legacy bucket and area rules."""
     return _answer_requests(spark, data_dir, legacy=True)
 
 

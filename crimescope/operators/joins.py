@@ -81,7 +81,7 @@ def join_points_to_areas(points: DataFrame, areas: DataFrame, lat: str = "lat",
         joined = points.join(F.broadcast(boxes), box_holds(p_lat, p_lon))
         return joined.drop("lat_min", "lat_max", "lon_min", "lon_max")
     if legacy:
-        # The original east test ignores lon_max, so a box reaches from lon_min eastwards.
+        # The legacy east test ignores lon_max, so a box reaches from lon_min eastwards.
         if is_small(boxes, max_rows):
             joined = points.join(F.broadcast(boxes), box_holds(p_lat, p_lon, legacy=True))
             return joined.drop("lat_min", "lat_max", "lon_min", "lon_max")

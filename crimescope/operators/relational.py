@@ -28,7 +28,7 @@ def filter_valid_location(df: DataFrame, column: str, min_length: int = 8) -> Da
 def box_holds(lat: Column, lon: Column, legacy: bool = False, prefix: str = "") -> Column:
     """True when the point lies in the box, all four bounds inclusive.
 
-    ``legacy=True`` reproduces the original slip that compares the east bound with ``lat_max``.
+    ``legacy=True`` reproduces the legacy test, which compares the east bound with ``lat_max``.
     """
     lat_min, lat_max = F.col(prefix + "lat_min"), F.col(prefix + "lat_max")
     lon_min, lon_max = F.col(prefix + "lon_min"), F.col(prefix + "lon_max")

@@ -149,7 +149,7 @@ def build_daily_weather(observations: DataFrame, legacy: bool = False) -> DataFr
     """The dominant condition of each local day.
 
     Default: most rows; a tie goes to the condition seen earliest that day, then the smallest
-    label.  ``legacy=True`` reproduces the original labels: in time order the day's last row
+    label.  ``legacy=True`` reproduces the labels published before the correction: in time order the day's last row
     gets no vote and a one-row day keeps its label minus the last character.
     """
     rows = weather_conditions(observations)

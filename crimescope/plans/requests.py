@@ -60,7 +60,7 @@ def request_facts(requests: DataFrame) -> DataFrame:
 
 
 def classify_requests(requests: DataFrame) -> DataFrame:
-    """Each request's time bucket (stored-data rule and original request rule) and weather category."""
+    """Each request's time bucket (stored-data rule and legacy request rule) and weather category."""
     return request_facts(requests).select(
         "request_id",
         clock_bucket("hour", "minute").alias("time_bucket"),
