@@ -282,6 +282,11 @@ def offense_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     return cube_plans.offense_share_by_weather(_cube(spark, wh), wh.offenses)
 
 
+def offense_weather_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each offense's share under each weather label against its share on all labelled days."""
+    return cube_plans.offense_weather_lift(_cube(spark, warehouse_from_raw(spark, data_dir)))
+
+
 def bucket_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Citywide time-of-day profile per daily weather label."""
     return cube_plans.bucket_share_by_weather(_cube(spark, warehouse_from_raw(spark, data_dir)))

@@ -73,6 +73,21 @@ def offense_share_by_weather(cube: DataFrame, offenses: DataFrame) -> DataFrame:
         "weather", "offense_id", "description", "incidents", "share")
 
 
+def offense_weather_lift(cube: DataFrame) -> DataFrame:
+    """How much more (or less) common each offense is on days of each weather than on all days.
+
+    share is the offense's share of the weather's incidents, overall_share its share of all
+    incidents on labelled days, and lift their ratio; a NULL offense forms its own group.
+    """
+    counts = cube.groupBy("weather", "offense_id").agg(F.sum("incidents").alias("incidents"))
+    shares = share_of_total(counts, "incidents", ["weather"])
+    overall = share_of_total(counts.groupBy("offense_id").agg(F.sum("incidents").alias("all_incidents")),
+                             "all_incidents", name="overall_share")
+    return (shares.join(checked_broadcast(overall.select("offense_id", "overall_share")), "offense_id", "left")
+            .withColumn("lift", F.col("share") / F.col("overall_share"))
+            .select("weather", "offense_id", "incidents", "share", "overall_share", "lift"))
+
+
 def bucket_share_by_weather(cube: DataFrame) -> DataFrame:
     """Citywide time-of-day profile of incidents per weather label (NULL bucket included)."""
     counts = cube.groupBy("weather", "time_bucket").agg(F.sum("incidents").alias("incidents"))
@@ -147,3 +162,11 @@ GROUP BY f.occurred_on, f.area_id, d.weather"""
 INCIDENTS_WITHOUT_WEATHER_SQL = WAREHOUSE_SQL + """
 SELECT occurred_on, CAST(count(*) AS BIGINT) AS incidents FROM facts
 WHERE occurred_on NOT IN (SELECT weather_date FROM daily_weather) GROUP BY occurred_on"""
+
+OFFENSE_WEATHER_LIFT_SQL = WAREHOUSE_SQL + _CUBE_CTE + """,
+counted AS (SELECT weather, offense_id, CAST(sum(incidents) AS BIGINT) AS incidents FROM cube GROUP BY weather, offense_id),
+overall AS (SELECT offense_id, sum(incidents) / (SELECT sum(incidents) FROM counted) AS overall_share
+            FROM counted GROUP BY offense_id)
+SELECT c.weather, c.offense_id, c.incidents, c.incidents / sum(c.incidents) OVER (PARTITION BY c.weather) AS share,
+       o.overall_share, (c.incidents / sum(c.incidents) OVER (PARTITION BY c.weather)) / o.overall_share AS lift
+FROM counted c JOIN overall o ON c.offense_id IS NOT DISTINCT FROM o.offense_id"""

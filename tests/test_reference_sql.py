@@ -39,6 +39,7 @@ CASES = {
     "incidents_per_weather_day": (jobs.incidents_per_weather_day, cube.INCIDENTS_PER_WEATHER_DAY_SQL),
     "offense_share_by_weather": (jobs.offense_share_by_weather, cube.OFFENSE_SHARE_BY_WEATHER_SQL),
     "bucket_share_by_weather": (jobs.bucket_share_by_weather, cube.BUCKET_SHARE_BY_WEATHER_SQL),
+    "offense_weather_lift": (jobs.offense_weather_lift, cube.OFFENSE_WEATHER_LIFT_SQL),
     "daily_area_counts": (jobs.daily_area_counts, cube.DAILY_AREA_COUNTS_SQL),
     "incidents_without_weather": (jobs.incidents_without_weather, cube.INCIDENTS_WITHOUT_WEATHER_SQL),
     "current_conditions": (jobs.current_conditions, requests.CURRENT_CONDITIONS_SQL),
