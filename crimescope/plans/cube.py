@@ -83,7 +83,8 @@ def offense_weather_lift(cube: DataFrame) -> DataFrame:
     shares = share_of_total(counts, "incidents", ["weather"])
     overall = share_of_total(counts.groupBy("offense_id").agg(F.sum("incidents").alias("all_incidents")),
                              "all_incidents", name="overall_share")
-    return (shares.join(checked_broadcast(overall.select("offense_id", "overall_share")), "offense_id", "left")
+    small = checked_broadcast(overall.select(F.col("offense_id").alias("overall_offense"), "overall_share"))
+    return (shares.join(small, shares["offense_id"].eqNullSafe(small["overall_offense"]), "left")
             .withColumn("lift", F.col("share") / F.col("overall_share"))
             .select("weather", "offense_id", "incidents", "share", "overall_share", "lift"))
 
