@@ -55,8 +55,8 @@ def _weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cube(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The incident cube, materialized once so later steps read a small table."""
-    return cube_plans.incident_cube(wh).checkpoint()
+    """The incident cube, read from the warehouse's checkpointed summary."""
+    return cube_plans.incident_cube(wh)
 
 
 # --- preparation -------------------------------------------------------------------------------
@@ -159,7 +159,7 @@ def merge_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def incidents_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident dates without a daily weather label, with their incident counts."""
     wh = warehouse_from_raw(spark, data_dir)
-    return cube_plans.incidents_without_weather(wh.fact_counts, wh.daily_weather)
+    return cube_plans.incidents_without_weather(wh.daily_counts, wh.daily_weather)
 
 
 def area_box_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +295,7 @@ def bucket_share_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily incident counts per area with the day's weather label."""
     wh = warehouse_from_raw(spark, data_dir)
-    return cube_plans.daily_area_counts(wh.fact_counts, wh.daily_weather)
+    return cube_plans.daily_area_counts(wh.daily_counts, wh.daily_weather)
 
 
 # --- explorer ----------------------------------------------------------------------------------
@@ -428,7 +428,7 @@ def approx_top_offenses_by_area(spark: SparkSession, data_dir: str) -> DataFrame
 def weather_effect_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares effect of each weather label on daily incident counts, adjusting for weekday."""
     wh = warehouse_from_raw(spark, data_dir)
-    return models.weather_effect_regression(spark, wh.fact_counts, wh.daily_weather)
+    return models.weather_effect_regression(spark, wh.daily_counts, wh.daily_weather)
 
 
 def offense_naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:

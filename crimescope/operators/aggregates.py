@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crimescope.operators.joins import checked_broadcast
+
 
 def count_by(df: DataFrame, keys: Sequence[str], name: str = "incidents") -> DataFrame:
     """``COUNT(*)`` per key combination; NULL keys form their own group."""
@@ -36,6 +38,23 @@ def first_by_order(df: DataFrame, key: str, value: str, order: Sequence[Column],
     return df.groupBy(key).agg(F.min_by(F.col(value), F.struct(*order)).alias(alias or value))
 
 
+def first_by_key(df: DataFrame, key: str, first: str, value: str, tie_break: Sequence[Column],
+                 firsts: DataFrame | None = None, alias: str | None = None) -> DataFrame:
+    """One row per non-NULL key: ``value`` of the row with the smallest ``first``; rows sharing that
+    smallest ``first`` are ordered by ``tie_break``.
+
+    The same answer as ``first_by_order(df, key, value, [first, *tie_break])``, in two passes that
+    never sort every row: the smallest ``first`` per key is a fixed-width hash aggregate (partial
+    per task, one row per key), and only the rows holding it are picked out by a join against
+    that small table and ordered.  ``firsts`` may pass in the (key, first) table when it has
+    already been computed.
+    """
+    if firsts is None:
+        firsts = df.filter(F.col(key).isNotNull()).groupBy(key).agg(F.min(first).alias(first))
+    holders = df.join(checked_broadcast(firsts.select(key, first)), [key, first])
+    return holders.groupBy(key).agg(F.min_by(F.col(value), F.struct(*tie_break)).alias(alias or value))
+
+
 def dedupe_by_key(df: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
     """One whole row per distinct key: the row that sorts first by ``order``."""
     columns = df.columns

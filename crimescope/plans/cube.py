@@ -12,7 +12,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crimescope.operators.aggregates import sum_by
-from crimescope.operators.joins import checked_broadcast, join_weather
+from crimescope.operators.joins import checked_broadcast
 from crimescope.operators.ordering import top_k_per_group
 from crimescope.operators.windows import share_of_total
 from crimescope.plans.prepare import WAREHOUSE_SQL
@@ -23,7 +23,7 @@ CUBE_KEYS = ["weather", "area_id", "time_bucket", "offense_id"]
 
 def incident_cube(wh: Warehouse) -> DataFrame:
     """Incident counts per (weather, area_id, time_bucket, offense_id); days without weather drop out."""
-    return sum_by(join_weather(wh.fact_counts, wh.daily_weather), CUBE_KEYS)
+    return wh.cube.select(*CUBE_KEYS, "incidents")
 
 
 def top_offenses_by_area_bucket_weather(cube: DataFrame, areas: DataFrame, offenses: DataFrame,
@@ -95,16 +95,16 @@ def bucket_share_by_weather(cube: DataFrame) -> DataFrame:
     return share_of_total(counts, "incidents", ["weather"]).select("weather", "time_bucket", "incidents", "share")
 
 
-def daily_area_counts(fact_counts: DataFrame, daily_weather: DataFrame) -> DataFrame:
+def daily_area_counts(daily_counts: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """Incidents per (date, area) with the date's weather label, NULL when the date has none."""
-    counts = sum_by(fact_counts, ["occurred_on", "area_id"])
+    counts = sum_by(daily_counts, ["occurred_on", "area_id"])
     days = checked_broadcast(daily_weather.select(F.col("weather_date").alias("occurred_on"), "weather"))
     return counts.join(days, "occurred_on", "left").select("occurred_on", "area_id", "weather", "incidents")
 
 
-def incidents_without_weather(fact_counts: DataFrame, daily_weather: DataFrame) -> DataFrame:
+def incidents_without_weather(daily_counts: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """Incident dates without a daily weather label, which every weather-filtered answer loses."""
-    counts = sum_by(fact_counts, ["occurred_on"])
+    counts = sum_by(daily_counts, ["occurred_on"])
     days = checked_broadcast(daily_weather.select(F.col("weather_date").alias("occurred_on")))
     return counts.join(days, "occurred_on", "left_anti").select("occurred_on", "incidents")
 

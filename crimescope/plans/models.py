@@ -15,16 +15,16 @@ from crimescope.plans.quality import connected_components
 WEEKDAYS = [("Tue", 3), ("Wed", 4), ("Thu", 5), ("Fri", 6), ("Sat", 7), ("Sun", 1)]
 
 
-def weather_effect_regression(spark: SparkSession, fact_counts: DataFrame, daily_weather: DataFrame) -> DataFrame:
+def weather_effect_regression(spark: SparkSession, daily_counts: DataFrame, daily_weather: DataFrame) -> DataFrame:
     """Ordinary least squares of daily incident counts on weather and weekday indicators.
 
     Days are the labelled dates between the first and last incident date.  The design has one
     column per term, so Spark reduces the days to the small matrices X'X and X'y in one
     aggregate and the solve works on a matrix the size of the term list.
     """
-    lo, hi = fact_counts.agg(F.min("occurred_on"), F.max("occurred_on")).first()
+    lo, hi = daily_counts.agg(F.min("occurred_on"), F.max("occurred_on")).first()
     days = daily_weather.filter(F.col("weather_date").between(F.lit(lo), F.lit(hi))).select("weather_date", "weather")
-    counts = (fact_counts.groupBy(F.col("occurred_on").alias("weather_date"))
+    counts = (daily_counts.groupBy(F.col("occurred_on").alias("weather_date"))
               .agg(F.sum("incidents").alias("y")))
     data = days.join(counts, "weather_date", "left").withColumn("y", F.coalesce("y", F.lit(0)))
     labels = data.groupBy("weather").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "weather").collect()

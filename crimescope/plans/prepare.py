@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from crimescope.functions import parse_date, parse_point, primary_condition, time_bucket, to_local_time
 from crimescope.functions.dates import hhmm_text
-from crimescope.operators.aggregates import bounding_boxes, concat_by, first_by_order, mode_by
+from crimescope.operators.aggregates import bounding_boxes, concat_by, first_by_key, mode_by
+from crimescope.operators.joins import checked_broadcast
 from crimescope.operators.sets import add_sentinel
 from crimescope.operators.windows import sequential_id
 
@@ -76,8 +77,7 @@ def quarantine_incident_reports(raw: DataFrame) -> DataFrame:
 
 def area_names(raw: DataFrame) -> DataFrame:
     """The name on each area's raw line with the smallest report_id (ties: smallest name)."""
-    return first_by_order(raw.filter(F.col("area_id").isNotNull()), "area_id", "area_name",
-                          [F.col("report_id"), F.col("area_name")])
+    return first_by_key(raw, "area_id", "report_id", "area_name", [F.col("area_name")])
 
 
 def build_areas(raw: DataFrame, facts: DataFrame) -> DataFrame:
@@ -87,30 +87,87 @@ def build_areas(raw: DataFrame, facts: DataFrame) -> DataFrame:
         "area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max")
 
 
-FACT_COUNT_KEYS = ["occurred_on", "area_id", "time_bucket", "offense_id"]
+DAILY_COUNT_KEYS = ["occurred_on", "area_id"]
 
 
-def fact_counts(facts: DataFrame) -> DataFrame:
-    """Incidents per (occurred_on, area_id, time_bucket, offense_id), with each group's point box."""
-    return facts.groupBy(*FACT_COUNT_KEYS).agg(
-        F.count(F.lit(1)).alias("incidents"),
-        F.min("lat").alias("lat_min"), F.max("lat").alias("lat_max"),
-        F.min("lon").alias("lon_min"), F.max("lon").alias("lon_max"))
+def daily_counts(facts: DataFrame) -> DataFrame:
+    """Incidents per (occurred_on, area_id); bounded by the calendar and the area list."""
+    return facts.groupBy(*DAILY_COUNT_KEYS).agg(F.count(F.lit(1)).alias("incidents"))
 
 
-def areas_from_counts(raw: DataFrame, counts: DataFrame) -> DataFrame:
-    """The area dimension with boxes merged from ``fact_counts`` groups instead of single points."""
-    boxes = counts.filter(F.col("area_id").isNotNull()).groupBy("area_id").agg(
+SUMMARY_KEYS = ["weather", "area_id", "time_bucket", "offense_id"]
+
+
+def line_summary(raw: DataFrame, daily_weather: DataFrame) -> DataFrame:
+    """Every raw line reduced, in one pass, to groups of (weather, area_id, time_bucket, offense_id).
+
+    ``weather`` is the daily label of the line's parsed date (NULL for lines without a readable
+    date or on days without a label).  Each group carries:
+
+    * ``incidents``: its kept lines (readable date and point), the fact rows;
+    * ``first_report``: its smallest report_id, from which the first line of each area and
+      offense code, and so the dimension labels, are found;
+    * ``lat_min`` .. ``lon_max``: the box of its kept points, rolled up into the area boxes.
+
+    The number of groups is bounded by the label, area, bucket and offense lists, not by the
+    number of lines, so the partial aggregate shrinks every task's output to at most that size
+    before the shuffle, and one checkpointed summary answers the cube, the dimensions built from
+    raw lines, and every home and search question.
+    """
+    point = parse_point("location")
+    lines = raw.select(
+        parse_date("date_occurred").alias("occurred_on"),
+        "report_id", "area_id",
+        F.col("crime_code").alias("offense_id"),
+        time_bucket("time_occurred").alias("time_bucket"),
+        point.getField("lat").alias("lat"),
+        point.getField("lon").alias("lon"),
+    )
+    days = checked_broadcast(daily_weather.select(F.col("weather_date").alias("occurred_on"), "weather"))
+    kept = F.col("occurred_on").isNotNull() & F.col("lat").isNotNull()
+    return lines.join(days, "occurred_on", "left").groupBy(*SUMMARY_KEYS).agg(
+        F.count_if(kept).alias("incidents"),
+        F.min("report_id").alias("first_report"),
+        F.min(F.when(kept, F.col("lat"))).alias("lat_min"), F.max(F.when(kept, F.col("lat"))).alias("lat_max"),
+        F.min(F.when(kept, F.col("lon"))).alias("lon_min"), F.max(F.when(kept, F.col("lon"))).alias("lon_max"))
+
+
+def _first_reports(summary: DataFrame, key: str, as_key: str) -> DataFrame:
+    return (summary.filter(F.col(key).isNotNull()).groupBy(key)
+            .agg(F.min("first_report").alias("report_id")).withColumnRenamed(key, as_key))
+
+
+def areas_from_summary(raw: DataFrame, summary: DataFrame) -> DataFrame:
+    """The area dimension from ``line_summary``: the same rows as ``build_areas``.
+
+    Boxes roll up from the summary; names come from the few raw lines holding each area's
+    smallest report_id.
+    """
+    names = first_by_key(raw, "area_id", "report_id", "area_name", [F.col("area_name")],
+                         firsts=_first_reports(summary, "area_id", "area_id"))
+    boxes = summary.filter(F.col("area_id").isNotNull()).groupBy("area_id").agg(
         F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),
         F.min("lon_min").alias("lon_min"), F.max("lon_max").alias("lon_max"))
-    return area_names(raw).join(boxes, "area_id").select(
+    return names.join(checked_broadcast(boxes.filter(F.col("lat_min").isNotNull())), "area_id").select(
         "area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max")
 
 
+def offenses_from_summary(raw: DataFrame, summary: DataFrame) -> DataFrame:
+    """The offense dimension from ``line_summary``: the same rows as ``build_offenses``."""
+    label = F.col("crime_code_description")
+    chosen = first_by_key(raw, "crime_code", "report_id", "crime_code_description", [label.isNull(), label],
+                          firsts=_first_reports(summary, "offense_id", "crime_code"))
+    return chosen.select(F.col("crime_code").alias("offense_id"), F.col("crime_code_description").alias("description"))
+
+
+def weather_counts(summary: DataFrame) -> DataFrame:
+    """Incidents per (weather, area_id, time_bucket, offense_id) on labelled days, from ``line_summary``."""
+    return summary.filter(F.col("weather").isNotNull() & (F.col("incidents") > 0)).select(
+        *SUMMARY_KEYS, "incidents")
+
+
 def _label_of_first_line(raw: DataFrame, code: str, label: str) -> DataFrame:
-    lines = raw.filter(F.col(code).isNotNull())
-    order = [F.col("report_id"), F.col(label).isNull(), F.col(label)]
-    return first_by_order(lines, code, label, order)
+    return first_by_key(raw, code, "report_id", label, [F.col(label).isNull(), F.col(label)])
 
 
 def build_offenses(raw: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crimescope.operators.aggregates import sum_by
-from crimescope.operators.joins import checked_broadcast, join_labels, join_weather
+from crimescope.operators.joins import checked_broadcast, join_labels
 from crimescope.operators.ordering import top_k
 from crimescope.operators.relational import areas_containing
 from crimescope.operators.windows import share_of_total
@@ -20,6 +20,11 @@ from crimescope.plans.warehouse import Warehouse
 OFFENSE_COLUMNS = ["offense_id", "description", "incidents", "share"]
 
 
+def _weather_cells(wh: Warehouse, weather: str) -> DataFrame:
+    """Cube cells of one daily weather label (exact, case-sensitive)."""
+    return wh.cube.filter(F.col("weather") == F.lit(weather))
+
+
 def selected_areas(areas: DataFrame, lat: float, lon: float, max_areas: int | None = 5,
                    legacy: bool = False) -> DataFrame:
     """Ids of the areas whose box holds the point: the ``max_areas`` lowest, or all when None."""
@@ -36,8 +41,8 @@ def top_offenses_near(wh: Warehouse, lat: float, lon: float, bucket: str, weathe
     Shares are taken over the rows left after the cut and the label lookup, so they sum to 1.
     """
     areas = selected_areas(wh.areas, lat, lon, max_areas, legacy)
-    counts = wh.fact_counts.filter(F.col("time_bucket") == F.lit(bucket))
-    counts = join_weather(counts, wh.daily_weather, weather).join(areas, "area_id", "left_semi")
+    counts = _weather_cells(wh, weather).filter(F.col("time_bucket") == F.lit(bucket)).join(
+        areas, "area_id", "left_semi")
     top = top_k(sum_by(counts, ["offense_id"]), "incidents", "offense_id", k)
     labeled = join_labels(top, wh.offenses, "offense_id")
     return share_of_total(labeled, "incidents").select(*OFFENSE_COLUMNS)
@@ -48,7 +53,7 @@ def share_by_area(wh: Warehouse, bucket: str, weather: str) -> DataFrame:
 
     Unknown and NULL areas stay in the denominator but have no row.
     """
-    counts = join_weather(wh.fact_counts.filter(F.col("time_bucket") == F.lit(bucket)), wh.daily_weather, weather)
+    counts = _weather_cells(wh, weather).filter(F.col("time_bucket") == F.lit(bucket))
     shares = share_of_total(sum_by(counts, ["area_id"]), "incidents")
     return join_labels(shares, wh.areas.select("area_id", "area_name"), "area_id").select(
         "area_id", "area_name", "incidents", "share")
@@ -60,8 +65,7 @@ def _areas_named(wh: Warehouse, area_name: str) -> DataFrame:
 
 def share_by_bucket(wh: Warehouse, area_name: str, weather: str) -> DataFrame:
     """Each time bucket's share of one area's incidents on days of a weather (NULL bucket included)."""
-    counts = join_weather(wh.fact_counts, wh.daily_weather, weather).join(
-        _areas_named(wh, area_name), "area_id", "left_semi")
+    counts = _weather_cells(wh, weather).join(_areas_named(wh, area_name), "area_id", "left_semi")
     return share_of_total(sum_by(counts, ["time_bucket"]), "incidents").select("time_bucket", "incidents", "share")
 
 
@@ -70,8 +74,7 @@ def area_bucket_share(wh: Warehouse, area_name: str, bucket: str, weather: str)
 
     One row when the area has such incidents (0.0 when none is in the bucket), none otherwise.
     """
-    counts = join_weather(wh.fact_counts, wh.daily_weather, weather).join(
-        _areas_named(wh, area_name), "area_id", "left_semi")
+    counts = _weather_cells(wh, weather).join(_areas_named(wh, area_name), "area_id", "left_semi")
     in_bucket = F.col("time_bucket") == F.lit(bucket)
     shares = (counts.agg(F.coalesce(F.sum(F.when(in_bucket, F.col("incidents"))), F.lit(0)).alias("bucket_incidents"),
                          F.coalesce(F.sum("incidents"), F.lit(0)).alias("area_incidents"))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from crimescope.operators.aggregates import sum_by
+from crimescope.operators.joins import join_weather
 from crimescope.plans import prepare
 from crimescope.schemas import WAREHOUSE_TABLES
 from crimescope.session import checkpoint_root
@@ -14,43 +15,80 @@ from crimescope.sources.raw import read_raw
 DATABASE = "crime_warehouse"
 
 
-@dataclass
 class Warehouse:
-    """The star schema.
-
-    ``facts`` are incident rows without ids.  ``fact_counts`` reduces them, in one pass, to
-    incidents per (occurred_on, area_id, time_bucket, offense_id) with the box of each group's
-    points; its size is bounded by the calendar and the code lists, not by the number of
-    incidents, and it is checkpointed on first use, so every aggregate answer and the area boxes
-    read the facts once.  ``incidents`` adds the gap-free ids, which only row-level jobs need.
+    """The star schema and the small aggregates every answer reads.
+
+    ``facts`` are incident rows without ids.  Built from raw lines, the warehouse reduces them
+    once to ``summary`` (see ``prepare.line_summary``): a checkpointed table whose size is bounded
+    by the code lists, from which the cube, the area and offense dimensions and every home and
+    search answer are taken, so one scan of the raw lines serves them all.  ``daily_counts``
+    (incidents per day and area, bounded by the calendar) serves the per-day answers.
+    ``incidents`` adds the gap-free ids, which only row-level jobs need.  A stored warehouse
+    answers the same questions from its stored tables.
     """
 
-    facts: DataFrame
-    offenses: DataFrame
-    weapons: DataFrame
-    daily_weather: DataFrame
-    raw_reports: DataFrame | None = None
-    stored_areas: DataFrame | None = None
-    _incidents: DataFrame | None = None
-    _fact_counts: DataFrame | None = None
-    _areas: DataFrame | None = None
+    def __init__(self, facts: DataFrame, daily_weather: DataFrame, offenses: DataFrame | None = None,
+                 weapons: DataFrame | None = None, raw_reports: DataFrame | None = None,
+                 stored_areas: DataFrame | None = None, incidents: DataFrame | None = None):
+        if raw_reports is None and (stored_areas is None or offenses is None or weapons is None):
+            raise ValueError("a warehouse without raw lines needs stored areas, offenses and weapons")
+        self.facts = facts
+        self.daily_weather = daily_weather
+        self.raw_reports = raw_reports
+        self._offenses = offenses
+        self._weapons = weapons
+        self._areas = stored_areas
+        self._incidents = incidents
+        self._summary: DataFrame | None = None
+        self._cube: DataFrame | None = None
+        self._daily_counts: DataFrame | None = None
 
     @property
-    def fact_counts(self) -> DataFrame:
-        if self._fact_counts is None:
+    def summary(self) -> DataFrame:
+        if self.raw_reports is None:
+            raise ValueError("the line summary needs the raw report lines")
+        if self._summary is None:
             checkpoint_root(self.facts.sparkSession)
-            self._fact_counts = prepare.fact_counts(self.facts).checkpoint()
-        return self._fact_counts
+            self._summary = prepare.line_summary(self.raw_reports, self.daily_weather).checkpoint()
+        return self._summary
+
+    @property
+    def cube(self) -> DataFrame:
+        """Incidents per (weather, area_id, time_bucket, offense_id); unlabelled days drop out."""
+        if self._cube is None:
+            if self.raw_reports is not None:
+                self._cube = prepare.weather_counts(self.summary)
+            else:
+                checkpoint_root(self.facts.sparkSession)
+                ones = self.facts.withColumn("incidents", F.lit(1).cast("bigint"))
+                self._cube = sum_by(join_weather(ones, self.daily_weather), prepare.SUMMARY_KEYS).checkpoint()
+        return self._cube
+
+    @property
+    def daily_counts(self) -> DataFrame:
+        if self._daily_counts is None:
+            checkpoint_root(self.facts.sparkSession)
+            self._daily_counts = prepare.daily_counts(self.facts).checkpoint()
+        return self._daily_counts
 
     @property
     def areas(self) -> DataFrame:
         if self._areas is None:
-            if self.stored_areas is not None:
-                self._areas = self.stored_areas
-            else:
-                self._areas = prepare.areas_from_counts(self.raw_reports, self.fact_counts)
+            self._areas = prepare.areas_from_summary(self.raw_reports, self.summary).checkpoint()
         return self._areas
 
+    @property
+    def offenses(self) -> DataFrame:
+        if self._offenses is None:
+            self._offenses = prepare.offenses_from_summary(self.raw_reports, self.summary).checkpoint()
+        return self._offenses
+
+    @property
+    def weapons(self) -> DataFrame:
+        if self._weapons is None:
+            self._weapons = prepare.build_weapons(self.raw_reports)
+        return self._weapons
+
     @property
     def incidents(self) -> DataFrame:
         if self._incidents is None:
@@ -78,8 +116,6 @@ def warehouse_from_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     observations = read_raw(spark, data_dir, "weather_observations")
     return Warehouse(
         facts=prepare.incident_facts(raw),
-        offenses=prepare.build_offenses(raw),
-        weapons=prepare.build_weapons(raw),
         daily_weather=prepare.build_daily_weather(observations),
         raw_reports=raw,
     )
@@ -95,5 +131,5 @@ def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
         weapons=read["weapons"],
         daily_weather=read["daily_weather"],
         stored_areas=read["areas"],
-        _incidents=incidents,
+        incidents=incidents,
     )

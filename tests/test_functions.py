@@ -117,3 +117,16 @@ def test_dedupe_by_key_keeps_the_first_row_by_order(spark):
     got = sorted(tuple(r) for r in dedupe_by_key(df, "k", [F.col("seq"), F.col("v").isNull(), F.col("v")]).collect()
                  if r.k is not None)
     assert got == [(1, 2, "b"), (2, 5, "a")]
+
+
+def test_first_by_key_matches_the_one_pass_first_row(spark):
+    from crimescope.operators.aggregates import first_by_key, first_by_order
+    # Made-up code lines: repeated smallest ids with differing labels, NULL labels, a NULL key.
+    rows = [(1, 10, "b"), (1, 10, "a"), (1, 11, "0"), (2, 7, None), (2, 7, "x"), (2, 9, "a"),
+            (3, 4, None), (None, 1, "z"), (4, 5, "same"), (4, 5, "same")]
+    df = spark.createDataFrame(rows, "code int, report_id bigint, label string")
+    tie = [F.col("label").isNull(), F.col("label")]
+    got = sorted(tuple(r) for r in first_by_key(df, "code", "report_id", "label", tie).collect())
+    want = sorted(tuple(r) for r in first_by_order(df.filter(F.col("code").isNotNull()), "code", "label",
+                                                   [F.col("report_id"), *tie]).collect())
+    assert got == want == [(1, "a"), (2, "x"), (3, None), (4, "same")]

@@ -47,3 +47,13 @@ def test_request_and_explorer_jobs_have_no_cartesian_product(spark, job):
     text = plan_text(job(spark, data_dir("sf0.01")))
     assert "CartesianProduct" not in text
     assert "PythonUDF" not in text
+
+
+def test_line_summary_is_a_partial_hash_aggregate(spark):
+    from crimescope.plans import prepare
+    from crimescope.sources.raw import read_raw
+    raw = read_raw(spark, data_dir("sf0.01"), "incident_reports")
+    days = prepare.build_daily_weather(read_raw(spark, data_dir("sf0.01"), "weather_observations"))
+    text = prepare.line_summary(raw, days)._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in text and "ObjectHashAggregate" not in text
+    assert "partial_count" in text and "HashAggregate" in text
