@@ -93,8 +93,12 @@ def conditional_share(df: DataFrame, keys: Sequence[str], predicate: Column,
 
 
 def group_with_sample(df: DataFrame, keys: Sequence[str], row_key: str, count_name: str = "cnt") -> DataFrame:
-    """One representative row per group (the one with the lowest ``row_key``) plus the group size."""
-    columns = df.columns
-    sample = F.min_by(F.struct(*[F.col(c) for c in columns]), F.col(row_key)).alias("_row")
-    grouped = df.groupBy(*keys).agg(sample, F.count(F.lit(1)).alias(count_name))
-    return grouped.select(*[F.col("_row")[c].alias(c) for c in columns], count_name)
+    """One representative row per group (the one with the lowest ``row_key``) plus the group size.
+
+    ``row_key`` must be unique, such as a table's primary key.  The smallest key and the size of
+    each group are a fixed-width hash aggregate; the chosen rows are then joined back on the key,
+    so no step sorts or carries whole rows through the aggregate.
+    """
+    firsts = df.groupBy(*keys).agg(F.min(row_key).alias("_first"), F.count(F.lit(1)).alias(count_name))
+    firsts = checked_broadcast(firsts.select(F.col("_first").alias(row_key), count_name))
+    return df.join(firsts, row_key).select(*df.columns, count_name)

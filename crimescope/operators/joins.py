@@ -50,8 +50,11 @@ def join_areas(incidents: DataFrame, selected_areas: DataFrame) -> DataFrame:
 
 
 def join_labels(counts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Adds the dimension's label columns to aggregated rows; keys without a dimension row drop out."""
-    return counts.join(dimension, key)
+    """Adds the dimension's label columns to aggregated rows; keys without a dimension row drop out.
+
+    Dimensions are bounded by their code lists, so the lookup is a broadcast behind the size check.
+    """
+    return counts.join(checked_broadcast(dimension), key)
 
 
 def incidents_near(incidents: DataFrame, areas: DataFrame, lat: float, lon: float, bucket: str) -> DataFrame:

@@ -23,8 +23,12 @@ from crimescope.plans.prepare import WAREHOUSE_SQL
 
 
 def distinct_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id; a retried request is logged as identical copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id; a retried request is logged as identical copies.
+
+    Because the copies are whole equal rows, a distinct over all columns keeps one of each: a
+    hash aggregate with a partial step, where keeping the first row per id would sort them.
+    """
+    return requests.distinct()
 
 
 def current_conditions(requests: DataFrame) -> DataFrame:
