@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,19 +97,32 @@ class Warehouse:
             self._incidents = prepare.prepare_incidents(self.raw_reports)
         return self._incidents
 
-    def tables(self) -> dict[str, DataFrame]:
-        return {
-            "incidents": self.incidents,
-            "areas": self.areas,
-            "offenses": self.offenses,
-            "weapons": self.weapons,
-            "daily_weather": self.daily_weather,
-        }
+    def tables(self) -> Mapping[str, DataFrame]:
+        """The five tables by name; each is built only when it is looked up."""
+        return _TableView(self)
 
     def table(self, name: str) -> DataFrame:
         if name not in WAREHOUSE_TABLES:
             raise ValueError(f"unknown table: {name!r}")
-        return self.tables()[name]
+        return getattr(self, name)
+
+
+class _TableView(Mapping):
+    """Read-only name -> table view of a warehouse, in stored table order."""
+
+    def __init__(self, wh: Warehouse):
+        self._wh = wh
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in WAREHOUSE_TABLES:
+            raise KeyError(name)
+        return getattr(self._wh, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(WAREHOUSE_TABLES)
+
+    def __len__(self) -> int:
+        return len(WAREHOUSE_TABLES)
 
 
 def warehouse_from_raw(spark: SparkSession, data_dir: str) -> Warehouse:
