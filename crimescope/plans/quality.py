@@ -147,25 +147,45 @@ def _touching_pairs(boxes: DataFrame, max_rows: int = 10_000, cell_degrees: floa
     return pairs.select(F.col("a_area_id").alias("src"), F.col("b_area_id").alias("dst")).distinct()
 
 
-def connected_components(vertices: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest vertex id of each vertex's connected part, by repeated min-label propagation.
-
-    Every round is a join and an aggregate; labels are checkpointed each round so the plan
-    stays short.  Stops when no label changes.
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Links every neighbour larger than a vertex to the smallest id around that vertex."""
+    sym = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
+        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
+    smallest = sym.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
+    return (sym.filter(F.col("v") > F.col("u")).join(smallest, "u")
+            .select(F.col("v").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Links a vertex and its smaller neighbours to the smallest of those neighbours."""
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m"))
+    to_min = (edges.join(smallest, "a").filter(F.col("b") != F.col("m"))
+              .select(F.col("b").alias("a"), F.col("m").alias("b")))
+    return to_min.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """Smallest vertex id of each vertex's connected part.
+
+    Alternating large-star and small-star rounds (Kiveris et al., "Connected Components in
+    MapReduce and Beyond", 2014) rewrite the edge list, kept as (a, b) with a > b, until every
+    part is a star around its smallest id; the number of rounds grows with the logarithm of the
+    part size, not with its length.  Each round is a few aggregates and joins over the edges
+    and is checkpointed, so the plan stays short.  Rounds go on until the edges stop changing,
+    so every part is joined whole.
     """
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    labels = vertices.select(F.col("id"), F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels.withColumnRenamed("id", "src"), "src").select(
-            F.col("dst").alias("id"), F.col("label").alias("offer"))
-        updated = (labels.join(offers, "id", "left")
-                   .groupBy("id").agg(F.least(F.min("label"), F.min("offer")).alias("label"))).checkpoint()
-        changed = updated.join(labels.withColumnRenamed("label", "_old"), "id").filter(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated
-        if changed == 0:
+    current = (edges.select(F.greatest("src", "dst").alias("a"), F.least("src", "dst").alias("b"))
+               .filter(F.col("a") != F.col("b")).distinct().checkpoint())
+    while True:
+        following = _small_star(_large_star(current)).checkpoint()
+        added = following.join(current, ["a", "b"], "left_anti").limit(1).count()
+        dropped = current.join(following, ["a", "b"], "left_anti").limit(1).count()
+        current = following
+        if added == 0 and dropped == 0:
             break
-    return labels
+    roots = current.groupBy("a").agg(F.min("b").alias("root"))
+    return (vertices.select("id").distinct().join(roots, F.col("id") == F.col("a"), "left")
+            .select("id", F.coalesce(F.col("root"), F.col("id")).alias("label")))
 
 
 def area_box_overlap_groups(areas: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import os
 import shutil
 import tempfile
@@ -208,3 +209,81 @@ def test_reporting_delays_match_exact_ranks(spark):
         for q, value in [(0.5, r.p50_delay_days), (0.9, r.p90_delay_days)]:
             ranks = np.nonzero(values == value)[0] + 1
             assert np.min(np.abs(ranks - int(np.ceil(q * n)))) <= max(1, 0.01 * n)
+
+
+def _brute_force_hotspots(points, cell, factor):
+    """Plain-Python hotspots: cells, the mean-based threshold and 8-neighbour flood fill."""
+    import math
+    counts, sums = {}, {}
+    for lat, lon in points:
+        if lat is None or lon is None or (lat == 0 and lon == 0):
+            continue
+        key = (math.floor(lat / cell), math.floor(lon / cell))
+        counts[key] = counts.get(key, 0) + 1
+        s = sums.setdefault(key, [0.0, 0.0])
+        s[0] += lat
+        s[1] += lon
+    threshold = sum(counts.values()) / len(counts) * factor
+    hot = {k for k, n in counts.items() if n >= threshold}
+    seen, spots = set(), []
+    for start in sorted(hot):
+        if start in seen:
+            continue
+        stack, part = [start], []
+        seen.add(start)
+        while stack:
+            cy, cx = stack.pop()
+            part.append((cy, cx))
+            for dy in (-1, 0, 1):
+                for dx in (-1, 0, 1):
+                    nxt = (cy + dy, cx + dx)
+                    if nxt in hot and nxt not in seen:
+                        seen.add(nxt)
+                        stack.append(nxt)
+        n = sum(counts[c] for c in part)
+        spots.append((len(part), n, round(sum(sums[c][0] for c in part) / n, 9),
+                      round(sum(sums[c][1] for c in part) / n, 9)))
+    return sorted(spots)
+
+
+def test_hotspots_equal_a_brute_force_flood_fill(spark):
+    cell = 0.005
+    points = []
+    # Made-up points: a dense diagonal chain (touching by corners), a dense square, a sparse
+    # background, placeholders at (0, 0) and rows without a point.
+    for i in range(12):
+        points += [(34.0 + i * cell + 0.001, -118.0 + i * cell + 0.001)] * 15
+    for dy in range(2):
+        for dx in range(2):
+            points += [(34.2 + dy * cell + 0.002, -118.3 + dx * cell + 0.002)] * 12
+    points += [(33.5 + i * 0.013, -117.5 - i * 0.017) for i in range(300)]
+    points += [(0.0, 0.0)] * 40 + [(None, None)] * 3
+    facts = spark.createDataFrame([(datetime.date(2020, 5, 1), 1, 1, 100, None, "night", lat, lon) for lat, lon in points],
+                                  "occurred_on date, area_id int, offense_id int, weapon_id int, address string, "
+                                  "time_bucket string, lat double, lon double")
+    got = sorted((r.cells, r.incidents, round(r.center_lat, 9), round(r.center_lon, 9))
+                 for r in models.incident_hotspot_clusters(facts, cell_degrees=cell).collect())
+    assert got == _brute_force_hotspots(points, cell, 4.0)
+    assert [g[0] for g in got] == [4, 12]
+
+
+def test_connected_components_join_long_chains_whole(spark):
+    from crimescope.plans.quality import connected_components
+    import random
+    ids = list(range(1000, 1250))
+    random.Random(7).shuffle(ids)
+    chain = list(zip(ids[:200], ids[1:200]))
+    pairs = [(7, 8), (8, 9)]
+    vertices = spark.createDataFrame([(i,) for i in ids + [7, 8, 9]], "id long")
+    edges = spark.createDataFrame(chain + pairs, "src long, dst long")
+    labels = {r.id: r.label for r in connected_components(vertices, edges).collect()}
+    parent = {i: i for i in ids + [7, 8, 9]}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+    for a, b in chain + pairs:
+        ra, rb = find(a), find(b)
+        parent[max(ra, rb)] = min(ra, rb)
+    assert labels == {i: find(i) for i in parent}
