@@ -164,7 +164,7 @@ def incidents_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def area_box_overlap_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of areas whose boxes overlap directly or through a chain."""
-    return quality.area_box_overlap_groups(warehouse_from_raw(spark, data_dir).areas.checkpoint())
+    return quality.area_box_overlap_groups(warehouse_from_raw(spark, data_dir).areas)
 
 
 def location_text_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def answer_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three search results of every logged search request."""
     wh = warehouse_from_raw(spark, data_dir)
     cube = _cube(spark, wh)
-    areas = wh.areas.checkpoint()
+    areas = wh.areas
     return search.answer_search_requests(read_raw(spark, data_dir, "search_requests"),
                                          cube_plans.share_by_area_all_conditions(cube, areas),
                                          cube_plans.share_by_bucket_all_areas(cube, areas))
@@ -344,13 +344,13 @@ def payload_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def locate_requests_in_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every area box holding each request's point, ranked, with the home-page five marked."""
     wh = warehouse_from_raw(spark, data_dir)
-    return request_plans.locate_requests_in_areas(_location_requests(spark, data_dir), wh.areas.checkpoint())
+    return request_plans.locate_requests_in_areas(_location_requests(spark, data_dir), wh.areas)
 
 
 def _answer_requests(spark: SparkSession, data_dir: str, legacy: bool) -> DataFrame:
     wh = warehouse_from_raw(spark, data_dir)
     return request_plans.top_offenses_for_requests(
-        _location_requests(spark, data_dir), wh.areas.checkpoint(), _cube(spark, wh), wh.offenses, legacy=legacy)
+        _location_requests(spark, data_dir), wh.areas, _cube(spark, wh), wh.offenses, legacy=legacy)
 
 
 def top_offenses_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -476,8 +476,8 @@ def stream_answer_location_requests(spark: SparkSession, data_dir: str) -> DataF
     """Home-page answers to location requests as they arrive, once per request."""
     wh = warehouse_from_raw(spark, data_dir)
     out, checkpoint = _stream_run(spark, "location-answers")
-    streams.stream_answer_location_requests(spark, data_dir, out, checkpoint, wh.areas.checkpoint(),
-                                            _cube(spark, wh), wh.offenses.checkpoint()).awaitTermination()
+    streams.stream_answer_location_requests(spark, data_dir, out, checkpoint, wh.areas,
+                                            _cube(spark, wh), wh.offenses).awaitTermination()
     return streams.streamed_answers(
         spark, out, "request_id bigint, offense_id int, description string, incidents bigint, share double")
 
@@ -486,7 +486,7 @@ def stream_answer_search_requests(spark: SparkSession, data_dir: str) -> DataFra
     """The three search results of search requests as they arrive."""
     wh = warehouse_from_raw(spark, data_dir)
     cube = _cube(spark, wh)
-    areas = wh.areas.checkpoint()
+    areas = wh.areas
     out, checkpoint = _stream_run(spark, "search-answers")
     streams.stream_answer_search_requests(
         spark, data_dir, out, checkpoint, cube_plans.share_by_area_all_conditions(cube, areas).checkpoint(),

@@ -22,11 +22,16 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Dat
     """Marks the frame for broadcast only when its row count is within the bound.
 
     The frame is checkpointed first, so it is computed once for both the count and the join.
-    Beyond the bound it is returned unmarked, and Spark plans a shuffle join instead.
+    Beyond the bound it is returned unmarked, and Spark plans a shuffle join instead.  A frame
+    returned by an earlier check with the same bound is passed through as it is.
     """
+    if getattr(df, "_checked_rows", None) == max_rows:
+        return df
     checkpoint_root(df.sparkSession)
     stored = df.checkpoint()
-    return F.broadcast(stored) if is_small(stored, max_rows) else stored
+    result = F.broadcast(stored) if is_small(stored, max_rows) else stored
+    result._checked_rows = max_rows
+    return result
 
 
 def join_weather(incidents: DataFrame, daily_weather: DataFrame, weather: str | None = None,

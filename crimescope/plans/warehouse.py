@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimescope.operators.aggregates import sum_by
-from crimescope.operators.joins import join_weather
+from crimescope.operators.joins import checked_broadcast, join_weather
 from crimescope.plans import prepare
 from crimescope.schemas import WAREHOUSE_TABLES
 from crimescope.session import checkpoint_root
@@ -76,13 +76,13 @@ class Warehouse:
     @property
     def areas(self) -> DataFrame:
         if self._areas is None:
-            self._areas = prepare.areas_from_summary(self.raw_reports, self.summary).checkpoint()
+            self._areas = checked_broadcast(prepare.areas_from_summary(self.raw_reports, self.summary))
         return self._areas
 
     @property
     def offenses(self) -> DataFrame:
         if self._offenses is None:
-            self._offenses = prepare.offenses_from_summary(self.raw_reports, self.summary).checkpoint()
+            self._offenses = checked_broadcast(prepare.offenses_from_summary(self.raw_reports, self.summary))
         return self._offenses
 
     @property
