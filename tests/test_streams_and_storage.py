@@ -287,3 +287,23 @@ def test_connected_components_join_long_chains_whole(spark):
         ra, rb = find(a), find(b)
         parent[max(ra, rb)] = min(ra, rb)
     assert labels == {i: find(i) for i in parent}
+
+
+def test_stored_warehouse_answers_like_the_raw_one(spark):
+    from crimescope.plans import cube, search
+    from crimescope.plans.warehouse import DATABASE, open_warehouse
+    path = data_dir("sf0.01")
+    built = warehouse_from_raw(spark, path)
+    root = tempfile.mkdtemp(prefix="stored-warehouse-")
+    load.build_warehouse(spark, built, root)
+    stored = open_warehouse(spark, f"{root}/{DATABASE}")
+    fresh = warehouse_from_raw(spark, path)
+    for answer in (lambda wh: search.top_offenses_near(wh, 34.05, -118.27, "night", "Clear"),
+                   lambda wh: search.top_offenses_near(wh, 34.05, -118.27, "night", "Clear", max_areas=None),
+                   lambda wh: search.share_by_area(wh, "night", "Clear"),
+                   lambda wh: search.share_by_bucket(wh, "Union Square", "Clear"),
+                   lambda wh: search.area_bucket_share(wh, "Union Square", "night", "Clear"),
+                   cube.incident_cube):
+        assert rows_of(answer(stored).collect()) == rows_of(answer(fresh).collect())
+    assert rows_of(stored.areas.collect()) == rows_of(fresh.areas.collect())
+    assert rows_of(stored.offenses.collect()) == rows_of(fresh.offenses.collect())
