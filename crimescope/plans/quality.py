@@ -26,8 +26,9 @@ def _rule_rows(table: str, counts: DataFrame, rules: list[tuple[str, str]]) -> D
 def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Counts key, foreign-key, not-null and length violations per table and rule, zeros included.
 
-    Each table is read once for its not-null and length rules; keys take one aggregate each and
-    foreign keys one anti-join each against the (broadcast, size-checked) parent keys.
+    Each table is read twice: once for its key rule, and once for its not-null, length and
+    foreign-key rules together, the foreign keys being flagged by left joins against the
+    (broadcast, size-checked) key sets of the parent tables.
     """
     parts = []
     for table, schema in WAREHOUSE_TABLES.items():
@@ -45,13 +46,15 @@ def check_constraints(tables: Mapping[str, DataFrame]) -> DataFrame:
             if isinstance(field.dataType, T.StringType):
                 aggs.append(F.count_if(F.length(field.name) > MAX_TEXT_LENGTH).alias(f"_len{i}"))
                 rules.append((f"length:{field.name}", f"_len{i}"))
-        parts.append(_rule_rows(table, df.agg(*aggs), rules))
+        flagged = df
         for column, parent in FOREIGN_KEYS.get(table, []):
-            parent_keys = checked_broadcast(
-                tables[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column)).distinct())
-            orphans = (df.select(column).filter(F.col(column).isNotNull())
-                       .join(parent_keys, column, "left_anti").agg(F.count(F.lit(1)).alias("_fk")))
-            parts.append(_rule_rows(table, orphans, [(f"fk:{column}", "_fk")]))
+            found = f"_found_{column}"
+            parent_keys = checked_broadcast(tables[parent].select(F.col(PRIMARY_KEYS[parent]).alias(column))
+                                            .distinct().withColumn(found, F.lit(True)))
+            flagged = flagged.join(parent_keys, column, "left")
+            aggs.append(F.count_if(F.col(column).isNotNull() & F.col(found).isNull()).alias(f"_fk_{column}"))
+            rules.append((f"fk:{column}", f"_fk_{column}"))
+        parts.append(_rule_rows(table, flagged.agg(*aggs), rules))
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
