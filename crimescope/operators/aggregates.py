@@ -1,5 +1,7 @@
-"""Aggregations.  All are hash aggregates with a partial, map-side step, so a hot key is
-combined inside each task before the shuffle."""
+"""Aggregations.  Those meant for large inputs are hash aggregates with fixed-width buffers and a
+partial, map-side step, so a hot key is combined inside each task before the shuffle.
+``first_by_order`` and ``dedupe_by_key`` carry strings or whole rows in their buffers, which
+Spark sorts instead; ``concat_by`` collects a list per key and suits small groups only."""
 
 from __future__ import annotations
 
@@ -33,7 +35,9 @@ def first_by_order(df: DataFrame, key: str, value: str, order: Sequence[Column],
     """One row per key: the value of the row that sorts first by ``order``.
 
     ``order`` is a list of column expressions compared left to right; put a NULL flag before a
-    nullable column to send NULLs last.
+    nullable column to send NULLs last.  With a string value Spark runs this as a sort
+    aggregate, so it suits small inputs; over large ones whose order starts with a fixed-width
+    column, ``first_by_key`` gives the same answer with hash aggregates.
     """
     return df.groupBy(key).agg(F.min_by(F.col(value), F.struct(*order)).alias(alias or value))
 
