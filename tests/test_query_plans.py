@@ -57,3 +57,21 @@ def test_line_summary_is_a_partial_hash_aggregate(spark):
     text = prepare.line_summary(raw, days)._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in text and "ObjectHashAggregate" not in text
     assert "partial_count" in text and "HashAggregate" in text
+
+
+def test_explorer_groups_and_constraint_checks_stay_on_hash_aggregates_and_broadcasts(spark, wh):
+    from crimescope.plans import explorer, quality
+    grouped = explorer.explore(wh.tables(), "incidents", group="offense_id", order=[("cnt", False)])
+    text = grouped._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in text and "SortMergeJoin" not in text
+    checks = quality.check_constraints(wh.tables())._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in checks and "LeftAnti" not in checks
+    assert "BroadcastHashJoin" in checks
+
+
+def test_request_dedupe_is_a_hash_aggregate(spark):
+    from crimescope.plans.requests import distinct_requests
+    from crimescope.sources.raw import read_raw
+    df = distinct_requests(read_raw(spark, data_dir("sf0.01"), "location_requests"))
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in text and "HashAggregate" in text
