@@ -7,7 +7,7 @@ daily_weather <- the dominant hourly condition of each local day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crimescope.functions import parse_date, parse_point, primary_condition, time_bucket, to_local_time
@@ -39,6 +39,11 @@ def parse_report_lines(raw: DataFrame) -> DataFrame:
     )
 
 
+def kept_line() -> Column:
+    """A parsed report line becomes an incident when it has a readable date and point."""
+    return F.col("occurred_on").isNotNull() & F.col("lat").isNotNull()
+
+
 def incident_facts(raw: DataFrame, keep_report_id: bool = False) -> DataFrame:
     """Kept report lines as fact rows, without ids.  Repeated lines and revisions stay separate."""
     point = parse_point("location")
@@ -54,7 +59,7 @@ def incident_facts(raw: DataFrame, keep_report_id: bool = False) -> DataFrame:
     ]
     if keep_report_id:
         cols.append(F.col("report_id"))
-    return raw.select(*cols).filter(F.col("occurred_on").isNotNull() & F.col("lat").isNotNull())
+    return raw.select(*cols).filter(kept_line())
 
 
 def prepare_incidents(raw: DataFrame) -> DataFrame:
@@ -124,7 +129,7 @@ def line_summary(raw: DataFrame, daily_weather: DataFrame) -> DataFrame:
         point.getField("lon").alias("lon"),
     )
     days = checked_broadcast(daily_weather.select(F.col("weather_date").alias("occurred_on"), "weather"))
-    kept = F.col("occurred_on").isNotNull() & F.col("lat").isNotNull()
+    kept = kept_line()
     return lines.join(days, "occurred_on", "left").groupBy(*SUMMARY_KEYS).agg(
         F.count_if(kept).alias("incidents"),
         F.min("report_id").alias("first_report"),
