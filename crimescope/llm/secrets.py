@@ -1,0 +1,105 @@
+"""Scans for secrets with a ledger of the text versions already scanned.
+
+Every version of a document is named by the SHA-256 of its text (its blob).  The ledger records
+which rules, by version, each blob has been scanned with, and what they found.  A run scans one
+copy of each blob, and only with rules the ledger lacks, then joins the findings back to every
+document that holds the blob.  Everything runs as DataFrame expressions.
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from crimescope.llm.tables import read_table
+from crimescope.session import run_folder
+
+
+class Rule(NamedTuple):
+    """What one kind of secret looks like; raise the version when the pattern changes."""
+
+    kind: str
+    version: int
+    pattern: str
+    group: int = 0  # the part of a match whose length counts
+    least: int = 1
+
+
+# The keywords and characters of assigned secrets, the prefix of access keys, and runs of hex digits.
+RULES = (
+    Rule("assign", 1, r"(?i)(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
+    Rule("access", 1, r"AKIA[A-Z0-9]{16,}"),
+    Rule("hex", 1, r"[0-9a-f]{24,}"),
+)
+SPAN = "struct<start:int,place:int,end:int,kind:string,version:int>"
+LEDGER = f"blob string, rules array<string>, spans array<{SPAN}>"
+
+
+def _name(rule: Rule) -> str:
+    return f"{rule.kind}@{rule.version}"
+
+
+def _spans(text: Column, rule: Rule, place: int) -> Column:
+    """Leftmost non-overlapping matches as spans in characters; end is exclusive.
+
+    The texts between matches and the matches themselves, in turn, add up to the positions.
+    """
+    pattern = F.lit(rule.pattern)
+    steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
+                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def step(state: Column, item: Column) -> Column:
+        start = state["at"] + F.length(item["gap"])
+        end = start + F.coalesce(F.length(item["match"]), F.lit(0))
+        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
+                        F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"))
+        kept = F.when(F.length(item["value"]) >= rule.least, F.array(span)).otherwise(none)
+        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
+
+    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
+    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+
+
+def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Spans of secrets in each document: doc_id, blob and spans, ordered by start, then by rule.
+
+    `ledger` is the folder of the ledger, made if absent and added to.  Null texts count as empty.
+    There is one row for each row of `docs`, whose other columns are ignored.
+    """
+    spark = docs.sparkSession
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    versions = docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("blob"))
+    spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
+    past = spark.read.schema(LEDGER).parquet(ledger)
+    names = F.array(*[F.lit(_name(rule)) for rule in rules])
+    seen = past.select("blob", F.explode("rules").alias("rule")).groupBy("blob").agg(F.collect_set("rule").alias("seen"))
+    unseen = (versions.groupBy("blob").agg(F.min("doc_id").alias("holder")).join(seen, "blob", "left")
+              .select(F.col("blob").alias("unseen_blob"), "holder",
+                      F.array_except(names, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules"))
+              .filter(F.size("rules") > 0))
+    texts = versions.join(unseen, (F.col("blob") == F.col("unseen_blob")) & F.col("doc_id").eqNullSafe(F.col("holder")))
+    found = [F.when(F.array_contains("rules", _name(rule)), _spans(F.col("text"), rule, place))
+             .otherwise(F.array().cast(f"array<{SPAN}>")) for place, rule in enumerate(rules)]
+    texts.select("blob", "rules", F.concat(*found).alias("spans")).write.mode("append").parquet(ledger)
+
+    spans = (spark.read.schema(LEDGER).parquet(ledger).filter(F.size("spans") > 0)
+             .select("blob", F.explode("spans").alias("span"))
+             .filter(F.concat_ws("@", "span.kind", "span.version").isin([_name(rule) for rule in rules]))
+             .groupBy("blob").agg(F.sort_array(F.collect_set("span")).alias("spans")))
+    return versions.select("doc_id", "blob").join(spans, "blob", "left").select(
+        "doc_id", "blob", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
+
+
+def scan_corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts by kind, the spans, and their digest."""
+    found = find_secrets(read_table(spark, data_dir, "documents"), run_folder(spark, "secret-ledger"))
+    joined = F.concat_ws(",", F.transform(
+        "spans", lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
+    kinds = F.transform("spans", lambda span: span["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, rule.kind))).cast("long").alias(f"n_{rule.kind}")
+              for rule in RULES]
+    return found.select("doc_id", *counts, F.sha2(joined, 256).alias("base_sha256"), joined.alias("spans"))
