@@ -174,6 +174,15 @@ def join_similar(docs: DataFrame, words: int = WORDS, similarity: float = SIMILA
     return known.unionByName(rest)
 
 
+def drop_similar(docs: DataFrame) -> DataFrame:
+    """The documents with one of each class of near copies, that with the smallest doc_id.
+
+    Rows without doc_id all stay.
+    """
+    dropped = join_similar(docs).filter("doc_id != class_id").select("doc_id").distinct()
+    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+
+
 def join_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return join_similar(read_table(spark, data_dir, "documents"))

@@ -76,7 +76,8 @@ def assign_sequences(pieces: DataFrame, documents: int, capacity: int = SEQUENCE
     """Add sequence_id and offset to pieces (doc_id, start, length and whatever else they carry).
 
     `documents` is the number of documents behind the pieces and sets the number of groups.  Pieces
-    are dealt by doc_id and start, so neither a very long document nor a repeated id fills a group.
+    are dealt by doc_id and start, so that a very long document doesn't fill a group.  The pieces of a
+    sequence follow one another in the result, in their order.
     """
     groups = max(1, -(-documents // group_documents))
     columns = pieces.columns
@@ -84,8 +85,9 @@ def assign_sequences(pieces: DataFrame, documents: int, capacity: int = SEQUENCE
     def pack(group: pa.Table) -> pa.Table:
         bins, offsets = first_fit_decreasing(group.column("length").to_numpy(), capacity)
         number = group.column("packing_group")[0].as_py()
-        return (group.select(columns).append_column("sequence_id", pa.array((number << 32) + bins))
-                .append_column("offset", pa.array(offsets)))
+        placed = (group.select(columns).append_column("sequence_id", pa.array((number << 32) + bins))
+                  .append_column("offset", pa.array(offsets)))
+        return placed.take(pa.array(np.lexsort((offsets, bins))))
 
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
     dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))

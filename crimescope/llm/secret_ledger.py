@@ -64,15 +64,18 @@ def _spans(text: Column, rule: Rule, place: int) -> Column:
     return F.when(text.rlike(rule.pattern), found).otherwise(none)
 
 
-def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """Spans of secrets in each document: doc_id, blob and spans, ordered by start, then by rule.
+def _versions(docs: DataFrame, *columns: str) -> DataFrame:
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    return docs.select("doc_id", *columns, text.alias("version"), F.sha2(text, 256).alias("blob"))
+
 
-    `ledger` is the folder of the ledger, made if absent and added to.  Null texts count as empty.
-    There is one row for each row of `docs`, whose other columns are ignored.
+def scan_versions(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Scan what the ledger lacks, and return blob and spans of all blobs in it that hold secrets.
+
+    `ledger` is the folder of the ledger, made if absent and added to.
     """
     spark = docs.sparkSession
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    versions = docs.select("doc_id", text.alias("text"), F.sha2(text, 256).alias("blob"))
+    versions = _versions(docs)
     spark.createDataFrame([], LEDGER).write.mode("append").parquet(ledger)
     past = spark.read.schema(LEDGER).parquet(ledger)
     names = F.array(*[F.lit(_name(rule)) for rule in rules])
@@ -82,18 +85,53 @@ def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
                       F.array_except(names, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules"))
               .filter(F.size("rules") > 0))
     texts = versions.join(unseen, (F.col("blob") == F.col("unseen_blob")) & F.col("doc_id").eqNullSafe(F.col("holder")))
-    found = [F.when(F.array_contains("rules", _name(rule)), _spans(F.col("text"), rule, place))
+    found = [F.when(F.array_contains("rules", _name(rule)), _spans(F.col("version"), rule, place))
              .otherwise(F.array().cast(f"array<{SPAN}>")) for place, rule in enumerate(rules)]
     texts.select("blob", "rules", F.concat(*found).alias("spans")).write.mode("append").parquet(ledger)
+    return (spark.read.schema(LEDGER).parquet(ledger).filter(F.size("spans") > 0)
+            .select("blob", F.explode("spans").alias("span"))
+            .filter(F.concat_ws("@", "span.kind", "span.version").isin([_name(rule) for rule in rules]))
+            .groupBy("blob").agg(F.sort_array(F.collect_set("span")).alias("spans")))
 
-    spans = (spark.read.schema(LEDGER).parquet(ledger).filter(F.size("spans") > 0)
-             .select("blob", F.explode("spans").alias("span"))
-             .filter(F.concat_ws("@", "span.kind", "span.version").isin([_name(rule) for rule in rules]))
-             .groupBy("blob").agg(F.sort_array(F.collect_set("span")).alias("spans")))
-    return versions.select("doc_id", "blob").join(spans, "blob", "left").select(
+
+def find_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """Spans of secrets in each document: doc_id, blob and spans, ordered by start, then by rule.
+
+    Null texts count as empty.  There is one row for each row of `docs`, whose other columns are
+    ignored.
+    """
+    return _versions(docs).select("doc_id", "blob").join(scan_versions(docs, ledger, rules), "blob", "left").select(
         "doc_id", "blob", F.coalesce("spans", F.array().cast(f"array<{SPAN}>")).alias("spans"))
 
 
+def redact_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The documents with each secret replaced by its kind in brackets.
+
+    Spans that overlap are replaced once.  Texts without secrets stay as they are, null ones included.
+    A column n_chars, if there, follows the text.
+    """
+    def step(state: Column, span: Column) -> Column:
+        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
+        label = F.concat(F.lit("["), span["kind"], F.lit("]"))
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
+            span["start"] >= state["at"], F.concat(state["text"], before, label)).otherwise(state["text"]).alias("text"))
+
+    def finish(state: Column) -> Column:
+        return F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
+
+    found = scan_versions(docs, ledger, rules).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
+    marked = docs.withColumn("_blob", F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)).join(
+        found, "_blob", "left")
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
+    clean = marked.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
+        F.aggregate("_spans", start, step, finish)))
+    if "n_chars" in docs.columns:
+        kind = docs.schema["n_chars"].dataType
+        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(
+            F.length("text").cast(kind)))
+    return clean.select(*docs.columns)
+
+
 def scan_corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, the spans, and their digest."""
     found = find_secrets(read_table(spark, data_dir, "documents"), run_folder(spark, "secret-ledger"))

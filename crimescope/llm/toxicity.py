@@ -227,6 +227,12 @@ def fit_corpus_chain(docs: DataFrame, labels: DataFrame) -> Chain:
     return fit_chain(docs.select("doc_id", "text").join(marks, "doc_id"), CATEGORIES)
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC) -> DataFrame:
+    """The documents whose probability of being toxic is below `threshold`."""
+    scored = score_documents(docs, fit_corpus_chain(docs, labels))
+    return scored.filter(F.col("p_toxic") < threshold).select(*docs.columns)
+
+
 def score_corpus_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document by a chain fitted to the labelled ones."""
     docs = read_table(spark, data_dir, "documents")
