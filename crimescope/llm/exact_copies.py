@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.llm.tables import read_table
+from crimescope.llm.tables import free_name, read_table
 from crimescope.session import run_folder
 
 BUCKET_ENTRIES = 65_536
@@ -88,16 +88,17 @@ def group_copies(docs: DataFrame, index: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame, folder: str) -> DataFrame:
     """The documents without their copies: of equal texts, one row with the largest doc_id stays."""
     groups = group_copies(docs, build_index(docs, folder))
-    dropped = groups.filter(~F.col("kept")).select(F.col("doc_id").alias("dropped_id"), "digest")
-    marked = docs.withColumn("_digest", F.unhex(F.sha2(normalised(), 256)))
-    stay = marked.join(
-        dropped, (F.col("_digest") == F.col("digest")) & F.col("doc_id").eqNullSafe(F.col("dropped_id")), "left_anti")
-    repeated = (groups.filter("kept AND group_size > 1").groupBy("digest").count().filter("count > 1")
-                .select(F.col("digest").alias("_digest")))
+    mark, lost = free_name(docs, "text_digest"), free_name(docs, "lost_id")
+    marked = docs.withColumn(mark, F.unhex(F.sha2(normalised(), 256)))
+    dropped = groups.filter(~F.col("kept")).select(F.col("doc_id").alias(lost), F.col("digest").alias(f"{mark}_lost"))
+    stay = marked.join(dropped, (F.col(mark) == F.col(f"{mark}_lost")) & F.col("doc_id").eqNullSafe(F.col(lost)),
+                       "left_anti")
+    repeated = (groups.filter("kept AND group_size > 1").groupBy(F.col("digest").alias(mark)).count()
+                .filter("count > 1").select(mark))
     if not repeated.isEmpty():
-        once = stay.join(repeated, "_digest", "left_semi").dropDuplicates(["_digest"])
-        stay = stay.join(repeated, "_digest", "left_anti").unionByName(once)
-    return stay.drop("_digest")
+        once = stay.join(repeated, mark, "left_semi").dropDuplicates([mark])
+        stay = stay.join(repeated, mark, "left_anti").unionByName(once)
+    return stay.select(*docs.columns)
 
 
 def group_corpus_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.llm.tables import read_table
+from crimescope.llm.tables import free_name, read_table
 from crimescope.session import run_folder
 
 
@@ -119,15 +119,16 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
     def finish(state: Column) -> Column:
         return F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
 
-    found = scan_versions(docs, ledger, rules).select(F.col("blob").alias("_blob"), F.col("spans").alias("_spans"))
-    marked = docs.withColumn("_blob", F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)).join(
-        found, "_blob", "left")
+    blob, spans = free_name(docs, "blob"), free_name(docs, "spans")
+    found = scan_versions(docs, ledger, rules).select(F.col("blob").alias(blob), F.col("spans").alias(spans))
+    marked = docs.withColumn(blob, F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)).join(
+        found, blob, "left")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = marked.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(
-        F.aggregate("_spans", start, step, finish)))
+    clean = marked.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(
+        F.aggregate(spans, start, step, finish)))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.when(F.col("_spans").isNull(), F.col("n_chars")).otherwise(
+        clean = clean.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(
             F.length("text").cast(kind)))
     return clean.select(*docs.columns)
 

@@ -24,3 +24,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One corpus table of `data_dir`; only the columns a query uses are read from disk."""
     share_code(spark)
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
+
+
+def free_name(rows: DataFrame, name: str) -> str:
+    """`name`, with underscores in front until no column of `rows` is called so."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name

@@ -100,7 +100,7 @@ def count_tokens(files: DataFrame, folder: str, separator: int = SEPARATOR, bloc
     before = Window.partitionBy("file").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     placed = searched.select(
         "file", "ends",
-        F.coalesce(F.max(F.element_at("ends", -1)).over(before), F.lit(-1)).alias("last_end"),
+        F.coalesce(F.max(F.array_max("ends")).over(before), F.lit(-1)).alias("last_end"),
         F.coalesce(F.sum(F.size("ends")).over(before), F.lit(0)).alias("documents"))
     each = placed.select("file", "ends", "last_end", "documents", F.posexplode("ends").alias("place", "end"))
     previous = F.when(F.col("place") == 0, F.col("last_end")).otherwise(F.get("ends", F.col("place") - 1))

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.llm.tables import read_table
+from crimescope.llm.tables import free_name, read_table
 
 WORD = re.compile(r"[^\W\d_]+|[^\w\s]{2,}")
 STEMS = (4, 5)
@@ -216,9 +216,9 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
                 earlier = np.column_stack([earlier, _predict(w, rows, columns, earlier, len(places))])
             yield pd.Series(list(earlier))
 
-    names = [f"p_{category}" for category in chain.categories]
-    scored = docs.drop(*names, "_scores").withColumn("_scores", score(F.col("text").cast("string")))
-    return scored.select("*", *[F.col("_scores")[i].alias(name) for i, name in enumerate(names)]).drop("_scores")
+    names, scores = [f"p_{category}" for category in chain.categories], free_name(docs, "scores")
+    scored = docs.drop(*names).withColumn(scores, score(F.col("text").cast("string")))
+    return scored.select("*", *[F.col(scores)[i].alias(name) for i, name in enumerate(names)]).drop(scores)
 
 
 def fit_corpus_chain(docs: DataFrame, labels: DataFrame) -> Chain:
