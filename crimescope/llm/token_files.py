@@ -113,4 +113,6 @@ def count_corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "token-files")
     written = write_token_files(read_table(spark, data_dir, "documents"), folder,
                                 tokenizer_path("byte_bpe_50k.tiktoken"))
-    return count_tokens(written, folder).join(written, ["file", "ordinal"]).select("doc_id", "n_tokens")
+    # Both sides grow with the corpus, though the list of ids looks small on disk: never broadcast it.
+    return (count_tokens(written, folder).join(written.hint("merge"), ["file", "ordinal"])
+            .select("doc_id", "n_tokens"))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimescope.llm.tables import free_name, read_table
+from crimescope.session import checkpoint_root
 
 WORD = re.compile(r"[^\W\d_]+|[^\w\s]{2,}")
 STEMS = (4, 5)
@@ -109,19 +110,20 @@ def _predict(weights: np.ndarray, rows: np.ndarray, columns: np.ndarray, extra:
     return _logit(np.bincount(rows, weights[columns], len(extra)) + extra @ weights[width:-1] + weights[-1])
 
 
-def fit_chain(labelled: DataFrame, categories: Sequence[str], sample_rows: int = SAMPLE_ROWS,
+def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sample_rows: int = SAMPLE_ROWS,
               features: int = FEATURES) -> Chain:
-    """Fit a chain to `labelled` (doc_id, text and one 0/1 column for each category).
+    """Fit a chain to the texts of `docs` by `labels` (doc_id and one 0/1 column for each category).
 
-    At most `sample_rows` labelled rows are used, those with the smallest hash of doc_id; the driver
-    holds their chosen features.  Rows without a label in some category are left out.  Without any
+    At most `sample_rows` labels are used, those with the smallest hash of doc_id.  They are broadcast
+    to find their texts, and the driver holds the chosen features of these.  Rows without a label in some category are left out.  Without any
     rows, or where a category has one value alone, its probability is constant.
     """
+    checkpoint_root(docs.sparkSession)
     categories = tuple(categories)
-    labels = labelled.select("doc_id", F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"))
-    chosen = (labels.filter(F.forall("labels", lambda label: label.isNotNull()))
-              .orderBy(F.xxhash64("doc_id")).limit(sample_rows))
-    sample = labelled.select("doc_id", F.col("text").cast("string").alias("text")).join(chosen, "doc_id")
+    marked = labels.select("doc_id", F.array(*[F.col(c).cast("int") for c in categories]).alias("labels"))
+    chosen = (marked.filter(F.forall("labels", lambda label: label.isNotNull()))
+              .orderBy(F.xxhash64("doc_id"), "labels").limit(sample_rows).checkpoint())
+    sample = docs.select("doc_id", F.col("text").cast("string").alias("text")).join(F.broadcast(chosen), "doc_id")
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[tuple[int, ...], Counter] = {}
@@ -157,16 +159,17 @@ def fit_chain(labelled: DataFrame, categories: Sequence[str], sample_rows: int =
         reader = _Reader(picked)
         for batch in batches:
             found = [reader.read(text) for text in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column("labels")],
-                                             names=["found", "labels"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found, pa.list_(pa.int32())), batch.column("labels"), batch.column("fold")],
+                names=["found", "labels", "fold"])
 
-    table = (sample.select("doc_id", "text", "labels").orderBy(F.xxhash64("doc_id"))
-             .mapInArrow(read, "found array<int>, labels array<int>").toArrow())
+    table = (sample.select("text", "labels", F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).alias("fold"))
+             .mapInArrow(read, "found array<int>, labels array<int>, fold long").toArrow())
     found, marks = table.column("found").combine_chunks(), np.array(table.column("labels").to_pylist(), int)
     marks = marks.reshape(-1, len(categories))
     counts = np.diff(found.offsets.to_numpy()) if len(marks) else np.zeros(0, int)
     rows, columns = np.repeat(np.arange(len(marks)), counts), found.flatten().to_numpy()
-    width, fold = len(picked), np.arange(len(marks)) % FOLDS
+    width, fold = len(picked), table.column("fold").to_numpy()
     earlier, weights = np.zeros((len(marks), 0)), []
     for i in range(len(categories)):
         labels_here = marks[:, i]
@@ -224,7 +227,7 @@ def score_documents(docs: DataFrame, chain: Chain) -> DataFrame:
 def fit_corpus_chain(docs: DataFrame, labels: DataFrame) -> Chain:
     """The chain for documents: low quality first, then toxicity."""
     marks = labels.select("doc_id", (1 - F.col("quality")).alias("low_quality"), "toxic")
-    return fit_chain(docs.select("doc_id", "text").join(marks, "doc_id"), CATEGORIES)
+    return fit_chain(docs, marks, CATEGORIES)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = TOXIC) -> DataFrame:

@@ -26,7 +26,8 @@ def labelled(seed, count):
 
 def test_chain_recognises_held_out_texts(spark, docs, no_docs):
     schema = "doc_id long, text string, low_quality int, toxic int"
-    fitted = toxicity.fit_chain(spark.createDataFrame(labelled(1, 300), schema), ("low_quality", "toxic"))
+    training = spark.createDataFrame(labelled(1, 300), schema)
+    fitted = toxicity.fit_chain(training, training, ("low_quality", "toxic"))
     scored = toxicity.score_documents(spark.createDataFrame(labelled(2, 200), schema), fitted).collect()
     for name in ("low_quality", "toxic"):
         assert np.mean([(row[f"p_{name}"] >= 0.5) == row[name] for row in scored]) > 0.97
@@ -40,7 +41,7 @@ def test_chain_without_labels_or_with_one_value(spark):
     schema = "doc_id long, text string, low_quality int, toxic int"
     rows = spark.createDataFrame([(1, "a b", 0, 0), (2, None, 0, 0), (3, "c", None, 1)], schema)
     for frame in (rows, rows.limit(0)):
-        chain = toxicity.fit_chain(frame, ("low_quality", "toxic"))
+        chain = toxicity.fit_chain(frame, frame, ("low_quality", "toxic"))
         assert {row["p_toxic"] < 0.01 for row in toxicity.score_documents(rows, chain).collect()} == {True}
 
 
