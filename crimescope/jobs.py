@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from crimescope.plans import approx, explorer, load, models, prepare, quality, refresh, search
 from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
+from crimescope.plans.refresh import path_exists
 from crimescope.plans.warehouse import Warehouse, warehouse_from_raw
-from crimescope.schemas import DAILY_WEATHER, OFFENSE_CODES, WEAPON_CODES
-from crimescope.session import output_root, run_folder
+from crimescope.schemas import DAILY_WEATHER, OFFENSE_CODES, WAREHOUSE_TABLES, WEAPON_CODES
+from crimescope.session import checkpoint_root, output_root, run_folder
 from crimescope.sources.files import csv_positional_scan, csv_sink, keyed_json_scan, keyed_json_sink
 from crimescope.sources.publish import publish_results
 from crimescope.sources.raw import read_raw
@@ -128,7 +129,8 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def list_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of the five warehouse tables in stored order."""
-    return explorer.list_columns_frame(spark, warehouse_from_raw(spark, data_dir).tables())
+    stored = {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_TABLES.items()}
+    return explorer.list_columns_frame(spark, stored)
 
 
 def dimension_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,20 +142,19 @@ def merge_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts the raw lines into the current-reports table, keeping each report's latest line."""
     source_key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
     path = _path(spark, "tables", "current_reports", source_key)
-    try:
-        current = spark.read.parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err) and "UNABLE_TO_INFER" not in str(err):
-            raise
-        current = None
-    raw = _raw(spark, data_dir)
-    changed = quality.merge_report_revisions(current, raw).checkpoint()
-    if current is None:
-        merged = changed
-    else:
-        merged = current.join(changed.select("report_id"), "report_id", "left_anti").unionByName(changed).checkpoint()
-    merged.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    # Each merge that changes something writes a new version; readers and a stopped run keep the last.
+    version = 0
+    while path_exists(spark, f"{path}/{version + 1}/_SUCCESS"):
+        version += 1
+    current = spark.read.parquet(f"{path}/{version}") if version else None
+    checkpoint_root(spark)
+    changed = quality.merge_report_revisions(current, _raw(spark, data_dir)).checkpoint()
+    if current is not None:
+        if changed.isEmpty():
+            return current
+        changed = current.join(changed.select("report_id"), "report_id", "left_anti").unionByName(changed)
+    changed.write.mode("overwrite").parquet(f"{path}/{version + 1}")
+    return spark.read.parquet(f"{path}/{version + 1}")
 
 
 def incidents_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -372,7 +373,7 @@ def weather_days_from_keyed_json(spark: SparkSession, data_dir: str, weather: st
     records = daily.select(F.concat(F.lit("day-"), F.date_format("weather_date", "yyyyMMdd")).alias("key"),
                            F.date_format("weather_date", "yyyy-MM-dd").alias("Date"), "weather")
     path = _path(spark, "exports", "daily_weather_keyed")
-    keyed_json_sink(records, path, "key")
+    keyed_json_sink(records, path, "key", shards=1)  # one record a day
     schema = "Date string, weather string"
     days = keyed_json_scan(spark, path, spark.createDataFrame([], schema).schema, {"weather": weather})
     return days.select(F.to_date("Date").alias("weather_date"), "weather").select(
@@ -512,9 +513,8 @@ UNION ALL SELECT 'weapons', weapon_id, nullif(description, '') FROM weapon_codes
 
 
 def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Folds the export in ``data_dir`` into the stored warehouse kept for that source, without a rebuild."""
-    source_key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    return refresh.refresh_warehouse(spark, _path(spark, "incremental", source_key), data_dir)
+    """Folds the export in ``data_dir`` into the one stored warehouse of all exports, without a rebuild."""
+    return refresh.refresh_warehouse(spark, _path(spark, "incremental"), data_dir)
 
 
 def reporting_delay_by_offense(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,37 +70,49 @@ def incidents_near(incidents: DataFrame, areas: DataFrame, lat: float, lon: floa
             .select("incident_id", "occurred_on", "area_id", "offense_id", "time_bucket"))
 
 
-def _grid_cells(low: Column, high: Column, cell: float) -> Column:
-    return F.sequence(F.floor(low / cell).cast("long"), F.floor(high / cell).cast("long"))
+# Grid cells of level 0 are this wide, and each level doubles the width; the last spans the globe.
+CELL_DEGREES, GRID_LEVELS = 0.01, 17
+
+
+def grid_level(*extents: Column) -> Column:
+    """The first grid level whose cells are at least as wide as every extent."""
+    widest = F.greatest(F.lit(CELL_DEGREES), *extents)
+    return F.least(F.lit(GRID_LEVELS), F.ceil(F.log2(widest / CELL_DEGREES) - 1e-9).cast("int"))
+
+
+def grid_cells(low: Column, high: Column, level: Column) -> Column:
+    """The cells of a level from ``low`` to ``high``: two at most, if the level fits the extent."""
+    width = F.pow(F.lit(2.0), level) * CELL_DEGREES
+    return F.sequence(F.floor(low / width).cast("long"), F.floor(high / width).cast("long"))
 
 
 def join_points_to_areas(points: DataFrame, areas: DataFrame, lat: str = "lat", lon: str = "lon",
-                         legacy: bool = False, max_rows: int = BROADCAST_ROW_LIMIT,
-                         cell_degrees: float = 0.05) -> DataFrame:
+                         legacy: bool = False, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Range join: every (point row, area) pair whose box holds the point.
 
-    A bounded area table is broadcast and tested against each point.  Beyond the bound, boxes
-    and points are keyed by grid cells of ``cell_degrees`` and equi-joined on the cell, so no
-    pair outside a shared cell is ever formed.  Adds ``area_id`` to the point columns.
+    A bounded area table is broadcast and tested against each point.  Beyond the bound, each box
+    is keyed by the few cells it touches on the grid level that fits its size, and each point by
+    its cell on every level, so no pair outside a shared cell is ever formed and a box that a
+    placeholder point stretches costs no more than a small one.  The legacy test, which ignores
+    the east edge, is keyed by latitude alone.  Adds ``area_id`` to the point columns.
     """
     boxes = areas.select("area_id", "lat_min", "lat_max", "lon_min", "lon_max")
     p_lat, p_lon = F.col(lat), F.col(lon)
-    if not legacy and is_small(boxes, max_rows):
-        joined = points.join(F.broadcast(boxes), box_holds(p_lat, p_lon))
-        return joined.drop("lat_min", "lat_max", "lon_min", "lon_max")
-    if legacy:
-        # The legacy east test ignores lon_max, so a box reaches from lon_min eastwards.
-        if is_small(boxes, max_rows):
-            joined = points.join(F.broadcast(boxes), box_holds(p_lat, p_lon, legacy=True))
-            return joined.drop("lat_min", "lat_max", "lon_min", "lon_max")
-        raise ValueError("legacy box test needs an area table within the broadcast bound")
-    cells = (boxes
-             .withColumn("_cy", F.explode(_grid_cells(F.col("lat_min"), F.col("lat_max"), cell_degrees)))
-             .withColumn("_cx", F.explode(_grid_cells(F.col("lon_min"), F.col("lon_max"), cell_degrees))))
-    keyed = (points.withColumn("_cy", F.floor(p_lat / cell_degrees).cast("long"))
-             .withColumn("_cx", F.floor(p_lon / cell_degrees).cast("long")))
-    joined = keyed.join(cells, ["_cy", "_cx"]).filter(box_holds(p_lat, p_lon))
-    return joined.drop("_cy", "_cx", "lat_min", "lat_max", "lon_min", "lon_max")
+    holds = box_holds(p_lat, p_lon, legacy=legacy)
+    if is_small(boxes, max_rows):
+        return points.join(F.broadcast(boxes), holds).drop("lat_min", "lat_max", "lon_min", "lon_max")
+    height, width = F.col("lat_max") - F.col("lat_min"), F.col("lon_max") - F.col("lon_min")
+    level = F.col("_level")
+    cells = (boxes.withColumn("_level", grid_level(height) if legacy else grid_level(height, width))
+             .withColumn("_cy", F.explode(grid_cells(F.col("lat_min"), F.col("lat_max"), level))))
+    keyed = (points.withColumn("_level", F.explode(F.sequence(F.lit(0), F.lit(GRID_LEVELS))))
+             .withColumn("_cy", grid_cells(p_lat, p_lat, level)[0]))
+    keys = ["_level", "_cy"]
+    if not legacy:
+        cells = cells.withColumn("_cx", F.explode(grid_cells(F.col("lon_min"), F.col("lon_max"), level)))
+        keyed = keyed.withColumn("_cx", grid_cells(p_lon, p_lon, level)[0])
+        keys.append("_cx")
+    return keyed.join(cells, keys).filter(holds).drop(*keys, "lat_min", "lat_max", "lon_min", "lon_max")
 
 
 def rank_areas(pairs: DataFrame, key: str, max_areas: int | None = 5) -> DataFrame:

@@ -201,10 +201,14 @@ def localize_weather_observations(observations: DataFrame) -> DataFrame:
 
 
 def weather_conditions(observations: DataFrame) -> DataFrame:
-    """Usable observations: local date, local time and condition, rows without a condition dropped."""
+    """Usable observations: local date, UTC time and condition, rows without a condition dropped.
+
+    UTC orders the day's observations, since one local hour comes twice when the clocks go back.
+    """
     return (localize_weather_observations(observations)
             .filter(F.col("condition").isNotNull() & F.col("local_time").isNotNull())
-            .select(F.col("local_date").alias("weather_date"), "local_time", "condition"))
+            .select(F.col("local_date").alias("weather_date"),
+                    F.left(F.col("dt_iso"), F.lit(19)).try_cast("timestamp_ntz").alias("observed_at"), "condition"))
 
 
 def build_daily_weather(observations: DataFrame, legacy: bool = False) -> DataFrame:
@@ -216,13 +220,13 @@ def build_daily_weather(observations: DataFrame, legacy: bool = False) -> DataFr
     """
     rows = weather_conditions(observations)
     if not legacy:
-        return mode_by(rows, "weather_date", "condition", "local_time", alias="weather").select(
+        return mode_by(rows, "weather_date", "condition", "observed_at", alias="weather").select(
             "weather_date", "weather")
     per_label = rows.groupBy("weather_date", "condition").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("local_time").alias("_first"))
+        F.count(F.lit(1)).alias("_n"), F.min("observed_at").alias("_first"))
     per_day = rows.groupBy("weather_date").agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.max(F.struct("local_time", "condition")).alias("_last"))
+        F.max(F.struct("observed_at", "condition")).alias("_last"))
     votes = (per_label.join(per_day, "weather_date")
              .withColumn("_votes", F.col("_n") - F.when(F.col("condition") == F.col("_last.condition"), 1).otherwise(0))
              .filter(F.col("_votes") > 0))
@@ -236,7 +240,7 @@ def build_daily_weather(observations: DataFrame, legacy: bool = False) -> DataFr
 def daily_condition_sequence(observations: DataFrame) -> DataFrame:
     """Each local day's conditions in time order (ties by label), joined with ', '."""
     rows = weather_conditions(observations)
-    return concat_by(rows, "weather_date", "condition", [F.col("local_time"), F.col("condition")],
+    return concat_by(rows, "weather_date", "condition", [F.col("observed_at"), F.col("condition")],
                      alias="conditions", count_alias="observations")
 
 

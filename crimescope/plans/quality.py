@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crimescope.functions import extract_numbers, parse_date, parse_us_date, round_coordinate
-from crimescope.operators.joins import checked_broadcast, is_small
+from crimescope.operators.joins import GRID_LEVELS, checked_broadcast, grid_cells, grid_level
 from crimescope.plans.prepare import INCIDENTS_SQL, WAREHOUSE_SQL
 from crimescope.schemas import FOREIGN_KEYS, MAX_TEXT_LENGTH, NULLABLE, PRIMARY_KEYS, WAREHOUSE_TABLES
 
@@ -87,36 +87,35 @@ def dimension_label_conflicts(raw: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def _revision_order(columns: list[str]) -> F.Column:
-    return F.struct(parse_us_date("date_reported").alias("_reported"), *[F.col(c) for c in columns])
+def _revision(columns: list[str], prefix: str = "") -> F.Column:
+    """A line with its readable report date in front, so that the greatest is the latest revision."""
+    return F.struct(parse_us_date(f"{prefix}date_reported").alias("_reported"),
+                    *[F.col(f"{prefix}{c}").alias(c) for c in columns])
 
 
 def latest_revisions(lines: DataFrame) -> DataFrame:
     """One row per report_id: its latest line, and the number of lines seen for it."""
     columns = lines.columns
-    chosen = lines.groupBy("report_id").agg(
-        F.max_by(F.struct(*[F.col(c) for c in columns]), _revision_order(columns)).alias("_line"),
-        F.count(F.lit(1)).alias("versions"))
+    chosen = lines.groupBy("report_id").agg(F.max(_revision(columns)).alias("_line"), F.count(F.lit(1)).alias("versions"))
     return chosen.select(*[F.col("_line")[c].alias(c) for c in columns], "versions")
 
 
 def merge_report_revisions(current: DataFrame | None, lines: DataFrame) -> DataFrame:
     """Upserts report lines into the current-reports table.
 
-    A report changes only when the new lines hold a line later than its current one; it then
-    takes that line and adds the new lines to its version count.  Merging lines already merged,
-    or older ones, changes nothing.  Returns the rows of reports that are new or changed.
+    Of reports already stored, only lines later than the stored one count: the report takes the
+    latest of them and adds their number to its versions.  Merging lines already merged, or older
+    ones, changes nothing.  Returns the rows of reports that are new or changed.
     """
-    incoming = latest_revisions(lines)
     if current is None:
-        return incoming
+        return latest_revisions(lines)
     columns = lines.columns
-    old = current.select(*[F.col(c).alias(f"_old_{c}") for c in columns], F.col("versions").alias("_old_versions"))
-    joined = incoming.join(old, F.col("report_id") == F.col("_old_report_id"), "left")
-    newer = _revision_order(columns) > F.struct(
-        parse_us_date("_old_date_reported").alias("_reported"), *[F.col(f"_old_{c}") for c in columns])
-    changed = joined.filter(F.col("_old_report_id").isNull() | newer)
-    return changed.select(*columns, (F.col("versions") + F.coalesce("_old_versions", F.lit(0))).alias("versions"))
+    old = current.select(*[F.col(c).alias(f"_old_{c}") for c in columns])
+    joined = lines.join(old, F.col("report_id") == F.col("_old_report_id"), "left")
+    news = joined.filter(F.col("_old_report_id").isNull() | (_revision(columns) > _revision(columns, "_old_")))
+    counted = current.select("report_id", F.col("versions").alias("_before"))
+    return (latest_revisions(news.select(*columns)).join(counted, "report_id", "left")
+            .select(*columns, (F.col("versions") + F.coalesce("_before", F.lit(0))).alias("versions")))
 
 
 def location_text_numbers(raw: DataFrame) -> DataFrame:
@@ -129,24 +128,24 @@ def rounded_incident_points(incidents: DataFrame) -> DataFrame:
     return incidents.select("incident_id", round_coordinate("lat").alias("lat4"), round_coordinate("lon").alias("lon4"))
 
 
-def _touching_pairs(boxes: DataFrame, max_rows: int = 10_000, cell_degrees: float = 0.05) -> DataFrame:
-    """(a, b) with a < b for every two boxes that intersect, bounds inclusive."""
-    a = boxes.select(*[F.col(c).alias(f"a_{c}") for c in boxes.columns])
-    b = boxes.select(*[F.col(c).alias(f"b_{c}") for c in boxes.columns])
+def _touching_pairs(boxes: DataFrame) -> DataFrame:
+    """(a, b) with a < b for every two boxes that intersect, bounds inclusive.
+
+    Two boxes meet on the grid level that fits the larger one; each box is keyed by the few cells it
+    touches on its own level and on every coarser one.
+    """
+    own = grid_level(F.col("lat_max") - F.col("lat_min"), F.col("lon_max") - F.col("lon_min"))
+    keyed = (boxes.withColumn("own", own)
+             .withColumn("level", F.explode(F.sequence(F.col("own"), F.lit(GRID_LEVELS))))
+             .withColumn("cy", F.explode(grid_cells(F.col("lat_min"), F.col("lat_max"), F.col("level"))))
+             .withColumn("cx", F.explode(grid_cells(F.col("lon_min"), F.col("lon_max"), F.col("level")))))
+    a, b = (keyed.select(*[F.col(c).alias(f"{side}_{c}") for c in keyed.columns]) for side in "ab")
     meets = ((F.col("a_lat_min") <= F.col("b_lat_max")) & (F.col("b_lat_min") <= F.col("a_lat_max"))
              & (F.col("a_lon_min") <= F.col("b_lon_max")) & (F.col("b_lon_min") <= F.col("a_lon_max")))
-    if is_small(boxes, max_rows):
-        pairs = a.join(F.broadcast(b), (F.col("a_area_id") < F.col("b_area_id")) & meets)
-    else:
-        def cells(prefix):
-            lat = F.sequence(F.floor(F.col(f"{prefix}_lat_min") / cell_degrees).cast("long"),
-                             F.floor(F.col(f"{prefix}_lat_max") / cell_degrees).cast("long"))
-            lon = F.sequence(F.floor(F.col(f"{prefix}_lon_min") / cell_degrees).cast("long"),
-                             F.floor(F.col(f"{prefix}_lon_max") / cell_degrees).cast("long"))
-            return F.explode(lat).alias("_cy"), F.explode(lon).alias("_cx")
-        ca = a.select("*", cells("a")[0]).select("*", cells("a")[1])
-        cb = b.select("*", cells("b")[0]).select("*", cells("b")[1])
-        pairs = ca.join(cb, ["_cy", "_cx"]).filter((F.col("a_area_id") < F.col("b_area_id")) & meets)
+    same_cell = ((F.col("a_level") == F.col("b_level")) & (F.col("a_cy") == F.col("b_cy"))
+                 & (F.col("a_cx") == F.col("b_cx")))
+    pairs = a.join(b, same_cell).filter(
+        (F.col("a_area_id") < F.col("b_area_id")) & (F.col("a_level") == F.greatest("a_own", "b_own")) & meets)
     return pairs.select(F.col("a_area_id").alias("src"), F.col("b_area_id").alias("dst")).distinct()
 
 

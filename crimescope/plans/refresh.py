@@ -8,12 +8,17 @@ so it is kept exactly by merging the stored partial state with the new lines' pa
 * daily weather: rows and first time per (day, condition), merged by sum and min, after which
   only the days that received observations get a new label.
 
-A ledger of folded files makes a rerun over the same export a no-op.  New incidents are
-numbered after the stored ones, in the preparation order within the new lines.
+A ledger of folded files makes a rerun over the same export a no-op.  It knows a file by path,
+size and time of change, so a new export under an old name is folded too.  What is added up or
+appended goes to a folder of its export, which a repeated run replaces: a stop before the ledger is
+written doubles nothing.  New incidents are numbered after the stored ones, in the preparation order
+within the new lines.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +38,8 @@ _LABELS = {
 REFRESH_SCHEMA = "table_name string, rows_before bigint, rows_after bigint"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, in whatever store its path names."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -58,7 +64,7 @@ def _merge_labels(old: DataFrame | None, new: DataFrame, code: str) -> DataFrame
 def _weather_state(observations: DataFrame) -> DataFrame:
     rows = prepare.weather_conditions(observations)
     return rows.groupBy("weather_date", "condition").agg(
-        F.count(F.lit(1)).alias("n"), F.min("local_time").alias("first_time"))
+        F.count(F.lit(1)).alias("n"), F.min("observed_at").alias("first_time"))
 
 
 def refresh_warehouse(spark: SparkSession, root: str, export_dir: str) -> DataFrame:
@@ -68,26 +74,30 @@ def refresh_warehouse(spark: SparkSession, root: str, export_dir: str) -> DataFr
     """
     state = f"{root}/_state"
     ledger_path = f"{state}/folded_files"
-    exists = _exists(spark, ledger_path)
-    done = set()
-    if exists:
-        done = {r["path"] for r in spark.read.parquet(ledger_path).collect()}
-
-    def fresh(table: str) -> tuple[DataFrame | None, list[str]]:
-        files = spark.read.schema(RAW_TABLES[table]).parquet(raw_path(export_dir, table)).inputFiles()
-        todo = [f for f in files if f not in done]
-        if not todo:
-            return None, []
-        return spark.read.schema(RAW_TABLES[table]).parquet(*todo), todo
+    exists = path_exists(spark, ledger_path)
+
+    def fresh(table: str) -> tuple[DataFrame | None, list[tuple]]:
+        listed = spark.read.format("binaryFile").load(raw_path(export_dir, table)).select(
+            "path", "length", F.col("modificationTime").alias("changed"))
+        if exists:
+            listed = listed.join(spark.read.parquet(ledger_path), listed.columns, "left_anti")
+        todo = sorted(tuple(row) for row in listed.collect())
+        return (spark.read.schema(RAW_TABLES[table]).parquet(*[row[0] for row in todo]) if todo else None), todo
+
+    lines, line_files = fresh("incident_reports")
+    observations, obs_files = fresh("weather_observations")
+    export = "e" + hashlib.sha1(repr((line_files, obs_files)).encode()).hexdigest()[:12]
 
     def old(name: str) -> DataFrame | None:
+        """A stored table, without what an unfinished run of this export left."""
         path = f"{root}/{name}"
-        return spark.read.parquet(path) if exists and _exists(spark, path) else None
+        if not path_exists(spark, path):
+            return None
+        table = spark.read.parquet(path)
+        return table.filter(F.col("export") != export).drop("export") if "export" in table.columns else table
 
     tables = ["incidents", "areas", "offenses", "weapons", "daily_weather"]
     before = {t: (old(t).count() if old(t) is not None else 0) for t in tables}
-    lines, line_files = fresh("incident_reports")
-    observations, obs_files = fresh("weather_observations")
 
     if lines is not None:
         facts = prepare.incident_facts(lines, keep_report_id=True)
@@ -96,7 +106,7 @@ def refresh_warehouse(spark: SparkSession, root: str, export_dir: str) -> DataFr
             F.col(c).asc_nulls_first() for c in FACT_COLUMNS[1:]]
         numbered = sequential_id(facts, order, id_col="_seq")
         added = numbered.select((F.col("_seq") + F.lit(start or 0)).alias("incident_id"), *FACT_COLUMNS)
-        added.select(*INCIDENT_COLUMNS).write.mode("append").parquet(f"{root}/incidents")
+        added.select(*INCIDENT_COLUMNS).write.mode("overwrite").parquet(f"{root}/incidents/export={export}")
 
         labels = {}
         for name, (code, label) in _LABELS.items():
@@ -123,16 +133,15 @@ def refresh_warehouse(spark: SparkSession, root: str, export_dir: str) -> DataFr
     if observations is not None:
         old_counts = old("_state/condition_counts")
         new_counts = _weather_state(observations)
+        new_counts.write.mode("overwrite").parquet(f"{state}/condition_counts/export={export}")
         counts = new_counts if old_counts is None else old_counts.unionByName(new_counts).groupBy(
             "weather_date", "condition").agg(F.sum("n").alias("n"), F.min("first_time").alias("first_time"))
-        counts = counts.checkpoint()
-        counts.write.mode("overwrite").parquet(f"{state}/condition_counts")
         labels_by_day = counts.groupBy("weather_date").agg(F.min_by(
             F.col("condition"), F.struct(-F.col("n"), F.col("first_time"), F.col("condition"))).alias("weather"))
         labels_by_day.write.mode("overwrite").parquet(f"{root}/daily_weather")
 
     folded = line_files + obs_files
     if folded:
-        spark.createDataFrame([(f,) for f in folded], "path string").write.mode("append").parquet(ledger_path)
-    after = {t: spark.read.parquet(f"{root}/{t}").count() if _exists(spark, f"{root}/{t}") else 0 for t in tables}
+        spark.createDataFrame(folded, "path string, length long, changed timestamp").write.mode("append").parquet(ledger_path)
+    after = {t: spark.read.parquet(f"{root}/{t}").count() if path_exists(spark, f"{root}/{t}") else 0 for t in tables}
     return spark.createDataFrame([(t, before[t], after[t]) for t in tables], REFRESH_SCHEMA)

@@ -9,9 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Texts keep their spaces, quotes and line breaks through a CSV file.
+CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """A headed CSV; every column is text unless a schema is given."""
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.options(**CSV_TEXT, multiLine=True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
@@ -21,7 +25,7 @@ def csv_positional_scan(spark: SparkSession, path: str, positions: Sequence[int]
     """A headed CSV read by column position: the header is skipped and the fields at
     ``positions`` (0-based) become the schema's columns, cast to its types (NULL when they do not convert).
     """
-    raw = spark.read.option("header", True).option("escape", '"').csv(path)
+    raw = csv_scan(spark, path)
     cols = raw.columns
     return raw.select(*[F.col(f"`{cols[p]}`").try_cast(field.dataType).alias(field.name)
                         for p, field in zip(positions, schema.fields)])
@@ -35,7 +39,7 @@ def csv_sink(df: DataFrame, path: str, index: bool = False) -> None:
         from crimescope.operators.windows import sequential_id
         numbered = sequential_id(df, [F.col(c).asc_nulls_first() for c in df.columns], id_col="_index")
         out = numbered.select((F.col("_index") - 1).alias(""), *[F.col(c) for c in df.columns])
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").options(**CSV_TEXT).csv(path)
 
 
 def json_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
@@ -62,22 +66,21 @@ def keyed_json_sink(df: DataFrame, path: str, key: str, shards: int | None = Non
     """Writes records as keyed JSON documents ``{key: record, ...}``.
 
     Records are hashed by key into ``shards`` documents (by default enough for at most about
-    ``records_per_document`` records each), each written by its own task as one file, so no
-    document grows with the data or passes through a single task.
+    ``records_per_document`` records each), each a file of its own, so no document grows with the
+    data or passes through a single task.  ``shards=1`` writes one document, for bounded records.
     """
-    n = shards or max(df.sparkSession.sparkContext.defaultParallelism,
-                      -(-df.count() // records_per_document))
+    n = shards or max(df.sparkSession.sparkContext.defaultParallelism, -(-df.count() // records_per_document))
     record = F.struct(*[F.col(c) for c in df.columns if c != key])
     docs = (df.withColumn("_shard", F.pmod(F.xxhash64(F.col(key)), F.lit(n)))
             .groupBy("_shard")
             .agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(F.col(key).cast("string"), record))))
                  .alias("value")))
-    docs.select("value").repartition(n, F.col("value")).write.mode("overwrite").text(path)
+    docs.write.mode("overwrite").partitionBy("_shard").text(path)
 
 
 def keyed_json_scan(spark: SparkSession, path: str, schema: T.StructType, where: dict | None = None) -> DataFrame:
     """Reads keyed JSON documents, drops the keys, and keeps the records whose fields equal ``where``."""
-    docs = spark.read.option("wholetext", True).text(path)
+    docs = spark.read.text(path, wholetext=True)
     records = docs.select(F.explode(F.map_values(
         F.from_json("value", T.MapType(T.StringType(), schema)))).alias("r")).select("r.*")
     for name, value in (where or {}).items():

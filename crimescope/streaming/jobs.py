@@ -94,7 +94,7 @@ def stream_daily_weather(spark: SparkSession, source: str, out: str, checkpoint:
     """Keeps per-(day, condition) counts and first times current as observations arrive."""
     rows = prepare.weather_conditions(read_stream(spark, source, "weather_observations", files_per_batch))
     totals = rows.groupBy("weather_date", "condition").agg(
-        F.count(F.lit(1)).alias("n"), F.min("local_time").alias("first_time"))
+        F.count(F.lit(1)).alias("n"), F.min("observed_at").alias("first_time"))
     return _start(totals, lambda df, i: _write_batch(df, f"{out}/condition_counts", i), checkpoint,
                   available_now, output_mode="update")
 

@@ -96,7 +96,7 @@ def test_refresh_in_two_exports_equals_a_full_build(spark):
     incidents = spark.read.parquet(os.path.join(root, "incidents"))
     ids = sorted(r.incident_id for r in incidents.select("incident_id").collect())
     assert ids == list(range(1, len(ids) + 1))
-    assert rows_of(incidents.drop("incident_id").collect()) == rows_of(full.facts.collect())
+    assert rows_of(incidents.drop("incident_id", "export").collect()) == rows_of(full.facts.collect())
 
 
 def test_range_load_resumes_after_a_partial_range(spark):
