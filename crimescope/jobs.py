@@ -157,6 +157,11 @@ def merge_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{path}/{version + 1}")
 
 
+def report_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status codes of every report in revision order."""
+    return quality.report_status_history(_raw(spark, data_dir))
+
+
 def incidents_without_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident dates without a daily weather label, with their incident counts."""
     wh = warehouse_from_raw(spark, data_dir)

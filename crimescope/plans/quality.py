@@ -118,6 +118,19 @@ def merge_report_revisions(current: DataFrame | None, lines: DataFrame) -> DataF
             .select(*columns, (F.col("versions") + F.coalesce("_before", F.lit(0))).alias("versions")))
 
 
+def report_status_history(raw: DataFrame) -> DataFrame:
+    """Each report's status codes in revision order, and how often the status changed.
+
+    Lines with the same report date and status are one revision; unreadable dates count as oldest.
+    """
+    revisions = raw.select("report_id", parse_us_date("date_reported").alias("reported"), "status_code").distinct()
+    ordered = revisions.groupBy("report_id").agg(
+        F.sort_array(F.collect_list(F.struct("reported", "status_code"))).alias("revisions"))
+    codes = ordered.select("report_id", F.transform("revisions", lambda r: r["status_code"]).alias("status_codes"))
+    moved = F.filter("status_codes", lambda code, i: (i > 0) & (code != F.get("status_codes", i - 1)))
+    return codes.select("report_id", "status_codes", F.size(moved).alias("changes"))
+
+
 def location_text_numbers(raw: DataFrame) -> DataFrame:
     """Every number written in each raw line's location text, left to right."""
     return raw.select("report_id", "location", extract_numbers("location").alias("numbers"))

@@ -105,3 +105,11 @@ def test_exports_under_one_name_are_all_folded_once(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{root}/daily_weather").collect()) == rows_of(
         prepare.build_daily_weather(observed.filter("dt % 7200 IN (0, 3600)")).collect())
     assert isinstance(spark.read.parquet(f"{root}/daily_weather").first()["weather_date"], datetime.date)
+
+
+def test_status_history_follows_revisions(spark):
+    lines = [(1, "02/01/2020", "IC"), (1, "01/01/2020", "IC"), (1, "01/01/2020", "IC"), (1, "03/01/2020", "AA"),
+             (1, "unknown", "AO"), (1, "2020-05-01", "AO"), (2, "01/01/2020", "IC")]
+    frame = spark.createDataFrame(lines, "report_id long, date_reported string, status_code string")
+    assert {tuple(map(str, row)) for row in quality.report_status_history(frame).collect()} == {
+        ("1", "['AO', 'IC', 'IC', 'AA']", "2"), ("2", "['IC']", "0")}
