@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.plans import approx, explorer, load, models, prepare, quality, refresh, search
+from crimescope.plans import approx, explorer, load, models, prepare, quality, refresh, risk, search
 from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
 from crimescope.plans.refresh import path_exists
@@ -447,6 +447,31 @@ def incident_hotspot_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.incident_hotspot_clusters(prepare.incident_facts(_raw(spark, data_dir)))
 
 
+# --- risk --------------------------------------------------------------------------------------
+
+def area_time_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per hour of every area, time bucket and weather, against the overall rate."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return risk.area_time_risk(wh.facts, wh.areas, wh.daily_weather)
+
+
+def backtest_top_offenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per area, how often the top offenses of 2019 foretold those of 2020, against a citywide list."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return risk.backtest_top_offenses(wh.facts, wh.daily_weather)
+
+
+def area_incident_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an area had far more incidents than in its four weeks before."""
+    wh = warehouse_from_raw(spark, data_dir)
+    return risk.area_incident_spikes(wh.daily_counts, wh.daily_weather)
+
+
+def incident_rate_by_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per hour by the weather and temperature of the hour in which they happened."""
+    return risk.incident_rate_by_hourly_weather(_raw(spark, data_dir), _weather(spark, data_dir))
+
+
 # --- streaming ---------------------------------------------------------------------------------
 #
 # Each run reads the table's export files in ``data_dir`` as a stream until all have arrived,

@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck
 from crimescope import jobs
-from crimescope.plans import cube, explorer, load, models, prepare, quality, requests, search
+from crimescope.plans import cube, explorer, load, models, prepare, quality, requests, risk, search
 from crimescope.streaming import jobs as streams
 
 CASES = {
@@ -64,6 +64,10 @@ CASES = {
     "offense_naive_bayes": (jobs.offense_naive_bayes, models.OFFENSE_NAIVE_BAYES_SQL),
     "weather_days_from_keyed_json": (jobs.weather_days_from_keyed_json, jobs.WEATHER_DAYS_FROM_KEYED_JSON_SQL),
     "load_code_lists_by_position": (jobs.load_code_lists_by_position, jobs.LOAD_CODE_LISTS_BY_POSITION_SQL),
+    "area_time_risk": (jobs.area_time_risk, risk.AREA_TIME_RISK_SQL),
+    "backtest_top_offenses": (jobs.backtest_top_offenses, risk.BACKTEST_TOP_OFFENSES_SQL),
+    "area_incident_spikes": (jobs.area_incident_spikes, risk.AREA_INCIDENT_SPIKES_SQL),
+    "incident_rate_by_hourly_weather": (jobs.incident_rate_by_hourly_weather, risk.INCIDENT_RATE_BY_HOURLY_WEATHER_SQL),
     "stream_prepare_incidents": (jobs.stream_prepare_incidents, streams.STREAM_PREPARE_INCIDENTS_SQL),
     "stream_daily_weather": (jobs.stream_daily_weather, streams.STREAM_DAILY_WEATHER_SQL),
     "stream_daily_area_counts": (jobs.stream_daily_area_counts, streams.STREAM_DAILY_AREA_COUNTS_SQL),
