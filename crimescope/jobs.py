@@ -17,9 +17,9 @@ from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
 from crimescope.plans.refresh import path_exists
 from crimescope.plans.warehouse import Warehouse, warehouse_from_raw
-from crimescope.schemas import DAILY_WEATHER, OFFENSE_CODES, WAREHOUSE_TABLES, WEAPON_CODES
+from crimescope.schemas import DAILY_WEATHER, WAREHOUSE_TABLES
 from crimescope.session import checkpoint_root, output_root, run_folder
-from crimescope.sources.files import csv_positional_scan, csv_sink, keyed_json_scan, keyed_json_sink
+from crimescope.sources.files import csv_sink, keyed_json_scan, keyed_json_sink
 from crimescope.sources.publish import publish_results
 from crimescope.sources.raw import read_raw
 from crimescope.streaming import jobs as streams
@@ -385,19 +385,6 @@ def weather_days_from_keyed_json(spark: SparkSession, data_dir: str, weather: st
         *[F.col(f.name).cast(f.dataType) for f in DAILY_WEATHER.fields])
 
 
-def load_code_lists_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the two code lists as headed CSV (offenses with a leading index) and reads them back by position."""
-    offenses_path = _path(spark, "exports", "offense_codes_csv")
-    weapons_path = _path(spark, "exports", "weapon_codes_csv")
-    csv_sink(read_raw(spark, data_dir, "offense_codes"), offenses_path, index=True)
-    csv_sink(read_raw(spark, data_dir, "weapon_codes"), weapons_path)
-    offenses = csv_positional_scan(spark, offenses_path, [1, 2], OFFENSE_CODES)
-    weapons = csv_positional_scan(spark, weapons_path, [0, 1], WEAPON_CODES)
-    return (offenses.select(F.lit("offenses").alias("list_name"), F.col("crime_code").alias("code"), "description")
-            .unionByName(weapons.select(F.lit("weapons").alias("list_name"), F.col("weapon_id").alias("code"),
-                                        "description")))
-
-
 def load_incidents_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Appends incidents to a target table in fixed id ranges, resumably."""
     incidents = prepare.prepare_incidents(_raw(spark, data_dir))
@@ -537,10 +524,6 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 WEATHER_DAYS_FROM_KEYED_JSON_SQL = prepare.WAREHOUSE_SQL + """
 SELECT weather_date, weather FROM daily_weather WHERE weather = 'Clouds'"""
 
-LOAD_CODE_LISTS_BY_POSITION_SQL = """
-SELECT 'offenses' AS list_name, crime_code AS code, nullif(description, '') AS description FROM offense_codes
-UNION ALL SELECT 'weapons', weapon_id, nullif(description, '') FROM weapon_codes"""
-
 
 def incremental_warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Folds the export in ``data_dir`` into the one stored warehouse of all exports, without a rebuild."""

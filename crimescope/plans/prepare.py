@@ -81,8 +81,8 @@ def quarantine_incident_reports(raw: DataFrame) -> DataFrame:
 
 
 def area_names(raw: DataFrame) -> DataFrame:
-    """The name on each area's raw line with the smallest report_id (ties: smallest name)."""
-    return first_by_key(raw, "area_id", "report_id", "area_name", [F.col("area_name")])
+    """The name on each area's raw line with the smallest report_id (ties: smallest name, NULL last)."""
+    return first_by_key(raw, "area_id", "report_id", "area_name", [F.col("area_name").isNull(), F.col("area_name")])
 
 
 def build_areas(raw: DataFrame, facts: DataFrame) -> DataFrame:
@@ -148,7 +148,7 @@ def areas_from_summary(raw: DataFrame, summary: DataFrame) -> DataFrame:
     Boxes roll up from the summary; names come from the few raw lines holding each area's
     smallest report_id.
     """
-    names = first_by_key(raw, "area_id", "report_id", "area_name", [F.col("area_name")],
+    names = first_by_key(raw, "area_id", "report_id", "area_name", [F.col("area_name").isNull(), F.col("area_name")],
                          firsts=_first_reports(summary, "area_id", "area_id"))
     boxes = summary.filter(F.col("area_id").isNotNull()).groupBy("area_id").agg(
         F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),

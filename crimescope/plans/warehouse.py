@@ -127,8 +127,12 @@ class _TableView(Mapping):
 
 def warehouse_from_raw(spark: SparkSession, data_dir: str) -> Warehouse:
     """Lazy warehouse over the raw tables in ``data_dir``; nothing runs until an answer is asked for."""
-    raw = read_raw(spark, data_dir, "incident_reports")
-    observations = read_raw(spark, data_dir, "weather_observations")
+    return warehouse_from_lines(read_raw(spark, data_dir, "incident_reports"),
+                                read_raw(spark, data_dir, "weather_observations"))
+
+
+def warehouse_from_lines(raw: DataFrame, observations: DataFrame) -> Warehouse:
+    """Lazy warehouse over report lines and weather observations from any source."""
     return Warehouse(
         facts=prepare.incident_facts(raw),
         daily_weather=prepare.build_daily_weather(observations),

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 
 # Texts keep their spaces, quotes and line breaks through a CSV file.
-CSV_TEXT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ def test_touching_boxes_equal_all_pairs(spark):
 
 
 def test_csv_keeps_spaces_quotes_and_line_breaks(spark, tmp_path):
-    texts = ["  led and trailed  ", 'say "no"', "two\nlines", "a,b", "\ttab", "plain"]
+    texts = ["  led and trailed  ", 'say "no"', "two\nlines", "a,b", "\ttab", "plain", "a\r\nb", "c\rd", "back\\slash", '\\"']
     csv_sink(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id int, t string"), str(tmp_path / "out"))
     assert [r["t"] for r in csv_scan(spark, str(tmp_path / "out"), "id int, t string").orderBy("id").collect()] == texts
 

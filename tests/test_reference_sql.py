@@ -63,7 +63,6 @@ CASES = {
     "publish_search_results": (jobs.publish_search_results, search.PUBLISH_SEARCH_RESULTS_SQL),
     "offense_naive_bayes": (jobs.offense_naive_bayes, models.OFFENSE_NAIVE_BAYES_SQL),
     "weather_days_from_keyed_json": (jobs.weather_days_from_keyed_json, jobs.WEATHER_DAYS_FROM_KEYED_JSON_SQL),
-    "load_code_lists_by_position": (jobs.load_code_lists_by_position, jobs.LOAD_CODE_LISTS_BY_POSITION_SQL),
     "area_time_risk": (jobs.area_time_risk, risk.AREA_TIME_RISK_SQL),
     "backtest_top_offenses": (jobs.backtest_top_offenses, risk.BACKTEST_TOP_OFFENSES_SQL),
     "area_incident_spikes": (jobs.area_incident_spikes, risk.AREA_INCIDENT_SPIKES_SQL),
