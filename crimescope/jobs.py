@@ -15,13 +15,13 @@ from pyspark.sql import functions as F
 from crimescope.plans import approx, explorer, load, models, prepare, quality, refresh, risk, search
 from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
-from crimescope.plans.refresh import path_exists
 from crimescope.plans.warehouse import Warehouse, warehouse_from_raw
 from crimescope.schemas import DAILY_WEATHER, WAREHOUSE_TABLES
 from crimescope.session import checkpoint_root, output_root, run_folder
 from crimescope.sources.files import csv_sink, keyed_json_scan, keyed_json_sink
+from crimescope.sources.progress import path_exists, resume_folder
 from crimescope.sources.publish import publish_results
-from crimescope.sources.raw import read_raw
+from crimescope.sources.raw import raw_path, read_raw
 from crimescope.streaming import jobs as streams
 
 # Parameters of the standard home and search requests.
@@ -36,6 +36,10 @@ def _path(spark: SparkSession, *parts: str) -> str:
     return "/".join([output_root(spark), "crimescope", *parts])
 
 
+def _source_key(data_dir: str) -> str:
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def _store(spark: SparkSession, df: DataFrame, *parts: str) -> DataFrame:
     """Writes a table (replacing it) and returns it as stored."""
     path = _path(spark, "tables", *parts)
@@ -119,7 +123,7 @@ def localize_weather_observations(spark: SparkSession, data_dir: str) -> DataFra
 def check_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, foreign-key, not-null and length violations of the five built tables; stored."""
     wh = warehouse_from_raw(spark, data_dir)
-    return _store(spark, quality.check_constraints(wh.tables()), "constraint_report")
+    return _store(spark, quality.check_constraints(wh.stored_tables()), "constraint_report")
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +144,7 @@ def dimension_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_report_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upserts the raw lines into the current-reports table, keeping each report's latest line."""
-    source_key = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:12]
-    path = _path(spark, "tables", "current_reports", source_key)
+    path = _path(spark, "tables", "current_reports", _source_key(data_dir))
     # Each merge that changes something writes a new version; readers and a stopped run keep the last.
     version = 0
     while path_exists(spark, f"{path}/{version + 1}/_SUCCESS"):
@@ -361,8 +364,10 @@ def _answer_requests(spark: SparkSession, data_dir: str, legacy: bool) -> DataFr
 
 def top_offenses_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home-page answer of every logged request, published keyed by request id."""
-    answers = _store(spark, _answer_requests(spark, data_dir, legacy=False), "request_answers")
-    return answers
+    answers = _answer_requests(spark, data_dir, legacy=False)
+    # Sorted files let a lookup of one request read little.
+    by_request = answers.repartitionByRange("request_id").sortWithinPartitions("request_id")
+    return _store(spark, by_request, "request_answers")
 
 
 def top_offenses_for_requests_legacy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,9 +391,14 @@ def weather_days_from_keyed_json(spark: SparkSession, data_dir: str, weather: st
 
 
 def load_incidents_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Appends incidents to a target table in fixed id ranges, resumably."""
+    """Appends incidents to a target table in fixed id ranges; a run after a stop loads what is missing.
+
+    A changed export has other ids, so it gets a target of its own.
+    """
+    folder = resume_folder(spark, _path(spark, "range-load", _source_key(data_dir)),
+                           raw_path(data_dir, "incident_reports"), growing=False)
     incidents = prepare.prepare_incidents(_raw(spark, data_dir))
-    return load.load_incidents_in_ranges(spark, incidents, run_folder(spark, "incident-load") + "/incidents")
+    return load.load_incidents_in_ranges(spark, incidents, f"{folder}/incidents")
 
 
 def incidents_near_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -461,31 +471,37 @@ def incident_rate_by_hourly_weather(spark: SparkSession, data_dir: str) -> DataF
 
 # --- streaming ---------------------------------------------------------------------------------
 #
-# Each run reads the table's export files in ``data_dir`` as a stream until all have arrived,
-# with a fresh checkpoint and output folder, and returns the final state of its output table.
+# Each run reads the export files in ``data_dir`` that have come since the last one, until all have
+# arrived, and returns the state of its output table.  Replaced files start a stream afresh.
+
+# Raise this when a stream's aggregation changes, since Spark can't carry on from another one's state.
+STREAM_VERSION = 1
+WAREHOUSE_SOURCES = ("incident_reports", "weather_observations")
+
 
-def _stream_run(spark: SparkSession, name: str) -> tuple[str, str]:
-    run = run_folder(spark, f"stream-{name}")
+def _stream_run(spark: SparkSession, name: str, data_dir: str, *tables: str) -> tuple[str, str]:
+    run = resume_folder(spark, _path(spark, "streams", f"{name}-{STREAM_VERSION}", _source_key(data_dir)),
+                        [streams.source_pattern(data_dir, table) for table in tables])
     return f"{run}/out", f"{run}/checkpoint"
 
 
 def stream_prepare_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incident rows (without ids) from report lines as they arrive, rejects quarantined."""
-    out, checkpoint = _stream_run(spark, "prepare-incidents")
+    out, checkpoint = _stream_run(spark, "prepare-incidents", data_dir, "incident_reports")
     streams.stream_prepare_incidents(spark, data_dir, out, checkpoint).awaitTermination()
     return streams.streamed_incidents(spark, out)
 
 
 def stream_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily weather labels kept current as hourly observations arrive."""
-    out, checkpoint = _stream_run(spark, "daily-weather")
+    out, checkpoint = _stream_run(spark, "daily-weather", data_dir, "weather_observations")
     streams.stream_daily_weather(spark, data_dir, out, checkpoint).awaitTermination()
     return streams.streamed_daily_weather(spark, out)
 
 
 def stream_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running incident counts per day and area."""
-    out, checkpoint = _stream_run(spark, "daily-area-counts")
+    out, checkpoint = _stream_run(spark, "daily-area-counts", data_dir, "incident_reports")
     streams.stream_daily_area_counts(spark, data_dir, out, checkpoint).awaitTermination()
     return streams.streamed_daily_area_counts(spark, out)
 
@@ -493,7 +509,7 @@ def stream_daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_answer_location_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home-page answers to location requests as they arrive, once per request."""
     wh = warehouse_from_raw(spark, data_dir)
-    out, checkpoint = _stream_run(spark, "location-answers")
+    out, checkpoint = _stream_run(spark, "location-answers", data_dir, "location_requests", *WAREHOUSE_SOURCES)
     streams.stream_answer_location_requests(spark, data_dir, out, checkpoint, wh.areas,
                                             _cube(spark, wh), wh.offenses).awaitTermination()
     return streams.streamed_answers(
@@ -505,7 +521,7 @@ def stream_answer_search_requests(spark: SparkSession, data_dir: str) -> DataFra
     wh = warehouse_from_raw(spark, data_dir)
     cube = _cube(spark, wh)
     areas = wh.areas
-    out, checkpoint = _stream_run(spark, "search-answers")
+    out, checkpoint = _stream_run(spark, "search-answers", data_dir, "search_requests", *WAREHOUSE_SOURCES)
     streams.stream_answer_search_requests(
         spark, data_dir, out, checkpoint, cube_plans.share_by_area_all_conditions(cube, areas).checkpoint(),
         cube_plans.share_by_bucket_all_areas(cube, areas).checkpoint()).awaitTermination()
@@ -514,7 +530,7 @@ def stream_answer_search_requests(spark: SparkSession, data_dir: str) -> DataFra
 
 def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current conditions of each logged request as it arrives."""
-    out, checkpoint = _stream_run(spark, "current-conditions")
+    out, checkpoint = _stream_run(spark, "current-conditions", data_dir, "location_requests")
     streams.stream_current_conditions(spark, data_dir, out, checkpoint).awaitTermination()
     return streams.streamed_answers(
         spark, out, "request_id bigint, label string, celsius string, icon string, summary string")

@@ -13,11 +13,6 @@ from pyspark.sql import functions as F
 from crimescope.operators.joins import checked_broadcast
 
 
-def count_by(df: DataFrame, keys: Sequence[str], name: str = "incidents") -> DataFrame:
-    """``COUNT(*)`` per key combination; NULL keys form their own group."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def sum_by(df: DataFrame, keys: Sequence[str], column: str = "incidents") -> DataFrame:
     """Adds up pre-aggregated counts per key combination; NULL keys form their own group."""
     return df.groupBy(*keys).agg(F.sum(column).alias(column))
@@ -88,14 +83,6 @@ def mode_by(df: DataFrame, key: str, value: str, order: Column | str, alias: str
         F.min_by(F.col(value), F.struct(-F.col("_n"), F.col("_first"), F.col(value))).alias(alias or value))
 
 
-def conditional_share(df: DataFrame, keys: Sequence[str], predicate: Column,
-                      matched: str = "matched", total: str = "total", share: str = "share") -> DataFrame:
-    """Per group: rows matching the predicate, all rows, and their ratio, in one aggregate."""
-    return (df.groupBy(*keys)
-            .agg(F.count_if(predicate).alias(matched), F.count(F.lit(1)).alias(total))
-            .withColumn(share, F.col(matched) / F.col(total)))
-
-
 def group_with_sample(df: DataFrame, keys: Sequence[str], row_key: str, count_name: str = "cnt") -> DataFrame:
     """One representative row per group (the one with the lowest ``row_key``) plus the group size.
 

@@ -49,11 +49,6 @@ def join_weather(incidents: DataFrame, daily_weather: DataFrame, weather: str |
     return incidents.join(days, "occurred_on")
 
 
-def join_areas(incidents: DataFrame, selected_areas: DataFrame) -> DataFrame:
-    """Incidents whose area is among the selected ones (a semi-join, so no row is repeated)."""
-    return incidents.join(selected_areas.select("area_id"), "area_id", "left_semi")
-
-
 def join_labels(counts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     """Adds the dimension's label columns to aggregated rows; keys without a dimension row drop out.
 
@@ -62,14 +57,6 @@ def join_labels(counts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return counts.join(checked_broadcast(dimension), key)
 
 
-def incidents_near(incidents: DataFrame, areas: DataFrame, lat: float, lon: float, bucket: str) -> DataFrame:
-    """Incidents in the bucket whose area's box holds the point, with no cap on the areas."""
-    boxes = areas.filter(box_holds(F.lit(float(lat)), F.lit(float(lon)))).select("area_id")
-    return (incidents.filter(F.col("time_bucket") == F.lit(bucket))
-            .join(boxes, "area_id", "left_semi")
-            .select("incident_id", "occurred_on", "area_id", "offense_id", "time_bucket"))
-
-
 # Grid cells of level 0 are this wide, and each level doubles the width; the last spans the globe.
 CELL_DEGREES, GRID_LEVELS = 0.01, 17
 

@@ -9,16 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 
-def sort_rows(df: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Total order given by the caller's columns and directions."""
-    return df.orderBy(*order_by)
-
-
-def limit_rows(df: DataFrame, n: int, order_by: Sequence[Column | str]) -> DataFrame:
-    """The first ``n`` rows in a stated order (a page or a cap; runs as a top-n, not a full sort)."""
-    return df.orderBy(*order_by).limit(n)
-
-
 def top_k(df: DataFrame, measure: str, tie_break: str, k: int = 5) -> DataFrame:
     """The ``k`` rows with the largest measure; ties to the lower key, NULL key last."""
     return df.orderBy(F.col(measure).desc(), F.col(tie_break).asc_nulls_last()).limit(k)

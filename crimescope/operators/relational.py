@@ -1,30 +1,11 @@
-"""Projections, filters and predicates."""
+"""Filters and predicates."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Keeps, orders and renames columns: ``{source: target}`` in output order."""
-    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items()])
-
-
-def filter_equals(df: DataFrame, **values) -> DataFrame:
-    """Exact, case-sensitive equality on each named column; a NULL value matches nothing."""
-    for column, value in values.items():
-        df = df.filter(F.col(column) == F.lit(value))
-    return df
-
-
-def filter_valid_location(df: DataFrame, column: str, min_length: int = 8) -> DataFrame:
-    """Keeps location text of at least ``min_length`` characters, dropping NULL and ``(0, 0)``."""
-    return df.filter(F.length(column) >= min_length)
-
-
 def box_holds(lat: Column, lon: Column, legacy: bool = False, prefix: str = "") -> Column:
     """True when the point lies in the box, all four bounds inclusive.
 
@@ -52,24 +33,9 @@ def filter_keyword(df: DataFrame, column: str, keyword: str) -> DataFrame:
     return df.filter(F.col(column).cast("string").ilike(pattern))
 
 
-def fill_missing(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Replaces NULL in the named columns only."""
-    return df.fillna(dict(defaults))
-
-
-def drop_null_keys(df: DataFrame, key: str) -> DataFrame:
-    """Removes rows without a key."""
-    return df.filter(F.col(key).isNotNull())
-
-
 def row_range(df: DataFrame, id_col: str, first: int, last: int | None = None) -> DataFrame:
     """Rows whose id lies in ``[first, last]``; ``last=None`` leaves the range open."""
     cond = F.col(id_col) >= F.lit(first)
     if last is not None:
         cond = cond & (F.col(id_col) <= F.lit(last))
     return df.filter(cond)
-
-
-def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """Casts the named columns, giving NULL where a value does not convert."""
-    return df.withColumns({name: F.col(name).try_cast(t) for name, t in types.items()})

@@ -12,6 +12,9 @@ from crimescope.session import checkpoint_root
 
 _LOCAL_BITS = 33
 
+# Rows that one task sorts: a few hundred megabytes of incidents.
+ROWS_PER_TASK = 2_000_000
+
 
 def share_of_total(df: DataFrame, column: str, partition_by: Sequence[str] = (), name: str = "share") -> DataFrame:
     """Each value divided by the sum of the column over its partition (or the whole frame).
@@ -22,6 +25,14 @@ def share_of_total(df: DataFrame, column: str, partition_by: Sequence[str] = (),
     return df.withColumn(name, F.col(column) / F.sum(column).over(w))
 
 
+def sort_partitions(source: DataFrame) -> int:
+    """Enough partitions for the rows of a source table, and no fewer than the session's shuffle setting.
+
+    Counting a Parquet table reads only its footers.
+    """
+    return max(int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-source.count() // ROWS_PER_TASK))
+
+
 def sequential_id(df: DataFrame, order_by: Sequence[Column], id_col: str = "id",
                   partitions: int | None = None) -> DataFrame:
     """Numbers the rows 1..N, without gaps, in ``order_by`` order.

@@ -8,6 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crimescope.operators.joins import checked_broadcast
+from crimescope.operators.windows import sequential_id
 from crimescope.plans.prepare import WAREHOUSE_SQL
 from crimescope.plans.quality import connected_components
 
@@ -44,8 +45,9 @@ def weather_effect_regression(spark: SparkSession, daily_counts: DataFrame, dail
         for j in range(i, p):
             xtx[i, j] = xtx[j, i] = row[f"xx_{i}_{j}"] or 0.0
     xty = np.array([row[f"xy_{i}"] or 0.0 for i in range(p)])
-    coefficients = np.linalg.solve(xtx, xty)
-    out = [(name, float(coefficients[i]), int(round(xtx[i, i]))) for i, (name, _) in enumerate(terms)]
+    # Few days may leave terms without a day, or terms that can't be told apart; of many fits, the smallest is taken.
+    coefficients = np.linalg.lstsq(xtx, xty, rcond=None)[0]
+    out = [(name, float(coefficients[i]), int(round(xtx[i, i]))) for i, (name, _) in enumerate(terms) if xtx[i, i]]
     return spark.createDataFrame(out, "term string, coefficient double, days bigint")
 
 
@@ -140,14 +142,14 @@ def incident_hotspot_clusters(facts: DataFrame, cell_degrees: float = 0.005, min
                             ["ny", "nx"]).select("src", "dst")
     labels = connected_components(hot.select("id"), edges)
     clustered = hot.join(labels, "id")
-    return (clustered.groupBy("label").agg(
-                F.count(F.lit(1)).alias("cells"), F.sum("incidents").alias("incidents"),
-                (F.sum("_slat") / F.sum("incidents")).alias("center_lat"),
-                (F.sum("_slon") / F.sum("incidents")).alias("center_lon"),
-                (F.min("cy") * F.lit(cell_degrees)).alias("lat_min"), ((F.max("cy") + 1) * F.lit(cell_degrees)).alias("lat_max"),
-                (F.min("cx") * F.lit(cell_degrees)).alias("lon_min"), ((F.max("cx") + 1) * F.lit(cell_degrees)).alias("lon_max"))
-            .withColumn("hotspot_id", F.row_number().over(Window.orderBy(F.desc("incidents"), "label")))
-            .select("hotspot_id", "cells", "incidents", "center_lat", "center_lon", "lat_min", "lat_max", "lon_min", "lon_max"))
+    spots = clustered.groupBy("label").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("incidents").alias("incidents"),
+        (F.sum("_slat") / F.sum("incidents")).alias("center_lat"),
+        (F.sum("_slon") / F.sum("incidents")).alias("center_lon"),
+        (F.min("cy") * F.lit(cell_degrees)).alias("lat_min"), ((F.max("cy") + 1) * F.lit(cell_degrees)).alias("lat_max"),
+        (F.min("cx") * F.lit(cell_degrees)).alias("lon_min"), ((F.max("cx") + 1) * F.lit(cell_degrees)).alias("lon_max"))
+    numbered = sequential_id(spots, [F.desc("incidents"), F.col("label")], id_col="hotspot_id")
+    return numbered.select("hotspot_id", "cells", "incidents", "center_lat", "center_lon", "lat_min", "lat_max", "lon_min", "lon_max")
 
 
 # Reference SQL (DuckDB dialect): naive Bayes by brute force over every combination and offense.

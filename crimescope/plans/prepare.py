@@ -15,7 +15,7 @@ from crimescope.functions.dates import hhmm_text
 from crimescope.operators.aggregates import bounding_boxes, concat_by, first_by_key, mode_by
 from crimescope.operators.joins import checked_broadcast
 from crimescope.operators.sets import add_sentinel
-from crimescope.operators.windows import sequential_id
+from crimescope.operators.windows import sequential_id, sort_partitions
 
 # Weapon code given to lines that name no weapon, and its dimension label.
 NO_WEAPON_ID, NO_WEAPON_LABEL = 100, "None"
@@ -70,7 +70,7 @@ def prepare_incidents(raw: DataFrame) -> DataFrame:
     facts = incident_facts(raw, keep_report_id=True)
     order = [F.col("occurred_on").asc_nulls_first(), F.col("report_id").asc_nulls_first()] + [
         F.col(c).asc_nulls_first() for c in FACT_COLUMNS[1:]]
-    numbered = sequential_id(facts, order, id_col="incident_id")
+    numbered = sequential_id(facts, order, id_col="incident_id", partitions=sort_partitions(raw))
     return numbered.select(*INCIDENT_COLUMNS)
 
 
@@ -188,6 +188,45 @@ def build_weapons(raw: DataFrame) -> DataFrame:
     return add_sentinel(weapons, "weapon_id", {"weapon_id": NO_WEAPON_ID, "description": NO_WEAPON_LABEL})
 
 
+def build_dimensions(raw: DataFrame) -> dict[str, DataFrame]:
+    """Areas, offenses and weapons together: the same rows as the three builders, in two passes.
+
+    The first pass finds the smallest report_id of every code and the box of every area's kept points,
+    the second fetches the labels on those lines.  Both results are as short as the code lists.
+    """
+    sources = {"areas": ("area_id", "area_name"), "offenses": ("crime_code", "crime_code_description"),
+               "weapons": ("weapon_used_code", "weapon_description")}
+
+    def codes(labelled: bool) -> Column:
+        """A line's three codes, one row each, with or without their labels."""
+        return F.explode(F.array(*[
+            F.struct(F.lit(table).alias("dimension"), F.col(code).alias("code"),
+                     *([F.col(label).alias("label")] if labelled else [])) for table, (code, label) in sources.items()]))
+
+    point = parse_point("location")
+    lines = raw.select("report_id", parse_date("date_occurred").alias("occurred_on"), point["lat"].alias("lat"),
+                       point["lon"].alias("lon"), codes(False).alias("c")).select("*", "c.*").filter("code IS NOT NULL")
+    lat, lon = (F.when(kept_line(), F.col(name)) for name in ("lat", "lon"))
+    firsts = checked_broadcast(lines.groupBy("dimension", "code").agg(
+        F.min("report_id").alias("report_id"), F.min(lat).alias("lat_min"), F.max(lat).alias("lat_max"),
+        F.min(lon).alias("lon_min"), F.max(lon).alias("lon_max")))
+    keys = ["dimension", "code", "report_id"]
+    labels = (raw.select("report_id", codes(True).alias("c")).select("report_id", "c.*")
+              .join(firsts, keys)
+              .groupBy("dimension", "code", "lat_min", "lat_max", "lon_min", "lon_max")
+              .agg(F.min(F.struct(F.col("label").isNull(), F.col("label")))["label"].alias("label")).checkpoint())
+
+    def table(name: str, key: str, label: str, *more: str) -> DataFrame:
+        return labels.filter(F.col("dimension") == name).select(F.col("code").alias(key), F.col("label").alias(label), *more)
+
+    weapons = table("weapons", "weapon_id", "description")
+    return {
+        "areas": table("areas", "area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max").filter("lat_min IS NOT NULL"),
+        "offenses": table("offenses", "offense_id", "description"),
+        "weapons": add_sentinel(weapons, "weapon_id", {"weapon_id": NO_WEAPON_ID, "description": NO_WEAPON_LABEL}),
+    }
+
+
 def localize_weather_observations(observations: DataFrame) -> DataFrame:
     """Each observation's local Pacific time, date and HHMM text, and its primary condition."""
     local = to_local_time("dt_iso")

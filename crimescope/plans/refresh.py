@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 
 from crimescope.operators.aggregates import bounding_boxes
 from crimescope.operators.sets import add_sentinel
-from crimescope.operators.windows import sequential_id
+from crimescope.operators.windows import sequential_id, sort_partitions
 from crimescope.plans import prepare
 from crimescope.plans.prepare import FACT_COLUMNS, INCIDENT_COLUMNS, NO_WEAPON_ID, NO_WEAPON_LABEL
+from crimescope.sources.progress import FILE_SCHEMA, list_files, path_exists
 from crimescope.sources.raw import raw_path
 from crimescope.schemas import RAW_TABLES
 
@@ -38,14 +39,6 @@ _LABELS = {
 REFRESH_SCHEMA = "table_name string, rows_before bigint, rows_after bigint"
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder is there, in whatever store its path names."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
-
-
 def _label_state(raw: DataFrame, code: str, label: str) -> DataFrame:
     lines = raw.filter(F.col(code).isNotNull())
     best = F.min(F.struct(F.col("report_id"), F.col(label).isNull().alias("_null"), F.col(label).alias("_label")))
@@ -77,8 +70,7 @@ def refresh_warehouse(spark: SparkSession, root: str, export_dir: str) -> DataFr
     exists = path_exists(spark, ledger_path)
 
     def fresh(table: str) -> tuple[DataFrame | None, list[tuple]]:
-        listed = spark.read.format("binaryFile").load(raw_path(export_dir, table)).select(
-            "path", "length", F.col("modificationTime").alias("changed"))
+        listed = list_files(spark, raw_path(export_dir, table))
         if exists:
             listed = listed.join(spark.read.parquet(ledger_path), listed.columns, "left_anti")
         todo = sorted(tuple(row) for row in listed.collect())
@@ -104,7 +96,7 @@ def refresh_warehouse(spark: SparkSession, root: str, export_dir: str) -> DataFr
         start = old("incidents").agg(F.max("incident_id")).first()[0] if old("incidents") is not None else 0
         order = [F.col("occurred_on").asc_nulls_first(), F.col("report_id").asc_nulls_first()] + [
             F.col(c).asc_nulls_first() for c in FACT_COLUMNS[1:]]
-        numbered = sequential_id(facts, order, id_col="_seq")
+        numbered = sequential_id(facts, order, id_col="_seq", partitions=sort_partitions(lines))
         added = numbered.select((F.col("_seq") + F.lit(start or 0)).alias("incident_id"), *FACT_COLUMNS)
         added.select(*INCIDENT_COLUMNS).write.mode("overwrite").parquet(f"{root}/incidents/export={export}")
 
@@ -142,6 +134,6 @@ def refresh_warehouse(spark: SparkSession, root: str, export_dir: str) -> DataFr
 
     folded = line_files + obs_files
     if folded:
-        spark.createDataFrame(folded, "path string, length long, changed timestamp").write.mode("append").parquet(ledger_path)
+        spark.createDataFrame(folded, FILE_SCHEMA).write.mode("append").parquet(ledger_path)
     after = {t: spark.read.parquet(f"{root}/{t}").count() if path_exists(spark, f"{root}/{t}") else 0 for t in tables}
     return spark.createDataFrame([(t, before[t], after[t]) for t in tables], REFRESH_SCHEMA)

@@ -101,6 +101,13 @@ class Warehouse:
         """The five tables by name; each is built only when it is looked up."""
         return _TableView(self)
 
+    def stored_tables(self) -> dict[str, DataFrame]:
+        """The five tables for jobs that use them all: dimensions built together and materialized."""
+        checkpoint_root(self.facts.sparkSession)
+        tables = dict(self.tables()) if self.raw_reports is None else {
+            "incidents": self.incidents, **prepare.build_dimensions(self.raw_reports), "daily_weather": self.daily_weather}
+        return {name: df if name == "incidents" else df.checkpoint() for name, df in tables.items()}
+
     def table(self, name: str) -> DataFrame:
         if name not in WAREHOUSE_TABLES:
             raise ValueError(f"unknown table: {name!r}")

@@ -51,11 +51,6 @@ def json_scan(spark: SparkSession, path: str, schema: T.StructType | str | None
     return reader.json(path)
 
 
-def json_text_scan(df: DataFrame, column: str, schema: T.StructType) -> DataFrame:
-    """A column of JSON array text -> one row per record."""
-    return df.select(F.inline(F.from_json(F.col(column), T.ArrayType(schema))))
-
-
 def json_sink(df: DataFrame, path: str) -> None:
     """Writes JSON records (NULL fields kept), replacing any earlier output."""
     df.write.mode("overwrite").option("ignoreNullFields", False).json(path)

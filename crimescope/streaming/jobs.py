@@ -8,9 +8,9 @@ checkpoint makes sure no committed batch is read twice: lines are neither lost n
 Request streams drop repeated request ids with Spark's streaming de-duplication, whose seen-id
 state is part of the checkpoint, so a restarted stream never answers a request twice.
 
-Running counts use Spark's streaming aggregation in update mode: each batch writes the new
-totals of the keys it touched, and the current table takes each key's row from its latest batch.
-No watermark drops late rows; the aggregation state is bounded by days x areas or days x labels.
+Running counts use Spark's streaming aggregation in complete mode: each batch writes all totals over
+the older of two copies, so reading them costs the same however long the stream has run.  No
+watermark drops late rows; the totals are bounded by days x areas or days x labels.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,6 +25,7 @@ from crimescope.plans import prepare, search
 from crimescope.plans import requests as request_plans
 from crimescope.plans.prepare import FACT_COLUMNS
 from crimescope.schemas import RAW_TABLES
+from crimescope.sources.progress import path_exists
 
 
 def source_pattern(folder: str, table: str) -> str:
@@ -62,10 +62,18 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     return writer.start()
 
 
-def _latest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Each key's row from its latest batch."""
-    last = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return rows.withColumn("_r", F.row_number().over(last)).filter("_r = 1").drop("_r", "batch_id")
+def _write_totals(df: DataFrame, table_path: str, batch_id: int) -> None:
+    df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{table_path}/{batch_id % 2}")
+
+
+def _read_totals(spark: SparkSession, table_path: str, schema: str) -> DataFrame:
+    """The newest complete totals."""
+    copies = [path for path in (f"{table_path}/0", f"{table_path}/1") if path_exists(spark, f"{path}/_SUCCESS")]
+    if not copies:
+        return spark.createDataFrame([], schema)
+    rows = spark.read.parquet(*copies)
+    newest = rows.agg(F.max("batch_id")).first()[0]
+    return rows.filter(F.col("batch_id") == F.lit(newest)).drop("batch_id")
 
 
 # --- preparation ----------------------------------------------------------------------------
@@ -95,15 +103,14 @@ def stream_daily_weather(spark: SparkSession, source: str, out: str, checkpoint:
     rows = prepare.weather_conditions(read_stream(spark, source, "weather_observations", files_per_batch))
     totals = rows.groupBy("weather_date", "condition").agg(
         F.count(F.lit(1)).alias("n"), F.min("observed_at").alias("first_time"))
-    return _start(totals, lambda df, i: _write_batch(df, f"{out}/condition_counts", i), checkpoint,
-                  available_now, output_mode="update")
+    return _start(totals, lambda df, i: _write_totals(df, f"{out}/condition_counts", i), checkpoint,
+                  available_now, output_mode="complete")
 
 
 def streamed_daily_weather(spark: SparkSession, out: str) -> DataFrame:
     """The current daily labels: the mode of each day's latest condition counts."""
-    counts = _latest(_read_batches(spark, f"{out}/condition_counts",
-                                   "weather_date date, condition string, n bigint, first_time timestamp_ntz"),
-                     ["weather_date", "condition"])
+    counts = _read_totals(spark, f"{out}/condition_counts",
+                          "weather_date date, condition string, n bigint, first_time timestamp_ntz")
     per_day = counts.groupBy("weather_date").agg(
         F.min_by(F.col("condition"), F.struct(-F.col("n"), F.col("first_time"), F.col("condition"))).alias("weather"))
     return per_day.select("weather_date", "weather")
@@ -114,13 +121,12 @@ def stream_daily_area_counts(spark: SparkSession, source: str, out: str, checkpo
     """Keeps incident counts per (day, area) current as report lines arrive, late dates included."""
     facts = prepare.incident_facts(read_stream(spark, source, "incident_reports", files_per_batch))
     counts = facts.groupBy("occurred_on", "area_id").agg(F.count(F.lit(1)).alias("incidents"))
-    return _start(counts, lambda df, i: _write_batch(df, f"{out}/daily_area_counts", i), checkpoint,
-                  available_now, output_mode="update")
+    return _start(counts, lambda df, i: _write_totals(df, f"{out}/daily_area_counts", i), checkpoint,
+                  available_now, output_mode="complete")
 
 
 def streamed_daily_area_counts(spark: SparkSession, out: str) -> DataFrame:
-    rows = _read_batches(spark, f"{out}/daily_area_counts", "occurred_on date, area_id int, incidents bigint")
-    return _latest(rows, ["occurred_on", "area_id"]).select("occurred_on", "area_id", "incidents")
+    return _read_totals(spark, f"{out}/daily_area_counts", "occurred_on date, area_id int, incidents bigint")
 
 
 # --- answering requests -----------------------------------------------------------------------
