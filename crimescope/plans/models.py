@@ -59,7 +59,8 @@ def offense_naive_bayes(cube: DataFrame) -> DataFrame:
     Only offenses seen with one of the combination's values differ from their base score, so
     those candidates come from equi-joins on the feature values; every other offense scores
     base(o), whose sum is one global constant and whose best member is the first offense of a
-    global ranking by base(o) that is not a candidate.  No combination is paired with all offenses.
+    global ranking by base(o) that is not a candidate.  Common offenses become candidates of nearly every
+    combination; combinations and offenses are both bounded by the code lists, however many incidents there are.
     """
     features = ["area_id", "time_bucket", "weather"]
     train = cube.filter(F.col("offense_id").isNotNull() & F.col("area_id").isNotNull()

@@ -191,3 +191,16 @@ def test_constraint_check_counts_planted_violations(spark):
     assert got[("daily_weather", "pk:weather_date")] == 2
     assert got[("offenses", "length:description")] == 0
     assert ("offenses", "not_null:description") not in got
+
+
+def test_weather_effects_of_a_few_days_reproduce_their_counts(spark):
+    from crimescope.plans.models import weather_effect_regression
+    # Made-up days: a Tuesday, a Wednesday and a Friday, fewer than the regression has terms.
+    days = [("2020-01-07", "Rain", 4), ("2020-01-08", "Clear", 9), ("2020-01-10", "Clear", 7)]
+    frame = spark.createDataFrame(days, "day string, weather string, incidents long").selectExpr(
+        "to_date(day) AS occurred_on", "to_date(day) AS weather_date", "1 AS area_id", "weather", "incidents")
+    effects = {r["term"]: r["coefficient"] for r in weather_effect_regression(
+        spark, frame.select("occurred_on", "area_id", "incidents"), frame.select("weather_date", "weather")).collect()}
+    assert set(effects) == {"intercept", "weather=Rain", "weekday=Tue", "weekday=Wed", "weekday=Fri"}
+    assert abs(effects["intercept"] + effects["weather=Rain"] + effects["weekday=Tue"] - 4) < 1e-9
+    assert abs(effects["intercept"] + effects["weekday=Wed"] - 9) < 1e-9
