@@ -1,4 +1,4 @@
-"""Registered jobs that are run, given more or other data, and run again."""
+"""Jobs that are run, given more or other data, and run again."""
 
 from __future__ import annotations
 

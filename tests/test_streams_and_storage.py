@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, duck, rows_of
+from conftest import data_dir, duck, rows_of
 from crimescope import jobs
 from crimescope.plans import approx, load, models, prepare, refresh
 from crimescope.plans.warehouse import warehouse_from_raw
