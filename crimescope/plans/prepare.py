@@ -188,11 +188,12 @@ def build_weapons(raw: DataFrame) -> DataFrame:
     return add_sentinel(weapons, "weapon_id", {"weapon_id": NO_WEAPON_ID, "description": NO_WEAPON_LABEL})
 
 
-def build_dimensions(raw: DataFrame) -> dict[str, DataFrame]:
-    """Areas, offenses and weapons together: the same rows as the three builders, in two passes.
+def dimension_lines(raw: DataFrame) -> DataFrame:
+    """For every code of the three dimensions: its first line's report_id and label, and its box.
 
-    The first pass finds the smallest report_id of every code and the box of every area's kept points,
-    the second fetches the labels on those lines.  Both results are as short as the code lists.
+    Returns dimension, code, report_id, label and lat_min .. lon_max.  The first pass finds the
+    smallest report_id of every code and the box of its kept points, the second fetches the labels on
+    those lines.  Both results are as short as the code lists.
     """
     sources = {"areas": ("area_id", "area_name"), "offenses": ("crime_code", "crime_code_description"),
                "weapons": ("weapon_used_code", "weapon_description")}
@@ -211,13 +212,25 @@ def build_dimensions(raw: DataFrame) -> dict[str, DataFrame]:
         F.min("report_id").alias("report_id"), F.min(lat).alias("lat_min"), F.max(lat).alias("lat_max"),
         F.min(lon).alias("lon_min"), F.max(lon).alias("lon_max")))
     keys = ["dimension", "code", "report_id"]
-    labels = (raw.select("report_id", codes(True).alias("c")).select("report_id", "c.*")
-              .join(firsts, keys)
-              .groupBy("dimension", "code", "lat_min", "lat_max", "lon_min", "lon_max")
-              .agg(F.min(F.struct(F.col("label").isNull(), F.col("label")))["label"].alias("label")).checkpoint())
+    return (raw.select("report_id", codes(True).alias("c")).select("report_id", "c.*")
+            .join(firsts, keys)
+            .groupBy(*keys, "lat_min", "lat_max", "lon_min", "lon_max")
+            .agg(F.min(F.struct(F.col("label").isNull(), F.col("label")))["label"].alias("label")))
+
+
+def merge_dimension_lines(parts: DataFrame) -> DataFrame:
+    """``dimension_lines`` of several exports together, from those of each."""
+    first = F.min(F.struct("report_id", F.col("label").isNull().alias("unlabelled"), "label"))
+    return parts.groupBy("dimension", "code").agg(
+        first.alias("first"), F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),
+        F.min("lon_min").alias("lon_min"), F.max("lon_max").alias("lon_max"),
+    ).select("dimension", "code", "first.report_id", "first.label", "lat_min", "lat_max", "lon_min", "lon_max")
+
 
+def dimension_tables(lines: DataFrame) -> dict[str, DataFrame]:
+    """Areas, offenses and weapons from ``dimension_lines``."""
     def table(name: str, key: str, label: str, *more: str) -> DataFrame:
-        return labels.filter(F.col("dimension") == name).select(F.col("code").alias(key), F.col("label").alias(label), *more)
+        return lines.filter(F.col("dimension") == name).select(F.col("code").alias(key), F.col("label").alias(label), *more)
 
     weapons = table("weapons", "weapon_id", "description")
     return {
@@ -227,6 +240,11 @@ def build_dimensions(raw: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def build_dimensions(raw: DataFrame) -> dict[str, DataFrame]:
+    """Areas, offenses and weapons together: the same rows as the three builders, in two passes."""
+    return dimension_tables(dimension_lines(raw).checkpoint())
+
+
 def localize_weather_observations(observations: DataFrame) -> DataFrame:
     """Each observation's local Pacific time, date and HHMM text, and its primary condition."""
     local = to_local_time("dt_iso")

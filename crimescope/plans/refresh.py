@@ -1,139 +1,99 @@
 """Incremental warehouse refresh: fold new export files into a stored warehouse.
 
-Facts are appended, never rewritten.  Every dimension value is a minimum, a maximum or a count,
-so it is kept exactly by merging the stored partial state with the new lines' partial state:
+Facts are appended, never rewritten.  Every dimension value is a minimum, a maximum or a count, so
+each export leaves a small partial state, and the tables follow exactly from all states together:
 
-* area names, offense and weapon labels: the chosen (report_id, label) per code, merged by min;
-* area boxes: min and max per area, merged by min and max;
-* daily weather: rows and first time per (day, condition), merged by sum and min, after which
-  only the days that received observations get a new label.
+* the first line of each area, offense and weapon code with its label, and the areas' boxes;
+* the rows and first time of each (day, weather condition).
 
 A ledger of folded files makes a rerun over the same export a no-op.  It knows a file by path,
-size and time of change, so a new export under an old name is folded too.  What is added up or
-appended goes to a folder of its export, which a repeated run replaces: a stop before the ledger is
-written doubles nothing.  New incidents are numbered after the stored ones, in the preparation order
-within the new lines.
+size and time of change, so a new export under an old name is folded too.  Exports are numbered, and
+what one adds goes to folders of its number.  The ledger is written last: a run that stops before
+leaves its number free, and the next run replaces what is there, whatever files it folds.  New incidents
+are numbered after the stored ones, in the preparation order within the new lines.
 """
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.operators.aggregates import bounding_boxes
-from crimescope.operators.sets import add_sentinel
 from crimescope.operators.windows import sequential_id, sort_partitions
 from crimescope.plans import prepare
-from crimescope.plans.prepare import FACT_COLUMNS, INCIDENT_COLUMNS, NO_WEAPON_ID, NO_WEAPON_LABEL
+from crimescope.plans.prepare import FACT_COLUMNS, INCIDENT_COLUMNS
+from crimescope.schemas import RAW_TABLES, WAREHOUSE_TABLES
+from crimescope.session import checkpoint_root
 from crimescope.sources.progress import FILE_SCHEMA, list_files, path_exists
 from crimescope.sources.raw import raw_path
-from crimescope.schemas import RAW_TABLES
 
-_LABELS = {
-    "area_names": ("area_id", "area_name"),
-    "offense_labels": ("crime_code", "crime_code_description"),
-    "weapon_labels": ("weapon_used_code", "weapon_description"),
-}
+LEDGER_SCHEMA = f"{FILE_SCHEMA}, export int"
 REFRESH_SCHEMA = "table_name string, rows_before bigint, rows_after bigint"
 
 
-def _label_state(raw: DataFrame, code: str, label: str) -> DataFrame:
-    lines = raw.filter(F.col(code).isNotNull())
-    best = F.min(F.struct(F.col("report_id"), F.col(label).isNull().alias("_null"), F.col(label).alias("_label")))
-    return lines.groupBy(code).agg(best.alias("_best")).select(
-        code, F.col("_best.report_id").alias("report_id"), F.col("_best._null").alias("_null"),
-        F.col("_best._label").alias("label"))
-
-
-def _merge_labels(old: DataFrame | None, new: DataFrame, code: str) -> DataFrame:
-    both = new if old is None else old.unionByName(new)
-    best = F.min(F.struct("report_id", "_null", "label"))
-    return both.groupBy(code).agg(best.alias("_b")).select(
-        code, "_b.report_id", "_b._null", "_b.label")
-
-
 def _weather_state(observations: DataFrame) -> DataFrame:
     rows = prepare.weather_conditions(observations)
     return rows.groupBy("weather_date", "condition").agg(
         F.count(F.lit(1)).alias("n"), F.min("observed_at").alias("first_time"))
 
 
+def _daily_weather(states: DataFrame) -> DataFrame:
+    counts = states.groupBy("weather_date", "condition").agg(F.sum("n").alias("n"), F.min("first_time").alias("first_time"))
+    return counts.groupBy("weather_date").agg(F.min_by(
+        F.col("condition"), F.struct(-F.col("n"), F.col("first_time"), F.col("condition"))).alias("weather"))
+
+
 def refresh_warehouse(spark: SparkSession, root: str, export_dir: str) -> DataFrame:
     """Folds the export files in ``export_dir`` not folded before into the warehouse at ``root``.
 
     Returns the row count of each warehouse table before and after.
     """
-    state = f"{root}/_state"
-    ledger_path = f"{state}/folded_files"
-    exists = path_exists(spark, ledger_path)
-
-    def fresh(table: str) -> tuple[DataFrame | None, list[tuple]]:
+    checkpoint_root(spark)
+    ledger_path = f"{root}/_state/folded_files"
+    ledger = (spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path) if path_exists(spark, ledger_path)
+              else spark.createDataFrame([], LEDGER_SCHEMA))
+    export = (ledger.agg(F.max("export")).first()[0] or 0) + 1
+
+    def fresh(table: str) -> tuple[DataFrame, list[tuple]]:
+        """The rows of the files that the ledger lacks, and these files."""
         listed = list_files(spark, raw_path(export_dir, table))
-        if exists:
-            listed = listed.join(spark.read.parquet(ledger_path), listed.columns, "left_anti")
-        todo = sorted(tuple(row) for row in listed.collect())
-        return (spark.read.schema(RAW_TABLES[table]).parquet(*[row[0] for row in todo]) if todo else None), todo
-
+        files = [tuple(row) for row in listed.join(ledger, listed.columns, "left_anti").collect()]
+        reader = spark.read.schema(RAW_TABLES[table])
+        return reader.parquet(*[file[0] for file in files]) if files else spark.createDataFrame([], RAW_TABLES[table]), files
+
+    def count(table: str, exports: int) -> int:
+        """Rows of a stored table; of incidents, those of the first ``exports`` exports."""
+        if not exports or not path_exists(spark, f"{root}/{table}"):
+            return 0
+        if table == "incidents":
+            return spark.read.parquet(f"{root}/{table}").filter(F.col("export") <= exports).count()
+        return spark.read.schema(WAREHOUSE_TABLES[table]).parquet(f"{root}/{table}").count()
+
+    def add(rows: DataFrame, name: str) -> DataFrame:
+        """Stores what this export adds to a table, and returns the whole table."""
+        rows.write.mode("overwrite").parquet(f"{root}/{name}/export={export}")
+        return spark.read.parquet(f"{root}/{name}")
+
+    before = {table: count(table, export - 1) for table in WAREHOUSE_TABLES}
     lines, line_files = fresh("incident_reports")
-    observations, obs_files = fresh("weather_observations")
-    export = "e" + hashlib.sha1(repr((line_files, obs_files)).encode()).hexdigest()[:12]
-
-    def old(name: str) -> DataFrame | None:
-        """A stored table, without what an unfinished run of this export left."""
-        path = f"{root}/{name}"
-        if not path_exists(spark, path):
-            return None
-        table = spark.read.parquet(path)
-        return table.filter(F.col("export") != export).drop("export") if "export" in table.columns else table
-
-    tables = ["incidents", "areas", "offenses", "weapons", "daily_weather"]
-    before = {t: (old(t).count() if old(t) is not None else 0) for t in tables}
-
-    if lines is not None:
-        facts = prepare.incident_facts(lines, keep_report_id=True)
-        start = old("incidents").agg(F.max("incident_id")).first()[0] if old("incidents") is not None else 0
-        order = [F.col("occurred_on").asc_nulls_first(), F.col("report_id").asc_nulls_first()] + [
-            F.col(c).asc_nulls_first() for c in FACT_COLUMNS[1:]]
-        numbered = sequential_id(facts, order, id_col="_seq", partitions=sort_partitions(lines))
-        added = numbered.select((F.col("_seq") + F.lit(start or 0)).alias("incident_id"), *FACT_COLUMNS)
-        added.select(*INCIDENT_COLUMNS).write.mode("overwrite").parquet(f"{root}/incidents/export={export}")
-
-        labels = {}
-        for name, (code, label) in _LABELS.items():
-            merged = _merge_labels(old(f"_state/{name}"), _label_state(lines, code, label), code).checkpoint()
-            merged.write.mode("overwrite").parquet(f"{state}/{name}")
-            labels[name] = merged
-        new_boxes = bounding_boxes(facts.filter(F.col("area_id").isNotNull()), "area_id")
-        old_boxes = old("_state/area_boxes")
-        boxes = new_boxes if old_boxes is None else old_boxes.unionByName(new_boxes).groupBy("area_id").agg(
-            F.min("lat_min").alias("lat_min"), F.max("lat_max").alias("lat_max"),
-            F.min("lon_min").alias("lon_min"), F.max("lon_max").alias("lon_max"))
-        boxes = boxes.checkpoint()
-        boxes.write.mode("overwrite").parquet(f"{state}/area_boxes")
-        names = labels["area_names"].select("area_id", F.col("label").alias("area_name"))
-        names.join(boxes, "area_id").select("area_id", "area_name", "lat_min", "lat_max", "lon_min", "lon_max") \
-            .write.mode("overwrite").parquet(f"{root}/areas")
-        labels["offense_labels"].select(F.col("crime_code").alias("offense_id"), F.col("label").alias("description")) \
-            .write.mode("overwrite").parquet(f"{root}/offenses")
-        weapons = (labels["weapon_labels"].select(F.col("weapon_used_code").alias("weapon_id"),
-                                                  F.col("label").alias("description")))
-        add_sentinel(weapons, "weapon_id", {"weapon_id": NO_WEAPON_ID, "description": NO_WEAPON_LABEL}) \
-            .write.mode("overwrite").parquet(f"{root}/weapons")
-
-    if observations is not None:
-        old_counts = old("_state/condition_counts")
-        new_counts = _weather_state(observations)
-        new_counts.write.mode("overwrite").parquet(f"{state}/condition_counts/export={export}")
-        counts = new_counts if old_counts is None else old_counts.unionByName(new_counts).groupBy(
-            "weather_date", "condition").agg(F.sum("n").alias("n"), F.min("first_time").alias("first_time"))
-        labels_by_day = counts.groupBy("weather_date").agg(F.min_by(
-            F.col("condition"), F.struct(-F.col("n"), F.col("first_time"), F.col("condition"))).alias("weather"))
-        labels_by_day.write.mode("overwrite").parquet(f"{root}/daily_weather")
-
-    folded = line_files + obs_files
-    if folded:
-        spark.createDataFrame(folded, FILE_SCHEMA).write.mode("append").parquet(ledger_path)
-    after = {t: spark.read.parquet(f"{root}/{t}").count() if path_exists(spark, f"{root}/{t}") else 0 for t in tables}
-    return spark.createDataFrame([(t, before[t], after[t]) for t in tables], REFRESH_SCHEMA)
+    observations, observation_files = fresh("weather_observations")
+    folded = line_files + observation_files
+    if not folded:
+        return spark.createDataFrame([(table, n, n) for table, n in before.items()], REFRESH_SCHEMA)
+
+    last = 0
+    if before["incidents"]:
+        last = spark.read.parquet(f"{root}/incidents").filter(F.col("export") < export).agg(F.max("incident_id")).first()[0]
+    order = [F.col(c).asc_nulls_first() for c in (FACT_COLUMNS[0], "report_id", *FACT_COLUMNS[1:])]
+    numbered = sequential_id(prepare.incident_facts(lines, keep_report_id=True), order, id_col="place",
+                             partitions=sort_partitions(lines))
+    add(numbered.select((F.col("place") + last).alias("incident_id"), *FACT_COLUMNS).select(*INCIDENT_COLUMNS), "incidents")
+
+    codes = prepare.merge_dimension_lines(add(prepare.dimension_lines(lines), "_state/codes")).checkpoint()
+    tables = prepare.dimension_tables(codes)
+    tables["daily_weather"] = _daily_weather(add(_weather_state(observations), "_state/conditions"))
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(f"{root}/{name}")
+
+    files = [(*file, export) for file in folded]
+    spark.createDataFrame(files, LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(ledger_path)
+    return spark.createDataFrame([(table, n, count(table, export)) for table, n in before.items()], REFRESH_SCHEMA)

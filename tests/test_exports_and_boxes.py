@@ -107,6 +107,29 @@ def test_exports_under_one_name_are_all_folded_once(spark, tmp_path):
     assert isinstance(spark.read.parquet(f"{root}/daily_weather").first()["weather_date"], datetime.date)
 
 
+def test_a_stopped_refresh_doubles_nothing_when_more_files_have_come(spark, tmp_path):
+    lines = spark.read.parquet(data_dir("sf0.001") + "/incident_reports.parquet")
+    observed = spark.read.parquet(data_dir("sf0.001") + "/weather_observations.parquet")
+    root, export = str(tmp_path / "warehouse"), str(tmp_path / "export")
+    observed.write.parquet(f"{export}/weather_observations.parquet")
+    parts = [lines.filter(F.pmod("report_id", F.lit(3)) == part) for part in range(3)]
+    parts[0].write.parquet(f"{export}/incident_reports.parquet")
+    refresh.refresh_warehouse(spark, root, export)
+    ledger = {path.name: path.read_bytes() for path in (tmp_path / "warehouse/_state/folded_files").iterdir()}
+    parts[1].write.mode("append").parquet(f"{export}/incident_reports.parquet")
+    refresh.refresh_warehouse(spark, root, export)
+    # As if that run had stopped before it wrote the ledger.
+    for path in (tmp_path / "warehouse/_state/folded_files").iterdir():
+        if path.name not in ledger:
+            path.unlink()
+    parts[2].write.mode("append").parquet(f"{export}/incident_reports.parquet")
+    refresh.refresh_warehouse(spark, root, export)
+    stored = spark.read.parquet(f"{root}/incidents").drop("export", "incident_id")
+    assert rows_of(stored.collect()) == rows_of(prepare.incident_facts(lines).collect())
+    for name, table in prepare.build_dimensions(lines).items():
+        assert rows_of(spark.read.parquet(f"{root}/{name}").collect()) == rows_of(table.collect()), name
+
+
 def test_status_history_follows_revisions(spark):
     lines = [(1, "02/01/2020", "IC"), (1, "01/01/2020", "IC"), (1, "01/01/2020", "IC"), (1, "03/01/2020", "AA"),
              (1, "unknown", "AO"), (1, "2020-05-01", "AO"), (2, "01/01/2020", "IC")]
