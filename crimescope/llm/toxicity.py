@@ -4,8 +4,9 @@ Categories are predicted in turn.  Each has a linear model over the words of a t
 model also sees the probabilities of the earlier categories.  For training these are predicted out
 of fold, so that later models learn from probabilities as uncertain as they will meet.
 
-A text is the set of its words and word beginnings, so that neither length nor repetition drowns a
-few telling words, and unseen forms of a known stem are recognised.
+A text is the set of its words, of their beginnings, and of the beginnings that several different
+words of it share.  So neither length nor repetition drowns a few telling words, and unseen forms of a
+known stem are recognised, also where one such form alone says little.
 """
 
 from __future__ import annotations
@@ -46,26 +47,43 @@ class Chain(NamedTuple):
     weights: list[np.ndarray]
 
 
-def _features(word: str) -> list[str]:
-    return [word, *[f"{word[:size]}-" for size in STEMS if len(word) >= size]]
+def _stems(word: str) -> list[str]:
+    return [word[:size] for size in STEMS if len(word) >= size]
+
+
+def _features(text: str | None) -> set[str]:
+    """Words as they are, stems with a hyphen, and stems of several words with two."""
+    words = set(WORD.findall((text or "").lower()))
+    stems = Counter(stem for word in words for stem in _stems(word))
+    return {*words, *[f"{stem}-" for stem in stems], *[f"{stem}--" for stem, n in stems.items() if n > 1]}
 
 
 class _Reader:
     """Places of the features in a text, remembering the words it has seen."""
 
     def __init__(self, places: dict[str, int]):
-        self.places, self.known = places, {}
+        self.places = places
+        self.known: dict[str, tuple] = {}  # empty for words without a feature
+
+    def _find(self, word: str) -> tuple:
+        """Places that the word sets by itself, and those that it sets together with another word."""
+        stems = _stems(word)
+        both = [word, *[f"{stem}-" for stem in stems]], [f"{stem}--" for stem in stems]
+        found = tuple([self.places[feature] for feature in features if feature in self.places] for features in both)
+        return found if any(found) else ()
 
     def read(self, text: str | None) -> list[int]:
-        known, found = self.known, set()
+        known, found, once = self.known, set(), set()
         if len(known) > CACHE_WORDS:
             known.clear()
         for word in set(WORD.findall((text or "").lower())):
             places = known.get(word)
             if places is None:
-                known[word] = places = tuple(self.places[f] for f in _features(word) if f in self.places)
+                known[word] = places = self._find(word)
             if places:
-                found.update(places)
+                alone, together = places
+                found.update(alone, once.intersection(together))
+                once.update(together)
         return sorted(found)
 
 
@@ -115,8 +133,9 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
     """Fit a chain to the texts of `docs` by `labels` (doc_id and one 0/1 column for each category).
 
     At most `sample_rows` labels are used, those with the smallest hash of doc_id.  They are broadcast
-    to find their texts, and the driver holds the chosen features of these.  Rows without a label in some category are left out.  Without any
-    rows, or where a category has one value alone, its probability is constant.
+    to find their texts, and the driver holds the chosen features of these.  Rows without a label in some
+    category are left out.  Without any rows, or where a category has one value alone, its probability is
+    constant.
     """
     checkpoint_root(docs.sparkSession)
     categories = tuple(categories)
@@ -129,8 +148,7 @@ def fit_chain(docs: DataFrame, labels: DataFrame, categories: Sequence[str], sam
         seen: dict[tuple[int, ...], Counter] = {}
         for batch in batches:
             for text, marks in zip(batch.column("text").to_pylist(), batch.column("labels").to_pylist(), strict=True):
-                words = set(WORD.findall((text or "").lower()))
-                seen.setdefault(tuple(marks), Counter()).update({f for word in words for f in _features(word)})
+                seen.setdefault(tuple(marks), Counter()).update(_features(text))
         for marks, counts in seen.items():
             yield pa.RecordBatch.from_arrays(
                 [pa.array(list(counts)), pa.array([list(marks)] * len(counts), pa.list_(pa.int32())),

@@ -45,6 +45,15 @@ def test_chain_without_labels_or_with_one_value(spark):
         assert {row["p_toxic"] < 0.01 for row in toxicity.score_documents(rows, chain).collect()} == {True}
 
 
+def test_texts_are_read_by_words_stems_and_shared_stems():
+    texts = ["Vileness vileform other", "vileness vileness other", "vile", "", None, "vilely vileness vileform vile"]
+    places = {feature: i for i, feature in enumerate(["other", "vile", "vile-", "vile--", "vilen-", "vilen--"])}
+    reader = toxicity._Reader(places)
+    for text in texts + texts:
+        assert reader.read(text) == sorted(places[f] for f in toxicity._features(text) if f in places)
+    assert reader.read(texts[0]) == [0, 2, 3, 4] and reader.read(texts[1]) == [0, 2, 4]
+
+
 def spans_of(text):
     found = []
     patterns = [(r"((?i:password|passwd|secret|token|api_?key))[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)", 2, 6),
