@@ -35,10 +35,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     return builder.getOrCreate()
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-
-
 def output_root(spark: SparkSession) -> str:
     """Root folder for the tables, exports and published results of the jobs."""
     root = spark.conf.get(OUTPUT_DIR_KEY, None)
