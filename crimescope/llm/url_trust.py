@@ -8,6 +8,7 @@ host that links to bad pages is suspect while one that they link to is not.
 from __future__ import annotations
 
 import string
+import sys
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -52,8 +53,9 @@ def spread(edges: DataFrame, seeds: DataFrame, follow: float = FOLLOW, tolerance
 
     `edges` has kind, source, target and share (the part of the source's rank that goes there) and
     `seeds` has kind, host and weight, adding up to 1 for each kind.  Rank without links to follow
-    returns to the seeds.  Kinds spread side by side until their ranks change by less than
-    `tolerance` in all.
+    returns to the seeds.  Kinds spread side by side until no new host is reached and no
+    host's rank changes by more than `tolerance` of itself, so that small seeds reach as far as large
+    ones.  Ranks too small for a normal double count as none.
     """
     checkpoint_root(edges.sparkSession)
     ranks = seeds.select("kind", "host", F.col("weight").alias("rank"))
@@ -68,9 +70,9 @@ def spread(edges: DataFrame, seeds: DataFrame, follow: float = FOLLOW, tolerance
                      .unionByName(seeds.select("kind", "host", (F.col("weight") * back).alias("got"), F.lit(0.0).alias("old")))
                      .unionByName(ranks.select("kind", "host", F.lit(0.0).alias("got"), F.col("rank").alias("old")))
                      .groupBy("kind", "host").agg(F.sum("got").alias("rank"), F.sum("old").alias("old")).checkpoint())
-        change = following.agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0] or 0.0
+        unsettled = F.abs(F.col("rank") - F.col("old")) > F.greatest(F.col("rank") * tolerance, F.lit(sys.float_info.min))
         ranks = following.select("kind", "host", "rank")
-        if change < tolerance:
+        if following.filter(unsettled).isEmpty():
             return ranks
 
 

@@ -148,3 +148,15 @@ def test_spread_equals_a_plain_iteration(spark):
         expected = got + (1 - got.sum()) * seed
     found = {row["host"]: row["rank"] for row in ranks.collect()}
     assert np.allclose([found.get(host, 0) for host in "abcd"], expected, atol=1e-3)
+
+
+def test_small_seeds_spread_over_several_links(spark):
+    hosts, weight = "abcd", 1e-4
+    edges = spark.createDataFrame([("distrust", s, t, 1.0) for s, t in zip(hosts, hosts[1:], strict=False)],
+                                  "kind string, source string, target string, share double")
+    seeds = spark.createDataFrame([("distrust", "a", weight), ("distrust", "z", 1 - weight)],
+                                  "kind string, host string, weight double")
+    found = {row["host"]: row["rank"] for row in url_trust.spread(edges, seeds).collect()}
+    parts = {"z": 1 - weight} | {host: weight * 0.85**hop for hop, host in enumerate(hosts)}
+    assert found.keys() == parts.keys()
+    assert all(np.isclose(found[host], part / sum(parts.values()), rtol=0.01, atol=0) for host, part in parts.items())
