@@ -173,9 +173,12 @@ def link_embeddings(vectors: DataFrame, cosine: float = COSINE, block: int = BLO
         [(int(length), i, j, float(np.linalg.norm(x - y))) for length, points in centres.items()
          for i, x in enumerate(points) for j, y in enumerate(points) if i <= j],
         "length int, cell int, other_cell int, apart double")
+    # Vectors of a length that the sample missed are all in cell 0, which has no centre and meets itself.
     second = parts.select("label", "length", F.col("cell").alias("other_cell"), F.col("radius").alias("other_radius"),
                           F.col("blocks").alias("other_blocks"))
-    meetings = (parts.join(F.broadcast(apart), ["length", "cell"]).join(second, ["label", "length", "other_cell"])
+    meetings = (parts.join(F.broadcast(apart), ["length", "cell"], "left")
+                .withColumns({"other_cell": F.coalesce("other_cell", "cell"), "apart": F.coalesce("apart", F.lit(0.0))})
+                .join(second, ["label", "length", "other_cell"])
                 .filter(F.col("apart") <= F.col("radius") + F.col("other_radius") + reach(cosine))
                 .select("label", "length", "cell", "other_cell", "blocks",
                         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), "other_blocks")

@@ -117,3 +117,11 @@ def test_close_vectors_equal_brute_force(spark, block):
         assert row["n_links"] == sum(a == row["vec_id"] for a, _ in links)
         assert row["component_id"] == smallest[row["vec_id"]]
     assert cover_tree.link_embeddings(frame.limit(0)).count() == 0
+
+
+def test_vectors_of_a_length_missing_from_the_sample_are_linked(spark, monkeypatch):
+    monkeypatch.setattr(cover_tree, "SAMPLE_VECTORS", 1)
+    rows = [(1, [1.0, 0.0], 0), (2, [1.0, 0.1], 0), (3, [0.0, 1.0], 0),
+            (4, [1.0, 0.0, 0.0], 0), (5, [1.0, 0.1, 0.0], 0), (6, [0.0, 0.0, 1.0], 0)]
+    got = cover_tree.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"), block=2)
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 1), (2, 1, 1), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 0, 6)]
