@@ -41,7 +41,8 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Pieces of token ids with their sequence and their place in it."""
     share_code(spark)
     pieces = packing.cut_documents(docs, tokenizer_path("byte_bpe_50k.json"))
-    return packing.assign_sequences(pieces, docs.count())
+    documents, text_bytes = packing.measure_texts(docs)
+    return packing.assign_sequences(pieces, documents, text_bytes=text_bytes)
 
 
 STAGES = [

@@ -19,7 +19,7 @@ from crimescope.llm.tables import read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-GROUP_DOCUMENTS = 2000
+GROUP_DOCUMENTS, GROUP_PIECES = 2000, 8000
 
 
 def cut_documents(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKENS, end_id: int = END_ID) -> DataFrame:
@@ -71,15 +71,23 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return bins, offsets
 
 
+def measure_texts(docs: DataFrame) -> tuple[int, int]:
+    """Number of documents and UTF-8 bytes of their texts."""
+    documents, text_bytes = docs.agg(F.count(F.lit(1)), F.sum(F.octet_length(F.col("text").cast("string")))).first()
+    return documents, text_bytes or 0
+
+
 def assign_sequences(pieces: DataFrame, documents: int, capacity: int = SEQUENCE_TOKENS,
-                     group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
+                     group_documents: int = GROUP_DOCUMENTS, text_bytes: int = 0) -> DataFrame:
     """Add sequence_id and offset to pieces (doc_id, start, length and whatever else they carry).
 
-    `documents` is the number of documents behind the pieces and sets the number of groups.  Pieces
-    are dealt by doc_id and start, so that a very long document doesn't fill a group.  The pieces of a
-    sequence follow one another in the result, in their order.
+    `documents` and `text_bytes` measure the documents behind the pieces and set the number of groups.
+    An id stands for a byte or more, which bounds the pieces, so that long documents make more groups
+    and not larger ones.  Pieces are dealt by doc_id and start, so that a very long document doesn't
+    fill a group.  The pieces of a sequence follow one another in the result, in their order.
     """
-    groups = max(1, -(-documents // group_documents))
+    most_pieces = documents + text_bytes // capacity
+    groups = max(1, -(-documents // group_documents), -(-most_pieces // GROUP_PIECES))
     columns = pieces.columns
 
     def pack(group: pa.Table) -> pa.Table:
@@ -99,5 +107,6 @@ def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     pieces = cut_documents(docs, tokenizer_path("byte_bpe_50k.json"))
     light = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return assign_sequences(light, docs.count()).select(
+    documents, text_bytes = measure_texts(docs)
+    return assign_sequences(light, documents, text_bytes=text_bytes).select(
         "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -85,3 +85,12 @@ def test_packed_pieces_give_back_the_documents(docs, no_docs):
         ids = b"".join(bytes(r["ids"]) for r in sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"]))
         assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
     assert packing.assign_sequences(packing.cut_documents(no_docs, vocabulary), 0).count() == 0
+
+
+def test_long_documents_are_packed_in_groups_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(packing, "read_table", lambda *_: spark.createDataFrame(
+        [(1, "word " * 3000), (2, None)], "doc_id long, text string"))
+    monkeypatch.setattr(packing, "GROUP_PIECES", 4)
+    rows = packing.pack_corpus(spark, "unused").collect()
+    assert sum(row["length"] for row in rows) == sum({row["doc_id"]: row["doc_tokens"] for row in rows}.values())
+    assert len({row["sequence_id"] >> 32 for row in rows}) > 1
