@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from crimescope.plans import approx, explorer, load, models, prepare, quality, refresh, risk, search
 from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
-from crimescope.plans.warehouse import Warehouse, warehouse_from_raw
-from crimescope.schemas import DAILY_WEATHER, WAREHOUSE_TABLES
+from crimescope.plans.warehouse import Warehouse, warehouse_from_lines, warehouse_from_raw
+from crimescope.schemas import DAILY_WEATHER
 from crimescope.session import checkpoint_root, output_root, run_folder
 from crimescope.sources.files import csv_sink, keyed_json_scan, keyed_json_sink
 from crimescope.sources.progress import path_exists, resume_folder
@@ -132,9 +132,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns of the five warehouse tables in stored order."""
-    stored = {name: spark.createDataFrame([], schema) for name, schema in WAREHOUSE_TABLES.items()}
-    return explorer.list_columns_frame(spark, stored)
+    """Columns of the five warehouse tables in stored order, as built from no lines of the exports."""
+    wh = warehouse_from_lines(_raw(spark, data_dir).limit(0), _weather(spark, data_dir).limit(0))
+    return explorer.list_columns_frame(spark, wh.stored_tables())
 
 
 def dimension_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,9 +69,13 @@ def test_weather_order_across_the_autumn_clock_change(spark):
     assert prepare.daily_condition_sequence(observed).first()["conditions"] == "Rain, Clear"
 
 
-def test_columns_are_listed_in_stored_order(spark):
+def test_columns_are_listed_in_stored_order(spark, monkeypatch):
     expected = [(name, i + 1, column) for name, schema in WAREHOUSE_TABLES.items() for i, column in enumerate(schema.names)]
-    assert rows_of(jobs.list_columns(spark, "unused").collect()) == rows_of(expected)
+    assert rows_of(jobs.list_columns(spark, data_dir("sf0.001")).collect()) == rows_of(expected)
+    build = prepare.build_daily_weather
+    monkeypatch.setattr(prepare, "build_daily_weather", lambda lines: build(lines).withColumn("source", F.lit("x")))
+    listed = jobs.list_columns(spark, data_dir("sf0.001")).collect()
+    assert rows_of(listed) == rows_of([*expected, ("daily_weather", 3, "source")])
 
 
 def test_repeated_old_lines_do_not_count_as_versions(spark):
