@@ -24,6 +24,8 @@ from crimescope.llm.tables import read_table
 # The published split pattern of the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
+# White space, as the split pattern knows it, in runs so long that matching them could overflow its stack.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 # Beyond this many characters of cached parts, a task starts its cache afresh.
 CACHE_CHARACTERS = 6_000_000
 
@@ -82,11 +84,24 @@ def rank_encoding(path: str):
     return tiktoken.Encoding(os.path.basename(path), pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def encode_text(encoding, text: str) -> list[int]:
+    """Ids of a text, in which long white space is matched here and not by the split pattern.
+
+    Such a run is one match, except that its last character belongs to what follows.
+    """
+    ids, start = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[start:run.start()]) + encoding._encode_single_piece(text[run.start():end])
+        start = end
+    return ids + encoding.encode_ordinary(text[start:]) if start else encoding.encode_ordinary(text)
+
+
 @functools.lru_cache(maxsize=4)
 def rank_encoder(path: str, dtype: str = "<u4") -> PartEncoder:
     """Encoder by a local rank file; one per Python worker, so that its cache serves many batches."""
     encoding = rank_encoding(path)
-    return PartEncoder(lambda parts: [encoding.encode_ordinary(part) for part in parts], dtype)
+    return PartEncoder(lambda parts: [encode_text(encoding, part) for part in parts], dtype)
 
 
 @functools.lru_cache(maxsize=4)

@@ -94,3 +94,11 @@ def test_long_documents_are_packed_in_groups_of_bounded_size(spark, monkeypatch)
     rows = packing.pack_corpus(spark, "unused").collect()
     assert sum(row["length"] for row in rows) == sum({row["doc_id"]: row["doc_tokens"] for row in rows}.values())
     assert len({row["sequence_id"] >> 32 for row in rows}) > 1
+
+
+@pytest.mark.parametrize("text", [" " * 2_000_000, "a\n" + "\n" * 1_000_000 + "b", "x" + " " * 50_000 + " y z" + "\t" * 20_000,
+                                  "one  two" + "\r\n" * 30_000 + " three"])
+def test_very_long_white_space(ranks, text):
+    tokenizer = Tokenizer.from_file(byte_bpe.tokenizer_path("byte_bpe_50k.json"))
+    ids = np.frombuffer(byte_bpe.rank_encoder(ranks).encode(text), "<u4").tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids
