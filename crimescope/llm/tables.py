@@ -6,6 +6,7 @@ import os
 import shutil
 import tempfile
 
+import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 
 import crimescope
@@ -26,6 +27,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
 
 
+def open_folder(uri: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """File system and path by which tasks reach a shared folder without Spark."""
+    return pyarrow.fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("/") else uri.replace("file:", "file://", 1))
+
+
 def free_name(rows: DataFrame, name: str) -> str:
     """`name`, with underscores in front until no column of `rows` is called so."""
     taken = {column.lower() for column in rows.columns}

@@ -13,12 +13,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crimescope.llm.byte_bpe import rank_encoder, tokenizer_path
-from crimescope.llm.tables import read_table
+from crimescope.llm.tables import open_folder, read_table
 from crimescope.session import run_folder
 
 SEPARATOR = 50256  # the first id that the 50,256 ranks leave free
@@ -26,10 +25,6 @@ ID_BYTES = 2
 BLOCK_IDS = 4_000_000
 
 
-def _open_folder(uri: str) -> tuple[pa.fs.FileSystem, str]:
-    return pa.fs.FileSystem.from_uri(uri if "://" in uri or uri.startswith("/") else uri.replace("file:", "file://", 1))
-
-
 def write_token_files(docs: DataFrame, folder: str, rank_file: str, separator: int = SEPARATOR) -> DataFrame:
     """Write documents as flat files of 16-bit ids under `folder`, one file for each task.
 
@@ -41,7 +36,7 @@ def write_token_files(docs: DataFrame, folder: str, rank_file: str, separator: i
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = rank_encoder(rank_file, "<u2")
         end = np.array([separator], "<u2").tobytes()
-        files, path = _open_folder(folder)
+        files, path = open_folder(folder)
         name, done = f"{uuid.uuid4().hex}.bin", 0
         files.create_dir(path, recursive=True)
         with files.open_output_stream(f"{path}/{name}") as out:
@@ -68,7 +63,7 @@ def count_tokens(files: DataFrame, folder: str, separator: int = SEPARATOR, bloc
     file has none, and a file named twice is read once.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, path = _open_folder(folder)
+        found, path = open_folder(folder)
         for batch in batches:
             for name in batch.column(0).to_pylist():
                 ids = found.get_file_info(f"{path}/{name}").size // ID_BYTES
@@ -80,7 +75,7 @@ def count_tokens(files: DataFrame, folder: str, separator: int = SEPARATOR, bloc
                     names=["file", "start", "stop", "closes"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, path = _open_folder(folder)
+        found, path = open_folder(folder)
         for batch in batches:
             for row in batch.to_pylist():
                 with found.open_input_file(f"{path}/{row['file']}") as file:
