@@ -204,12 +204,13 @@ def _search_cell(rows: pa.Table) -> pa.Table:
 def near_words(words: DataFrame, sample_words: int = SAMPLE_WORDS, cell_words: int = CELL_WORDS) -> DataFrame:
     """Words that have others one edit away: word, n_near, near (the most frequent, ties: the smallest), near_n.
 
-    `words` has each word once, with its count n.  The trees that deal words to cells come from at most
-    `sample_words` of them; every word is in one cell and searches all cells it can reach, so the result
+    `words` has each word once, with its count n.  The trees that deal words to cells come from about
+    `sample_words` of them, chosen by hash; every word is in one cell and searches all cells it can reach, so the result
     doesn't depend on the sample.
     """
     total = words.count()
-    sample = [row["word"] for row in words.select("word").orderBy(F.xxhash64("word"), "word").limit(sample_words).collect()]
+    chosen = F.pmod(F.xxhash64("word"), F.lit(max(1, total))) < sample_words
+    sample = [row["word"] for row in words.filter(chosen).select("word").collect()]
     by_length: dict[int, list[str]] = {}
     for word in sample:
         by_length.setdefault(len(word), []).append(word)
