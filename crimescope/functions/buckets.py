@@ -42,3 +42,9 @@ def clock_bucket(hour: Column | str, minute: Column | str, legacy: bool = False)
         .when(((h == 16) & (m > 30)) | h.between(17, 18), F.lit("evening rush"))
         .when(h.between(19, 24), F.lit("night"))
     )
+
+
+def is_clock_time(hhmm: Column | str) -> Column:
+    """Whether a number such as 730 or 2359 is a time of day; NULL for NULL."""
+    value = F.col(hhmm) if isinstance(hhmm, str) else hhmm
+    return value.between(0, 2359) & (value % 100 < 60)

@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.plans import approx, explorer, load, models, prepare, quality, refresh, risk, search
+from crimescope.plans import approx, explorer, load, models, nearby, prepare, quality, refresh, risk, search
 from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
 from crimescope.plans.warehouse import Warehouse, warehouse_from_lines, warehouse_from_raw
@@ -397,8 +397,8 @@ def load_incidents_in_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     folder = resume_folder(spark, _path(spark, "range-load", _source_key(data_dir)),
                            raw_path(data_dir, "incident_reports"), growing=False)
-    incidents = prepare.prepare_incidents(_raw(spark, data_dir))
-    return load.load_incidents_in_ranges(spark, incidents, f"{folder}/incidents")
+    return load.load_incidents_in_ranges(
+        spark, lambda: prepare.prepare_incidents(_raw(spark, data_dir)), f"{folder}/incidents")
 
 
 def incidents_near_from_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -469,6 +469,26 @@ def incident_rate_by_hourly_weather(spark: SparkSession, data_dir: str) -> DataF
     return risk.incident_rate_by_hourly_weather(_raw(spark, data_dir), _weather(spark, data_dir))
 
 
+def weather_as_of_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident with the weather last observed before it."""
+    return risk.weather_as_of_incidents(_raw(spark, data_dir), _weather(spark, data_dir))
+
+
+def incident_rate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How weather changes the hourly incident rate once hour of day, weekday and month are accounted for."""
+    return models.incident_rate_model(risk.observed_hours(_raw(spark, data_dir), _weather(spark, data_dir)))
+
+
+def nearest_incidents_for_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten reported incidents nearest to each request's point."""
+    return nearby.nearest_incidents_for_requests(_location_requests(spark, data_dir), _raw(spark, data_dir))
+
+
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offense, whether incidents follow one another nearby within a week more often than by chance."""
+    return nearby.near_repeat_incidents(_raw(spark, data_dir))
+
+
 # --- streaming ---------------------------------------------------------------------------------
 #
 # Each run reads the export files in ``data_dir`` that have come since the last one, until all have
@@ -536,6 +556,13 @@ def stream_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, out, "request_id bigint, label string, celsius string, icon string, summary string")
 
 
+def stream_requests_near_new_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location requests with the incidents newly reported close to their points, matched as both arrive."""
+    out, checkpoint = _stream_run(spark, "requests-near-incidents", data_dir, "location_requests", "incident_reports")
+    streams.stream_requests_near_new_incidents(spark, data_dir, out, checkpoint).awaitTermination()
+    return streams.streamed_matches(spark, out)
+
+
 # Reference SQL (DuckDB dialect) for the file round trips.
 WEATHER_DAYS_FROM_KEYED_JSON_SQL = prepare.WAREHOUSE_SQL + """
 SELECT weather_date, weather FROM daily_weather WHERE weather = 'Clouds'"""

@@ -111,3 +111,25 @@ def rank_areas(pairs: DataFrame, key: str, max_areas: int | None = 5) -> DataFra
     ranked = pairs.withColumn("area_rank", F.row_number().over(w))
     within = F.lit(True) if max_areas is None else F.col("area_rank") <= F.lit(max_areas)
     return ranked.withColumn("within_cap", within)
+
+
+def join_as_of(moments: DataFrame, observations: DataFrame, at: str, observed_at: str) -> DataFrame:
+    """For each different time ``at`` in ``moments``, the columns of the last observation not after it.
+
+    ``observations`` has each ``observed_at`` once.  Both are sorted together day by day, so a time finds
+    its observation within its day's rows; the last observation of each earlier day serves the times before
+    a day's first.  Times without an earlier observation get NULLs.
+    """
+    found = F.struct(*observations.columns)
+    rows = (moments.select(F.col(at).alias("_at")).filter(F.col("_at").isNotNull()).distinct()
+            .withColumns({"_found": F.lit(None).cast(observations.select(found.alias("f")).schema["f"].dataType), "_asked": F.lit(True)})
+            .unionByName(observations.select(F.col(observed_at).alias("_at"), found.alias("_found"), F.lit(False).alias("_asked")))
+            .withColumn("_day", F.to_date("_at")))
+    # At equal times the observation comes first.
+    so_far = Window.partitionBy("_day").orderBy("_at", "_asked").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = rows.groupBy("_day").agg(F.max_by("_found", F.when(~F.col("_asked"), F.col("_at"))).alias("_last"))
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)  # over one row a day
+    carried = days.select("_day", F.last("_last", ignorenulls=True).over(before).alias("_carried"))
+    return (rows.withColumn("_found", F.last("_found", ignorenulls=True).over(so_far)).filter("_asked")
+            .join(carried, "_day").select(F.col("_at").alias(at), F.coalesce("_found", "_carried").alias("_found"))
+            .select(at, *[F.col("_found")[name].alias(name) for name in observations.columns]))

@@ -29,6 +29,8 @@ def weather_effect_regression(spark: SparkSession, daily_counts: DataFrame, dail
               .agg(F.sum("incidents").alias("y")))
     data = days.join(counts, "weather_date", "left").withColumn("y", F.coalesce("y", F.lit(0)))
     labels = data.groupBy("weather").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "weather").collect()
+    if not labels:
+        return spark.createDataFrame([], "term string, coefficient double, days bigint")
     baseline = labels[0]["weather"]
     terms = [("intercept", F.lit(1.0))]
     terms += [(f"weather={r['weather']}", (F.col("weather") == r["weather"]).cast("double"))
@@ -67,6 +69,8 @@ def offense_naive_bayes(cube: DataFrame) -> DataFrame:
                         & F.col("time_bucket").isNotNull() & F.col("weather").isNotNull())
     sizes = train.agg(F.sum("incidents").alias("n"),
                       *[F.count_distinct(f).alias(f"v_{f}") for f in features]).first()
+    if not sizes["n"]:
+        return train.limit(0).select(*features, "offense_id", F.lit(0.0).alias("probability"))
     n = float(sizes["n"])
     priors = train.groupBy("offense_id").agg(F.sum("incidents").alias("n_o"))
     base_log = F.log(F.col("n_o") / F.lit(n))
@@ -129,7 +133,7 @@ def incident_hotspot_clusters(facts: DataFrame, cell_degrees: float = 0.005, min
              .groupBy("cy", "cx").agg(F.count(F.lit(1)).alias("incidents"),
                                       F.sum("lat").alias("_slat"), F.sum("lon").alias("_slon")))
     if min_incidents is None:
-        threshold = cells.agg(F.avg("incidents")).first()[0] * density_factor
+        threshold = (cells.agg(F.avg("incidents")).first()[0] or 0.0) * density_factor
         hot = cells.filter(F.col("incidents") >= F.lit(threshold))
     else:
         hot = cells.filter(F.col("incidents") >= min_incidents)
@@ -153,6 +157,67 @@ def incident_hotspot_clusters(facts: DataFrame, cell_degrees: float = 0.005, min
     return numbered.select("hotspot_id", "cells", "incidents", "center_lat", "center_lon", "lat_min", "lat_max", "lon_min", "lon_max")
 
 
+RATE_FACTORS = ["condition", "hour", "weekday", "month"]
+# A finite maximum is reached in a handful of steps; without one, effects grow by about one a step for ever.
+MAX_STEPS, STEP_SIZE = 50, 1e-10
+
+
+def incident_rate_model(hours: DataFrame) -> DataFrame:
+    """Poisson regression of hourly incidents on condition, hour of day, weekday and month.
+
+    ``hours`` has occurred_on, hour, condition and the hour's incidents n; hours without a condition are
+    left out, and so are levels without incidents, with all their hours.  In each factor the level with
+    most hours is the reference.  Spark reduces the hours to one row for each combination of levels; their
+    number is set by the calendar and the provider's conditions, and the fit runs on them.  Raises
+    ValueError if the likelihood has no finite and unique maximum.
+    """
+    spark = hours.sparkSession
+    schema = ("factor string, level string, hours bigint, incidents bigint, coefficient double, rate_ratio double, "
+              "std_error double")
+    factors = {"condition": F.col("condition"), "hour": F.col("hour").cast("string"),
+               "weekday": F.date_format("occurred_on", "E"), "month": F.month("occurred_on").cast("string")}
+    cells = (hours.filter("condition IS NOT NULL").groupBy(*[level.alias(name) for name, level in factors.items()])
+             .agg(F.count(F.lit(1)).alias("hours"), F.sum("n").alias("incidents")).toPandas())
+    silent = [cells.groupby(name)["incidents"].transform("sum") == 0 for name in RATE_FACTORS]
+    cells = cells[~np.logical_or.reduce(silent)]
+    if cells.empty:
+        return spark.createDataFrame([], schema)
+
+    levels = []  # factor, level, hours, incidents, column in the design or None for a reference
+    design = [np.ones(len(cells))]
+    for name in RATE_FACTORS:
+        totals = cells.groupby(name)[["hours", "incidents"]].sum()
+        reference = min(totals.index, key=lambda level: (-totals.hours[level], level))
+        for level, total in totals.iterrows():
+            levels.append((name, level, int(total.hours), int(total.incidents), None if level == reference else len(design)))
+            if level != reference:
+                design.append((cells[name] == level).to_numpy(float))
+    x, exposure, y = np.column_stack(design), cells["hours"].to_numpy(float), cells["incidents"].to_numpy(float)
+    if np.linalg.matrix_rank(x) < x.shape[1]:
+        raise ValueError("the factors can't be told apart: the likelihood has no unique maximum")
+    effects = np.zeros(x.shape[1])
+    effects[0] = np.log(y.sum() / exposure.sum())
+    for _ in range(MAX_STEPS):
+        mean = exposure * np.exp(x @ effects)
+        try:
+            step = np.linalg.solve(x.T @ (mean[:, None] * x), x.T @ (y - mean))
+        except np.linalg.LinAlgError:  # some hours' means have gone to zero
+            step = np.array([np.inf])
+            break
+        # Long steps can overshoot, as the mean grows exponentially.
+        effects += step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < STEP_SIZE:
+            break
+    if np.abs(step).max() >= STEP_SIZE:
+        raise ValueError("the likelihood has no finite maximum")
+    mean = exposure * np.exp(x @ effects)
+    errors = np.sqrt(np.diag(np.linalg.inv(x.T @ (mean[:, None] * x))))
+    rows = [(name, level, n, incidents, *((0.0, 1.0, 0.0) if at is None else
+                                          (float(effects[at]), float(np.exp(effects[at])), float(errors[at]))))
+            for name, level, n, incidents, at in levels]
+    return spark.createDataFrame(rows, schema)
+
+
 # Reference SQL (DuckDB dialect): naive Bayes by brute force over every combination and offense.
 OFFENSE_NAIVE_BAYES_SQL = WAREHOUSE_SQL + """,
 cube AS (SELECT weather, area_id, time_bucket, offense_id, count(*) AS incidents

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crimescope.functions import parse_date, parse_point, to_local_time
-from crimescope.functions.buckets import BUCKETS
+from crimescope.functions.buckets import BUCKETS, is_clock_time
 from crimescope.functions.weather import primary_condition
+from crimescope.operators.joins import join_as_of
 from crimescope.operators.ordering import top_k, top_k_per_group
 from crimescope.plans.prepare import INCIDENTS_SQL, WAREHOUSE_SQL, kept_line
 from crimescope.session import checkpoint_root
@@ -104,15 +105,14 @@ def area_incident_spikes(daily_counts: DataFrame, daily_weather: DataFrame) -> D
         "area_id", "occurred_on", "incidents", (F.col("_sum").cast("double") / SPIKE_DAYS).alias("usual"), "weather")
 
 
-def incident_rate_by_hourly_weather(raw: DataFrame, observations: DataFrame) -> DataFrame:
-    """Incidents per hour for each condition and five-degree Celsius band of the hour they happened in.
+def observed_hours(raw: DataFrame, observations: DataFrame) -> DataFrame:
+    """Every hour with observations between the first and the last incident: its weather and its incidents.
 
-    An hour's condition is its most frequent one and its temperature the highest; the hour that comes
-    twice when the clocks go back is one hour.  Hours without incidents count too.
+    An hour's condition is its most frequent one and its temperature (temp_band, in steps of five degrees
+    Celsius) the highest; the hour that comes twice when the clocks go back is one hour.
     """
     checkpoint_root(raw.sparkSession)
-    clock = F.col("time_occurred")
-    hour = F.when(clock.between(0, 2359) & (clock % 100 < 60), F.floor(clock / 100).cast("int"))
+    hour = F.when(is_clock_time("time_occurred"), F.floor(F.col("time_occurred") / 100).cast("int"))
     counts = (raw.select(parse_date("date_occurred").alias("occurred_on"), parse_point("location")["lat"].alias("lat"),
                          hour.alias("hour")).filter(kept_line())
               .groupBy("occurred_on", "hour").agg(F.count(F.lit(1)).alias("n")).checkpoint())
@@ -126,11 +126,40 @@ def incident_rate_by_hourly_weather(raw: DataFrame, observations: DataFrame) ->
     celsius = F.max("temp").try_cast("decimal(20,10)") - F.lit("273.15").cast("decimal(5,2)")
     hours = per_label.groupBy("occurred_on", "hour").agg(
         main["condition"].alias("condition"), (F.floor(celsius / 5) * 5).cast("int").alias("temp_band"))
-    return (hours.join(counts, ["occurred_on", "hour"], "left").groupBy("condition", "temp_band")
-            .agg(F.count(F.lit(1)).alias("hours"), F.coalesce(F.sum("n"), F.lit(0)).alias("incidents"))
+    return hours.join(counts, ["occurred_on", "hour"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
+
+
+def incident_rate_by_hourly_weather(raw: DataFrame, observations: DataFrame) -> DataFrame:
+    """Incidents per hour for each condition and temperature of the hour they happened in, quiet hours included."""
+    return (observed_hours(raw, observations).groupBy("condition", "temp_band")
+            .agg(F.count(F.lit(1)).alias("hours"), F.sum("n").alias("incidents"))
             .withColumn("per_hour", F.col("incidents") / F.col("hours")))
 
 
+def weather_as_of_incidents(raw: DataFrame, observations: DataFrame) -> DataFrame:
+    """Every incident with the condition last observed before it, however long before.
+
+    Of observations at one local time the later one in UTC counts, then the first condition in binary
+    order.  Incidents without a readable clock time have no condition.
+    """
+    checkpoint_root(raw.sparkSession)
+    clock = F.col("time_occurred")
+    minutes = F.make_dt_interval(hours=F.floor(clock / 100).cast("int"), mins=(clock % 100).cast("int"))
+    lines = (raw.select("report_id", "area_id", F.col("crime_code").alias("offense_id"), "time_occurred",
+                        parse_date("date_occurred").alias("occurred_on"), parse_point("location")["lat"].alias("lat"))
+             .filter(kept_line())
+             .withColumn("occurred_at", F.when(is_clock_time("time_occurred"), F.col("occurred_on").cast("timestamp_ntz") + minutes)))
+    age = F.lit("2100-01-01").cast("timestamp_ntz") - F.left("dt_iso", F.lit(19)).try_cast("timestamp_ntz")
+    latest = F.min(F.struct(age.alias("_age"), "condition"))
+    observed = (observations.select("dt_iso", to_local_time("dt_iso").alias("observed_at"), primary_condition("weather").alias("condition"))
+                .filter("observed_at IS NOT NULL AND condition IS NOT NULL")
+                .groupBy("observed_at").agg(latest["condition"].alias("condition")).checkpoint())
+    # One row for each minute in which anything happened, however many incidents there were.
+    labels = join_as_of(lines, observed, "occurred_at", "observed_at")
+    return lines.join(labels, "occurred_at", "left").select(
+        "report_id", "area_id", "offense_id", "occurred_at", "observed_at", "condition")
+
+
 # Reference SQL (DuckDB dialect) for the risk jobs.
 AREA_TIME_RISK_SQL = WAREHOUSE_SQL + """,
 days AS (SELECT weather, count(*) AS days FROM daily_weather
@@ -190,3 +219,18 @@ SELECT condition, temp_band, count(*) AS hours, CAST(coalesce(sum(n), 0) AS BIGI
        coalesce(sum(n), 0) / count(*) AS per_hour
 FROM hours LEFT JOIN labelled USING (day, hour) LEFT JOIN happened USING (day, hour)
 GROUP BY condition, temp_band"""
+
+
+WEATHER_AS_OF_INCIDENTS_SQL = INCIDENTS_SQL + """,
+observed AS (SELECT local_time AS observed_at, condition FROM (
+    SELECT left(dt_iso, 19) AS utc, weather[1].main AS condition,
+           timezone('America/Los_Angeles', timezone('UTC', try_strptime(left(dt_iso, 19), '%Y-%m-%d %H:%M:%S'))) AS local_time
+    FROM weather_observations)
+  WHERE local_time IS NOT NULL AND condition IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY local_time ORDER BY utc DESC, condition) = 1),
+happened AS (SELECT report_id, area_id, crime_code AS offense_id,
+    CASE WHEN time_occurred BETWEEN 0 AND 2359 AND time_occurred % 100 < 60
+         THEN CAST(p_date AS TIMESTAMP) + to_minutes(time_occurred // 100 * 60 + time_occurred % 100) END AS occurred_at
+  FROM checked_lines WHERE p_date IS NOT NULL AND point_ok = 1)
+SELECT report_id, area_id, offense_id, occurred_at, observed_at, condition
+FROM happened ASOF LEFT JOIN observed ON occurred_at >= observed_at"""

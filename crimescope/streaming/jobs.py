@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crimescope.plans import prepare, search
+from crimescope.plans import nearby, prepare, search
 from crimescope.plans import requests as request_plans
 from crimescope.plans.prepare import FACT_COLUMNS
 from crimescope.schemas import RAW_TABLES
@@ -175,6 +175,23 @@ def stream_current_conditions(spark: SparkSession, source: str, out: str, checkp
                   _answering(out, request_plans.current_conditions), checkpoint, available_now)
 
 
+def stream_requests_near_new_incidents(spark: SparkSession, source: str, out: str, checkpoint: str,
+                                       available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
+    """Matches location requests and report lines as either arrives.
+
+    The join keeps both sides in its checkpointed state, without a watermark, since a line may be reported
+    or a request delivered however late; that state grows with the streams.
+    """
+    matches = nearby.match_news(read_stream(spark, source, "location_requests", files_per_batch),
+                                read_stream(spark, source, "incident_reports", files_per_batch))
+    return _start(matches, _answering(out, lambda batch: batch.distinct()), checkpoint, available_now)
+
+
+def streamed_matches(spark: SparkSession, out: str) -> DataFrame:
+    """The different matches so far: repeated lines and retried requests match again in later batches."""
+    return streamed_answers(spark, out, "request_id bigint, report_id bigint, occurred_on date, offense_id int").distinct()
+
+
 def streamed_answers(spark: SparkSession, out: str, schema: str) -> DataFrame:
     return _read_batches(spark, f"{out}/answers", schema).drop("batch_id")
 
@@ -189,3 +206,4 @@ SELECT occurred_on, area_id, CAST(count(*) AS BIGINT) AS incidents FROM facts GR
 STREAM_ANSWER_LOCATION_REQUESTS_SQL = request_plans.TOP_OFFENSES_FOR_REQUESTS_SQL
 STREAM_ANSWER_SEARCH_REQUESTS_SQL = search.ANSWER_SEARCH_REQUESTS_SQL
 STREAM_CURRENT_CONDITIONS_SQL = request_plans.CURRENT_CONDITIONS_SQL
+STREAM_REQUESTS_NEAR_NEW_INCIDENTS_SQL = nearby.MATCH_NEWS_SQL

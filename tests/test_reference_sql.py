@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck
 from crimescope import jobs
-from crimescope.plans import cube, explorer, load, models, prepare, quality, requests, risk, search
+from crimescope.plans import cube, explorer, load, models, nearby, prepare, quality, requests, risk, search
 from crimescope.streaming import jobs as streams
 
 CASES = {
@@ -67,12 +67,16 @@ CASES = {
     "backtest_top_offenses": (jobs.backtest_top_offenses, risk.BACKTEST_TOP_OFFENSES_SQL),
     "area_incident_spikes": (jobs.area_incident_spikes, risk.AREA_INCIDENT_SPIKES_SQL),
     "incident_rate_by_hourly_weather": (jobs.incident_rate_by_hourly_weather, risk.INCIDENT_RATE_BY_HOURLY_WEATHER_SQL),
+    "weather_as_of_incidents": (jobs.weather_as_of_incidents, risk.WEATHER_AS_OF_INCIDENTS_SQL),
+    "nearest_incidents_for_requests": (jobs.nearest_incidents_for_requests, nearby.NEAREST_INCIDENTS_FOR_REQUESTS_SQL),
     "stream_prepare_incidents": (jobs.stream_prepare_incidents, streams.STREAM_PREPARE_INCIDENTS_SQL),
     "stream_daily_weather": (jobs.stream_daily_weather, streams.STREAM_DAILY_WEATHER_SQL),
     "stream_daily_area_counts": (jobs.stream_daily_area_counts, streams.STREAM_DAILY_AREA_COUNTS_SQL),
     "stream_answer_location_requests": (jobs.stream_answer_location_requests,
                                         streams.STREAM_ANSWER_LOCATION_REQUESTS_SQL),
     "stream_answer_search_requests": (jobs.stream_answer_search_requests, streams.STREAM_ANSWER_SEARCH_REQUESTS_SQL),
+    "stream_requests_near_new_incidents": (jobs.stream_requests_near_new_incidents,
+                                           streams.STREAM_REQUESTS_NEAR_NEW_INCIDENTS_SQL),
     "stream_current_conditions": (jobs.stream_current_conditions, streams.STREAM_CURRENT_CONDITIONS_SQL),
 }
 

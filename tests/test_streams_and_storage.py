@@ -105,8 +105,8 @@ def test_range_load_resumes_after_a_partial_range(spark):
     small = [(1, 1, 5000), (2, 5001, 9999), (3, 10000, None)]
     incidents.filter("incident_id <= 7000").withColumn("range_no", F.lit(2)).filter("incident_id > 5000") \
         .limit(100).write.mode("overwrite").partitionBy("range_no").parquet(target)
-    first = {r.range_no: r.rows_loaded for r in load.load_incidents_in_ranges(spark, incidents, target, small).collect()}
-    second = {r.range_no: r.rows_loaded for r in load.load_incidents_in_ranges(spark, incidents, target, small).collect()}
+    first = {r.range_no: r.rows_loaded for r in load.load_incidents_in_ranges(spark, lambda: incidents, target, small).collect()}
+    second = {r.range_no: r.rows_loaded for r in load.load_incidents_in_ranges(spark, lambda: incidents, target, small).collect()}
     n = incidents.count()
     assert first == second == {1: 5000, 2: 4999, 3: n - 9999}
     loaded = spark.read.parquet(target)
