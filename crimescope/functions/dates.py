@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 LOCAL_ZONE = "America/Los_Angeles"
 
 SLASH_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+US_DATE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -25,9 +26,9 @@ def parse_date(text: Column | str) -> Column:
 
 
 def parse_us_date(text: Column | str) -> Column:
-    """``MM/dd/yyyy`` text -> date, NULL when unreadable."""
+    """Text written exactly ``MM/dd/yyyy`` -> date, NULL when unreadable."""
     t = _c(text)
-    return F.when(t.rlike(SLASH_DATE), F.try_to_date(t, "M/d/yyyy"))
+    return F.when(t.rlike(US_DATE), F.try_to_date(t, "MM/dd/yyyy"))
 
 
 def to_local_time(text: Column | str, zone: str = LOCAL_ZONE) -> Column:

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from crimescope.plans import approx, explorer, load, models, nearby, prepare, quality, refresh, risk, search
 from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
-from crimescope.plans.warehouse import Warehouse, warehouse_from_lines, warehouse_from_raw
-from crimescope.schemas import DAILY_WEATHER
+from crimescope.plans.warehouse import DATABASE, Warehouse, open_warehouse, warehouse_from_raw
+from crimescope.schemas import DAILY_WEATHER, WAREHOUSE_TABLES
 from crimescope.session import checkpoint_root, output_root, run_folder
 from crimescope.sources.files import csv_sink, keyed_json_scan, keyed_json_sink
 from crimescope.sources.progress import path_exists, resume_folder
@@ -132,9 +132,11 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def list_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Columns of the five warehouse tables in stored order, as built from no lines of the exports."""
-    wh = warehouse_from_lines(_raw(spark, data_dir).limit(0), _weather(spark, data_dir).limit(0))
-    return explorer.list_columns_frame(spark, wh.stored_tables())
+    """Columns of the five warehouse tables as they are stored; builds the warehouse if there is none yet."""
+    root = _path(spark, "warehouse")
+    if not all(path_exists(spark, f"{root}/{DATABASE}/{table}/_SUCCESS") for table in WAREHOUSE_TABLES):
+        build_warehouse(spark, data_dir)
+    return explorer.list_columns_frame(spark, open_warehouse(spark, f"{root}/{DATABASE}").tables())
 
 
 def dimension_label_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,24 +311,26 @@ def daily_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- explorer ----------------------------------------------------------------------------------
 
+def _explore_incidents(spark: SparkSession, data_dir: str, *request, **options) -> DataFrame:
+    raw = _raw(spark, data_dir)
+    return explorer.explore(warehouse_from_raw(spark, data_dir).tables(), "incidents", *request, **options,
+                            facts=prepare.incident_facts(raw, keep_report_id=True))
+
+
 def explore_incidents_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explorer search form: incidents whose address contains 'oak', first fifty by id."""
-    wh = warehouse_from_raw(spark, data_dir)
-    return explorer.explore(wh.tables(), "incidents", EXPLORE_COLUMN, EXPLORE_KEYWORD, [("incident_id", True)])
+    return _explore_incidents(spark, data_dir, EXPLORE_COLUMN, EXPLORE_KEYWORD, [("incident_id", True)])
 
 
 def explore_grouped_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explorer group form: a representative incident and a count per offense."""
-    wh = warehouse_from_raw(spark, data_dir)
-    return explorer.explore(wh.tables(), "incidents", group="offense_id",
-                            order=[("cnt", False), ("offense_id", True)])
+    return _explore_incidents(spark, data_dir, group="offense_id", order=[("cnt", False), ("offense_id", True)])
 
 
 def explore_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explorer on a table chosen at run time: incidents on streets ('st'), grouped by area."""
-    wh = warehouse_from_raw(spark, data_dir)
-    return explorer.explore(wh.tables(), "incidents", "address", " st", group="area_id",
-                            order=[("cnt", False), ("area_id", True)])
+    return _explore_incidents(spark, data_dir, "address", " st", group="area_id",
+                              order=[("cnt", False), ("area_id", True)])
 
 
 # --- requests ----------------------------------------------------------------------------------

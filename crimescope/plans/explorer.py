@@ -8,22 +8,21 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crimescope.functions import format_date
 from crimescope.operators.aggregates import group_with_sample
+from crimescope.operators.joins import is_small
 from crimescope.operators.relational import filter_keyword
-from crimescope.plans.prepare import INCIDENTS_SQL
+from crimescope.plans.prepare import INCIDENT_COLUMNS, INCIDENT_ORDER, INCIDENTS_SQL, number_incidents
 from crimescope.schemas import PRIMARY_KEYS, WAREHOUSE_TABLES
+from crimescope.session import checkpoint_root
 
 PAGE_ROWS = 50
-
-
-def _check_column(df: DataFrame, column: str, table: str) -> None:
-    if column not in df.columns:
-        raise ValueError(f"unknown column {column!r} in table {table!r}")
+# Groups beyond this many take their sample rows from the numbered table.
+NUMBERED_GROUPS = 1_000
 
 
 def _render_dates(df: DataFrame) -> DataFrame:
@@ -31,36 +30,66 @@ def _render_dates(df: DataFrame) -> DataFrame:
     return df.withColumns({name: format_date(name) for name in dates}) if dates else df
 
 
+def _sorted_by(order: Sequence[tuple[str, bool]]) -> list[Column]:
+    return [F.col(name).asc_nulls_first() if ascending else F.col(name).desc_nulls_last() for name, ascending in order]
+
+
+def _page_of_facts(facts: DataFrame, column: str | None, keyword: str | None, order: Sequence[tuple[str, bool]],
+                   group: str | None, page_rows: int) -> DataFrame | None:
+    """The rows that a page of incidents shows, numbered after they are found; None for very many groups."""
+    checkpoint_root(facts.sparkSession)
+    matching = facts if keyword is None else filter_keyword(facts, column, keyword)
+    if group is None:
+        by_id = [(entry, ascending) for name, ascending in order
+                 for entry in (INCIDENT_ORDER if name == "incident_id" else [name])]
+        return number_incidents(facts, matching.orderBy(*_sorted_by(by_id)).limit(page_rows))
+    groups = matching.groupBy(F.col(group).alias("_group")).agg(
+        F.min("occurred_on").alias("_first"), F.count(F.lit(1)).alias("cnt")).checkpoint()
+    if not is_small(groups, NUMBERED_GROUPS):
+        return None
+    # A group's first incident is among those of its first day.
+    first = Window.partitionBy("_group").orderBy(*_sorted_by([(name, True) for name in INCIDENT_ORDER]))
+    samples = (matching.join(F.broadcast(groups), F.col(group).eqNullSafe(F.col("_group")) & (F.col("occurred_on") == F.col("_first")))
+               .withColumn("_at", F.row_number().over(first)).filter("_at = 1"))
+    return number_incidents(facts, samples)
+
+
 def explore(tables: Mapping[str, DataFrame], table: str, column: str | None = None, keyword: str | None = None,
             order: Sequence[tuple[str, bool]] | None = None, group: str | None = None,
-            page_rows: int = PAGE_ROWS) -> DataFrame:
+            page_rows: int = PAGE_ROWS, facts: DataFrame | None = None) -> DataFrame:
     """Filter by keyword, then group, then sort.
 
     ``order`` is a list of ``(column, ascending)``.  Ungrouped output is the first ``page_rows``
     rows in that order (primary key by default).  Grouped output has one representative row per
     value (the row with the lowest primary key) plus ``cnt``, is sortable by ``cnt`` and is not cut.
     Dates are rendered as ``yyyy-MM-dd``.
+
+    ``facts`` are the incidents with their report ids, if they aren't numbered yet.  A page is then found
+    among them first, and only its rows get their ids, so that no request sorts all incidents.
     """
     if table not in tables:
         raise ValueError(f"unknown table {table!r}")
-    df = tables[table]
+    late = facts is not None and table == "incidents" and "incident_id" not in (group, keyword and column)
+    columns = INCIDENT_COLUMNS if late else tables[table].columns
     key = PRIMARY_KEYS[table]
+    if keyword is not None and column is None:
+        raise ValueError("a keyword needs a column")
+    for name in [column if keyword is not None else None, group, *[name for name, _ in order or ()]]:
+        if name is not None and name not in columns and (name != "cnt" or group is None):
+            raise ValueError(f"unknown column {name!r} in table {table!r}")
+    if group is not None:
+        order = order or [("cnt", False), (group, True)]
+    else:
+        order = order or [(key, True)]
+    page = _page_of_facts(facts, column, keyword, order, group, page_rows) if late else None
+    if page is not None:
+        return _render_dates(page.select(*INCIDENT_COLUMNS, *["cnt"] * (group is not None)).orderBy(*_sorted_by(order)))
+    df = tables[table]
     if keyword is not None:
-        if column is None:
-            raise ValueError("a keyword needs a column")
-        _check_column(df, column, table)
         df = filter_keyword(df, column, keyword)
     if group is not None:
-        _check_column(df, group, table)
-        df = group_with_sample(df, [group], key)
-    for name, _ in order or ():
-        if name != "cnt" or group is None:
-            _check_column(df, name, table)
-    if group is not None:
-        sort = [F.col(n).asc_nulls_first() if asc else F.col(n).desc_nulls_last() for n, asc in order or ()]
-        return _render_dates(df.orderBy(*(sort or [F.col("cnt").desc(), F.col(group).asc_nulls_first()])))
-    sort = [F.col(n).asc_nulls_first() if asc else F.col(n).desc_nulls_last() for n, asc in order or ((key, True),)]
-    return _render_dates(df.orderBy(*sort).limit(page_rows))
+        return _render_dates(group_with_sample(df, [group], key).orderBy(*_sorted_by(order)))
+    return _render_dates(df.orderBy(*_sorted_by(order)).limit(page_rows))
 
 
 def list_columns(tables: Mapping[str, DataFrame], table: str | None = None) -> list[tuple[str, int, str]]:

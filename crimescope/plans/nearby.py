@@ -12,7 +12,7 @@ from math import comb, sqrt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crimescope.functions import parse_date, parse_decimal, parse_point
+from crimescope.functions import parse_date, parse_decimal, parse_point, parse_us_date
 from crimescope.functions.dates import LOCAL_ZONE
 from crimescope.functions.sphere import EARTH_RADIUS_M, distance_m, is_place, space_cells, space_point
 from crimescope.plans.prepare import PREPARED_FACTS_SQL, kept_line
@@ -204,7 +204,7 @@ def reported_incidents(raw: DataFrame) -> DataFrame:
     point = parse_point("location")
     lines = raw.select(
         "report_id", parse_date("date_occurred").alias("occurred_on"), F.col("crime_code").alias("offense_id"),
-        F.when(F.col("date_reported").rlike("^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date("date_reported", "MM/dd/yyyy")).alias("day"),
+        parse_us_date("date_reported").alias("day"),
         point["lat"].alias("lat"), point["lon"].alias("lon"))
     return (lines.filter(kept_line() & is_place("lat", "lon") & F.col("day").isNotNull())
             .withColumns(space_point("lat", "lon"))

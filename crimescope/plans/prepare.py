@@ -7,7 +7,7 @@ daily_weather <- the dominant hourly condition of each local day.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crimescope.functions import parse_date, parse_point, primary_condition, time_bucket, to_local_time
@@ -16,6 +16,7 @@ from crimescope.operators.aggregates import bounding_boxes, concat_by, first_by_
 from crimescope.operators.joins import checked_broadcast
 from crimescope.operators.sets import add_sentinel
 from crimescope.operators.windows import sequential_id, sort_partitions
+from crimescope.session import checkpoint_root
 
 # Weapon code given to lines that name no weapon, and its dimension label.
 NO_WEAPON_ID, NO_WEAPON_LABEL = 100, "None"
@@ -62,18 +63,42 @@ def incident_facts(raw: DataFrame, keep_report_id: bool = False) -> DataFrame:
     return raw.select(*cols).filter(kept_line())
 
 
-def prepare_incidents(raw: DataFrame) -> DataFrame:
-    """The incident fact table with gap-free ids 1..N.
+# Incident ids follow these columns, ascending with NULL first.
+INCIDENT_ORDER = ["occurred_on", "report_id", *FACT_COLUMNS[1:]]
 
-    Ids follow occurred_on, then report_id, then the other output columns ascending, NULL first.
-    """
+
+def prepare_incidents(raw: DataFrame) -> DataFrame:
+    """The incident fact table with gap-free ids 1..N in ``INCIDENT_ORDER``."""
     facts = incident_facts(raw, keep_report_id=True)
-    order = [F.col("occurred_on").asc_nulls_first(), F.col("report_id").asc_nulls_first()] + [
-        F.col(c).asc_nulls_first() for c in FACT_COLUMNS[1:]]
+    order = [F.col(c).asc_nulls_first() for c in INCIDENT_ORDER]
     numbered = sequential_id(facts, order, id_col="incident_id", partitions=sort_partitions(raw))
     return numbered.select(*INCIDENT_COLUMNS)
 
 
+def number_incidents(facts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Some of the facts, with the ids that ``prepare_incidents`` gives them, found without sorting all facts.
+
+    An id is one more than the number of facts before it.  One pass counts the facts of each day, and on
+    the days of the chosen rows those that come before each of them.  ``facts`` have their report_id, and
+    ``chosen`` are a page of rows of theirs: they are compared with every fact of their day.
+    """
+    checkpoint_root(facts.sparkSession)
+    row = F.struct(*INCIDENT_ORDER)
+    page = Window.orderBy(*[F.col(c).asc_nulls_first() for c in INCIDENT_ORDER])
+    chosen = chosen.withColumn("_no", F.dense_rank().over(page)).withColumn("_row", row)
+    # Facts that are alike have ids in a row.
+    chosen = chosen.withColumn("_place", F.row_number().over(Window.partitionBy("_no").orderBy("_no"))).checkpoint()
+    keys = F.broadcast(chosen.filter("_place = 1").select("occurred_on", "_no", "_row"))
+    counts = (facts.join(keys, "occurred_on", "left").groupBy("occurred_on", "_no")
+              .agg(F.count(F.lit(1)).alias("_n"), F.count_if(row < F.col("_row")).alias("_before")).checkpoint())
+    earlier = Window.orderBy("occurred_on").rowsBetween(Window.unboundedPreceding, -1)  # over one row a day
+    days = counts.groupBy("occurred_on").agg(F.max("_n").alias("_n")).select(
+        "occurred_on", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_earlier"))
+    ids = counts.filter("_no IS NOT NULL").join(days, "occurred_on").select("_no", (F.col("_earlier") + F.col("_before")).alias("_id"))
+    return chosen.join(F.broadcast(ids), "_no").withColumn("incident_id", F.col("_id") + F.col("_place")).drop(
+        "_no", "_row", "_place", "_id")
+
+
 def quarantine_incident_reports(raw: DataFrame) -> DataFrame:
     """Raw lines that preparation rejects, with the first failing rule: bad_date or bad_location."""
     return (parse_report_lines(raw).filter(F.col("_reason").isNotNull())

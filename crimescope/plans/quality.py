@@ -239,7 +239,7 @@ _RAW_COLUMNS = ["report_id", "date_reported", "date_occurred", "time_occurred",
 MERGE_REPORT_REVISIONS_SQL = """
 SELECT * EXCLUDE (rn) FROM (
   SELECT *, row_number() OVER (PARTITION BY report_id ORDER BY
-           CASE WHEN regexp_full_match(date_reported, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+           CASE WHEN regexp_full_match(date_reported, '[0-9]{2}/[0-9]{2}/[0-9]{4}')
                 THEN CAST(try_strptime(date_reported, '%m/%d/%Y') AS DATE) END DESC NULLS LAST, """ + ", ".join(
     f"{c} DESC NULLS LAST" for c in _RAW_COLUMNS) + """) AS rn,
          CAST(count(*) OVER (PARTITION BY report_id) AS BIGINT) AS versions

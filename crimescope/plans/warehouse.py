@@ -125,6 +125,9 @@ class _TableView(Mapping):
             raise KeyError(name)
         return getattr(self._wh, name)
 
+    def __contains__(self, name: object) -> bool:
+        return name in WAREHOUSE_TABLES  # without building the table
+
     def __iter__(self) -> Iterator[str]:
         return iter(WAREHOUSE_TABLES)
 

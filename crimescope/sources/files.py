@@ -13,9 +13,14 @@ from pyspark.sql import types as T
 CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
-def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """A headed CSV; every column is text unless a schema is given."""
-    reader = spark.read.options(**CSV_TEXT, multiLine=True)
+def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
+             line_breaks: bool = True) -> DataFrame:
+    """A headed CSV; every column is text unless a schema is given.
+
+    Texts with line breaks in them tie each file to one task.  Without ``line_breaks`` a large file is split
+    and read by many tasks.
+    """
+    reader = spark.read.options(**CSV_TEXT, multiLine=line_breaks)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

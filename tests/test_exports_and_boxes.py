@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from crimescope import jobs
 from crimescope.operators.joins import join_points_to_areas
-from crimescope.plans import prepare, quality, refresh
+from crimescope.plans import explorer, prepare, quality, refresh
 from crimescope.schemas import RAW_TABLES, WAREHOUSE_TABLES
 from crimescope.sources.files import csv_scan, csv_sink, keyed_json_scan, keyed_json_sink
 
@@ -69,13 +70,43 @@ def test_weather_order_across_the_autumn_clock_change(spark):
     assert prepare.daily_condition_sequence(observed).first()["conditions"] == "Rain, Clear"
 
 
-def test_columns_are_listed_in_stored_order(spark, monkeypatch):
+def test_columns_are_listed_as_stored(spark, monkeypatch):
+    folder = data_dir("sf0.001")
     expected = [(name, i + 1, column) for name, schema in WAREHOUSE_TABLES.items() for i, column in enumerate(schema.names)]
-    assert rows_of(jobs.list_columns(spark, data_dir("sf0.001")).collect()) == rows_of(expected)
     build = prepare.build_daily_weather
     monkeypatch.setattr(prepare, "build_daily_weather", lambda lines: build(lines).withColumn("source", F.lit("x")))
-    listed = jobs.list_columns(spark, data_dir("sf0.001")).collect()
-    assert rows_of(listed) == rows_of([*expected, ("daily_weather", 3, "source")])
+    jobs.build_warehouse(spark, folder)
+    assert rows_of(jobs.list_columns(spark, folder).collect()) == rows_of([*expected, ("daily_weather", 3, "source")])
+    monkeypatch.undo()
+    jobs.build_warehouse(spark, folder)
+    assert rows_of(jobs.list_columns(spark, folder).collect()) == rows_of(expected)
+
+
+@pytest.mark.parametrize("request_", [
+    {"order": [("incident_id", False)]}, {"order": [("area_id", True), ("incident_id", True)], "page_rows": 7},
+    {"column": "address", "keyword": "oak"}, {"column": "address", "keyword": "no such street"},
+    {"group": "weapon_id"}, {"group": "time_bucket", "column": "offense_id", "keyword": "1", "order": [("time_bucket", False)]},
+    {"group": "address", "order": [("cnt", False), ("address", True)]}, {"column": "incident_id", "keyword": "99"}])
+def test_pages_numbered_late_equal_pages_of_the_numbered_table(spark, request_):
+    raw = jobs._raw(spark, data_dir("odd")).filter("report_id % 5 = 0")
+    raw = raw.union(raw.filter("report_id % 3 = 0")).checkpoint()
+    tables = {"incidents": prepare.prepare_incidents(raw).checkpoint()}
+    late = explorer.explore(tables, "incidents", **request_, facts=prepare.incident_facts(raw, keep_report_id=True))
+    assert late.collect() == explorer.explore(tables, "incidents", **request_).collect()
+
+
+def test_a_page_of_incidents_sorts_only_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(prepare, "sequential_id", None)
+    assert jobs.explore_incidents_search(spark, data_dir("sf0.001")).count() <= explorer.PAGE_ROWS
+
+
+def test_csv_without_line_breaks_is_split(spark, tmp_path):
+    spark.range(20_000).select("id", F.lit("x" * 50).alias("t")).coalesce(1).write.option("header", True).csv(str(tmp_path / "out"))
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    whole, split = (csv_scan(spark, str(tmp_path / "out"), "id int, t string", line_breaks=breaks) for breaks in (True, False))
+    assert (whole.rdd.getNumPartitions(), split.count()) == (1, 20_000) and split.rdd.getNumPartitions() > 3
+    spark.conf.set("spark.sql.files.maxPartitionBytes", default)
 
 
 def test_repeated_old_lines_do_not_count_as_versions(spark):
