@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.plans import approx, explorer, load, models, nearby, prepare, quality, refresh, risk, search
+from crimescope.plans import approx, explorer, load, models, nearby, prepare, quality, refresh, risk, scan, search
 from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
 from crimescope.plans.warehouse import DATABASE, Warehouse, open_warehouse, warehouse_from_raw
@@ -488,6 +488,16 @@ def nearest_incidents_for_requests(spark: SparkSession, data_dir: str) -> DataFr
     return nearby.nearest_incidents_for_requests(_location_requests(spark, data_dir), _raw(spark, data_dir))
 
 
+def area_scan_statistic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per offense, the box with most incidents in the last four weeks beyond what earlier ones foretell."""
+    return scan.area_scan_statistic(prepare.incident_facts(_raw(spark, data_dir)))
+
+
+def incident_bursts_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses at which incidents followed one another within less than a week, and when."""
+    return scan.incident_bursts_by_address(prepare.incident_facts(_raw(spark, data_dir)))
+
+
 def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offense, whether incidents follow one another nearby within a week more often than by chance."""
     return nearby.near_repeat_incidents(_raw(spark, data_dir))
