@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import math
 import string
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from crimescope.llm import components, cover_tree, exact_copies, ngram_join
@@ -34,9 +37,8 @@ def test_equal_texts_share_the_largest_id(docs, no_docs, tmp_path):
         groups.setdefault((text or "").translate(LOWER), []).append(i)
     expected = sorted((i or 0, max((j for j in ids if j is not None), default=None) or 0, len(ids))
                       for ids in groups.values() for i in ids)
-    index = exact_copies.build_index(docs, str(tmp_path / "index"), bucket_entries=2)
-    assert index.select("bucket").distinct().count() > 4
-    got = exact_copies.group_copies(docs, index).collect()
+    got = exact_copies.group_copies(docs, str(tmp_path / "index"), bucket_entries=2).collect()
+    assert len(list((tmp_path / "index" / "buckets").glob("bucket=*"))) > 4
     assert sorted((row["doc_id"] or 0, row["keep_id"] or 0, row["group_size"]) for row in got) == expected
     stay = exact_copies.drop_copies(docs, str(tmp_path / "drop"))
     assert stay.columns == docs.columns
@@ -44,12 +46,27 @@ def test_equal_texts_share_the_largest_id(docs, no_docs, tmp_path):
     assert exact_copies.drop_copies(no_docs, str(tmp_path / "none")).count() == 0
 
 
-def test_directory_covers_every_slot_and_splits_the_overfull():
-    sizes = {0: 5, 1: 5, 7: 100, 12: 1}
-    buckets = exact_copies.split_buckets(sizes, capacity=9, bits=4)
-    assert sorted(slot for _, first, last in buckets for slot in range(first, last + 1)) == list(range(16))
-    for _, first, last in buckets:
-        assert first == last or sum(sizes.get(slot, 0) for slot in range(first, last + 1)) <= 9
+def test_directory_doubles_until_no_bucket_is_overfull(spark):
+    # Keys by their leading four bits: slot 7 is crowded, the upper half nearly empty.
+    keys = [7 << 60 | i << 55 for i in range(20)] + [1 << 60, 2 << 60, -1]
+    frame = spark.createDataFrame([(key,) for key in keys], "key long")
+    for capacity in (30, 10, 3):
+        slots = {row["slot"]: row["bucket"] for row in exact_copies.grow_directory(frame, capacity).collect()}
+        depth = len(slots).bit_length() - 1
+        assert sorted(slots) == list(range(2**depth))
+        sizes = Counter(slots[(key % 2**64) >> (64 - depth)] if depth else 0 for key in keys)
+        assert max(sizes.values()) <= capacity
+        assert (len(slots), len(set(slots.values()))) == {30: (1, 1), 10: (64, 7), 3: (256, 16)}[capacity]
+
+
+def test_texts_that_share_a_key_are_told_apart_by_their_bytes():
+    rows = [(0, 5, b"a", 1, 1), (0, 5, b"b", 2, 1), (0, 5, b"a", 9, 2), (0, 6, b"a", None, 1), (1, 6, b"c", 4, 1), (1, 6, b"c", None, 3)]
+    names = ["bucket", "key", "text", "last_id", "copies"]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in part]) for part in (rows[:2], rows[2:5], rows[5:])]
+    got = [(row["bucket"], row["key"], row["digest"], row["keep_id"], row["group_size"])
+           for batch in exact_copies.chain_texts(iter(batches)) for row in batch.to_pylist()]
+    assert got == [(bucket, key, hashlib.sha256(text).digest(), last, size) for bucket, key, text, last, size in [
+        (0, 5, b"a", 9, 3), (0, 5, b"b", 2, 1), (0, 6, b"a", None, 1), (1, 6, b"c", 4, 4)]]
 
 
 def test_similar_texts_equal_brute_force(docs, no_docs):
