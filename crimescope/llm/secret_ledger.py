@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crimescope.llm.tables import free_name, read_table
-from crimescope.session import run_folder
+from crimescope.session import output_root
 
 
 class Rule(NamedTuple):
@@ -34,6 +34,8 @@ RULES = (
     Rule("hex", 1, r"[0-9a-f]{24,}"),
 )
 SPAN = "struct<start:int,place:int,end:int,kind:string,version:int>"
+PART = 4096  # characters; texts are cut into such parts before secrets are taken out
+MATCHES = "array<struct<place:int,turn:int,gap:int,size:int,value:int>>"
 LEDGER = f"blob string, rules array<string>, spans array<{SPAN}>"
 
 
@@ -41,27 +43,33 @@ def _name(rule: Rule) -> str:
     return f"{rule.kind}@{rule.version}"
 
 
-def _spans(text: Column, rule: Rule, place: int) -> Column:
-    """Leftmost non-overlapping matches as spans in characters; end is exclusive.
-
-    The texts between matches and the matches themselves, in turn, add up to the positions.
-    """
-    pattern = F.lit(rule.pattern)
+def _matches(text: Column, rule: Rule, place: int) -> Column:
+    """Leftmost non-overlapping matches in turn, each with the lengths of the gap before it, of itself and of its value."""
     steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"),
-                         F.regexp_extract_all(text, pattern, F.lit(0)).alias("match"),
-                         F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"))
-    none = F.array().cast(f"array<{SPAN}>")
+                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)).alias("match"),
+                         F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"))
+    lengths = F.transform(steps, lambda item, turn: F.struct(
+        F.lit(place).alias("place"), turn.alias("turn"), F.length(item["gap"]).alias("gap"),
+        F.length(item["match"]).alias("size"), F.length(item["value"]).alias("value")))
+    return F.when(text.rlike(rule.pattern), lengths).otherwise(F.array().cast(MATCHES))
 
-    def step(state: Column, item: Column) -> Column:
-        start = state["at"] + F.length(item["gap"])
-        end = start + F.coalesce(F.length(item["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(place).alias("place"), end.alias("end"),
-                        F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"))
-        kept = F.when(F.length(item["value"]) >= rule.least, F.array(span)).otherwise(none)
-        return F.struct(end.alias("at"), F.concat(state["spans"], kept).alias("spans"))
 
-    found = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda state: state["spans"])
-    return F.when(text.rlike(rule.pattern), found).otherwise(none)
+def _locate(matches: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
+    """Spans of each blob, from `matches` (blob, rules, matches); end is exclusive, in characters.
+
+    Positions are running sums over the matches of one text, whose number doesn't matter to any other.
+    A blob that several rows hold is counted once.
+    """
+    rows = matches.select("blob", "rules", F.explode_outer("matches").alias("m")).repartition("blob").distinct()
+    end = F.sum(F.col("m.gap") + F.coalesce("m.size", F.lit(0))).over(
+        Window.partitionBy("blob", "m.place").orderBy("m.turn")).cast("int")
+    named = F.array(*[F.struct(F.lit(rule.kind).alias("kind"), F.lit(rule.version).alias("version"), F.lit(rule.least).alias("least"))
+                      for rule in rules])
+    placed = rows.withColumn("end", end).withColumn("rule", F.get(named, F.col("m.place")))
+    span = F.struct((F.col("end") - F.col("m.size")).alias("start"), F.col("m.place").alias("place"), "end",
+                    F.col("rule.kind").alias("kind"), F.col("rule.version").alias("version"))
+    kept = F.when(F.col("m.value") >= F.col("rule.least"), span)
+    return placed.groupBy("blob", "rules").agg(F.sort_array(F.collect_list(kept)).cast(f"array<{SPAN}>").alias("spans"))
 
 
 def _versions(docs: DataFrame, *columns: str) -> DataFrame:
@@ -85,9 +93,9 @@ def scan_versions(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
                       F.array_except(names, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules"))
               .filter(F.size("rules") > 0))
     texts = versions.join(unseen, (F.col("blob") == F.col("unseen_blob")) & F.col("doc_id").eqNullSafe(F.col("holder")))
-    found = [F.when(F.array_contains("rules", _name(rule)), _spans(F.col("version"), rule, place))
-             .otherwise(F.array().cast(f"array<{SPAN}>")) for place, rule in enumerate(rules)]
-    texts.select("blob", "rules", F.concat(*found).alias("spans")).write.mode("append").parquet(ledger)
+    found = [F.when(F.array_contains("rules", _name(rule)), _matches(F.col("version"), rule, place))
+             .otherwise(F.array().cast(MATCHES)) for place, rule in enumerate(rules)]
+    _locate(texts.select("blob", "rules", F.concat(*found).alias("matches")), rules).write.mode("append").parquet(ledger)
     return (spark.read.schema(LEDGER).parquet(ledger).filter(F.size("spans") > 0)
             .select("blob", F.explode("spans").alias("span"))
             .filter(F.concat_ws("@", "span.kind", "span.version").isin([_name(rule) for rule in rules]))
@@ -110,32 +118,47 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
     Spans that overlap are replaced once.  Texts without secrets stay as they are, null ones included.
     A column n_chars, if there, follows the text.
     """
-    def step(state: Column, span: Column) -> Column:
-        before = F.substring(F.col("text"), state["at"] + 1, span["start"] - state["at"])
-        label = F.concat(F.lit("["), span["kind"], F.lit("]"))
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.when(
-            span["start"] >= state["at"], F.concat(state["text"], before, label)).otherwise(state["text"]).alias("text"))
-
-    def finish(state: Column) -> Column:
-        return F.concat(state["text"], F.substring(F.col("text"), state["at"] + 1, F.length("text")))
-
-    blob, spans = free_name(docs, "blob"), free_name(docs, "spans")
-    found = scan_versions(docs, ledger, rules).select(F.col("blob").alias(blob), F.col("spans").alias(spans))
-    marked = docs.withColumn(blob, F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")), 256)).join(
-        found, blob, "left")
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
-    clean = marked.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(
-        F.aggregate(spans, start, step, finish)))
+    text = F.col("text").cast("string")
+    blob, cuts, parts = free_name(docs, "blob"), free_name(docs, "cuts"), free_name(docs, "parts")
+
+    def between(start: Column, end: Column) -> Column:
+        """The text from start to end, taken from the parts that hold it."""
+        first = F.floor(start / PART).cast("int")
+        held = F.slice(F.col(parts), first + 1, F.floor(end / PART).cast("int") - first + 1)
+        return F.substring(F.array_join(held, ""), start - first * PART + 1, end - start)
+
+    # Where the text left of each span was last cut: the farthest end of the spans before it.
+    before = Window.partitionBy("blob").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = (scan_versions(docs, ledger, rules).select("blob", F.explode("spans").alias("span"))
+             .withColumn("after", F.coalesce(F.max("span.end").over(before), F.lit(0))))
+    found = spans.groupBy(F.col("blob").alias(blob)).agg(F.struct(
+        F.sort_array(F.collect_list(F.struct("span.start", "span.place", "after", "span.kind"))).alias("spans"),
+        F.max("span.end").alias("last")).alias(cuts))
+    marked = (docs.withColumn(blob, F.sha2(F.coalesce(text, F.lit("")), 256)).join(found, blob, "left")
+              .withColumn(parts, F.when(F.col(cuts).isNotNull(), F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PART}}}"), F.lit(0)))))
+    pieces = F.transform(F.col(cuts)["spans"], lambda span: F.when(
+        span["start"] >= span["after"],
+        F.concat(between(span["after"], span["start"]), F.lit("["), span["kind"], F.lit("]"))).otherwise(""))
+    clean = marked.withColumn("text", F.when(F.col(cuts).isNull(), F.col("text")).otherwise(
+        F.concat(F.array_join(pieces, ""), between(F.col(cuts)["last"], F.length(text)))))
     if "n_chars" in docs.columns:
         kind = docs.schema["n_chars"].dataType
-        clean = clean.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(
+        clean = clean.withColumn("n_chars", F.when(F.col(cuts).isNull(), F.col("n_chars")).otherwise(
             F.length("text").cast(kind)))
     return clean.select(*docs.columns)
 
 
+def standing_ledger(spark: SparkSession) -> str:
+    """The ledger under the session's output folder, which all runs add to."""
+    return f"{output_root(spark)}/secret-ledger"
+
+
 def scan_corpus_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Secrets in every document: counts by kind, the spans, and their digest."""
-    found = find_secrets(read_table(spark, data_dir, "documents"), run_folder(spark, "secret-ledger"))
+    """Secrets in every document: counts by kind, the spans, and their digest.
+
+    Texts that an earlier run has scanned with the same rules are not scanned again.
+    """
+    found = find_secrets(read_table(spark, data_dir, "documents"), standing_ledger(spark))
     joined = F.concat_ws(",", F.transform(
         "spans", lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])))
     kinds = F.transform("spans", lambda span: span["kind"])

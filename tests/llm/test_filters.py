@@ -77,6 +77,17 @@ def test_secret_spans_and_redaction(docs, no_docs, tmp_path):
     assert secret_ledger.find_secrets(no_docs, str(tmp_path / "none")).count() == 0
 
 
+def test_many_secrets_in_one_long_text(spark, tmp_path):
+    # Made-up keys between words of several scripts; the text spans many parts.
+    text = "".join(f"\U0001f600 wörd{k} token={k:07d}xyz\n" for k in range(60_000))
+    rows = spark.createDataFrame([(1, text, len(text)), (1, text, len(text))], "doc_id long, text string, n_chars int")
+    got = secret_ledger.find_secrets(rows, str(tmp_path / "ledger")).collect()
+    assert [[tuple(span)[:3] for span in row["spans"]] for row in got] == [spans_of(text)] * 2
+    clean = secret_ledger.redact_secrets(rows, str(tmp_path / "ledger")).collect()
+    expected = re.sub(r"token=\w+", "[assign]", text)
+    assert [(row["text"], row["n_chars"]) for row in clean] == [(expected, len(expected))] * 2
+
+
 def test_ledger_scans_each_version_and_rule_once(spark, docs, tmp_path):
     ledger = str(tmp_path / "ledger")
     blobs = docs.select(F.sha2(F.coalesce("text", F.lit("")), 256)).distinct().count()
