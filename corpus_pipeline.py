@@ -34,7 +34,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def black_out_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace secrets in the texts by their kind."""
-    return secret_ledger.redact_secrets(docs, run_folder(spark, "secret-ledger"))
+    return secret_ledger.redact_secrets(docs, secret_ledger.standing_ledger(spark))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
