@@ -12,7 +12,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.plans import approx, explorer, load, models, nearby, prepare, quality, refresh, risk, scan, search
+from crimescope.plans import approx, explorer, load, methods, models, nearby, prepare, quality, refresh, risk, scan, search
 from crimescope.plans import cube as cube_plans
 from crimescope.plans import requests as request_plans
 from crimescope.plans.warehouse import DATABASE, Warehouse, open_warehouse, warehouse_from_raw
@@ -498,6 +498,11 @@ def incident_bursts_by_address(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan.incident_bursts_by_address(prepare.incident_facts(_raw(spark, data_dir)))
 
 
+def method_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Method codes that incidents have together, how often, and how much more often than by chance."""
+    return methods.method_code_sets(_raw(spark, data_dir))
+
+
 def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per offense, whether incidents follow one another nearby within a week more often than by chance."""
     return nearby.near_repeat_incidents(_raw(spark, data_dir))

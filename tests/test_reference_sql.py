@@ -11,7 +11,7 @@ import pytest
 
 from conftest import assert_same_rows, data_dir, duck
 from crimescope import jobs
-from crimescope.plans import cube, explorer, load, models, nearby, prepare, quality, requests, risk, scan, search
+from crimescope.plans import cube, explorer, load, methods, models, nearby, prepare, quality, requests, risk, scan, search
 from crimescope.streaming import jobs as streams
 
 CASES = {
@@ -69,6 +69,7 @@ CASES = {
     "incident_rate_by_hourly_weather": (jobs.incident_rate_by_hourly_weather, risk.INCIDENT_RATE_BY_HOURLY_WEATHER_SQL),
     "weather_as_of_incidents": (jobs.weather_as_of_incidents, risk.WEATHER_AS_OF_INCIDENTS_SQL),
     "nearest_incidents_for_requests": (jobs.nearest_incidents_for_requests, nearby.NEAREST_INCIDENTS_FOR_REQUESTS_SQL),
+    "method_code_sets": (jobs.method_code_sets, methods.METHOD_CODE_SETS_SQL),
     "incident_bursts_by_address": (jobs.incident_bursts_by_address, scan.INCIDENT_BURSTS_BY_ADDRESS_SQL),
     "stream_prepare_incidents": (jobs.stream_prepare_incidents, streams.STREAM_PREPARE_INCIDENTS_SQL),
     "stream_daily_weather": (jobs.stream_daily_weather, streams.STREAM_DAILY_WEATHER_SQL),
