@@ -2,8 +2,9 @@
 
 Texts are sets of five-word shingles.  Documents whose signatures agree in all rows of some band are
 candidates, and band and row counts follow from the wanted recall at the threshold.  Candidates
-joined by bands form clusters, and each cluster's full shingle sets are compared once, in blocks of
-bounded size.  Tasks return the number of links and who is connected, never all pairs.
+joined by bands form clusters.  The full shingle sets of a cluster are compared all together where most
+of it is alike, and band by band where unlike texts have chained, in blocks of bounded size.  Tasks
+return the number of links and who is connected, never all pairs.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from crimescope.session import checkpoint_root
 
 WORDS, SIMILARITY, RECALL, ROWS = 5, 0.8, 0.999, 5
 BLOCK_DOCUMENTS, PACK_DOCUMENTS = 400, 100
+BLOCK_SHINGLES = 2_000_000
 CACHE_WORDS = 500_000
 
 
@@ -108,9 +110,9 @@ def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], similarity: f
 
 def _compare(similarity: float, words: int):
     def compare(group: pa.Table) -> pa.Table:
-        """Links within a block, or between two blocks, of one cluster."""
+        """Links within a block, or between two blocks, of clusters or of bands."""
         shingler = Shingler(words)
-        side = group.column("side").to_numpy()
+        side, place = group.column("side").to_numpy(), group.column("place").to_numpy()
         ids, weights = group.column("rep").to_numpy(), group.column("weight").to_numpy()
         sets = [shingler.read(text.as_py()) for text in group.column("text")]
         left = np.flatnonzero(side == 0)
@@ -119,6 +121,13 @@ def _compare(similarity: float, words: int):
         i, j = left[i], right[j]
         if right is left:
             i, j = i[i < j], j[i < j]
+        if group.column("banded")[0].as_py():
+            # Texts may meet in several bands; the first that they share counts the link.
+            i, j = i[place[i] == place[j]], j[place[i] == place[j]]
+            bands = np.array(group.column("bands").to_pylist())
+            first = (bands[i] == bands[j]).argmax(axis=1)
+            counts = bands[i, first] == place[i]
+            i, j = i[counts], j[counts]
         links = np.bincount(i, weights[j], len(ids)) + np.bincount(j, weights[i], len(ids))
         found = np.flatnonzero(links)
         label = local_labels(len(ids), i, j)
@@ -126,6 +135,41 @@ def _compare(similarity: float, words: int):
     return compare
 
 
+def deal_candidates(reps: DataFrame) -> DataFrame:
+    """Which texts (rep, shingles, bands) are compared together.
+
+    Returns rep, banded, alone, place, pack, blocks and block.  A place is a cluster of texts that bands join, or one
+    band of it (`banded`) if dealing out the cluster's bands sends fewer texts to tasks than comparing each
+    text with all others: so texts that only chain cost in proportion to the bands they share.  Places with
+    many documents or shingles are dealt into blocks, of which every two meet; small ones share a `pack` (`alone`).
+    """
+    members = reps.select("rep", "shingles", F.explode("bands").alias("band")).distinct().checkpoint()
+    size = [F.count(F.lit(1)).alias("n"), F.sum("shingles").alias("shingles")]
+    blocks = F.ceil(F.greatest(F.col("n") / BLOCK_DOCUMENTS, F.col("shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    bands = members.groupBy("band").agg(F.min("rep").alias("first"), *size).filter("n > 1").select("*", blocks).checkpoint()
+    clusters = components(members.join(bands.select("band", "first"), "band").select(
+        F.col("rep").alias("a"), F.col("first").alias("b")).distinct()).withColumnRenamed("node", "rep")
+
+    shared = bands.join(clusters.withColumnRenamed("rep", "first"), "first")
+    sent = shared.groupBy("component").agg(F.sum(F.col("n") * F.col("blocks")).alias("sent"))
+    sizes = (clusters.join(reps.select("rep", "shingles"), "rep").groupBy("component").agg(*size).select("*", blocks)
+             .join(sent, "component").withColumn("banded", F.col("n") * F.col("blocks") > F.col("sent")).checkpoint())
+    columns = ["banded", "place", "n", "shingles", "blocks"]
+    places = sizes.filter("NOT banded").withColumnRenamed("component", "place").select(columns).union(
+        shared.join(sizes.filter("banded").select("component", "banded"), "component")
+        .withColumnRenamed("band", "place").select(columns))
+    places = places.withColumn("alone", (F.col("n") <= PACK_DOCUMENTS) & (F.col("blocks") == 1)).checkpoint()
+
+    small = places.filter("alone").agg(F.sum("n"), F.sum("shingles")).first()
+    packs = max(1, math.ceil((small[0] or 0) / PACK_DOCUMENTS), math.ceil((small[1] or 0) / BLOCK_SHINGLES))
+    held = clusters.select("rep", F.lit(False).alias("banded"), F.col("component").alias("place")).union(
+        members.select("rep", F.lit(True), "band"))
+    return held.join(places, ["banded", "place"]).select(
+        "rep", "banded", "alone", "place", "blocks",
+        F.when(F.col("alone"), F.pmod(F.xxhash64("place"), F.lit(packs))).otherwise(F.col("place")).alias("pack"),
+        F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int").alias("block"))
+
+
 def join_similar(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY, recall: float = RECALL,
                  rows: int = ROWS) -> DataFrame:
     """Link documents whose n-gram sets have a Jaccard similarity of at least `similarity`.
@@ -139,29 +183,17 @@ def join_similar(docs: DataFrame, words: int = WORDS, similarity: float = SIMILA
     signed = sign_documents(docs, words, bands_for(similarity, recall, rows), rows).checkpoint()
     full = signed.filter("shingles > 0 AND doc_id IS NOT NULL")
     classes = full.groupBy("digest").agg(F.min("doc_id").alias("rep"), F.count(F.lit(1)).alias("weight")).checkpoint()
-    members = (full.join(classes, (full["digest"] == classes["digest"]) & (full["doc_id"] == classes["rep"]))
-               .select("rep", F.explode("bands").alias("band")).distinct().checkpoint())
-    firsts = members.groupBy("band").agg(F.min("rep").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    clusters = components(members.join(firsts, "band").select(F.col("rep").alias("a"), F.col("first").alias("b")).distinct())
-
-    # Small clusters share a task; large ones are dealt into blocks, and every two blocks meet.
-    sizes = clusters.groupBy("component").count().checkpoint()
-    small = sizes.filter(F.col("count") <= PACK_DOCUMENTS).agg(F.sum("count")).first()[0] or 0
-    packs = max(1, math.ceil(small / PACK_DOCUMENTS))
-    blocks = F.ceil(F.col("count") / BLOCK_DOCUMENTS).cast("int")
-    alone = F.col("count") <= PACK_DOCUMENTS
-    placed = clusters.join(sizes, "component").select(
-        F.col("node").alias("rep"),
-        F.when(alone, -1 - F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.col("component")).alias("cluster"),
-        F.when(alone, 1).otherwise(blocks).alias("blocks"),
-        F.when(alone, 0).otherwise(F.pmod(F.xxhash64("node"), blocks)).cast("int").alias("block"))
+    reps = (full.join(classes, (full["digest"] == classes["digest"]) & (full["doc_id"] == classes["rep"]))
+            .select("rep", "weight", "shingles", "bands").dropDuplicates(["rep"]).checkpoint())
+    placed = deal_candidates(reps).join(reps, "rep").select(
+        "rep", "weight", "banded", "alone", "place", "pack", "blocks", "block", F.when(F.col("banded"), F.col("bands")).alias("bands"))
     texts = (docs.select(F.col("doc_id").cast("long").alias("rep"), F.col("text").cast("string").alias("text"))
-             .join(placed, "rep").join(classes.select("rep", "weight"), "rep").dropDuplicates(["rep"]))
+             .join(placed, "rep").dropDuplicates(["rep", "banded", "place"]))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
     meeting = texts.select("*", other).select(
-        "cluster", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        (F.col("block") > F.col("other")).cast("int").alias("side"), "rep", "weight", "text")
-    found = (meeting.groupBy("cluster", "low", "high")
+        "banded", "alone", "pack", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        (F.col("block") > F.col("other")).cast("int").alias("side"), "place", "rep", "weight", "bands", "text")
+    found = (meeting.groupBy("banded", "alone", "pack", "low", "high")
              .applyInArrow(_compare(similarity, words), "rep long, links long, joined long").checkpoint())
     linked = found.groupBy("rep").agg(F.sum("links").alias("links"))
     joined = components(found.select(F.col("rep").alias("a"), F.col("joined").alias("b")))

@@ -99,6 +99,21 @@ def test_large_clusters_are_compared_in_blocks(spark, monkeypatch):
     assert {(row["class_id"], row["n_links"]) for row in got} == {(0, 29)}
 
 
+def test_chained_texts_are_compared_by_band(spark, monkeypatch):
+    # Neighbours share most of their words, so that some band joins them; every tenth text has a near copy.
+    monkeypatch.setattr(ngram_join, "BLOCK_DOCUMENTS", 4)
+    monkeypatch.setattr(ngram_join, "PACK_DOCUMENTS", 2)
+    word = [f"w{k}" for k in range(5000)]
+    rows = [(i, " ".join(word[20 * i:20 * i + 120])) for i in range(200)]
+    rows += [(1000 + i, f"{text} more") for i, text in rows[::10]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    signed = ngram_join.sign_documents(docs, 5, 18, 5)
+    placed = ngram_join.deal_candidates(signed.withColumnRenamed("doc_id", "rep")).collect()
+    assert any(row["banded"] for row in placed) and len(placed) < 18 * len(rows)
+    got = {row["doc_id"]: (row["class_id"], row["n_links"]) for row in ngram_join.join_similar(docs).collect()}
+    assert got == {i: (i % 1000, int(i % 1000 % 10 == 0)) for i, _ in rows}
+
+
 def test_components_of_a_long_chain(spark):
     order = np.random.default_rng(5).permutation(200)
     links = [(int(a), int(b)) for a, b in zip(order, order[1:], strict=False)] + [(1000, 1001), (5, 5)]
