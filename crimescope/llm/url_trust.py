@@ -53,27 +53,25 @@ def spread(edges: DataFrame, seeds: DataFrame, follow: float = FOLLOW, tolerance
 
     `edges` has kind, source, target and share (the part of the source's rank that goes there) and
     `seeds` has kind, host and weight, adding up to 1 for each kind.  Rank without links to follow
-    returns to the seeds.  Kinds spread side by side until no new host is reached and no
-    host's rank changes by more than `tolerance` of itself, so that small seeds reach as far as large
-    ones.  Ranks too small for a normal double count as none.
+    returns to the seeds, which only scales all ranks of a kind.  So hosts collect what reaches them and each round pass
+    on what is new, until no host holds back more than `tolerance` of what it has: small seeds reach
+    as far as large ones, and hosts that have settled cost nothing.  Ranks too small for a normal double count as none.
     """
     checkpoint_root(edges.sparkSession)
-    ranks = seeds.select("kind", "host", F.col("weight").alias("rank"))
-    while True:
-        passed = (edges.join(ranks, (edges["kind"] == ranks["kind"]) & (edges["source"] == ranks["host"]))
-                  .groupBy(edges["kind"], F.col("target").alias("host")).agg((F.sum(F.col("rank") * F.col("share")) * follow).alias("got")))
-        received = {row["kind"]: row["got"] for row in passed.groupBy("kind").agg(F.sum("got").alias("got")).collect()}
-        back = F.lit(1.0)
-        for kind, got in received.items():
-            back = F.when(F.col("kind") == kind, 1.0 - got).otherwise(back)
-        following = (passed.select("kind", "host", "got", F.lit(0.0).alias("old"))
-                     .unionByName(seeds.select("kind", "host", (F.col("weight") * back).alias("got"), F.lit(0.0).alias("old")))
-                     .unionByName(ranks.select("kind", "host", F.lit(0.0).alias("got"), F.col("rank").alias("old")))
-                     .groupBy("kind", "host").agg(F.sum("got").alias("rank"), F.sum("old").alias("old")).checkpoint())
-        unsettled = F.abs(F.col("rank") - F.col("old")) > F.greatest(F.col("rank") * tolerance, F.lit(sys.float_info.min))
-        ranks = following.select("kind", "host", "rank")
-        if following.filter(unsettled).isEmpty():
-            return ranks
+    hosts = seeds.select("kind", "host", F.lit(0.0).alias("rank"), F.col("weight").alias("held"))
+    news = (F.col("held") > F.greatest(F.col("rank") * tolerance, F.lit(sys.float_info.min))).alias("news")
+    hosts = hosts.select("*", news).checkpoint()
+    while not hosts.filter("news").isEmpty():
+        passing = hosts.filter("news").select("kind", F.col("host").alias("source"), "held")
+        passed = edges.join(passing, ["kind", "source"]).select(
+            "kind", F.col("target").alias("host"), F.lit(0.0).alias("rank"), (F.col("held") * F.col("share") * follow).alias("held"))
+        kept = hosts.select("kind", "host", F.when(F.col("news"), F.col("rank") + F.col("held")).otherwise(F.col("rank")).alias("rank"),
+                            F.when(F.col("news"), 0.0).otherwise(F.col("held")).alias("held"))
+        hosts = (kept.union(passed).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("held").alias("held"))
+                 .select("*", news).checkpoint())
+    whole = hosts.groupBy("kind").agg(F.sum(F.col("rank") + F.col("held")).alias("whole"))
+    return hosts.join(F.broadcast(whole), "kind").select(
+        "kind", "host", ((F.col("rank") + F.col("held")) / F.col("whole")).alias("rank"))
 
 
 def judge_pages(pages: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
