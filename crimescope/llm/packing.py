@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crimescope.llm.byte_bpe import tokenizer_path, vocabulary_encoder
-from crimescope.llm.tables import read_table
+from crimescope.llm.tables import free_name, read_table
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -84,22 +84,24 @@ def assign_sequences(pieces: DataFrame, documents: int, capacity: int = SEQUENCE
     `documents` and `text_bytes` measure the documents behind the pieces and set the number of groups.
     An id stands for a byte or more, which bounds the pieces, so that long documents make more groups
     and not larger ones.  Pieces are dealt by doc_id and start, so that a very long document doesn't
-    fill a group.  The pieces of a sequence follow one another in the result, in their order.
+    fill a group.  The pieces of a sequence follow one another in the result, in their order.  Repeated
+    pieces are packed as often as they come.  Columns that are called sequence_id or offset give way.
     """
     most_pieces = documents + text_bytes // capacity
     groups = max(1, -(-documents // group_documents), -(-most_pieces // GROUP_PIECES))
-    columns = pieces.columns
+    pieces = pieces.drop("sequence_id", "offset")
+    columns, dealt_to = pieces.columns, free_name(pieces, "packing_group")
 
     def pack(group: pa.Table) -> pa.Table:
         bins, offsets = first_fit_decreasing(group.column("length").to_numpy(), capacity)
-        number = group.column("packing_group")[0].as_py()
+        number = group.column(dealt_to)[0].as_py()
         placed = (group.select(columns).append_column("sequence_id", pa.array((number << 32) + bins))
                   .append_column("offset", pa.array(offsets)))
         return placed.take(pa.array(np.lexsort((offsets, bins))))
 
     schema = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in pieces.schema)
-    dealt = pieces.withColumn("packing_group", F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
-    return dealt.groupBy("packing_group").applyInArrow(pack, f"{schema}, sequence_id long, offset long")
+    dealt = pieces.withColumn(dealt_to, F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)))
+    return dealt.groupBy(dealt_to).applyInArrow(pack, f"{schema}, sequence_id long, offset long")
 
 
 def pack_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

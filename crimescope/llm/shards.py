@@ -12,7 +12,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crimescope.llm.tables import read_table
+from crimescope.llm.tables import columns_of, read_table
 from crimescope.session import checkpoint_root
 
 SHARDS = 8
@@ -22,11 +22,11 @@ ROWS_A_CHUNK = 250_000
 
 
 def _axes(rows: DataFrame, dimensions: dict[str, Column]) -> tuple[DataFrame, int]:
-    """Add the array axes: each dimension scaled to 30 bits, then 32 bits of a hash that parts ties.
+    """Each row as a struct with its size and its axes: each dimension scaled to 30 bits, then 32 bits of a hash that parts ties.
 
     Also returns the bytes of all rows.
     """
-    valued = rows.select("*", *[column.cast("double").alias(f"_{name}") for name, column in dimensions.items()])
+    valued = rows.select(F.struct("*").alias("row"), "row_key", "size", *[column.cast("double").alias(f"_{name}") for name, column in dimensions.items()])
     bounds = valued.agg(F.sum("size").alias("bytes"), *[f(f"_{name}").alias(f"{f.__name__}_{name}")
                                                         for name in dimensions for f in (F.min, F.max)]).first()
     tie = F.shiftrightunsigned(F.xxhash64("row_key", "size"), 64 - TIE_BITS)
@@ -36,7 +36,7 @@ def _axes(rows: DataFrame, dimensions: dict[str, Column]) -> tuple[DataFrame, in
         share = (F.col(f"_{name}") - low) / (high - low) if low is not None and high > low else F.lit(0.0)
         step = F.floor(F.coalesce(F.nanvl(share, F.lit(0.0)), F.lit(0.0)) * ((1 << SCALE_BITS) - 1)).cast("long")
         axes.append(F.shiftleft(step, TIE_BITS).bitwiseOR(tie))
-    return valued.withColumn("axes", F.array(*axes)).drop(*[f"_{name}" for name in dimensions]), bounds["bytes"] or 0
+    return valued.withColumn("axes", F.array(*axes)).select("row", "size", "axes"), bounds["bytes"] or 0
 
 
 def _cuts(rows: DataFrame, nodes: dict[int, int], dimensions: int) -> list[tuple[int, int, int]]:
@@ -88,7 +88,8 @@ def kd_shards(rows: DataFrame, dimensions: dict[str, Column], target_bytes: int
     Give the target size of a shard or their number.  `dimensions` are numeric columns of metadata;
     null and not-a-number count as their smallest value.  Rows with equal metadata are parted by a
     hash of row_key and size, so a value that a third of all rows share is no obstacle; only rows
-    equal in those too stay together.  No rows give no shards.
+    equal in those too, such as repeated rows, stay together.  No rows give no shards.  All other columns
+    are kept, but for one called shard, which gives way.
     """
     checkpoint_root(rows.sparkSession)
     placed, total = _axes(rows, dimensions)
@@ -106,23 +107,23 @@ def kd_shards(rows: DataFrame, dimensions: dict[str, Column], target_bytes: int
         nodes = {name: n for node, count in nodes.items()
                  for name, n in ([(node, count // 2), (node + count // 2, count - count // 2)] if count > 1
                                  else [(node, count)])}
-    return placed.withColumn("shard", F.col("node").cast("int")).drop("node", "axes")
+    return placed.select(*columns_of("row", rows, "shard"), F.col("node").cast("int").alias("shard"))
 
 
 def number_slots(rows: DataFrame, count: int) -> DataFrame:
     """Add slot, which numbers the rows of each shard from 0 without gaps.
 
     Rows are numbered within chunks of bounded size, and the sizes of a shard's chunks before it give
-    each chunk its first number.  `count` is the number of rows.
+    each chunk its first number.  `count` is the number of rows.  A column that is called slot gives way.
     """
     chunks = max(64, count // ROWS_A_CHUNK)
-    dealt = rows.withColumn("chunk", F.pmod(F.xxhash64("row_key", "size"), F.lit(chunks)))
+    dealt = rows.select(F.struct("*").alias("row"), "shard", "row_key").withColumn("chunk", F.pmod(F.xxhash64("row_key", "row.size"), F.lit(chunks)))
     earlier = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
     firsts = (dealt.groupBy("shard", "chunk").count()
               .select("shard", "chunk", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("first")))
     place = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy("row_key"))
     return (dealt.withColumn("place", place).join(firsts, ["shard", "chunk"])
-            .withColumn("slot", F.col("first") + F.col("place") - 1).drop("chunk", "place", "first"))
+            .select(*columns_of("row", rows, "slot"), (F.col("first") + F.col("place") - 1).alias("slot")))
 
 
 def shard_corpus(spark: SparkSession, data_dir: str) -> DataFrame:

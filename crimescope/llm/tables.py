@@ -7,7 +7,8 @@ import shutil
 import tempfile
 
 import pyarrow.fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 import crimescope
 
@@ -38,3 +39,8 @@ def free_name(rows: DataFrame, name: str) -> str:
     while name.lower() in taken:
         name = f"_{name}"
     return name
+
+
+def columns_of(row: str, rows: DataFrame, *added: str) -> list[Column]:
+    """The columns of `rows` out of the struct `row` that holds them, without those called like `added`."""
+    return [F.col(row)[name].alias(name) for name in rows.columns if name.lower() not in added]

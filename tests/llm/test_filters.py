@@ -126,6 +126,16 @@ def test_shards_are_near_equal_with_a_shared_value_and_nulls(spark):
     assert shards.number_slots(shards.kd_shards(frame.limit(0), dimensions, shards=8), 0).count() == 0
 
 
+def test_shards_keep_columns_of_any_name(spark):
+    names = ["node", "axes", "dimension", "cut", "left", "low", "first", "place", "chunk", "row", "_key", "shard", "slot"]
+    rows = [(i, 1 + i % 3, *range(i, i + len(names))) for i in range(40)]
+    frame = spark.createDataFrame(rows, ["row_key", "size", *names])
+    placed = shards.number_slots(shards.kd_shards(frame, {"key": F.col("row_key")}, shards=4), 40)
+    assert placed.columns == ["row_key", "size", *names]
+    assert sorted(tuple(row)[:-2] for row in placed.collect()) == [row[:-2] for row in rows]
+    assert placed.select("shard").distinct().count() == 4
+
+
 def test_page_rules_and_trust_over_links(spark):
     link = '<a href="{}">x</a>'.format
     pages = [
@@ -171,3 +181,13 @@ def test_small_seeds_spread_over_several_links(spark):
     parts = {"z": 1 - weight} | {host: weight * 0.85**hop for hop, host in enumerate(hosts)}
     assert found.keys() == parts.keys()
     assert all(np.isclose(found[host], part / sum(parts.values()), rtol=0.01, atol=0) for host, part in parts.items())
+
+
+def test_trust_follows_a_long_chain_of_hosts(spark):
+    edges = spark.createDataFrame([("trust", f"h{i}", f"h{i + 1}", 1.0) for i in range(40)],
+                                  "kind string, source string, target string, share double")
+    ranks = url_trust.spread(edges, spark.createDataFrame([("trust", "h0", 1.0)], "kind string, host string, weight double"))
+    found = {row["host"]: row["rank"] for row in ranks.collect()}
+    parts = {f"h{i}": 0.85**i for i in range(41)}
+    assert found.keys() == parts.keys()
+    assert all(np.isclose(found[host], part / sum(parts.values()), atol=0) for host, part in parts.items())

@@ -87,6 +87,14 @@ def test_packed_pieces_give_back_the_documents(docs, no_docs):
     assert packing.assign_sequences(packing.cut_documents(no_docs, vocabulary), 0).count() == 0
 
 
+def test_packing_keeps_columns_of_any_name(spark):
+    pieces = spark.createDataFrame([(i, 0, 700, "x", -1, i) for i in range(9)],
+                                   "doc_id long, start long, length long, packing_group string, offset long, room long")
+    rows = packing.assign_sequences(pieces, 9)
+    assert rows.columns == ["doc_id", "start", "length", "packing_group", "room", "sequence_id", "offset"]
+    assert sorted((row["packing_group"], row["room"], row["offset"] % 700) for row in rows.collect()) == [("x", i, 0) for i in range(9)]
+
+
 def test_long_documents_are_packed_in_groups_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(packing, "read_table", lambda *_: spark.createDataFrame(
         [(1, "word " * 3000), (2, None)], "doc_id long, text string"))
