@@ -6,9 +6,13 @@ reduced before they are compared, so that work grows with the number of spots, n
 
 from __future__ import annotations
 
+import itertools
 from fractions import Fraction
+from functools import reduce
 from math import comb, sqrt
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,29 +119,89 @@ def _whole(value: Column | str) -> Column:
     return (F.col(value) if isinstance(value, str) else value).cast("decimal(12,0)")
 
 
-def _near_rows(rows: DataFrame, metres: int, days: int | None = None) -> DataFrame:
-    """Pairs of rows of one offense within a distance and, if given, a number of days; each with itself too.
+# Incidents are compared within blocks of cells this many times as wide as the reach; those of one cell stay together.
+BLOCK_REACH, BLOCK_ROWS = 16, 50_000
+# At most about so many candidates are measured at once.
+MEASURED_AT_ONCE = 2_000_000
 
-    Rows have offense_id, lat, lon, n and, with ``days``, day.  They meet in cells twice as wide as the
-    reach, so a row looks into two at most along each direction.  The other row's n is ``other_n``.
-    """
+
+def _count_near(metres: int, days: int):
+    """Function that counts, for the places at home in a block, the incidents near and both near and soon."""
     reach = metres + 1.0
-    keys = ["offense_id", "cx", "cy", "cz"]
-    placed = rows.withColumns(space_point("lat", "lon"))
-    seeking = placed.withColumns(space_cells(2 * reach, reach))
-    homes = placed.withColumns({name: cells[0] for name, cells in space_cells(2 * reach).items()})
-    if days is not None:
-        span = 2 * days + 1
-        seeking = seeking.withColumn("days", F.sequence(F.floor((F.col("day") - days) / span), F.floor((F.col("day") + days) / span)))
-        seeking = seeking.withColumn("days", F.explode("days"))
-        homes, keys = homes.withColumn("days", F.floor(F.col("day") / span)), [*keys, "days"]
-    for axis in ("cx", "cy", "cz"):
-        seeking = seeking.withColumn(axis, F.explode(axis))
-    others = homes.select(*keys, *[F.col(name).alias(f"other_{name}") for name in placed.columns if name != "offense_id"])
-    straight = sum((F.col(axis) - F.col(f"other_{axis}")) * (F.col(axis) - F.col(f"other_{axis}")) for axis in "xyz")
-    pairs = seeking.join(others, keys).filter(straight <= reach * reach).filter(
-        distance_m("lat", "lon", "other_lat", "other_lon") <= metres)
-    return pairs if days is None else pairs.filter(F.abs(F.col("day") - F.col("other_day")) <= days)
+    straight = 2 * EARTH_RADIUS_M * np.sin((metres + 0.5) / (2 * EARTH_RADIUS_M))  # rounds to more than ``metres``
+
+    def spread(first: np.ndarray, last: np.ndarray):
+        """Batches of (i, j) for each i and every j in first[i]..last[i] - 1."""
+        counts = last - first
+        cuts = np.searchsorted(np.cumsum(counts), np.arange(0, counts.sum() + 1, MEASURED_AT_ONCE), "left")
+        for start, end in itertools.pairwise(np.unique([0, *cuts, len(counts)])):
+            sizes = counts[start:end]
+            i = np.repeat(np.arange(start, end), sizes)
+            yield i, np.arange(len(i)) - np.repeat(np.cumsum(sizes) - sizes - first[start:end], sizes)
+
+    def starts(*columns: np.ndarray) -> np.ndarray:
+        """Whether each row of sorted columns differs from the one before."""
+        changed = np.ones(len(columns[0]), bool)
+        changed[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+        return changed
+
+    def count(table: pa.Table) -> pa.Table:
+        names = ("offense_id", "cx", "cy", "cz", "lat", "lon", "day", "n", "home")
+        columns = [table[name].to_numpy() for name in names]
+        order = np.lexsort([columns[i] for i in (6, 5, 4, 3, 2, 1, 0)])
+        offense, cx, cy, cz, lat, lon, day, n, home = (column[order] for column in columns)
+        new_cell, new_place = starts(offense, cx, cy, cz), starts(offense, cx, cy, cz, lat, lon)
+        first = np.flatnonzero(new_place)
+        end, held = np.append(first[1:], len(n)), np.add.reduceat(n, first)
+        # Incidents up to each row, and a key by which rows of a place and a range of days are found.
+        before, span = np.concatenate([[0], np.cumsum(n)]), int(day.max() - day.min()) + 2 * days + 2
+        dated = (np.cumsum(new_place) - 1) * span + (day - day.min() + days)
+
+        # Within a cell of the block, places are sorted by a grid as fine as the reach, and by height in it.
+        up, along = np.radians(lat[first]), np.radians(lon[first])
+        spot = EARTH_RADIUS_M * np.stack([np.cos(up) * np.cos(along), np.cos(up) * np.sin(along), np.sin(up)])
+        corner = np.stack([cx[first], cy[first], cz[first]]) * (BLOCK_REACH * reach)
+        x, y, z = np.floor((spot - corner) / reach * [[1], [1], [64]]).astype("int64") + [[2], [2], [256]]
+        key = (((np.cumsum(new_cell)[first] - 1) * 32 + x) * 32 + y) * 2048 + z
+        by_key, mine = np.argsort(key, kind="stable"), np.flatnonzero(home[first])
+        sorted_key, around, both = key[by_key], np.zeros(len(first), "int64"), np.zeros(len(first), "int64")
+        for dx, dy in itertools.product((-1, 0, 1), repeat=2):
+            column = key[mine] + (dx * 32 + dy) * 2048
+            for i, j in spread(np.searchsorted(sorted_key, column - 65), np.searchsorted(sorted_key, column + 65, "right")):
+                p, q = mine[i], by_key[j]
+                near = ((spot[:, p] - spot[:, q]) ** 2).sum(axis=0) < straight * straight
+                p, q = p[near], q[near]
+                np.add.at(around, p, held[q])
+                for pair, row in spread(first[p], end[p]):
+                    at = q[pair] * span + (day[row] - day.min() + days)
+                    soon = before[np.searchsorted(dated, at + days, "right")] - before[np.searchsorted(dated, at - days)]
+                    np.add.at(both, p[pair], n[row] * soon)
+        return pa.table({"offense_id": offense[first][mine], "n": held[mine], "around": around[mine], "both": both[mine]})
+
+    return count
+
+
+def _in_blocks(spots: DataFrame, metres: int) -> DataFrame:
+    """Every spot in the wide cell that it lies in, ``home``, and if it is close to a side, in the cells beyond."""
+    reach, cells = metres + 1.0, ["cx", "cy", "cz"]
+    width = BLOCK_REACH * reach
+    placed = (spots.withColumns(space_point("lat", "lon"))
+              .withColumns({f"own_{name}": own[0] for name, own in space_cells(width).items()})
+              .withColumns(space_cells(width, reach)))
+    for cell in cells:
+        placed = placed.withColumn(cell, F.explode(cell))
+    at_home = reduce(Column.__and__, [F.col(cell) == F.col(f"own_{cell}") for cell in cells])
+    return placed.select("offense_id", *cells, "lat", "lon", "day", "n", at_home.alias("home"))
+
+
+def _near_partners(spots: DataFrame, metres: int, days: int) -> DataFrame:
+    """Per offense and place: its incidents n, how many are near each (``around``), and pairs near and soon (``both``).
+
+    ``spots`` have offense_id, lat, lon, day and n.  Each incident meets itself too.
+    """
+    block = F.pmod(F.xxhash64("offense_id", "cx", "cy", "cz"), F.lit(1 + spots.count() // BLOCK_ROWS))
+    return (_in_blocks(spots, metres).groupBy(block.alias("block"))
+            .applyInArrow(_count_near(metres, days), "offense_id int, n long, around long, both long"))
 
 
 def _against_chance():
@@ -177,13 +241,11 @@ def near_repeat_incidents(raw: DataFrame, metres: int = REPEAT_M, days: int = RE
     week = Window.partitionBy("offense_id").orderBy("day").rangeBetween(-days, days)
     soon = (spots.groupBy("offense_id", "day").agg(F.sum("n").alias("n")).withColumn("around", F.sum("n").over(week))
             .groupBy("offense_id").agg(F.sum("n").alias("reports"), *totals(F.col("around"), "soon", "soon_forks")))
-    places = spots.groupBy("offense_id", "lat", "lon").agg(F.sum("n").alias("n"))
-    near = (_near_rows(places, metres).groupBy("offense_id", "lat", "lon", "n").agg(F.sum("other_n").alias("around"))
-            .groupBy("offense_id").agg(*totals(F.col("around"), "near", "near_forks")))
     # Each incident meets itself once.
-    both = _near_rows(spots, metres, days).groupBy("offense_id").agg(F.sum(_whole("n") * _whole("other_n")).alias("both"))
+    near = (_near_partners(spots, metres, days).groupBy("offense_id")
+            .agg(*totals(F.col("around"), "near", "near_forks"), F.sum(_whole("both")).alias("both")))
 
-    counted = soon.filter("reports > 1").join(near, "offense_id").join(both, "offense_id").select(
+    counted = soon.filter("reports > 1").join(near, "offense_id").select(
         "offense_id", "reports", (F.col("near") / 2).cast("long").alias("near_pairs"), "near_forks",
         (F.col("soon") / 2).cast("long").alias("soon_pairs"), "soon_forks",
         ((F.col("both") - F.col("reports")) / 2).cast("long").alias("near_soon_pairs"))

@@ -89,6 +89,30 @@ def test_near_repeats_equal_all_orders_of_the_dates(spark):
     assert nearby.near_repeat_incidents(lines(spark, rows).limit(0)).count() == 0
 
 
+def test_near_partners_across_blocks_equal_a_plain_search(spark, monkeypatch):
+    monkeypatch.setattr(nearby, "BLOCK_ROWS", 100)
+    chooser, spots = random.Random(5), {}
+    for _ in range(600):
+        place = (round(34 + chooser.random() * 0.05, 4), round(-118 + chooser.random() * 0.05, 4))
+        for day in chooser.sample(range(-20, 20), chooser.randint(1, 3)):
+            spots[chooser.randint(1, 2), *place, day] = chooser.randint(1, 3)
+    for pole in ((90.0, 0.0), (89.9995, 100.0), (0.0005, 180.0), (0.0, -180.0)):
+        spots[1, *pole, 0] = 2
+    rows = spark.createDataFrame([(*spot, n) for spot, n in spots.items()], "offense_id int, lat double, lon double, day int, n long")
+    expected = {}
+    for (offense, *place, day), n in spots.items():
+        around = both = 0
+        for (other, *other_place, other_day), other_n in spots.items():
+            if other == offense and metres(place, other_place) <= 200:
+                around, both = around + other_n, both + n * other_n * (abs(day - other_day) <= 7)
+        held = expected.setdefault((offense, *place), [0, around, 0])
+        held[0], held[2] = held[0] + n, held[2] + both
+    got = sorted((r.offense_id, r.n, r.around, r.both) for r in nearby._near_partners(rows, 200, 7).collect())
+    assert got == sorted((offense, *counts) for (offense, _, _), counts in expected.items())
+    # Most spots are sent to one block only, so what is stored on the way stays close to the size of the table.
+    assert nearby._in_blocks(rows, 200).count() < 2 * len(spots)
+
+
 def test_matches_arrive_in_any_order_and_survive_a_restart(spark, tmp_path):
     """Requests and lines come in turns; the stream stops after each, and repeats add nothing."""
     place, source = (34.0, -118.0), tmp_path / "source"
