@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,21 +18,34 @@ def method_code_sets(raw: DataFrame, one_in: int = ONE_IN) -> DataFrame:
 
     Per set: its codes in order, how many incidents have them all, and ``lift``, that number against the
     one expected if each code came up on its own.  An incident has the codes of all lines with its report
-    id; lines without an id are left out.  Frequent-pattern trees count the sets, so that no pair of codes
-    is formed for each incident.
+    id; lines without an id are left out.  Sets grow by one code at a time, and only frequent ones grow on,
+    so that the others are counted but never kept.  Incidents with the same codes are counted together.
     """
     checkpoint_root(raw.sparkSession)
-    codes = F.explode(F.split("mo_codes", " +")).alias("code")
-    coded = (raw.filter(F.col("report_id").isNotNull()).select("report_id", codes).filter(F.col("code") != "")
-             .groupBy("report_id").agg(F.collect_set("code").alias("codes")).select("codes").checkpoint())
-    total = coded.count()
-    # The share is set a little lower, and the whole numbers decide.
-    trees = FPGrowth(itemsCol="codes", minSupport=(1 - 1e-9) / one_in)
-    found = (trees.fit(coded).freqItemsets.filter(F.col("freq") * one_in >= total)
-             .select(F.sort_array("items").alias("codes"), F.col("freq").alias("incidents")).checkpoint())
-    alone = found.filter(F.size("codes") == 1).select(
-        F.col("codes")[0].alias("code"), (F.col("incidents") / total).alias("share"))
-    chance = (found.filter(F.size("codes") > 1).select("codes", "incidents", F.explode("codes").alias("code"))
+    texts = raw.filter("report_id IS NOT NULL AND mo_codes IS NOT NULL").groupBy("report_id").agg(
+        F.concat_ws(" ", F.collect_list("mo_codes")).alias("codes"))
+    codes = F.array_sort(F.array_distinct(F.filter(F.split("codes", " +"), lambda code: code != "")))
+    coded = (texts.select(codes.alias("rest")).filter(F.size("rest") > 0)
+             .groupBy("rest").agg(F.count(F.lit(1)).alias("n")).checkpoint())
+    total = coded.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+
+    # Each row stands for a set that incidents have; ``rest`` are their codes after the set's last one.
+    held, levels = coded.withColumn("codes", F.array().cast("array<string>")), []
+    while True:
+        grown = held.select("codes", "n", "rest", F.posexplode("rest").alias("at", "code")).select(
+            F.array_append("codes", F.col("code")).alias("codes"), "n",
+            F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"))
+        frequent = (grown.groupBy("codes").agg(F.sum("n").alias("incidents"))
+                    .filter(F.col("incidents") * one_in >= total).checkpoint())
+        levels.append(frequent)
+        if frequent.isEmpty():
+            break
+        # Shares add up to the codes of an average incident, so the number of frequent sets doesn't grow with the input.
+        held = grown.filter(F.size("rest") > 0).join(F.broadcast(frequent.select("codes")), "codes", "left_semi")
+
+    alone = levels[0].select(F.col("codes")[0].alias("code"), (F.col("incidents") / total).alias("share"))
+    found = reduce(DataFrame.unionByName, levels[1:] or levels)
+    chance = (found.select("codes", "incidents", F.explode("codes").alias("code"))
               .join(alone, "code").groupBy("codes", "incidents").agg(F.product("share").alias("chance")))
     return chance.select(F.concat_ws(" ", "codes").alias("codes"), F.size("codes").alias("n_codes"), "incidents",
                          (F.col("incidents") / (F.col("chance") * total)).alias("lift"))

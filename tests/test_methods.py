@@ -32,3 +32,12 @@ def test_code_sets_equal_counting_all_subsets(spark):
         assert got.keys() == expected.keys() and "0700 0800" in got
         assert all(got[s] == pytest.approx(expected[s]) for s in got)
     assert methods.method_code_sets(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_long_sets_of_many_equal_incidents(spark):
+    """Eleven codes that always come together, among incidents whose codes hardly ever meet."""
+    together = [f"{i:04d}" for i in range(11)]
+    rows = [(i, " ".join(together), "x") for i in range(3000)]
+    rows += [(3000 + i, f"{1000 + i % 97} {2000 + i % 89}", "x") for i in range(3000)]
+    got = {row.codes: row.incidents for row in methods.method_code_sets(spark.createDataFrame(rows, SCHEMA), 100).collect()}
+    assert got == {" ".join(s): 3000 for k in range(2, 12) for s in combinations(together, k)}
