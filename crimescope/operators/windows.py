@@ -25,12 +25,12 @@ def share_of_total(df: DataFrame, column: str, partition_by: Sequence[str] = (),
     return df.withColumn(name, F.col(column) / F.sum(column).over(w))
 
 
-def sort_partitions(source: DataFrame) -> int:
+def sort_partitions(source: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
     """Enough partitions for the rows of a source table, and no fewer than the session's shuffle setting.
 
     Counting a Parquet table reads only its footers.
     """
-    return max(int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-source.count() // ROWS_PER_TASK))
+    return max(int(source.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-source.count() // rows_per_task))
 
 
 def sequential_id(df: DataFrame, order_by: Sequence[Column], id_col: str = "id",

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from crimescope.functions import extract_numbers, parse_date, parse_us_date, round_coordinate
 from crimescope.operators.joins import GRID_LEVELS, checked_broadcast, grid_cells, grid_level
+from crimescope.operators.windows import sort_partitions
 from crimescope.plans.prepare import INCIDENTS_SQL, WAREHOUSE_SQL
 from crimescope.schemas import FOREIGN_KEYS, MAX_TEXT_LENGTH, NULLABLE, PRIMARY_KEYS, WAREHOUSE_TABLES
 
@@ -93,10 +94,19 @@ def _revision(columns: list[str], prefix: str = "") -> F.Column:
                     *[F.col(f"{prefix}{c}").alias(c) for c in columns])
 
 
-def latest_revisions(lines: DataFrame) -> DataFrame:
-    """One row per report_id: its latest line, and the number of lines seen for it."""
+# Whole report lines that one task sorts: some 250 MB.
+LINES_PER_TASK = 500_000
+
+
+def latest_revisions(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+    """One row per report_id: its latest line, and the number of lines seen for it.
+
+    Few reports have several lines, so lines are dealt out by report before they are sorted, and to so many
+    ``partitions`` (by default enough for the lines) that no task sorts more as the table grows.
+    """
     columns = lines.columns
-    chosen = lines.groupBy("report_id").agg(F.max(_revision(columns)).alias("_line"), F.count(F.lit(1)).alias("versions"))
+    dealt = lines.repartition(partitions or sort_partitions(lines, LINES_PER_TASK), "report_id")
+    chosen = dealt.groupBy("report_id").agg(F.max(_revision(columns)).alias("_line"), F.count(F.lit(1)).alias("versions"))
     return chosen.select(*[F.col("_line")[c].alias(c) for c in columns], "versions")
 
 
@@ -114,7 +124,7 @@ def merge_report_revisions(current: DataFrame | None, lines: DataFrame) -> DataF
     joined = lines.join(old, F.col("report_id") == F.col("_old_report_id"), "left")
     news = joined.filter(F.col("_old_report_id").isNull() | (_revision(columns) > _revision(columns, "_old_")))
     counted = current.select("report_id", F.col("versions").alias("_before"))
-    return (latest_revisions(news.select(*columns)).join(counted, "report_id", "left")
+    return (latest_revisions(news.select(*columns), sort_partitions(lines, LINES_PER_TASK)).join(counted, "report_id", "left")
             .select(*columns, (F.col("versions") + F.coalesce("_before", F.lit(0))).alias("versions")))
 
 
