@@ -12,6 +12,9 @@ from pyspark.sql import types as T
 # Texts keep their spaces, quotes and line breaks through a CSV file.
 CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
+# Readers that allow line breaks in texts take a CSV file whole, so files stay small: some 20 MB of report lines.
+RECORDS_PER_FILE = 100_000
+
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
              line_breaks: bool = True) -> DataFrame:
@@ -38,13 +41,14 @@ def csv_positional_scan(spark: SparkSession, path: str, positions: Sequence[int]
 
 def csv_sink(df: DataFrame, path: str, index: bool = False) -> None:
     """Writes a headed CSV folder, replacing any earlier one; ``index=True`` adds an unnamed
-    leading index column numbered from 0, as spreadsheet exports carry."""
+    leading index column numbered from 0, as spreadsheet exports carry.  No file has more than
+    ``RECORDS_PER_FILE`` records, so that many tasks can read a large table back."""
     out = df
     if index:
         from crimescope.operators.windows import sequential_id
         numbered = sequential_id(df, [F.col(c).asc_nulls_first() for c in df.columns], id_col="_index")
         out = numbered.select((F.col("_index") - 1).alias(""), *[F.col(c) for c in df.columns])
-    out.write.mode("overwrite").options(**CSV_TEXT).csv(path)
+    out.write.mode("overwrite").options(**CSV_TEXT, maxRecordsPerFile=RECORDS_PER_FILE).csv(path)
 
 
 def json_scan(spark: SparkSession, path: str, schema: T.StructType | str | None = None,

@@ -12,6 +12,7 @@ from crimescope import jobs
 from crimescope.operators.joins import join_points_to_areas
 from crimescope.plans import explorer, prepare, quality, refresh
 from crimescope.schemas import RAW_TABLES, WAREHOUSE_TABLES
+from crimescope.sources import files
 from crimescope.sources.files import csv_scan, csv_sink, keyed_json_scan, keyed_json_sink
 
 from conftest import data_dir, rows_of
@@ -171,3 +172,20 @@ def test_status_history_follows_revisions(spark):
     frame = spark.createDataFrame(lines, "report_id long, date_reported string, status_code string")
     assert {tuple(map(str, row)) for row in quality.report_status_history(frame).collect()} == {
         ("1", "['AO', 'IC', 'IC', 'AA']", "2"), ("2", "['IC']", "0")}
+
+
+def test_large_csv_exports_are_split_so_that_many_tasks_read_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(files, "RECORDS_PER_FILE", 100)
+    rows = spark.range(1000).select("id", F.lit("two\nlines").alias("t")).coalesce(1)
+    csv_sink(rows, str(tmp_path / "out"))
+    assert len(list((tmp_path / "out").glob("part-*.csv"))) == 10
+    assert rows_of(csv_scan(spark, str(tmp_path / "out"), rows.schema).collect()) == rows_of(rows.collect())
+
+
+def test_report_lines_are_dealt_to_more_tasks_as_they_grow(spark, monkeypatch):
+    monkeypatch.setattr(quality, "LINES_PER_TASK", 50)
+    rows = [(i % 900, "01/01/2020", str(i)) for i in range(1000)]
+    latest = quality.latest_revisions(spark.createDataFrame(rows, "report_id long, date_reported string, status_code string"))
+    assert latest.rdd.getNumPartitions() == 20
+    assert {r.report_id: (r.status_code, r.versions) for r in latest.collect()} == {
+        i: (max(str(i), str(i + 900)) if i < 100 else str(i), 2 if i < 100 else 1) for i in range(900)}
