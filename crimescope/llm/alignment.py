@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import functools
 import hashlib
-import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crimescope.llm.byte_bpe import PartEncoder, tokenizer_path, vocabulary_encoder
+from crimescope.llm.byte_bpe import PartEncoder, byte_level_tokens, tokenizer_path, vocabulary_encoder
 from crimescope.llm.tables import read_table
 from crimescope.session import run_folder
 
@@ -32,23 +31,6 @@ BLOCK_DOCUMENTS, BLOCK_BYTES = 2_000, 8_000_000
 ALIGNED_SCHEMA = "doc_id long, n_a long, n_b long, n_groups long, groups_sha256 string, pairs binary, counts binary"
 
 
-@functools.lru_cache(maxsize=2)
-def byte_level_tokens(path: str) -> np.ndarray:
-    """Bytes of every token of a byte-level vocabulary file, by id.
-
-    Printable bytes stand for themselves there; the others stand, in order, for the characters from 256 on.
-    """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    other = [byte for byte in range(256) if byte not in set(plain)]
-    byte_of = {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(other)}
-    with open(path, encoding="utf-8") as file:
-        vocabulary = json.load(file)["model"]["vocab"]
-    tokens = np.full(max(vocabulary.values()) + 1, b"", object)
-    for token, number in vocabulary.items():
-        tokens[number] = bytes(byte_of[character] for character in token) if all(c in byte_of for c in token) else token.encode()
-    return tokens
-
-
 @functools.lru_cache(maxsize=2)
 def piece_model(path: str):
     """A sentencepiece model."""

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import base64
 import functools
+import itertools
+import json
 import os
 import re
 from collections.abc import Callable, Iterator
@@ -26,8 +28,12 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 SAFE_CUT = re.compile(r"(?<=\S) (?=\S)")
 # White space, as the split pattern knows it, in runs so long that matching them could overflow its stack.
 LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
-# Beyond this many characters of cached parts, a task starts its cache afresh.
+# At most about this many characters of parts are cached; those not met lately go first.
 CACHE_CHARACTERS = 6_000_000
+# So many new parts are encoded as one text.
+JOINED_PARTS = 500
+# The split pattern cuts between a letter and punctuation, so such parts are put together from a word and its ending.
+PUNCTUATED = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-/:-@\[-`{-~]+)")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -36,42 +42,96 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
 
 
 class PartEncoder:
-    """Encodes texts to ids packed as little-endian `dtype`, remembering the parts it has seen."""
+    """Encodes texts to ids packed as little-endian `dtype`, remembering the parts it has seen lately.
 
-    def __init__(self, encode_parts: Callable[[list[str]], list[list[int]]], dtype: str = "<u4"):
+    With `tokens`, the bytes of every token by id, parts are encoded many at a time as one text.  With
+    `word_ends`, no token holds a letter and the punctuation after it.
+    """
+
+    def __init__(self, encode_parts: Callable[[list[str]], list[list[int]]], dtype: str = "<u4",
+                 tokens: np.ndarray | None = None, word_ends: bool = False):
         self.encode_parts = encode_parts
         self.dtype = dtype
+        self.tokens = tokens
+        self.word_ends = word_ends
+        self.lengths = None if tokens is None else np.array([len(token) for token in tokens])
         self.known: dict[str, bytes] = {}  # by part, without the space before it
+        self.older: dict[str, bytes] = {}  # parts that were known before the newer ones filled half the cache
+        self.endings: dict[str, bytes] = {}  # punctuation behind words
         self.characters = 0
 
     def _pack(self, parts: list[str]) -> list[bytes]:
         return [np.asarray(ids, dtype=self.dtype).tobytes() for ids in self.encode_parts(parts)]
 
+    def _pack_joined(self, parts: list[str]) -> list[bytes]:
+        """Packed ids of parts that each start at a safe cut; one by one if the tokens don't give the text back."""
+        joined = "".join(parts)
+        ids = np.asarray(self.encode_parts([joined])[0], dtype=self.dtype)
+        if b"".join(self.tokens[ids].tolist()) != joined.encode():
+            return self._pack(parts)
+        stops = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(part.encode()) for part in parts])) + 1
+        packed = ids.tobytes()
+        return [packed[start:stop] for start, stop in itertools.pairwise([0, *(stops * ids.itemsize).tolist()])]
+
+    def _learn(self, new: set[str]) -> None:
+        """Make parts known that aren't, from the older ones or by encoding them."""
+        punctuated = [found for found in map(PUNCTUATED.fullmatch, new) if found] if self.word_ends else []
+        wanted = new.difference(found[0] for found in punctuated)
+        wanted.update(word for found in punctuated if (word := found[1]) not in self.known)
+        size = sum(map(len, new)) + sum(map(len, wanted))
+        if self.characters + size > CACHE_CHARACTERS // 2:
+            wanted.update(found[1] for found in punctuated)
+            self.older, self.known, self.characters = self.known, {}, 0
+            self.endings.clear()
+        self.characters += size
+        known, older = self.known, self.older
+        known.update((part, older[part]) for part in wanted if part in older)
+        unseen = [part for part in wanted if part not in known]
+        pack = self._pack if self.tokens is None else self._pack_joined
+        for start in range(0, len(unseen), JOINED_PARTS):
+            some = unseen[start:start + JOINED_PARTS]
+            known.update(zip(some, pack([" " + part for part in some]), strict=True))
+        if punctuated:
+            if endings := list({found[2] for found in punctuated}.difference(self.endings)):
+                self.endings.update(zip(endings, self._pack(endings), strict=True))
+            known.update((found[0], known[found[1]] + self.endings[found[2]]) for found in punctuated)
+
     def encode(self, text: str | None) -> bytes:
         """Packed ids of one text; null counts as empty."""
         if not text:
             return b""
-        known = self.known
         first, *parts = text.split(" ")
-        new = [part for part in set(parts) if part not in known]
-        if any(not part or part[0].isspace() or part[-1].isspace() for part in new) or not first or first[-1].isspace():
+        found, ending = list(map(self.known.get, parts)), b""
+        new = {part for part, ids in zip(parts, found, strict=True) if ids is None}
+        if any(not part or part[0].isspace() or part[-1].isspace() for part in new) or first[-1:].isspace():
             # White space in a row, or at an end: not every space is a safe cut.
             first, *parts = SAFE_CUT.split(text)
             if parts and parts[-1][-1].isspace():
                 ending = self._pack([" " + parts.pop()])[0]
-            else:
-                ending = b""
-            new = [part for part in set(parts) if part not in known]
-        else:
-            ending = b""
+            found = list(map(self.known.get, parts))
+            new = {part for part, ids in zip(parts, found, strict=True) if ids is None}
         if new:
-            self.characters += sum(map(len, new))
-            if self.characters > CACHE_CHARACTERS:
-                known.clear()
-                new = list(set(parts))
-                self.characters = sum(map(len, new))
-            known.update(zip(new, self._pack([" " + part for part in new]), strict=True))
-        return b"".join([self._pack([first])[0], *[known[part] for part in parts], ending])
+            self._learn(new)
+            known = self.known
+            found = [known[part] if ids is None else ids for part, ids in zip(parts, found, strict=True)]
+        return b"".join([self._pack([first])[0] if first else b"", *found, ending])
+
+
+@functools.lru_cache(maxsize=2)
+def byte_level_tokens(path: str) -> np.ndarray:
+    """Bytes of every token of a byte-level vocabulary file, by id.
+
+    Printable bytes stand for themselves there; the others stand, in order, for the characters from 256 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    other = [byte for byte in range(256) if byte not in set(plain)]
+    byte_of = {chr(byte): byte for byte in plain} | {chr(256 + i): byte for i, byte in enumerate(other)}
+    with open(path, encoding="utf-8") as file:
+        vocabulary = json.load(file)["model"]["vocab"]
+    tokens = np.full(max(vocabulary.values()) + 1, b"", object)
+    for token, number in vocabulary.items():
+        tokens[number] = bytes(byte_of[character] for character in token) if all(c in byte_of for c in token) else token.encode()
+    return tokens
 
 
 @functools.lru_cache(maxsize=2)
@@ -113,7 +173,8 @@ def vocabulary_encoder(path: str, dtype: str = "<u4") -> PartEncoder:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return PartEncoder(
-        lambda parts: [found.ids for found in tokenizer.encode_batch_fast(parts, add_special_tokens=False)], dtype)
+        lambda parts: [found.ids for found in tokenizer.encode_batch_fast(parts, add_special_tokens=False)],
+        dtype, byte_level_tokens(path), word_ends=True)
 
 
 def encode_documents(docs: DataFrame, rank_file: str, id_column: str = "doc_id", text_column: str = "text",

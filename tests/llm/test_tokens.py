@@ -33,6 +33,24 @@ def test_a_small_cache_changes_nothing(ranks, monkeypatch):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == encoding.encode_ordinary(text or "")
 
 
+def test_words_are_encoded_once_whatever_punctuation_follows(monkeypatch):
+    path = byte_bpe.tokenizer_path("byte_bpe_50k.json")
+    whole = Tokenizer.from_file(path)
+    whole.encode_special_tokens = True
+    texts = [text for _, text in odd_texts()] + ["Some straße, straße. (straße) it's 'tis don't, 12, 1.5! Tree's' tree\u2019s' a_b_ ok__, \n. x."] * 2
+    for cache in (40, 6_000_000):
+        monkeypatch.setattr(byte_bpe, "CACHE_CHARACTERS", cache)
+        encoder = byte_bpe.PartEncoder(
+            lambda parts: [whole.encode(part, add_special_tokens=False).ids for part in parts],
+            tokens=byte_bpe.byte_level_tokens(path), word_ends=True)
+        for text in texts:
+            assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text or "", add_special_tokens=False).ids
+    asked = []
+    encoder.encode_parts = lambda parts: [asked.append(part) or whole.encode(part, add_special_tokens=False).ids for part in parts]
+    encoder.encode("A marble, marble. marble; (marble marble!")
+    assert sum(part.count("marble") for part in asked) == 2  # "marble" and "(marble"
+
+
 def test_counts_from_token_files(docs, no_docs, ranks, tmp_path):
     encoding = byte_bpe.rank_encoding(ranks)
     expected = sorted((i or 0, len(encoding.encode_ordinary(text or ""))) for i, text in odd_texts())
