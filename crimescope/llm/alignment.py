@@ -57,7 +57,7 @@ def piece_encoder(path: str) -> PartEncoder:
     No piece goes on behind a space, so parts that start at single spaces can be encoded one by one.
     """
     model = piece_model(path)
-    return PartEncoder(lambda parts: model.encode([part[1:] for part in parts], num_threads=1))
+    return PartEncoder(lambda parts: [model.encode(part[1:]) for part in parts], tokens=piece_tokens(path))
 
 
 def common_ends(ends_a: np.ndarray, ends_b: np.ndarray, starts_a: np.ndarray, starts_b: np.ndarray,
