@@ -26,6 +26,8 @@ from crimescope.session import checkpoint_root
 WORDS, SIMILARITY, RECALL, ROWS = 5, 0.8, 0.999, 5
 BLOCK_DOCUMENTS, PACK_DOCUMENTS = 400, 100
 BLOCK_SHINGLES = 2_000_000
+# About so many shingles of a block are looked at together.
+RANGE_SHINGLES = 250_000
 CACHE_WORDS = 500_000
 
 
@@ -88,24 +90,36 @@ def sign_documents(docs: DataFrame, words: int, bands: int, rows: int) -> DataFr
 
 
 def similar_pairs(left: list[np.ndarray], right: list[np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray]:
-    """Places (in left, in right) of the sets whose Jaccard similarity is at least `similarity`."""
-    values, places = np.unique(np.concatenate(left + right), return_inverse=True)
-    sizes = np.array([len(s) for s in left + right])
-    owner = np.repeat(np.arange(len(sizes)), sizes)
-    shared = np.flatnonzero(np.bincount(places, minlength=len(values)) > 1)
-    column = np.full(len(values), -1)
-    column[shared] = np.arange(len(shared))
-    column = column[places]
+    """Places (in left, in right) of the sets whose Jaccard similarity is at least `similarity`.
+
+    The sets are sorted hashes.  Those in one range of values are counted at a time, which bounds the memory.  If
+    `right` is `left`, sets aren't compared with themselves.
+    """
+    sets = left if right is left else left + right
+    sizes = np.array([len(s) for s in sets])
+    ranges = 1 + int(sizes.sum()) // RANGE_SHINGLES
+    edges = np.array([2**64 * k // ranges for k in range(1, ranges)], np.uint64)
+    cuts = np.array([[0, *np.searchsorted(s, edges), len(s)] for s in sets])
     common = np.zeros((len(left), len(right)), np.float32)
-    order = np.argsort(column, kind="stable")
-    bounds = np.searchsorted(column[order], np.arange(0, len(shared) + 4096, 4096))
-    for k in range(len(bounds) - 1):
-        some = order[bounds[k]:bounds[k + 1]]
-        held = np.zeros((len(sizes), 4096), np.float32)
-        held[owner[some], column[some] - k * 4096] = 1
-        common += held[:len(left)] @ held[len(left):].T
-    either = sizes[:len(left), None] + sizes[None, len(left):] - common
-    return np.nonzero(common >= similarity * either - 1e-9 * either)
+    for first, last in zip(cuts.T[:-1], cuts.T[1:], strict=True):
+        values, places = np.unique(np.concatenate([s[i:j] for s, i, j in zip(sets, first, last, strict=True)]), return_inverse=True)
+        owner = np.repeat(np.arange(len(sets)), last - first)
+        shared = np.flatnonzero(np.bincount(places, minlength=len(values)) > 1)
+        column = np.full(len(values), -1)
+        column[shared] = np.arange(len(shared))
+        column = column[places]
+        order = np.argsort(column, kind="stable")
+        bounds = np.searchsorted(column[order], np.arange(0, len(shared) + 4096, 4096))
+        for k in range(len(bounds) - 1):
+            some = order[bounds[k]:bounds[k + 1]]
+            held = np.zeros((len(sets), 4096), np.float32)
+            held[owner[some], column[some] - k * 4096] = 1
+            common += held[:len(left)] @ held[-len(right):].T
+    either = sizes[:len(left), None] + sizes[None, -len(right):] - common
+    similar = common >= similarity * either - 1e-9 * either
+    if right is left:
+        np.fill_diagonal(similar, False)
+    return np.nonzero(similar)
 
 
 def _compare(similarity: float, words: int):
@@ -117,7 +131,8 @@ def _compare(similarity: float, words: int):
         sets = [shingler.read(text.as_py()) for text in group.column("text")]
         left = np.flatnonzero(side == 0)
         right = np.flatnonzero(side == 1) if side.any() else left
-        i, j = similar_pairs([sets[k] for k in left], [sets[k] for k in right], similarity)
+        left_sets = [sets[k] for k in left]
+        i, j = similar_pairs(left_sets, left_sets if right is left else [sets[k] for k in right], similarity)
         i, j = left[i], right[j]
         if right is left:
             i, j = i[i < j], j[i < j]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import math
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -31,6 +32,21 @@ def joined(ids, links):
     return smallest
 
 
+def test_large_blocks_are_compared_in_bounded_memory():
+    random = np.random.default_rng(4)
+    sets = [np.unique(random.integers(0, 2**64, 50_000, np.uint64)) for _ in range(20)]
+    sets += [np.unique(np.concatenate([some[:45_000], some[:5_000] ^ np.uint64(1)])) for some in sets[:5]]
+    tracemalloc.start()
+    found = ngram_join.similar_pairs(sets, sets, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert sorted(zip(*map(np.ndarray.tolist, found), strict=True)) == sorted(
+        [(i, i + 20) for i in range(5)] + [(i + 20, i) for i in range(5)])
+    halves = ngram_join.similar_pairs(sets[:20], sets[20:], 0.8)
+    assert sorted(zip(*map(np.ndarray.tolist, halves), strict=True)) == [(i, i) for i in range(5)]
+    assert peak < 30_000_000, peak  # the sets themselves take 10 MB
+
+
 def test_equal_texts_share_the_largest_id(docs, no_docs, tmp_path):
     groups: dict[str, list] = {}
     for i, text in odd_texts():
