@@ -28,6 +28,8 @@ from crimescope.session import checkpoint_root
 CELL_M, TOP_LEVEL = 16, 10
 # A search starts from at most this many cells, and goes down until this many incidents are left for each point.
 FIRST_CELLS, CANDIDATES = 64, 300
+# A task ranks the cells and incidents of about so many points at most.
+POINTS_AT_ONCE = 4_000
 
 # Incidents repeat one another within this distance and this many days.
 REPEAT_M, REPEAT_DAYS = 200, 7
@@ -78,20 +80,28 @@ def nearest_incidents(points: DataFrame, incidents: DataFrame, k: int = 10) -> D
     sizes = finest.agg(*[F.count_distinct(_cell(level)) for level in range(TOP_LEVEL)]).first()
     level = next((level for level in range(TOP_LEVEL) if sizes[level] <= FIRST_CELLS), TOP_LEVEL)
 
-    places = points.select("lat", "lon").distinct().withColumns(space_point("lat", "lon")).checkpoint()
+    places = points.select("lat", "lon").distinct().withColumns(space_point("lat", "lon")).withColumn(
+        "point", F.monotonically_increasing_id()).checkpoint()
     total, parent, searches = places.count(), F.lit(0).cast("long"), places.withColumn("parent", F.lit(0).cast("long"))
-    each_point = Window.partitionBy("lat", "lon")
+    tasks = -(-total // POINTS_AT_ONCE)
+
+    def by_point(rows: DataFrame) -> DataFrame:
+        """Rows dealt out by point, to more tasks than the session has partitions if there are many points."""
+        usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return rows.repartition(tasks, "point") if tasks > usual else rows
+
+    each_point = Window.partitionBy("point")
     held = F.sum("n").over(each_point.orderBy("far").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     while True:
         cells = finest.groupBy(parent.alias("parent"), _cell(level).alias("cell")).agg(
             F.sum("n").alias("n"), *[getattr(F, name[2:])(name).alias(name) for name in BOX])
         if "cell" not in searches.columns:
             cells = F.broadcast(cells)  # at most FIRST_CELLS rows
-        enough = (searches.drop("cell").join(cells, "parent").withColumns(_distances_to_box())
+        enough = (by_point(searches.drop("cell").join(cells, "parent").withColumns(_distances_to_box()))
                   .withColumn("_held", held).withColumn("_bound", F.min(F.when(F.col("_held") >= k, F.col("far"))).over(each_point)))
         # Distances are compared in whole metres, so one metre more may still tie.
         searches = (enough.filter(F.col("_bound").isNull() | (F.col("near") <= F.col("_bound") + 1))
-                    .select("lat", "lon", "x", "y", "z", "cell", "n").checkpoint())
+                    .select("point", "lat", "lon", "x", "y", "z", "cell", "n").checkpoint())
         if level == 0 or (searches.agg(F.sum("n")).first()[0] or 0) <= CANDIDATES * total:
             break
         searches, parent, level = searches.drop("n").withColumn("parent", F.col("cell")), _cell(level), level - 1
@@ -99,8 +109,8 @@ def nearest_incidents(points: DataFrame, incidents: DataFrame, k: int = 10) -> D
     found = spots.select(_cell(level).alias("cell"), "report_id", "occurred_on", "offense_id",
                          F.col("lat").alias("_lat"), F.col("lon").alias("_lon"))
     order = each_point.orderBy("distance_m", "report_id")
-    return (searches.select("lat", "lon", "cell").join(found, "cell")
-            .withColumn("distance_m", distance_m("lat", "lon", "_lat", "_lon"))
+    return (by_point(searches.select("point", "lat", "lon", "cell").join(found, "cell")
+                     .withColumn("distance_m", distance_m("lat", "lon", "_lat", "_lon")))
             .withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("lat", "lon", "rank", "report_id", "occurred_on", "offense_id", "distance_m"))
 

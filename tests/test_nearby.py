@@ -57,6 +57,16 @@ def test_nearest_equals_plain_search_near_and_far(spark, monkeypatch, candidates
         assert sorted(got[i]) == [(rank, *found) for rank, found in enumerate(best, 1)]
 
 
+def test_many_points_are_dealt_to_more_tasks(spark, monkeypatch):
+    places = [(round(34 + i / 100, 2), -118.0) for i in range(20)]
+    requests, reports = asked(spark, places), lines(spark, [(i, DAY, place, 1) for i, place in enumerate(places)])
+    usual = nearby.nearest_incidents_for_requests(requests, reports, 3).collect()
+    monkeypatch.setattr(nearby, "POINTS_AT_ONCE", 1)
+    points = nearby.request_points(requests).select("lat", "lon")
+    assert nearby.nearest_incidents(points, nearby.placed_reports(reports), 3).rdd.getNumPartitions() == 20
+    assert sorted(nearby.nearest_incidents_for_requests(requests, reports, 3).collect()) == sorted(usual)
+
+
 def test_nearest_with_few_or_no_reports(spark):
     few = lines(spark, [(1, DAY, (34.0, -118.0), None), (2, DAY, (34.0, -118.0), 5)])
     got = nearby.nearest_incidents_for_requests(asked(spark, [(-34.0, 62.0)]), few).collect()
