@@ -514,7 +514,7 @@ def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 # arrived, and returns the state of its output table.  Replaced files start a stream afresh.
 
 # Raise this when a stream's aggregation changes, since Spark can't carry on from another one's state.
-STREAM_VERSION = 1
+STREAM_VERSION = 2
 WAREHOUSE_SOURCES = ("incident_reports", "weather_observations")
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import itertools
 from fractions import Fraction
 from functools import reduce
-from math import comb, sqrt
+from math import comb, degrees, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -267,43 +267,62 @@ def near_repeat_incidents(raw: DataFrame, metres: int = REPEAT_M, days: int = RE
 
 # A request is warned of incidents reported on its day or in this many days before it, within this distance.
 NEWS_DAYS, NEWS_M = 7, 500
-# Wider cells mean fewer copies of a request in the stream's state, and more distances to measure.
-NEWS_CELL_M = 2_000
+# Wider cells mean fewer copies of a request, and more distances to measure.
+NEWS_CELL_M = 1_000
 
 
 def reported_incidents(raw: DataFrame) -> DataFrame:
-    """Report lines that are incidents at a known place, with the day of the report and the cell of the place."""
-    point = parse_point("location")
-    lines = raw.select(
-        "report_id", parse_date("date_occurred").alias("occurred_on"), F.col("crime_code").alias("offense_id"),
-        parse_us_date("date_reported").alias("day"),
-        point["lat"].alias("lat"), point["lon"].alias("lon"))
-    return (lines.filter(kept_line() & is_place("lat", "lon") & F.col("day").isNotNull())
-            .withColumns(space_point("lat", "lon"))
-            .withColumns({name: cells[0] for name, cells in space_cells(NEWS_CELL_M).items()}).drop("x", "y", "z"))
+    """Report lines that are incidents at a known place, with the day of the report."""
+    # Taken out of an array, so that the filter doesn't parse each text again wherever it names a column.
+    parsed = F.explode(F.array(F.struct(
+        parse_date("date_occurred").alias("occurred_on"), parse_us_date("date_reported").alias("day"),
+        parse_point("location").alias("point"))))
+    lines = raw.select("report_id", F.col("crime_code").alias("offense_id"), parsed.alias("parsed")).select(
+        "report_id", "parsed.occurred_on", "offense_id", "parsed.day", "parsed.point.lat", "parsed.point.lon")
+    return lines.filter(kept_line() & is_place("lat", "lon") & F.col("day").isNotNull())
 
 
 def requests_for_news(requests: DataFrame) -> DataFrame:
-    """Location requests with known points, once for each day and cell in which their incidents may lie."""
+    """Location requests with known points, and their local day."""
     day = F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), F.col("received_at").cast("timestamp_ntz")))
-    asked = (requests.select("request_id", parse_decimal("latitude").alias("lat"), parse_decimal("longitude").alias("lon"),
-                             F.explode(F.sequence(F.date_sub(day, NEWS_DAYS), day)).alias("day"))
-             .filter(is_place("lat", "lon")).withColumns(space_point("lat", "lon"))
-             .withColumns(space_cells(NEWS_CELL_M, NEWS_M + 1)))
-    for axis in ("cx", "cy", "cz"):
-        asked = asked.withColumn(axis, F.explode(axis))
-    return asked.drop("x", "y", "z")
+    return (requests.select("request_id", parse_decimal("latitude").alias("lat"), parse_decimal("longitude").alias("lon"), day.alias("day"))
+            .filter(is_place("lat", "lon") & F.col("day").isNotNull()))
 
 
-def match_news(requests: DataFrame, raw: DataFrame) -> DataFrame:
-    """Requests and the incidents newly reported near them, from tables or from streams of both.
+def match_news(asked: DataFrame, reported: DataFrame) -> DataFrame:
+    """Different matches of requests with the incidents newly reported near them.
 
-    Both sides meet on the day and the cell alone, so each match is found whichever side comes first.
+    Takes rows as ``requests_for_news`` and ``reported_incidents`` return them.  Both sides meet in a cell and a
+    span of days.  Matches can outnumber both tables by far, so copies are dropped before the join: only
+    incidents reported for several days or places can match a request twice.
     """
-    asked = requests_for_news(requests).withColumnsRenamed({"lat": "_lat", "lon": "_lon"})
-    return (asked.join(reported_incidents(raw), ["day", "cx", "cy", "cz"])
-            .filter(distance_m("lat", "lon", "_lat", "_lon") <= NEWS_M)
-            .select("request_id", "report_id", "occurred_on", "offense_id"))
+    cells, span = ["cx", "cy", "cz"], NEWS_DAYS + 1
+    incident = ["report_id", "occurred_on", "offense_id"]
+    first, last = (F.floor(F.unix_date(day) / span) for day in (F.date_sub("day", NEWS_DAYS), F.col("day")))
+    searched = (asked.distinct().withColumns(space_point("lat", "lon")).withColumns(space_cells(NEWS_CELL_M, NEWS_M + 1))
+                .withColumn("span", F.explode(F.sequence(first, last))))
+    for axis in cells:
+        searched = searched.withColumn(axis, F.explode(axis))
+    searched = searched.select("request_id", "span", *cells, *[F.col(name).alias(f"_{name}") for name in ("day", "lat", "lon")])
+    placed = (reported.repartition(*incident).distinct()
+              .withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*incident)))
+              .withColumns(space_point("lat", "lon"))
+              .withColumns({name: own[0] for name, own in space_cells(NEWS_CELL_M).items()})
+              .withColumn("span", last).drop("x", "y", "z"))
+
+    def matches(lines: DataFrame) -> DataFrame:
+        # Both sides grow with the tables, though the requests look small on disk: never broadcast them.
+        # The difference in latitude alone rules out most places, before distances are measured.
+        return (searched.join(lines.hint("merge"), ["span", *cells])
+                .filter(F.col("day").between(F.date_sub("_day", NEWS_DAYS), F.col("_day"))
+                        & (F.abs(F.col("lat") - F.col("_lat")) <= degrees((NEWS_M + 1) / EARTH_RADIUS_M)))
+                .filter(distance_m("lat", "lon", "_lat", "_lon") <= NEWS_M)
+                .select("request_id", *incident))
+
+    found = matches(placed.filter("versions = 1")).unionByName(matches(placed.filter("versions > 1")).distinct())
+    # The copies of a request are alike; should some differ, they can match an incident twice as well.
+    alike = asked.distinct().groupBy("request_id").count().filter("count > 1").isEmpty()
+    return found if alike else found.distinct()
 
 
 # Reference SQL (DuckDB dialect): every request's point against every report.

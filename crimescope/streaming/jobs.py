@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,6 +27,9 @@ from crimescope.plans.prepare import FACT_COLUMNS
 from crimescope.schemas import RAW_TABLES
 from crimescope.sources.progress import path_exists
 
+# Requests and report lines that later arrivals may match.
+SEEN_SCHEMA = ("request_id bigint, report_id bigint, occurred_on date, offense_id int, day date, lat double, lon double")
+
 
 def source_pattern(folder: str, table: str) -> str:
     """Glob of the export files of one raw table in a landing folder (``<table>*.parquet``)."""
@@ -179,17 +182,42 @@ def stream_requests_near_new_incidents(spark: SparkSession, source: str, out: st
                                        available_now: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
     """Matches location requests and report lines as either arrives.
 
-    The join keeps both sides in its checkpointed state, without a watermark, since a line may be reported
-    or a request delivered however late; that state grows with the streams.
+    A line may be reported or a request delivered however late, so both are kept, in a table beside the answers
+    and not in memory.  New requests meet all lines so far, and new lines the earlier requests; of the table,
+    only the days that can match are read.
     """
-    matches = nearby.match_news(read_stream(spark, source, "location_requests", files_per_batch),
-                                read_stream(spark, source, "incident_reports", files_per_batch))
-    return _start(matches, _answering(out, lambda batch: batch.distinct()), checkpoint, available_now)
+    asked = nearby.requests_for_news(read_stream(spark, source, "location_requests", files_per_batch))
+    reported = nearby.reported_incidents(read_stream(spark, source, "incident_reports", files_per_batch))
+    arrivals = (asked.withColumn("kind", F.lit("request"))
+                .unionByName(reported.withColumn("kind", F.lit("report")), allowMissingColumns=True))
+    seen = f"{out}/seen"
+
+    def side(kind: str, batches: Column) -> DataFrame:
+        columns = ["request_id"] if kind == "request" else ["report_id", "occurred_on", "offense_id"]
+        rows = spark.read.schema(f"{SEEN_SCHEMA}, kind string, batch_id long").parquet(seen)
+        return rows.filter((F.col("kind") == kind) & batches).select(*columns, "day", "lat", "lon")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").partitionBy("kind").parquet(f"{seen}/batch_id={batch_id}")
+        new, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+        requests, reports = side("request", new), side("report", new)
+        if not batch_id:
+            _write_batch(nearby.match_news(requests, reports), f"{out}/answers", batch_id)
+            return
+        (first, last), (first_line, last_line) = (rows.agg(F.min("day"), F.max("day")).first() for rows in (requests, reports))
+        lines = side("report", new | earlier).filter(F.col("day").between(F.date_sub(F.lit(first), nearby.NEWS_DAYS), F.lit(last)))
+        before = side("request", earlier).filter(F.col("day").between(F.lit(first_line), F.date_add(F.lit(last_line), nearby.NEWS_DAYS)))
+        _write_batch(nearby.match_news(requests, lines).unionByName(nearby.match_news(before, reports)), f"{out}/answers", batch_id)
+
+    return _start(arrivals, handle, checkpoint, available_now)
 
 
 def streamed_matches(spark: SparkSession, out: str) -> DataFrame:
     """The different matches so far: repeated lines and retried requests match again in later batches."""
-    return streamed_answers(spark, out, "request_id bigint, report_id bigint, occurred_on date, offense_id int").distinct()
+    rows = _read_batches(spark, f"{out}/answers", "request_id bigint, report_id bigint, occurred_on date, offense_id int")
+    batches = {file.rsplit("/", 2)[-2] for file in rows.inputFiles()}
+    matches = rows.drop("batch_id")
+    return matches.distinct() if len(batches) > 1 else matches  # those of one batch differ
 
 
 def streamed_answers(spark: SparkSession, out: str, schema: str) -> DataFrame:

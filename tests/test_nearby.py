@@ -8,6 +8,7 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from crimescope.plans import nearby
 from crimescope.schemas import INCIDENT_REPORTS, LOCATION_REQUESTS
@@ -143,3 +144,35 @@ def test_matches_arrive_in_any_order_and_survive_a_restart(spark, tmp_path):
     assert run() == [(0, 1), (0, 3)]
     arrive("location_requests-2", asked(spark, [place, place]))
     assert run() == [(0, 1), (0, 3), (1, 1), (1, 3)]
+
+
+def test_matches_of_moved_reports_come_once_and_no_rows_wait_in_memory(spark, tmp_path):
+    """Lines and requests, made up, in several batches: some reports have lines of several places and days."""
+    chooser, source = random.Random(7), tmp_path / "source"
+    source.mkdir()
+
+    def place():
+        return round(34 + chooser.random() * 0.03, 4), round(-118 + chooser.random() * 0.03, 4)
+
+    reports = [(i % 250, DAY + dt.timedelta(chooser.randint(-8, 8)), place(), 7) for i in range(400)]
+    points, occurred = [place() for _ in range(60)], DAY.strftime("%m/%d/%Y")
+    expected = {(i, report) for i, point in enumerate(points) for report, day, spot, _ in reports
+                if 0 <= (dt.date(2020, 1, 8) - day).days <= 7 and metres(point, spot) <= 500}
+    for batch in range(3):
+        for table, rows in (("incident_reports", lines(spark, reports[batch::3]).withColumn("date_occurred", F.lit(occurred))),
+                            ("location_requests", asked(spark, points).filter(F.col("request_id") % 3 == batch))):
+            rows.coalesce(1).write.parquet(str(tmp_path / f"{table}-{batch}"))
+            next((tmp_path / f"{table}-{batch}").glob("part-*.parquet")).rename(source / f"{table}-{batch}.parquet")
+    for files in (None, 1):
+        out = str(tmp_path / f"out-{files}")
+        stream = streams.stream_requests_near_new_incidents(spark, str(source), out, str(tmp_path / f"state-{files}"), files_per_batch=files)
+        stream.awaitTermination()
+        got = [(row.request_id, row.report_id) for row in streams.streamed_matches(spark, out).collect()]
+        assert len(got) == len(set(got)) and set(got) == expected
+        assert not any(progress.stateOperators for progress in stream.recentProgress)
+
+
+def test_differing_copies_of_a_request_match_once(spark):
+    requests = asked(spark, [(34.0, -118.0)]).unionByName(asked(spark, [(34.001, -118.0)]))
+    found = nearby.match_news(nearby.requests_for_news(requests), nearby.reported_incidents(lines(spark, [(1, DAY, (34.0, -118.0), 7)])))
+    assert [(row.request_id, row.report_id) for row in found.collect()] == [(0, 1)]
